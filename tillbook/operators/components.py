@@ -1,0 +1,49 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions.rows import rows_of
+from tillbook.operators.grouping import lookup
+from tillbook.sources.scratch import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The `component` of each `node` that an edge (`source`, `target`) links to another node.
+
+    A component is named after one of its nodes. In each pass every node adopts the name of the
+    neighbour, or itself, that comes first in a fresh pseudo-random order, and nodes of one name
+    merge. A constant share of the nodes vanishes each time, so even a long chain takes only
+    logarithmically many passes, and no task ever lists the neighbours of a node.
+    """
+    edges = _simple(edges)
+    renamings = []
+    while not edges.isEmpty():
+        names = materialize(_adopted_names(edges, seed=len(renamings)))
+        renamings.append(names)
+        edges = _simple(_renamed(_renamed(edges, "source", names), "target", names))
+
+    if not renamings:
+        return edges.toDF("node", "component")
+    components = renamings.pop()
+    while renamings:
+        components = _renamed(renamings.pop(), "component", components)
+    return components
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    """Each link once, without loops."""
+    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    return materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
+
+
+def _adopted_names(edges: DataFrame, seed: int) -> DataFrame:
+    ends = F.col("source"), F.col("target")
+    first = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("turn"), end.alias("name")) for end in ends])
+    offers = edges.select(rows_of({"node": end, "offer": first} for end in ends))
+    return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
+
+
+def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    found = lookup(rows, names.toDF(column, "_name"), [column], "left")
+    return found.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)

@@ -1,0 +1,122 @@
+"""Exact counts of the baskets that two items share, without listing the pairs of a wide basket.
+
+Only baskets of at most `MAX_WIDTH` items are paired up, which costs a bounded amount per line. The
+wider ones are handled exactly as well. Items that lie in the very same wide baskets cannot be told
+apart by them, so they are merged into one class, and the wide baskets become baskets of classes: a
+smaller instance of the same problem. One invoice that holds the whole range shrinks to one row.
+
+Throughout, an item also counts as its own partner, sharing with itself all its baskets.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions.aggregates import fingerprint
+from tillbook.functions.rows import rows_of
+from tillbook.operators.grouping import lookup, spread, top_per_group, union_all
+from tillbook.sources.scratch import materialize
+
+MAX_WIDTH = 512
+
+
+class Cooccurrence:
+    """Built from stored, distinct rows of `basket`, `item` and `weight`: how many items the item stands for."""
+
+    def __init__(self, members: DataFrame, max_width: int = MAX_WIDTH, *, merged: bool = False):
+        widths = members.groupBy("basket").agg(F.count("*").alias("width"))
+        narrowest, widest = widths.agg(F.zeroifnull(F.min("width")), F.zeroifnull(F.max("width"))).first()
+        # If merging left every basket wide, the narrowest are paired up regardless, each by several tasks.
+        limit = 2 * narrowest if merged and narrowest > max_width else max_width
+        self._slots = math.ceil(limit / max_width)
+        self._narrow, self._classes, self._wide = members, None, None
+        if widest > limit:
+            wide_baskets = materialize(widths.where(F.col("width") > limit))
+            self._narrow = lookup(members, wide_baskets, ["basket"], "left_anti")
+            self._merge(lookup(members, wide_baskets, ["basket"], "left_semi"), max_width)
+
+    def pairs(self, at_least: int) -> DataFrame:
+        """Every `item` and `other`, both ways round, that are `together` in at least so many baskets."""
+        links = self._links().where((F.col("together") >= at_least) & (F.col("in_wide") < at_least))
+        found = _both_ways(links).select("item", "other", "together")
+        if self._wide is None:
+            return found
+        return found.unionByName(self._members_of(self._wide.pairs(at_least), self._classes))
+
+    def best_partners(self, places: int, at_least: int = 1) -> DataFrame:
+        """The `pairs` with each item's first partners, by `together` descending and then by `other`."""
+        order = [F.desc("together"), "other"]
+        best = top_per_group(_both_ways(self._links().where(F.col("together") >= at_least)), ["item"], order, places)
+        if self._wide is not None:
+            # A partner met only in wide baskets can place only as one of the first items of a first class.
+            firsts = top_per_group(self._classes, ["class"], ["item"], places)
+            through_wide = self._members_of(self._wide.best_partners(places, at_least), firsts)
+            met = union_all([best, through_wide]).groupBy("item", "other").agg(F.max("together").alias("together"))
+            best = top_per_group(met, ["item"], order, places)
+        return best.select("item", "other", "together")
+
+    def reach(self) -> DataFrame:
+        """Per item, the total weight of its partners."""
+        met = _both_ways(self._links().where(F.col("in_wide") == 0)).select("item", F.col("other_weight").alias("reach"))
+        if self._wide is not None:
+            met = union_all([met, lookup(self._classes, self._wide.reach().toDF("class", "reach"), ["class"])])
+        return met.groupBy("item").agg(F.sum("reach").alias("reach"))
+
+    def _merge(self, members: DataFrame, max_width: int) -> None:
+        """Name each class after its smallest item, and count the wide baskets in terms of classes."""
+        items = materialize(members.groupBy("item", "weight").agg(fingerprint("basket").alias("baskets")))
+        classes = items.groupBy("baskets").agg(F.min("item").alias("class"), F.sum("weight").alias("class_weight"))
+        self._classes = materialize(lookup(items, classes, ["baskets"]).select("item", "class", "class_weight"))
+        names = self._classes.where(F.col("item") == F.col("class")).select("item", F.col("class_weight").alias("weight"))
+        self._wide = Cooccurrence(materialize(lookup(members.drop("weight"), names, ["item"])), max_width, merged=True)
+
+    def _narrow_pairs(self) -> DataFrame:
+        """Each `item` <= `other` that share a narrow basket, and how many they share."""
+        left = self._narrow.withColumn("slot", F.pmod(F.xxhash64("item"), F.lit(self._slots)).cast("int"))
+        right = self._narrow.withColumnsRenamed({"item": "other", "weight": "other_weight"})
+        right = right.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(self._slots - 1))))
+        return (
+            spread(left, "basket", "slot")
+            .join(right, ["basket", "slot"])
+            .where(F.col("item") <= F.col("other"))
+            .groupBy("item", "other")
+            .agg(F.count("*").alias("in_narrow"), *[F.max(name).alias(name) for name in ("weight", "other_weight")])
+        )
+
+    def _links(self) -> DataFrame:
+        """The narrow pairs with their full count."""
+        return self._with_total(self._narrow_pairs())
+
+    def _with_total(self, pairs: DataFrame) -> DataFrame:
+        """Add `in_wide` and `together` to pairs that have `in_narrow`."""
+        ends = {"_one": F.col("item"), "_two": F.col("other"), "in_wide": F.lit(0)}
+        counted, level = pairs.withColumns(ends), self
+        while level._wide is not None:
+            for end in ("_one", "_two"):
+                classes = level._classes.select(F.col("item").alias(end), "class")
+                counted = lookup(counted, classes, [end], "left").withColumn(end, F.col("class")).drop("class")
+            level = level._wide
+            shared = _both_ways(level._narrow_pairs()).select("item", "other", "in_narrow").toDF("_one", "_two", "_shared")
+            counted = lookup(counted, shared, ["_one", "_two"], "left")
+            counted = counted.withColumn("in_wide", F.col("in_wide") + F.zeroifnull("_shared")).drop("_shared")
+        return counted.withColumn("together", F.col("in_narrow") + F.col("in_wide")).drop("_one", "_two")
+
+    def _members_of(self, class_pairs: DataFrame, others: DataFrame) -> DataFrame:
+        """Turn pairs of classes into pairs of every item of the first with the given items of the second."""
+        pairs = class_pairs.toDF("class", "other_class", "together")
+        named = lookup(others.select("item", "class").toDF("other", "other_class"), pairs, ["other_class"])
+        return lookup(self._classes, named, ["class"]).select("item", "other", "together")
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Add the reverse of each pair of different items."""
+    item, other = F.col("item"), F.col("other")
+    directions = rows_of(
+        [
+            {"item": item, "other": other, "other_weight": F.col("other_weight")},
+            {"item": F.when(item != other, other), "other": item, "other_weight": F.col("weight")},
+        ]
+    )
+    counts = [name for name in pairs.columns if name not in ("item", "other", "weight", "other_weight")]
+    return pairs.select(directions, *counts).dropna(subset="item")

@@ -1,0 +1,72 @@
+"""Grouping and joining steps that stay balanced when one key or one row makes up much of the data."""
+
+from collections.abc import Sequence
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.functions.rows import named
+
+COPIES_PER_CHUNK = 10_000
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, nulls being equal, with the number of `copies` of each."""
+    return rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("copies"))
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, many of which may share a key, with a table that has few rows per key.
+
+    Adaptive execution broadcasts the table if it turns out small, and otherwise splits the heavy
+    keys over several tasks. It declines to split when an aggregate just before or after the join
+    shares the join's partitioning. Passing the keys through a no-op keeps them from sharing it.
+    """
+    same_keys = {key: F.greatest(key, key) for key in on}
+    return rows.join(table.withColumns(same_keys), list(on), how).withColumns(same_keys)
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Distribute rows that are about to multiply.
+
+    The partition count is explicit, because adaptive execution would merge partitions by their
+    present size.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def expand_copies(counted: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Undo `count_copies`: repeat each row `copies` times, numbering them in `copy_no` from 1.
+
+    Large counts are cut into chunks that different tasks expand.
+    """
+    start, copies = F.col("_start"), F.col("copies")
+    chunks = counted.where(copies > 0).withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk))))
+    numbers = F.sequence(start, F.least(start + (chunk - 1), copies))
+    return spread(chunks, *chunks.columns).withColumn("copy_no", F.explode(numbers)).drop("_start", "copies")
+
+
+def most_frequent(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per key, the non-null value on most rows; the smallest on a tie, and null if there is none.
+
+    Counting comes first, so unlike the built-in `mode` no task holds all values of a key.
+    """
+    counts = rows.groupBy(*keys, column).agg(F.count(column).alias("_rows"))
+    best = F.min(F.struct(-F.col("_rows"), column))
+    return counts.groupBy(*keys).agg(best[column].alias(column))
+
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
+    """The first rows of each group, numbered in `place` from 1.
+
+    Spark applies the limit within each task before the shuffle too, so the task that ranks a large
+    group gets at most `places` rows from each of the others.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name. A column that a frame lacks is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

@@ -1,0 +1,104 @@
+"""Running totals, ranks and as-of matches over groups of any size.
+
+A window sends each group to one task, which fails for the customer or product that has a third of
+all rows. Here the rows are cut into ranges of about equal size instead, in key and sort order. Each
+range is scanned on its own, and a group that crosses a boundary is handed what it had accumulated
+in earlier ranges.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.operators.grouping import lookup, union_all
+from tillbook.sources.scratch import materialize
+
+RANGE = "_range"
+
+
+@dataclass(frozen=True)
+class Running:
+    """An aggregate of `value` whose partial results can be aggregated again, or joined by `combine`."""
+
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def running_sum(value: Column | str) -> Running:
+    """The sum so far; 0 while there is nothing to add."""
+    return Running(value, F.sum, lambda earlier, here: F.zeroifnull(earlier) + F.zeroifnull(here))
+
+
+def running_count() -> Running:
+    return running_sum(F.lit(1))
+
+
+def running_max(value: Column | str) -> Running:
+    return Running(value, F.max, F.greatest)
+
+
+def running_min(value: Column | str) -> Running:
+    return Running(value, F.min, F.least)
+
+
+@dataclass(frozen=True)
+class Ordering:
+    """Groups by `keys`, or one group if there are none, each sorted by `order`.
+
+    Rows that agree in keys and order cannot be parted, so count or number such copies beforehand.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+
+    def scan(self, rows: DataFrame, *, inclusive: bool = True, **columns: Running) -> DataFrame:
+        """Add the running columns. They cover the current row too, unless `inclusive` is false."""
+        return self.accumulate(self.split(rows), inclusive=inclusive, **columns).drop(RANGE)
+
+    def split(self, rows: DataFrame) -> DataFrame:
+        """Label each row with its range. Boundaries are sampled, so the labels are fixed by storing them."""
+        return materialize(rows.repartitionByRange(*self.keys, *self.order).withColumn(RANGE, F.spark_partition_id()))
+
+    def accumulate(self, ranges: DataFrame, *, inclusive: bool = True, **columns: Running) -> DataFrame:
+        """The second half of `scan`, for rows from `split`. It can be applied to its own result."""
+        so_far = (
+            Window.partitionBy(*self.keys, RANGE)
+            .orderBy(*self.order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+        )
+        scanned = ranges.withColumns({name: c.aggregate(c.value).over(so_far) for name, c in columns.items()})
+        carry = F.col("_carry")
+        same_piece = [F.col(key).eqNullSafe(carry[key]) for key in (*self.keys, RANGE)]
+        # A boundary cuts at most one group, so there are fewer carries than shuffle partitions.
+        return (
+            scanned.join(F.broadcast(self._carries(ranges, columns)), same_piece, "left")
+            .withColumns({name: c.combine(carry[name], F.col(name)) for name, c in columns.items()})
+            .drop("_carry")
+        )
+
+    def _carries(self, ranges: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """For each piece of a group but its first, the aggregates of the pieces before it."""
+        earlier = Window.partitionBy(*self.keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+        pieces = ranges.groupBy(*self.keys, RANGE).agg(*[c.aggregate(c.value).alias(n) for n, c in columns.items()])
+        carried = [c.aggregate(name).over(earlier).alias(name) for name, c in columns.items()]
+        carry = F.when(F.count("*").over(earlier) > 0, F.struct(*self.keys, RANGE, *carried))
+        return pieces.select(carry.alias("_carry")).dropna()
+
+
+def latest_at_or_before(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, tie: str) -> DataFrame:
+    """An as-of join: add to each probe the `latest` event of its key that is not after it.
+
+    `latest` is a struct of `time` and `tie`; among events of the same time the greatest `tie` wins.
+    It is null without such an event, and nulls match nothing. No probe is ever paired with all the
+    events of its key: both sides are merged into one timeline that is scanned once.
+    """
+    on = [*keys, time]
+    moments = probes.select(*on).dropna().distinct()
+    wanted = lookup(events.dropna(subset=on), probes.select(*keys).distinct(), keys, "left_semi")
+    marks = wanted.select(*on, tie).distinct().select(*on, F.struct(time, tie).alias("_event"))
+    timeline = Ordering(keys, [time, F.col("_event").asc_nulls_last()])
+    scanned = timeline.scan(union_all([marks, moments]), latest=running_max("_event"))
+    return lookup(probes, scanned.where(F.col("_event").isNull()).drop("_event"), on, "left")

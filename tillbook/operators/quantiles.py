@@ -1,0 +1,37 @@
+"""Exact order statistics. They work on value counts, so no task gathers a group's values."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.grouping import count_copies, lookup
+from tillbook.operators.ordered import Ordering, running_sum
+
+
+def value_positions(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each distinct non-null value of a group, with its `copies`, `last_position` and `group_size`.
+
+    Rows with a null key are left out.
+    """
+    ascending = Ordering(keys, [column])
+    counts = ascending.split(count_copies(rows.select(*keys, column).dropna()))
+    sizes = counts.groupBy(*keys).agg(F.sum("copies").alias("group_size"))
+    return lookup(ascending.accumulate(counts, last_position=running_sum("copies")), sizes, keys)
+
+
+def value_at(column: str, position: Column) -> Column:
+    """Aggregate over `value_positions`: the value at the position, rounded up, counting from 1."""
+    return F.min(F.when(F.col("last_position") >= position, F.col(column)))
+
+
+def percentile_value(column: str, percent: int) -> Column:
+    """Aggregate over `value_positions`: the lowest value with that share of the group at or below it."""
+    return value_at(column, F.expr(f"(group_size * {percent:d} + 99) div 100"))
+
+
+def medians(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """The median of each group's non-null values; the mean of the middle two for an even count."""
+    lower = value_at(column, F.expr("(group_size + 1) div 2"))
+    upper = value_at(column, F.expr("group_size div 2 + 1"))
+    return value_positions(rows, keys, column).groupBy(*keys).agg(((lower + upper) / 2).alias(name))

@@ -1,0 +1,90 @@
+"""Small file operations on whatever file system a path names (HDFS, object store or local)."""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The few things that DataFrame readers and writers cannot do: list, rename, keep a note."""
+
+    def __init__(self, spark: SparkSession):
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._gateway = spark.sparkContext._gateway
+
+    def _locate(self, path: str):
+        location = self._path(path)
+        return location.getFileSystem(self._conf), location
+
+    def exists(self, path: str) -> bool:
+        file_system, location = self._locate(path)
+        return file_system.exists(location)
+
+    def glob(self, pattern: str) -> list[str]:
+        """The matching paths, in name order."""
+        file_system, location = self._locate(pattern)
+        return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+    def make_folder(self, path: str) -> None:
+        file_system, location = self._locate(path)
+        file_system.mkdirs(location)
+
+    def read_text(self, path: str) -> str:
+        file_system, location = self._locate(path)
+        stream = file_system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a new small file."""
+        file_system, location = self._locate(path)
+        stream = file_system.create(location, False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+
+    def rename(self, source: str, target: str, *, replace: bool = False) -> None:
+        """Move a file or folder into place. Fails if the target exists, unless told to replace it."""
+        option = getattr(self._hadoop, "Options$Rename")
+        options = self._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE if replace else option.NONE
+        file_system, location = self._locate(target)
+        context = self._hadoop.FileContext.getFileContext(file_system.getUri(), self._conf)
+        context.rename(self._path(source), location, options)
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder under `parent`, hidden from Spark's readers and removed afterwards."""
+        path = f"{parent}/_pending-{uuid.uuid4().hex}"
+        file_system, location = self._locate(path)
+        file_system.mkdirs(location)
+        try:
+            yield path
+        finally:
+            file_system.delete(location, True)
+
+    def session_folder(self, parent: str) -> str:
+        """A new folder under `parent` that is removed when the application ends."""
+        path = f"{parent}/tillbook-{uuid.uuid4().hex}"
+        file_system, location = self._locate(path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+        return path
+
+    def put_text(self, path: str, text: str, *, replace: bool = False) -> None:
+        """Make a small file appear whole or not at all."""
+        with self.temporary_folder(parent_of(path)) as pending:
+            self.write_text(f"{pending}/text", text)
+            self.rename(f"{pending}/text", path, replace=replace)
+
+
+def parent_of(path: str) -> str:
+    return posixpath.dirname(path) or "."

@@ -1,0 +1,61 @@
+"""Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.errors import TillbookError
+from tillbook.sources.files import Files
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise TillbookError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, job: str) -> str:
+    """An unused location for the outputs of a job whose caller names none."""
+    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+@cache
+def _session_folder(spark: SparkSession, parent: str) -> str:
+    return Files(spark).session_folder(parent)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the tables that `materialize` makes inside the block as soon as the block ends."""
+    with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, into a table that lasts until the application or the `scratch_scope` ends.
+
+    This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
+    table lets later steps prune columns and choose join strategies from its measured size. It is
+    read by `spark`, by default the rows' own session.
+    """
+    spark = spark or rows.sparkSession
+    path = f"{_scope.get() or _session_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,0 +1,97 @@
+"""Tables that a stream writes exactly once, as one Parquet folder per micro-batch.
+
+A folder counts only once it is complete. When Spark repeats a micro-batch after a stop, a complete
+folder is left alone and an incomplete one is written again, so no row is lost or doubled.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.errors import StageNotReady
+from tillbook.sources.files import Files
+
+VERSION = "micro_batch"
+
+
+class AppendTable:
+    """Holds the rows of all micro-batches."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        if not Files(self.spark).exists(f"{self._folder(batch)}/_SUCCESS"):
+            marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            marked.parquet(self._folder(batch), mode="overwrite")
+
+    def read(self) -> DataFrame:
+        """The table as of its last complete micro-batch."""
+        batches = self._complete_batches()
+        if not batches:
+            raise StageNotReady(f"nothing has been written to {self.path} yet")
+        return self.spark.read.parquet(*map(self._folder, self._needed(batches)))
+
+    def before(self, batch: int, like: DataFrame) -> DataFrame:
+        """The table as the given micro-batch finds it, also when repeated. `like` has its columns."""
+        batches = [earlier for earlier in self._complete_batches() if earlier < batch]
+        if not batches:
+            return like.limit(0)
+        return self.spark.read.schema(like.schema).parquet(*map(self._folder, self._needed(batches)))
+
+    def _needed(self, batches: list[int]) -> list[int]:
+        return batches
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch-{batch:010d}"
+
+    def _complete_batches(self) -> list[int]:
+        markers = Files(self.spark).glob(f"{self.path}/batch-*/_SUCCESS")
+        return [int(re.search(r"batch-(\d+)/_SUCCESS$", marker)[1]) for marker in markers]
+
+
+class SnapshotTable(AppendTable):
+    """A small table that every micro-batch replaces whole."""
+
+    def _needed(self, batches: list[int]) -> list[int]:
+        return batches[-1:]
+
+
+class KeyedTable(AppendTable):
+    """One row per non-null key. A micro-batch writes only the rows it changes, and the latest wins.
+
+    Every so many micro-batches the whole table is written instead, so readers merge only a few folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 20):
+        super().__init__(spark, path)
+        self.keys, self.compact_every = list(keys), compact_every
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        if batch and batch % self.compact_every == 0:
+            rows = rows.unionByName(self.before(batch, rows).join(rows, self.keys, "left_anti"))
+        super().write(batch, self._versioned(rows, batch))
+
+    def read(self) -> DataFrame:
+        return self._latest(super().read())
+
+    def before(self, batch: int, like: DataFrame) -> DataFrame:
+        return self._latest(super().before(batch, self._versioned(like, batch)))
+
+    def replaced_by(self, batch: int, changes: DataFrame) -> DataFrame:
+        """The rows that the micro-batch finds under the keys of `changes`. Other keys are not merged."""
+        versions = super().before(batch, self._versioned(changes, batch))
+        return self._latest(versions.join(changes, self.keys, "left_semi"))
+
+    def _versioned(self, rows: DataFrame, batch: int) -> DataFrame:
+        return rows.withColumn(VERSION, F.lit(batch).cast("long"))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in versions.columns if name not in (*self.keys, VERSION)]
+        return versions.groupBy(*self.keys).agg(*[F.max_by(name, VERSION).alias(name) for name in values])
+
+    def _needed(self, batches: list[int]) -> list[int]:
+        last_whole = batches[-1] - batches[-1] % self.compact_every
+        return [batch for batch in batches if batch >= last_whole]
