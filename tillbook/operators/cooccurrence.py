@@ -38,11 +38,10 @@ class Cooccurrence:
 
     def pairs(self, at_least: int) -> DataFrame:
         """Every `item` and `other`, both ways round, that are `together` in at least so many baskets."""
-        links = self._links().where((F.col("together") >= at_least) & (F.col("in_wide") < at_least))
-        found = _both_ways(links).select("item", "other", "together")
-        if self._wide is None:
-            return found
-        return found.unionByName(self._members_of(self._wide.pairs(at_least), self._classes))
+        found = _both_ways(self._links().where(F.col("together") >= at_least))
+        if self._wide is not None:
+            found = self._with_wide_pairs(found, self._wide.pairs(at_least), self._classes)
+        return found.select("item", "other", "together")
 
     def best_partners(self, places: int, at_least: int = 1) -> DataFrame:
         """The `pairs` with each item's first partners, by `together` descending and then by `other`."""
@@ -51,8 +50,7 @@ class Cooccurrence:
         if self._wide is not None:
             # A partner met only in wide baskets can place only as one of the first items of a first class.
             firsts = top_per_group(self._classes, ["class"], ["item"], places)
-            through_wide = self._members_of(self._wide.best_partners(places, at_least), firsts)
-            met = union_all([best, through_wide]).groupBy("item", "other").agg(F.max("together").alias("together"))
+            met = self._with_wide_pairs(best, self._wide.best_partners(places, at_least), firsts)
             best = top_per_group(met, ["item"], order, places)
         return best.select("item", "other", "together")
 
@@ -102,11 +100,15 @@ class Cooccurrence:
             counted = counted.withColumn("in_wide", F.col("in_wide") + F.zeroifnull("_shared")).drop("_shared")
         return counted.withColumn("together", F.col("in_narrow") + F.col("in_wide")).drop("_one", "_two")
 
-    def _members_of(self, class_pairs: DataFrame, others: DataFrame) -> DataFrame:
-        """Turn pairs of classes into pairs of every item of the first with the given items of the second."""
+    def _with_wide_pairs(self, found: DataFrame, class_pairs: DataFrame, others: DataFrame) -> DataFrame:
+        """For each pair of classes, add every item of the first with the `others` of the second.
+
+        A pair that was found already keeps its count, which includes its narrow baskets.
+        """
         pairs = class_pairs.toDF("class", "other_class", "together")
         named = lookup(others.select("item", "class").toDF("other", "other_class"), pairs, ["other_class"])
-        return lookup(self._classes, named, ["class"]).select("item", "other", "together")
+        met = union_all([found, lookup(self._classes, named, ["class"])])
+        return met.groupBy("item", "other").agg(F.max("together").alias("together"))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """Quality rules: what must hold for a table, and how serious it is if it does not."""
 
+import tomllib
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from pathlib import Path
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.errors import TillbookError
 from tillbook.functions.dates import moment
 from tillbook.functions.money import line_amount
 from tillbook.functions.text import is_blank, matches
@@ -65,6 +68,20 @@ def within(column: str, low: float, high: float) -> Column:
     return F.col(column).between(low, high)
 
 
+def rules_from_toml(path: str) -> list[Rule]:
+    """Read ``[[rule]]`` tables with the fields of `Rule`.
+
+    Each has either ``expects``, a Spark SQL condition, or ``unique``, a list of columns.
+    """
+
+    def rule(expects: str | None = None, unique: list[str] | None = None, **fields: str) -> Rule:
+        if (expects is None) == (unique is None):
+            raise TillbookError(f"{path}: rule {fields.get('name')} needs either expects or unique")
+        return Rule(expects=Unique(tuple(unique)) if expects is None else F.expr(expects), **fields)
+
+    return [rule(**fields) for fields in tomllib.loads(Path(path).read_text(encoding="utf-8")).get("rule", [])]
+
+
 def sales_rules(settings: Settings = DEFAULTS) -> list[Rule]:
     """The twelve rules that a stage file of clean sales is held to."""
     quantity, price = F.col("quantity"), F.col("unit_price")

@@ -1,7 +1,7 @@
 """The loading stage: stage files replace the five live tables, but only after passing every gate."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.errors import ControlTotalMismatch
 from tillbook.operators import integrity, invoices, modeling
 from tillbook.operators.rules import Rule
+from tillbook.plans.update import merge_stage_files
 from tillbook.plans.validate import validate
 from tillbook.plans.verdicts import Verdict
 from tillbook.session import run_together
@@ -23,7 +24,7 @@ StepListener = Callable[[str], None]
 
 @dataclass(frozen=True)
 class Load:
-    """The verdicts of one attempt. `quality` is absent without rules, `totals` if it was refused."""
+    """The verdicts of one attempt. `quality` is absent without rules; only rebuilt tables have `totals`."""
 
     quality: Verdict | None
     invoices: Verdict
@@ -31,14 +32,7 @@ class Load:
 
     @property
     def published(self) -> bool:
-        return self.totals is not None
-
-    def enforce(self) -> "Load":
-        """Raise `GateFailed` if the attempt was refused."""
-        if self.quality:
-            self.quality.enforce()
-        self.invoices.enforce()
-        return self
+        return self.invoices.passed and (self.quality is None or self.quality.passed)
 
 
 def load(
@@ -48,33 +42,37 @@ def load(
     reports: str,
     *,
     rules: Sequence[Rule] = (),
+    merge: bool = False,
     settings: Settings = DEFAULTS,
     on_step: StepListener = lambda step: None,
 ) -> Load:
     """Gate the sales, build the five tables beside the live ones, verify them and publish them.
 
-    Pass `rules` unless the sales were validated already. A refused load writes no table. A load
-    whose stored tables do not match their sources raises `ControlTotalMismatch` and never goes live.
+    Pass `rules` unless the sales were validated already. With `merge`, the stage files are applied
+    to the live tables, if there are any, instead of replacing them. A refused load writes no table.
+    One whose tables do not match their sources raises `ControlTotalMismatch` and never goes live.
     """
     spark = warehouse.spark
     quality, summaries = run_together(
         spark,
         [lambda: validate(sales, rules, reports) if rules else None, lambda: materialize(invoices.summarize(sales))],
     )
-    consistency = check_invoices(summaries, reports, settings)
-    if not consistency.passed or (quality and not quality.passed):
-        return Load(quality, consistency)
+    attempt = Load(quality, check_invoices(summaries, reports, settings))
+    if not attempt.published:
+        return attempt
 
-    tables = modeling.warehouse_tables(sales, cancellations, summaries, settings)
-    with warehouse.update(keep_tables=False) as draft:
+    with warehouse.update(keep_tables=merge) as draft:
+        if draft.tables:
+            merge_stage_files(draft, sales, cancellations, settings)
+            return attempt
 
-        def store(name: str) -> None:
+        def store(name: str, rows: DataFrame) -> None:
             on_step(f"store {name}")
-            draft.replace(name, tables[name])
+            draft.replace(name, rows)
 
-        run_together(spark, [partial(store, name) for name in tables])
-        totals = verify(dict(draft), sales, cancellations, reports)
-    return Load(quality, consistency, totals)
+        tables = modeling.warehouse_tables(sales, cancellations, summaries, settings)
+        run_together(spark, [partial(store, name, rows) for name, rows in tables.items()])
+        return replace(attempt, totals=verify(dict(draft), sales, cancellations, reports))
 
 
 def verify(stored: integrity.Tables, sales: DataFrame, cancellations: DataFrame, reports: str) -> Verdict:

@@ -18,7 +18,7 @@ from tillbook.plans.verdicts import Verdict
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.files import Files
 from tillbook.sources.scratch import scratch_scope
-from tillbook.sources.tables import read_feed
+from tillbook.sources.tables import read_feed, warehouse_in
 from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,6 +60,7 @@ class Pipeline:
 
     Stages hand over only through stored files, and ``progress.json`` records which have finished.
     A stage refuses to start unless all before it have, so nothing is loaded after a failed gate.
+    With `merge`, the feed is applied to the live tables instead of replacing them.
     `on_step` hears of each stage and table as it begins, and can stop the run by raising.
     """
 
@@ -68,6 +69,7 @@ class Pipeline:
     output: str
     settings: Settings = DEFAULTS
     feed_format: str | None = None
+    merge: bool = False
     on_step: StepListener = log_step
 
     @property
@@ -76,7 +78,7 @@ class Pipeline:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, f"{self.output}/warehouse")
+        return warehouse_in(self.spark, self.output)
 
     @property
     def reports(self) -> str:
@@ -126,6 +128,8 @@ class Pipeline:
                 run.quality = validate(self.stage_files.read(CLEAN), sales_rules(self.settings), self.reports)
             case "load":
                 lines = self.stage_files.read(CLEAN), self.stage_files.read(CANCELLATION)
-                run.load = load(*lines, self.warehouse, self.reports, settings=self.settings, on_step=self.on_step)
+                run.load = load(
+                    *lines, self.warehouse, self.reports, merge=self.merge, settings=self.settings, on_step=self.on_step
+                )
             case "report":
                 run.reports = run_standard_reports(self.spark, dict(self.warehouse.live()), self.reports)

@@ -8,40 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import ControlTotalMismatch
-from tillbook.operators import invoices, merging, modeling
+from tillbook.operators import merging, modeling
 from tillbook.operators.grouping import union_all
-from tillbook.operators.rules import sales_rules
-from tillbook.plans.load import check_invoices
-from tillbook.plans.validate import validate
 from tillbook.session import run_together
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.scratch import materialize
-from tillbook.sources.warehouse import Draft, Warehouse
+from tillbook.sources.warehouse import Draft
 
 JOURNAL, MONTHLY_REVENUE = "revenue_journal", "monthly_revenue"
 
 
-def apply_stage_files(
-    sales: DataFrame, cancellations: DataFrame, warehouse: Warehouse, reports: str, settings: Settings = DEFAULTS
-) -> None:
-    """Gate new stage files, merge them into all five tables, and publish the result as one version."""
-    run_together(
-        warehouse.spark,
-        [
-            lambda: validate(sales, sales_rules(settings), reports).enforce(),
-            lambda: check_invoices(invoices.summarize(sales), reports, settings).enforce(),
-        ],
-    )
-    with warehouse.update() as draft:
-        steps = [
-            lambda: upsert_invoices(draft, sales),
-            lambda: upsert_products(draft, sales, settings),
-            lambda: replace_items(draft, sales),
-            lambda: append_cancellations(draft, cancellations),
-        ]
-        if MONTHLY_REVENUE in draft:
-            steps.append(lambda: refresh_monthly_revenue(draft, sales))
-        run_together(warehouse.spark, steps)
+def merge_stage_files(draft: Draft, sales: DataFrame, cancellations: DataFrame, settings: Settings = DEFAULTS) -> None:
+    """Apply new stage files to all five tables, and to the monthly revenue if the draft keeps it."""
+    steps = [
+        lambda: upsert_invoices(draft, sales),
+        lambda: upsert_products(draft, sales, settings),
+        lambda: replace_items(draft, sales),
+        lambda: append_cancellations(draft, cancellations),
+    ]
+    if MONTHLY_REVENUE in draft:
+        steps.append(lambda: refresh_monthly_revenue(draft, sales))
+    run_together(draft.spark, steps)
 
 
 def upsert_invoices(draft: Draft, sales: DataFrame) -> DataFrame:

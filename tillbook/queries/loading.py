@@ -10,16 +10,15 @@ from tillbook.operators import integrity, invoices, modeling
 from tillbook.operators.grouping import union_all
 from tillbook.operators.rules import sales_rules
 from tillbook.plans import load
-from tillbook.queries.results import as_doubles, labelled
+from tillbook.queries.results import as_doubles
 from tillbook.sources.scratch import work_folder
-from tillbook.sources.tables import read_table, read_tables, read_warehouse_tables
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.tables import read_table, read_tables, read_warehouse_tables, warehouse_in
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stage files into five verified tables and measure them, unless the invoice gate refuses."""
     folder = work_folder(spark, "load")
-    warehouse = Warehouse(spark, f"{folder}/warehouse")
+    warehouse = warehouse_in(spark, folder)
     sales, cancellations = read_tables(spark, data_dir, "staged_lines", "staged_cancellations")
     attempt = load.load(sales, cancellations, warehouse, f"{folder}/reports")
     if attempt.published:
@@ -31,7 +30,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def gated_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to replace live tables from the suspect stage file, then from the sound one; describe each outcome."""
     folder = work_folder(spark, "reload")
-    warehouse = Warehouse(spark, f"{folder}/warehouse")
+    warehouse = warehouse_in(spark, folder)
     warehouse.publish(read_warehouse_tables(spark, data_dir))
     outcomes = []
     for number, source in enumerate(("suspect_lines", "staged_lines"), start=1):
@@ -55,7 +54,7 @@ def load_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five tables without any gate, and set their counts and amounts against the stage files'."""
     sales, cancellations = read_tables(spark, data_dir, "staged_lines", "staged_cancellations")
     tables = modeling.warehouse_tables(sales, cancellations, invoices.summarize(sales))
-    stored = Warehouse(spark, work_folder(spark, "verify")).publish(tables)
+    stored = warehouse_in(spark, work_folder(spark, "verify")).publish(tables)
     return as_doubles(integrity.control_totals(stored, sales, cancellations))
 
 

@@ -1,9 +1,11 @@
 """Business settings: what a valid line looks like and which codes are not goods."""
 
 import tomllib
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from pathlib import Path
 
+from tillbook.errors import TillbookError
+
 
 @dataclass(frozen=True)
 class DateLayout:
@@ -51,6 +53,8 @@ class Settings:
     def from_toml(cls, path: str) -> "Settings":
         """Read a TOML file whose keys override the defaults. An unknown key is an error."""
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        if unknown := values.keys() - {field.name for field in fields(cls)}:
+            raise TillbookError(f"{path} has unknown settings: {', '.join(sorted(unknown))}")
         if "date_layouts" in values:
             values["date_layouts"] = [DateLayout(**layout) for layout in values["date_layouts"]]
         return cls(**{key: tuple(value) if isinstance(value, list) else value for key, value in values.items()})

@@ -65,23 +65,33 @@ def read_raw_csv(
     return text.select(*[typed(field).alias(field.name) for field in schemas.RAW_LINES])
 
 
-def read_unknown_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file whose columns are not known, with types inferred from all its rows."""
-    return spark.read.options(**READ_OPTIONS, multiLine=True, inferSchema=True).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, *, multi_line: bool = True) -> DataFrame:
+    """Files as `write_csv` makes them. A wrong header or a malformed record fails the read.
 
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Files with the given schema, as `write_csv` makes them. A wrong header or record fails the read."""
-    return spark.read.schema(schema).options(**READ_OPTIONS, multiLine=True).csv(path)
+    Without a schema, the types are inferred from all rows.
+    """
+    reader = spark.read.options(**READ_OPTIONS, multiLine=multi_line)
+    return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Overwrite a folder with one file per partition. File names follow the order of sorted rows."""
-    clock_times = [field.name for field in rows.schema if isinstance(field.dataType, T.TimestampNTZType)]
-    printable = rows.withColumns({name: named(name).cast("string") for name in clock_times})
+    printable = rows.select(*[_printable(field).alias(field.name) for field in rows.schema])
     printable.write.options(**WRITE_OPTIONS).csv(folder, mode="overwrite")
 
 
+def _printable(field: T.StructField) -> Column:
+    """Times keep every digit of a fraction, and large doubles are not written as ``1.2E7``."""
+    value = named(field.name)
+    match field.dataType:
+        case T.TimestampNTZType():
+            return value.cast("string")
+        case T.DoubleType():
+            plain = F.regexp_replace(value.try_cast("decimal(38,10)").cast("string"), r"\.?0+$", "")
+            return F.coalesce(F.when(F.abs(value) >= 1e7, plain), value.cast("string"))
+    return value
+
+
 def save_report(report: DataFrame, path: str, order: Sequence[Column | str] = ()) -> DataFrame:
     """Replace one CSV file with the ordered report, and return the report as saved.
 

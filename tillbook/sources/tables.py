@@ -1,46 +1,75 @@
-"""Parquet tables of a data folder, and the raw feed in either of its forms."""
+"""Named tables of a data folder, and single tables in Parquet or CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tillbook import schemas
 from tillbook.settings import DEFAULTS, Settings
-from tillbook.sources.csv_files import match_columns, read_raw_csv
+from tillbook.sources.csv_files import match_columns, read_csv, read_raw_csv
+from tillbook.sources.warehouse import Warehouse
+
+# "csv-lines" is CSV without line breaks inside fields, which lets several tasks share a large file.
+FEED_FORMATS = ("parquet", "csv", "csv-lines")
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder, with its declared schema if it has one."""
-    declared = schemas.DECLARED_TABLES.get(name)
-    reader = spark.read.schema(declared) if declared else spark.read
-    return reader.parquet(table_path(data_dir, name))
+def warehouse_in(spark: SparkSession, data_dir: str) -> Warehouse:
+    return Warehouse(spark, f"{data_dir}/warehouse")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    """The named tables: from the live version of the folder's warehouse, or else from ``<name>.parquet``.
+
+    A table that has a declared schema is read with it.
+    """
+    live = warehouse_in(spark, data_dir).live()
+
+    def from_file(name: str) -> DataFrame:
+        declared = schemas.DECLARED_TABLES.get(name)
+        return (spark.read.schema(declared) if declared else spark.read).parquet(table_path(data_dir, name))
+
+    return [live[name] if name in live else from_file(name) for name in names]
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_tables(spark, data_dir, name)[0]
 
 
 def read_warehouse_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """The named ones of the five normalised tables, by default all, by name."""
-    return {name: read_table(spark, data_dir, name) for name in names or schemas.WAREHOUSE_TABLES}
+    names = names or tuple(schemas.WAREHOUSE_TABLES)
+    return dict(zip(names, read_tables(spark, data_dir, *names), strict=True))
 
 
-def read_feed(
-    spark: SparkSession, path: str, feed_format: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The raw feed in its declared schema.
+def _format_of(path: str, given: str | None) -> str:
+    if given not in (None, *FEED_FORMATS):
+        raise ValueError(f"the format must be one of {', '.join(FEED_FORMATS)}, not {given!r}")
+    return given or ("csv" if path.lower().endswith((".csv", ".csv.gz")) else "parquet")
 
-    `feed_format` is ``parquet``, ``csv``, or ``csv-lines`` for CSV without line breaks inside
-    fields, which lets several tasks share a large file. By default the path's ending decides.
-    """
-    feed_format = feed_format or ("csv" if path.lower().endswith((".csv", ".csv.gz")) else "parquet")
-    if feed_format in ("csv", "csv-lines"):
-        return read_raw_csv(spark, path, settings.null_tokens, multi_line=feed_format == "csv")
-    stored = spark.read.format(feed_format).load(path)
-    columns = match_columns(stored, schemas.LINE_COLUMNS)
-    return stored.select(*[columns[field.name].cast(field.dataType).alias(field.name) for field in schemas.RAW_LINES])
+
+def read_feed(spark: SparkSession, path: str, feed_format: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """The raw feed in its declared schema. Without a format, the ending of the path decides."""
+    feed_format = _format_of(path, feed_format)
+    if feed_format == "parquet":
+        return read_any_table(spark, path, feed_format, schemas.RAW_LINES)
+    return read_raw_csv(spark, path, settings.null_tokens, multi_line=feed_format == "csv")
+
+
+def read_any_table(
+    spark: SparkSession, path: str, table_format: str | None = None, schema: T.StructType | None = None
+) -> DataFrame:
+    """A table with the given schema, failing if it lacks a column; or else with the schema it turns out to have."""
+    table_format = _format_of(path, table_format)
+    if table_format != "parquet":
+        return read_csv(spark, path, schema, multi_line=table_format == "csv")
+    stored = spark.read.parquet(path)
+    if schema is None:
+        return stored
+    columns = match_columns(stored, schema.names)
+    return stored.select(*[columns[field.name].cast(field.dataType).alias(field.name) for field in schema])
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
