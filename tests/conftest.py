@@ -6,6 +6,9 @@ from tests.odd_tables import write_odd_tables
 from tests.support import configured
 from tillbook.session import build_session
 
+# The tests run many plans over few rows, where optimising compilation costs more than it saves.
+QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +17,8 @@ def spark(tmp_path_factory):
         "tillbook-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/London",
             "spark.ui.enabled": "false",

@@ -1,5 +1,6 @@
 """The stages from raw feed to reports, on a feed small enough to work out by hand."""
 
+import json
 from dataclasses import replace
 from pathlib import Path
 
@@ -53,7 +54,6 @@ EXPECTED_REPORTS = {
         "KQ0003,PLASTERS,0.12,1",
         '10002A,"7"" FRAME, OAK",0.00,0',
     ],
-    "quality_summary": ["rules,passed,warnings,errors", "12,8,4,0"],
     "product_split": ["is_product,product_count", "0,2", "1,3"],
 }
 
@@ -90,7 +90,14 @@ def test_reports(finished):
 
 def test_every_raw_row_is_accounted_for(finished):
     one_per_reason = dict.fromkeys(cleaning.reject_conditions(), 1)
-    assert finished[1].reconciliation.figures == {"raw": 13, "duplicate": 1, "cancellation": 2, "clean": 6} | one_per_reason
+    signs_left = {"clean_negative_quantity_rows": 0, "clean_non_positive_price_rows": 0}
+    counts = {"raw": 13, "duplicate": 1, "cancellation": 2, "clean": 6}
+    assert finished[1].reconciliation.figures == counts | one_per_reason | signs_left
+
+
+def test_warnings_are_summarised_and_stop_nothing(finished):
+    summary = json.loads(Path(finished[0].reports, "quality_summary.json").read_text())
+    assert summary == {"rules": 12, "passed": 8, "warnings": 4, "errors": 0}
 
 
 def test_stage_files_survive_a_csv_hand_over(spark, finished, tmp_path):

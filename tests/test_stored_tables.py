@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, lines
 from tillbook import schemas
 from tillbook.errors import ControlTotalMismatch
 from tillbook.operators import invoices, modeling, reports, revenue
+from tillbook.operators.orders import orders
 from tillbook.plans import load, update
 from tillbook.plans.ledger import MonthlyLedger
 from tillbook.queries.loading import load_verify
@@ -91,7 +92,7 @@ def test_merging_twice_equals_merging_once_and_keeps_the_report_current(spark, w
 
     new_customers = modeling.customer_table(modeling.invoice_table(stage_files[0]))
     assert_same_rows(once["customers"], stored["customers"].union(new_customers).distinct())
-    recomputed = reports.revenue_by_month(once["invoices"], once["invoice_items"])
+    recomputed = reports.revenue_by_month(orders(once["invoices"], once["invoice_items"]))
     assert_same_rows(once[update.MONTHLY_REVENUE], recomputed.select("month", F.zeroifnull("revenue"), "invoices"))
 
 

@@ -12,8 +12,14 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
 
 
 def strip(text: Column | str) -> Column:
-    """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without white space at either end.
+
+    Nearly all text begins and ends with a visible ASCII byte. Seeing that is several times cheaper
+    than trimming by a set of characters.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    first, last = (F.substring(text.cast("binary"), end, 1).between(b"!", b"~") for end in (1, -1))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: Column | str) -> Column:

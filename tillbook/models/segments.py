@@ -52,7 +52,7 @@ class Segmentation:
         return cls(**json.loads(Files(spark).read_text(path)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        Files(spark).put_text(path, json.dumps(asdict(self), indent=1), replace=True)
+        Files(spark).write_text(path, json.dumps(asdict(self), indent=1), replace=True)
 
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add the `segment` with the nearest centre. The customers need not be those it was learned from."""

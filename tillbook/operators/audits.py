@@ -19,8 +19,7 @@ SAMPLE_SLICE_BITS = 12
 def write_offs(cleaned: DataFrame) -> DataFrame:
     """Rejected negative quantities per code and month, valued at the code's median selling price."""
     lost = (
-        lines_of(cleaned, REJECTED)
-        .where(F.col("quantity") < 0)
+        lines_of(cleaned.where(F.col("quantity") < 0), REJECTED)
         .groupBy("stock_code", month_of("invoice_date").alias("month"))
         .agg(F.count("*").alias("line_count"), (-F.sum("quantity")).alias("units"))
     )

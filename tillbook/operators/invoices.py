@@ -18,27 +18,33 @@ def summarize(lines: DataFrame) -> DataFrame:
     ``lacks_<field>`` are enough to tell whether there were others. `line_count` and `amount` total
     the lines.
     """
-    return combine(
-        lines.where(F.col("invoice_no").isNotNull()).select(
-            "invoice_no",
-            *HEADER_FIELDS,
-            *[F.col(name).alias(f"highest_{name}") for name in HEADER_FIELDS],
-            *[F.col(name).isNull().alias(f"lacks_{name}") for name in HEADER_FIELDS],
-            F.lit(1).alias("line_count"),
-            F.col("line_total").alias("amount"),
-        )
+    one_per_line = lines.dropna(subset="invoice_no").select(
+        "invoice_no",
+        *HEADER_FIELDS,
+        *[F.col(name).alias(f"highest_{name}") for name in HEADER_FIELDS],
+        *[F.col(name).isNull().alias(f"lacks_{name}") for name in HEADER_FIELDS],
+        F.lit(1).alias("line_count"),
+        F.col("line_total").alias("amount"),
     )
+    # Spark sorts its input to find the lowest of some text. With the country as a key, it can hash the lines.
+    per_country = one_per_line.groupBy("invoice_no", "country").agg(*_merged("invoice_date", "customer_id"))
+    country = F.col("country")
+    return combine(per_country.withColumns({"highest_country": country, "lacks_country": country.isNull()}))
 
 
 def combine(summaries: DataFrame) -> DataFrame:
     """Merge summaries of different lines of the same invoices."""
-    return summaries.groupBy("invoice_no").agg(
-        *[F.min(name).alias(name) for name in HEADER_FIELDS],
-        *[F.max(f"highest_{name}").alias(f"highest_{name}") for name in HEADER_FIELDS],
-        *[F.bool_or(f"lacks_{name}").alias(f"lacks_{name}") for name in HEADER_FIELDS],
+    return summaries.groupBy("invoice_no").agg(*_merged(*HEADER_FIELDS))
+
+
+def _merged(*fields: str) -> list[Column]:
+    return [
+        *[F.min(name).alias(name) for name in fields],
+        *[F.max(f"highest_{name}").alias(f"highest_{name}") for name in fields],
+        *[F.bool_or(f"lacks_{name}").alias(f"lacks_{name}") for name in fields],
         F.sum("line_count").alias("line_count"),
         total("amount").cast(schemas.MONEY_SUM).alias("amount"),
-    )
+    ]
 
 
 def disagrees_on(field: str) -> Column:

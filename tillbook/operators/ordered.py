@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.grouping import lookup, union_all
+from tillbook.operators.grouping import lookup, shuffle_partitions, union_all
 from tillbook.sources.scratch import materialize
 
 RANGE = "_range"
@@ -69,7 +69,8 @@ class Ordering:
             .orderBy(*self.order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
         )
-        scanned = ranges.withColumns({name: c.aggregate(c.value).over(so_far) for name, c in columns.items()})
+        one_range_per_task = ranges.repartitionById(shuffle_partitions(ranges), RANGE)
+        scanned = one_range_per_task.withColumns({n: c.aggregate(c.value).over(so_far) for n, c in columns.items()})
         carry = F.col("_carry")
         same_piece = [F.col(key).eqNullSafe(carry[key]) for key in (*self.keys, RANGE)]
         # A boundary cuts at most one group, so there are fewer carries than shuffle partitions.

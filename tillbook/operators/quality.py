@@ -12,6 +12,7 @@ from tillbook.operators.grouping import count_copies, expand_copies, union_all
 from tillbook.operators.rules import ERROR, Determined, Rule, Unique
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
+STATUS_COUNTS = {PASS: "passed", WARN: "warnings", FAIL: "errors"}
 
 
 def _has_own_key(rule: Rule) -> bool:
@@ -73,8 +74,7 @@ def report_order(rules: Sequence[Rule]) -> list[Column]:
 
 def status_counts(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many `rules` a quality report has, and how many `passed`, gave `warnings` or `errors`."""
-    names = {PASS: "passed", WARN: "warnings", FAIL: "errors"}
-    counts = [F.count_if(F.col("status") == status).alias(name) for status, name in names.items()]
+    counts = [F.count_if(F.col("status") == status).alias(name) for status, name in STATUS_COUNTS.items()]
     return report.groupBy(*by).agg(F.count("*").alias("rules"), *counts)
 
 

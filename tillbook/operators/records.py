@@ -26,10 +26,13 @@ INFERRED_TYPES = ["empty", "integer", "decimal", "text"]
 
 def _with_contents(records: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
     """Add `well_formed`, and the text of each field under the name of its column."""
-    fields = F.col("_fields")
-    contents = {name: null_if_token(unquote(fields[i]), null_tokens) for i, name in enumerate(schemas.LINE_COLUMNS)}
-    split = records.withColumn("_fields", split_record(F.col("record_text"), len(contents)))
-    return split.withColumns(contents | {"well_formed": fields.isNotNull()})
+    fields, names = F.col("_fields"), schemas.LINE_COLUMNS
+    return (
+        records.withColumn("_fields", split_record(F.col("record_text"), len(names)))
+        .withColumn("well_formed", fields.isNotNull())
+        .withColumns({name: unquote(F.get(fields, position)) for position, name in enumerate(names)})
+        .withColumns({name: null_if_token(F.col(name), null_tokens) for name in names})
+    )
 
 
 def parse_records(records: DataFrame, null_tokens: Sequence[str] = DEFAULTS.null_tokens) -> DataFrame:

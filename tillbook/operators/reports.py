@@ -1,7 +1,8 @@
 """The seven standard sales reports.
 
 A sale belongs to the month of its invoice, and a cancellation to the month in which it was made.
-Cancellations carry their sign, so net figures are sums. Ties are broken by key.
+Cancellations carry their sign, so net figures are sums. Ties are broken by key. `orders` are the
+rows of `tillbook.operators.orders.orders`; `items` may be lines or their `totals_by_code`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import percent, ratio
 from tillbook.operators.modeling import goods
-from tillbook.operators.orders import orders
 
 TOP = 10
 
@@ -19,9 +19,14 @@ def _month() -> Column:
     return month_of("invoice_date").alias("month")
 
 
-def revenue_by_month(invoices: DataFrame, items: DataFrame) -> DataFrame:
+def totals_by_code(items: DataFrame) -> DataFrame:
+    """The items reduced to one line per stock code."""
+    return items.groupBy("stock_code").agg(*[F.sum(name).alias(name) for name in ("quantity", "line_total")])
+
+
+def revenue_by_month(orders: DataFrame) -> DataFrame:
     """Gross revenue, fees included, with the number of invoices and their average value."""
-    months = orders(invoices, items).groupBy(_month())
+    months = orders.groupBy(_month())
     totals = months.agg(F.sum("amount").alias("revenue"), F.count("*").alias("invoices"))
     return totals.withColumn("avg_order_value", ratio(F.col("revenue"), F.col("invoices"))).orderBy("month")
 
@@ -32,16 +37,16 @@ def top_products(items: DataFrame, products: DataFrame, top: int = TOP) -> DataF
     return best_goods(totals, products, "revenue", top)
 
 
-def top_customers(invoices: DataFrame, items: DataFrame, top: int = TOP) -> DataFrame:
+def top_customers(orders: DataFrame, top: int = TOP) -> DataFrame:
     """The known customers with the highest gross revenue."""
-    customers = orders(invoices.dropna(subset="customer_id"), items).groupBy("customer_id")
+    customers = orders.dropna(subset="customer_id").groupBy("customer_id")
     totals = customers.agg(F.sum("amount").alias("revenue"), F.count("*").alias("orders"))
     return totals.orderBy(F.desc("revenue"), "customer_id").limit(top)
 
 
-def revenue_by_country(invoices: DataFrame, items: DataFrame) -> DataFrame:
+def revenue_by_country(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Revenue and known customers per country, and its share of the amount of all items."""
-    countries = orders(invoices, items).groupBy("country")
+    countries = orders.groupBy("country")
     totals = countries.agg(F.sum("amount").alias("revenue"), F.count_distinct("customer_id").alias("customers"))
     share = percent(F.col("revenue"), items.agg(F.sum("line_total")).scalar())
     return totals.withColumn("pct_of_total", share).orderBy(F.desc("revenue"), "country")
@@ -67,10 +72,10 @@ def cancellation_rate(invoices: DataFrame, cancellations: DataFrame) -> DataFram
     )
 
 
-def net_revenue_by_month(invoices: DataFrame, items: DataFrame, cancellations: DataFrame) -> DataFrame:
+def net_revenue_by_month(orders: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Gross revenue, cancellations and their sum. A month with only unknown amounts has no net."""
     entries = "month", "gross", "cancelled", "net"
-    sales = orders(invoices, items).select(_month(), "amount", F.lit(0), "amount").toDF(*entries)
+    sales = orders.select(_month(), "amount", F.lit(0), "amount").toDF(*entries)
     refunds = cancellations.select(_month(), F.lit(0), "line_total", "line_total").toDF(*entries)
     return (
         sales.unionByName(refunds)

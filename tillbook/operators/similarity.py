@@ -24,10 +24,9 @@ def similar_texts(rows: DataFrame, column: str, threshold: float = 0.8, miss_rat
     trigrams. The second condition is the prefix filter (Xiao, Wang, Lin and Yu, WWW 2008). It loses
     no pair, and it breaks up the crowded buckets of texts that merely follow one template.
     """
-    text = F.col("text")
-    written = rows.select(column).distinct()
-    normalized = written.select(comparable(column).alias("text")).distinct()
-    texts = materialize(normalized.withColumns({"id": F.xxhash64(text), "grams": trigrams(text)}))
+    written = spread(rows.select(column).distinct(), column)
+    normalized = spread(written.select(comparable(column).alias("text")).distinct(), "text")
+    texts = materialize(normalized.withColumns({"id": F.xxhash64("text"), "grams": trigrams("text")}))
     bands = max(1, math.ceil(math.log(miss_rate) / math.log(max(1 - threshold**HASHES_PER_BAND, miss_rate))))
     candidates = _candidates(texts, Fraction(str(threshold)), bands)
 
@@ -73,7 +72,7 @@ def _buckets(grams: DataFrame, bands: int) -> DataFrame:
 
 def _prefixes(grams: DataFrame, threshold: Fraction) -> DataFrame:
     """Each text's rarest trigrams: so many that a similar text cannot lack them all."""
-    frequencies = grams.groupBy("gram").agg(F.count("*").alias("texts"))
+    frequencies = materialize(grams.groupBy("gram").agg(F.count("*").alias("texts")))
     rarest_first = F.sort_array(F.collect_list(F.struct("texts", "gram")))["gram"]
     per_text = lookup(grams, frequencies, ["gram"]).groupBy("id", "size")
     return per_text.agg(F.slice(rarest_first, 1, _prefix_length(threshold)).alias("prefix"))

@@ -40,30 +40,25 @@ class StageFiles:
 
 
 def reconcile(raw: DataFrame, cleaned: DataFrame, reports: str) -> Verdict:
-    """Save where the raw rows went. Raises `ControlTotalMismatch` unless every count adds up."""
+    """Save where the raw rows went. Raises `ControlTotalMismatch` unless every count adds up.
+
+    The report and the verdict also give the rejected rows per reason, and the negative quantities
+    and non-positive prices that are left in clean sales.
+    """
     order = [F.col("bucket") != "raw", F.desc("row_count"), "bucket"]
     buckets = save_report(cleaning.reconciliation(raw, cleaned), f"{reports}/reconciliation.csv", order)
     source, *outputs = rows = buckets.collect()
     sums = {measure: sum(row[measure] for row in outputs) for measure in buckets.columns[1:]}
     failures = [f"{name} is {found} for {source[name]} raw" for name, found in sums.items() if found != source[name]]
-    figures = {row.bucket: row.row_count for row in rows}
+    (clean,) = [row for row in rows if row.bucket == cleaning.CLEAN]
+    figures = {row.bucket: row.row_count for row in rows} | {f"clean_{name}": clean[name] for name in buckets.columns[2:]}
     return Verdict("reconciliation", buckets, failures, figures).enforce(ControlTotalMismatch)
 
 
 def clean_feed(raw: DataFrame, stage: StageFiles, reports: str, settings: Settings = DEFAULTS) -> Verdict:
-    """Overwrite the stage files, then reconcile and audit them as they were written."""
+    """Overwrite the stage files, then reconcile them, as they were written, with the feed."""
     stage.overwrite(cleaning.clean_lines(raw, settings))
-    written = stage.cleaned()
-    reasons = cleaning.rejections_by_reason(cleaning.lines_of(written, cleaning.REJECTED))
-    verdict, *_ = run_together(
-        raw.sparkSession,
-        [
-            lambda: reconcile(raw, written, reports),
-            lambda: save_report(reasons, f"{reports}/rejected_by_reason.csv", [F.desc("row_count"), "reject_reason"]),
-            lambda: save_report(cleaning.sign_audit(written), f"{reports}/sign_audit.csv", ["metric", "reject_reason"]),
-        ],
-    )
-    return verdict
+    return reconcile(raw, stage.cleaned(), reports)
 
 
 def repair_rejected(cleaned: DataFrame, path: str, settings: Settings = DEFAULTS) -> Outputs:

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tillbook import schemas
 from tillbook.operators.revenue import LEDGER_COLUMNS
+from tillbook.sources.files import Files
 
 LEDGER = schemas.schema_of(*LEDGER_COLUMNS, month=T.StringType(), kind=T.StringType())
 
@@ -28,11 +29,12 @@ class MonthlyLedger:
 
         The new files are written aside and swapped in once all are complete.
         """
-        rows = entries.where(F.col("month") == month)
-        if rows.isEmpty():
-            rows.drop("month").write.parquet(f"{self.path}/month={month}", mode="overwrite")
-        else:
-            self._overwrite(rows, "dynamic")
+        files, folder = Files(self.spark), f"{self.path}/month={month}"
+        old_files = files.glob(f"{folder}/part-*")
+        self._overwrite(entries.where(F.col("month") == month), "dynamic")
+        # A dynamic overwrite passes over a month that has no rows any more.
+        if old_files and files.glob(f"{folder}/part-*") == old_files:
+            entries.drop("month").limit(0).write.parquet(folder, mode="overwrite")
 
     def read(self, month: str | None = None) -> DataFrame:
         """The ledger, or only the files of one month."""

@@ -114,7 +114,7 @@ class Pipeline:
 
     def _record(self, finished: list[str]) -> None:
         progress = json.dumps({"run": self._identity(), "finished": finished}, indent=1)
-        Files(self.spark).put_text(f"{self.output}/progress.json", progress, replace=True)
+        Files(self.spark).write_text(f"{self.output}/progress.json", progress, replace=True)
 
     def _identity(self) -> dict[str, str]:
         return {"feed": self.feed, "settings": repr(self.settings)}

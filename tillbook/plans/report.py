@@ -1,7 +1,7 @@
 """The reporting stage: the standard reports and a user's own SQL reports, saved as CSV."""
 
 import posixpath
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import TillbookError
 from tillbook.operators import reports
+from tillbook.operators.orders import orders
 from tillbook.session import run_together
 from tillbook.sources.csv_files import read_csv, save_report, write_csv
 from tillbook.sources.files import Files
+from tillbook.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -21,7 +23,7 @@ class Report:
 
     name: str
     build: Callable[..., DataFrame]
-    tables: tuple[str, ...]
+    tables: Sequence[str]
     label: str
     amount: str
 
@@ -33,30 +35,31 @@ class Report:
         return save_report(rows, f"{folder}/{self.name}.csv", self.row_order())
 
 
-_SALES = ("invoices", "invoice_items")
 _CANCELLED = "cancellation_items"
+MONTHLY_NET_REPORT = "06_net_revenue_by_month"
 
 STANDARD_REPORTS = (
-    Report("01_revenue_by_month", reports.revenue_by_month, _SALES, "month", "revenue"),
-    Report("02_top_products", reports.top_products, ("invoice_items", "products"), "stock_code", "revenue"),
-    Report("03_top_customers", reports.top_customers, _SALES, "customer_id", "revenue"),
-    Report("04_revenue_by_country", reports.revenue_by_country, _SALES, "country", "revenue"),
-    Report("05_cancellation_rate", reports.cancellation_rate, ("invoices", _CANCELLED), "month", "cancellation_rate_pct"),
-    Report("06_net_revenue_by_month", reports.net_revenue_by_month, (*_SALES, _CANCELLED), "month", "net_revenue"),
-    Report(
-        "07_top_products_net",
-        reports.top_products_net,
-        ("invoice_items", _CANCELLED, "products"),
-        "stock_code",
-        "net_revenue",
-    ),
+    Report("01_revenue_by_month", reports.revenue_by_month, ["orders"], "month", "revenue"),
+    Report("02_top_products", reports.top_products, ["codes", "products"], "stock_code", "revenue"),
+    Report("03_top_customers", reports.top_customers, ["orders"], "customer_id", "revenue"),
+    Report("04_revenue_by_country", reports.revenue_by_country, ["orders", "codes"], "country", "revenue"),
+    Report("05_cancellation_rate", reports.cancellation_rate, ["invoices", _CANCELLED], "month", "cancellation_rate_pct"),
+    Report(MONTHLY_NET_REPORT, reports.net_revenue_by_month, ["orders", _CANCELLED], "month", "net_revenue"),
+    Report("07_top_products_net", reports.top_products_net, ["codes", _CANCELLED, "products"], "stock_code", "net_revenue"),
 )
-MONTHLY_NET_REPORT = "06_net_revenue_by_month"
 
 
 def run_standard_reports(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Start the reports in name order, save each as ``<name>.csv``, and return them as saved."""
-    saved = run_together(spark, [partial(report.save, tables, folder) for report in STANDARD_REPORTS])
+    """Start the reports in name order, save each as ``<name>.csv``, and return them as saved.
+
+    The items are summed once per invoice and once per code. All seven reports start from those sums.
+    """
+    items = tables["invoice_items"]
+    sums = {"orders": orders(tables["invoices"], items), "codes": reports.totals_by_code(items)}
+    with scratch_scope(spark):
+        stored_sums = run_together(spark, [partial(materialize, rows) for rows in sums.values()])
+        inputs = {**tables, **dict(zip(sums, stored_sums, strict=True))}
+        saved = run_together(spark, [partial(report.save, inputs, folder) for report in STANDARD_REPORTS])
     return {report.name: rows for report, rows in zip(STANDARD_REPORTS, saved, strict=True)}
 
 

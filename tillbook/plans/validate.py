@@ -1,5 +1,7 @@
 """The validation stage: a saved quality report with a verdict, or a quarantine of the failing rows."""
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from tillbook.operators.rules import ERROR, Rule
 from tillbook.plans.verdicts import Verdict
 from tillbook.session import run_together
 from tillbook.sources.csv_files import save_report
+from tillbook.sources.files import Files
 from tillbook.sources.outputs import Outputs
 
 PASSED, QUARANTINE = "passed", "quarantine"
@@ -20,14 +23,11 @@ def validate(rows: DataFrame, rules: Sequence[Rule], reports: str) -> Verdict:
     """Save the quality report and its summary. The verdict fails if any error rule is broken."""
     report = quality.quality_report(rows, rules)
     saved = save_report(report, f"{reports}/quality_report.csv", quality.report_order(rules))
-    summary, broken = run_together(
-        rows.sparkSession,
-        [
-            lambda: save_report(quality.status_counts(saved), f"{reports}/quality_summary.csv").first(),
-            saved.where(F.col("status") == quality.FAIL).collect,
-        ],
-    )
-    return Verdict("validation", saved, [rule.rule_name for rule in broken], summary.asDict())
+    statuses = {row.rule_name: row.status for row in saved.collect()}
+    counts = Counter(statuses.values())
+    summary = {"rules": len(statuses)} | {name: counts[status] for status, name in quality.STATUS_COUNTS.items()}
+    Files(rows.sparkSession).write_text(f"{reports}/quality_summary.json", json.dumps(summary), replace=True)
+    return Verdict("validation", saved, [name for name, status in statuses.items() if status == quality.FAIL], summary)
 
 
 def quarantine(rows: DataFrame, rules: Sequence[Rule], path: str) -> Outputs:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import reports
 from tillbook.operators.grouping import union_all
+from tillbook.operators.orders import orders
 from tillbook.plans.report import STANDARD_REPORTS, read_sql_folder, run_sql_reports, run_standard_reports
 from tillbook.queries.results import as_doubles, labelled
 from tillbook.sources.scratch import work_folder
@@ -15,7 +16,7 @@ from tillbook.sources.tables import read_tables, read_warehouse_tables
 
 def report_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's gross revenue, its invoices and their average value."""
-    return as_doubles(reports.revenue_by_month(*read_tables(spark, data_dir, "invoices", "invoice_items")))
+    return as_doubles(reports.revenue_by_month(orders(*read_tables(spark, data_dir, "invoices", "invoice_items"))))
 
 
 def report_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +26,13 @@ def report_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers who ordered most, before cancellations."""
-    return as_doubles(reports.top_customers(*read_tables(spark, data_dir, "invoices", "invoice_items")))
+    return as_doubles(reports.top_customers(orders(*read_tables(spark, data_dir, "invoices", "invoice_items"))))
 
 
 def report_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's gross revenue, customers and share."""
-    return as_doubles(reports.revenue_by_country(*read_tables(spark, data_dir, "invoices", "invoice_items")))
+    invoices, items = read_tables(spark, data_dir, "invoices", "invoice_items")
+    return as_doubles(reports.revenue_by_country(orders(invoices, items), items))
 
 
 def report_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +42,8 @@ def report_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_net_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue before and after cancellations."""
-    tables = read_tables(spark, data_dir, "invoices", "invoice_items", "cancellation_items")
-    return as_doubles(reports.net_revenue_by_month(*tables))
+    invoices, items, cancellations = read_tables(spark, data_dir, "invoices", "invoice_items", "cancellation_items")
+    return as_doubles(reports.net_revenue_by_month(orders(invoices, items), cancellations))
 
 
 def report_top_products_net(spark: SparkSession, data_dir: str) -> DataFrame:

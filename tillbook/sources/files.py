@@ -3,7 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,29 +36,31 @@ class Files:
 
     def read_text(self, path: str) -> str:
         file_system, location = self._locate(path)
-        stream = file_system.open(location)
-        try:
+        with closing(file_system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
-        finally:
-            stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a new small file."""
-        file_system, location = self._locate(path)
-        stream = file_system.create(location, False)
-        try:
-            stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
+    def write_text(self, path: str, text: str, *, replace: bool = False) -> None:
+        """Make a small file appear whole or not at all."""
+        with self.temporary_folder(parent_of(path)) as pending:
+            file_system, location = self._locate(f"{pending}/text")
+            with closing(file_system.create(location)) as stream:
+                stream.write(text.encode("utf-8"))
+            self.rename(f"{pending}/text", path, replace=replace)
 
     def rename(self, source: str, target: str, *, replace: bool = False) -> None:
-        """Move a file or folder into place. Fails if the target exists, unless told to replace it."""
-        option = getattr(self._hadoop, "Options$Rename")
-        options = self._gateway.new_array(option, 1)
-        options[0] = option.OVERWRITE if replace else option.NONE
+        """Move a file or folder into place. Fails if the target exists, unless told to replace that file."""
         file_system, location = self._locate(target)
-        context = self._hadoop.FileContext.getFileContext(file_system.getUri(), self._conf)
-        context.rename(self._path(source), location, options)
+        if not file_system.exists(location):
+            if not file_system.rename(self._path(source), location):
+                raise OSError(f"could not move {source} to {target}")
+        elif replace:
+            option = getattr(self._hadoop, "Options$Rename")
+            options = self._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(file_system.getUri(), self._conf)
+            context.rename(self._path(source), location, options)
+        else:
+            raise FileExistsError(f"{target} already exists")
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
@@ -79,12 +81,6 @@ class Files:
         file_system.deleteOnExit(location)
         return path
 
-    def put_text(self, path: str, text: str, *, replace: bool = False) -> None:
-        """Make a small file appear whole or not at all."""
-        with self.temporary_folder(parent_of(path)) as pending:
-            self.write_text(f"{pending}/text", text)
-            self.rename(f"{pending}/text", path, replace=replace)
-
 
 def parent_of(path: str) -> str:
     return posixpath.dirname(path) or "."

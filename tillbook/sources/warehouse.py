@@ -92,7 +92,7 @@ class Warehouse:
         draft = Draft(self.spark, self.root, live.number + 1, dict(live.tables) if keep_tables else {})
         yield draft
         listing = json.dumps(draft.tables, indent=1, sort_keys=True)
-        Files(self.spark).put_text(f"{self.root}/versions/{draft.number:010d}.json", listing)
+        Files(self.spark).write_text(f"{self.root}/versions/{draft.number:010d}.json", listing)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Version:
         """Replace the given tables together, without checking them."""
