@@ -96,6 +96,15 @@ def test_merging_twice_equals_merging_once_and_keeps_the_report_current(spark, w
     assert_same_rows(once[update.MONTHLY_REVENUE], recomputed.select("month", F.zeroifnull("revenue"), "invoices"))
 
 
+def test_repaired_references_hold_and_no_item_is_lost(spark, warehouse, odd_tables, tmp_path):
+    broken = warehouse.publish(read_warehouse_tables(spark, odd_tables))
+    for _ in range(2):
+        with warehouse.update() as draft:
+            update.repair_references(draft)
+    assert load.check_foreign_keys(draft, str(tmp_path)).passed
+    assert_same_rows(draft["invoice_items"].union(draft[update.ORPHAN_ITEMS]), broken["invoice_items"])
+
+
 def test_one_month_of_the_ledger_is_replaced_without_touching_the_others(spark, odd_tables, tmp_path):
     def files_outside(month):
         return {path for path in Path(tmp_path).glob("month=*/part-*") if month not in path.parent.name}

@@ -15,11 +15,13 @@ def total_if(condition: Column, value: Column) -> Column:
 
 
 def fingerprint(*columns: str) -> Column:
-    """A fixed-size digest of the group's rows as a multiset, for columns that are never null.
+    """A fixed-size digest of the group's rows as a multiset.
 
     It holds the row count and two sums of independently seeded 64-bit hashes. Sums combine before
     the shuffle, so groups of any size can be compared without being gathered. Two different groups
     agree with a chance of about 2**-128.
     """
-    sums = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(28,0)")).alias(seed) for seed in ("low", "high")]
+    # Hashing skips nulls, so the flags say where they are.
+    parts = [*columns, *map(F.isnull, columns)]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *parts).cast("decimal(28,0)")).alias(seed) for seed in ("low", "high")]
     return F.struct(*sums, F.count("*").alias("rows"))

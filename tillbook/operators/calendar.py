@@ -1,0 +1,12 @@
+"""Series by day. Their length is bounded by the calendar, so one window may span them."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def every_day(daily: DataFrame, measure: str) -> DataFrame:
+    """Complete a series of one `measure` per `day` with zeros, from its first day to its last."""
+    eve_of_next = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
+    spans = daily.withColumn("days", F.sequence("day", eve_of_next))
+    days = spans.select(measure, F.posexplode("days").alias("offset", "day"))
+    return days.select("day", F.when(F.col("offset") == 0, F.col(measure)).otherwise(0).alias(measure))

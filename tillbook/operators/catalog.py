@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import total
 from tillbook.functions.dates import day_of, month_of
+from tillbook.functions.money import percent
 from tillbook.functions.rows import rows_of
 from tillbook.functions.text import strip
 from tillbook.operators.components import connected_components
@@ -103,3 +104,22 @@ def code_families(raw: DataFrame) -> DataFrame:
     )
     families = members.groupBy("component").agg(F.min(code).alias("family_code"), F.count("*").alias("family_size"))
     return lookup(members, families, ["component"]).drop("component")
+
+
+def cancellation_rates(items: DataFrame, cancellations: DataFrame, products: DataFrame, z: float = 3.0) -> DataFrame:
+    """Cancelled lines per line sold of each real product, and whether it is `cancelled_often`.
+
+    That takes more cancellations than the rate of all real products leads one to expect, by `z`
+    standard deviations on the square-root scale, where counts have an even spread. So one return of
+    a rare product does not stand out.
+    """
+    lines = union_all([items.withColumn("sold", F.lit(True)), cancellations.withColumn("sold", F.lit(False))])
+    counts = lines.groupBy("stock_code").agg(
+        F.count_if("sold").alias("sold_lines"), F.count_if(~F.col("sold")).alias("cancelled_lines")
+    )
+    sold, cancelled, expected = F.col("sold_lines"), F.col("cancelled_lines"), F.col("expected_lines")
+    rated = materialize(only_goods(counts.where(sold > 0), products))
+    overall = rated.agg(F.sum(cancelled) / F.sum(sold)).scalar()
+    return rated.withColumns({"rate_pct": percent(cancelled, sold), "expected_lines": overall * sold}).withColumn(
+        "cancelled_often", 2 * (F.sqrt(cancelled) - F.sqrt(expected)) > z
+    )

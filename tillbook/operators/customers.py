@@ -89,6 +89,26 @@ def cohort_retention(invoices: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def movements(invoices: DataFrame) -> DataFrame:
+    """Per month: customers who are `new`, `retained` from the month before, `returned` after a pause, or `lapsed`.
+
+    The first three add up to the month's customers, and retained plus lapsed to those of the month before.
+    """
+    month, in_order = F.col("month"), Window.partitionBy("customer_id").orderBy("month")
+    months = (
+        invoices.dropna(subset="customer_id")
+        .select("customer_id", month_of("invoice_date").alias("month"))
+        .distinct()
+        .withColumns({"previous": F.lag(month).over(in_order), "next": F.lead(month).over(in_order)})
+    )
+    arrival = F.when(F.isnull("previous"), "new").when(shift_month("previous", 1) == month, "retained")
+    departure = F.when(~shift_month(month, 1).eqNullSafe(F.col("next")), "lapsed")
+    moves = [{"month": month, "move": arrival.otherwise("returned")}, {"month": shift_month(month, 1), "move": departure}]
+    counts = [F.count_if(F.col("move") == move).alias(move) for move in ("new", "retained", "returned", "lapsed")]
+    reached = month <= invoices.agg(month_of(F.max("invoice_date"))).scalar()
+    return months.select(rows_of(moves)).where(reached).groupBy(month).agg(*counts)
+
+
 def statements(invoices: DataFrame, items: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Each customer's invoices and cancellations in time order, numbered, with a running `balance`."""
     refunds = (

@@ -33,6 +33,11 @@ def orphan_counts(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     )
 
 
+def missing_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The non-null keys that the parent lacks, with the number of `copies` in the child."""
+    return count_copies(child.select(key).dropna()).join(parent, key, "left_anti")
+
+
 def foreign_key_report(tables: Tables) -> DataFrame:
     """One row per reference between the stored tables."""
     return union_all(

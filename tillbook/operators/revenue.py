@@ -8,10 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.aggregates import total
+from tillbook.functions.aggregates import total, total_if
 from tillbook.functions.dates import day_of, month_of, shift_month
-from tillbook.functions.money import percent
+from tillbook.functions.money import percent, ratio
+from tillbook.functions.rows import rows_of
+from tillbook.operators.calendar import every_day
 from tillbook.operators.grouping import lookup, union_all
+from tillbook.operators.modeling import only_goods
 from tillbook.operators.orders import orders, sold_lines
 from tillbook.operators.quantiles import percentile_value, value_positions
 
@@ -93,7 +96,7 @@ def month_to_date(invoices: DataFrame, items: DataFrame) -> DataFrame:
     months = (
         days.withColumn("cutoff_day", F.dayofmonth(F.max("day").over(Window.partitionBy())))
         .groupBy(month_of("day").alias("month"), "cutoff_day")
-        .agg(F.sum("amount").alias("revenue"), total(F.when(in_time, F.col("amount"))).alias("revenue_to_cutoff"))
+        .agg(F.sum("amount").alias("revenue"), total_if(in_time, F.col("amount")).alias("revenue_to_cutoff"))
     )
     before = F.lag(F.struct("month", "revenue_to_cutoff")).over(Window.orderBy("month"))
     base = F.when(before["month"] == shift_month("month", -1), before["revenue_to_cutoff"])
@@ -103,16 +106,9 @@ def month_to_date(invoices: DataFrame, items: DataFrame) -> DataFrame:
 def daily_net(invoices: DataFrame, items: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Net revenue of every calendar day from the first with trade to the last, with running totals."""
     entries = union_all([orders(invoices, items), cancellations.withColumnRenamed("line_total", "amount")])
-    traded = entries.dropna(subset="invoice_date").groupBy(day_of("invoice_date").alias("traded"))
-    eve_of_next = F.coalesce(F.date_sub(F.lead("traded").over(Window.orderBy("traded")), 1), "traded")
-    calendar = (
-        traded.agg(total("amount").alias("amount"))
-        .withColumn("until", eve_of_next)
-        .withColumn("day", F.explode(F.sequence("traded", "until")))
-        .select("day", F.when(F.col("day") == F.col("traded"), F.col("amount")).otherwise(0).alias("net_revenue"))
-    )
+    days = entries.dropna(subset="invoice_date").groupBy(day_of("invoice_date").alias("day"))
     by_day = Window.orderBy("day")
-    return calendar.withColumns(
+    return every_day(days.agg(total("amount").alias("net_revenue")), "net_revenue").withColumns(
         {
             "net_7_days": F.sum("net_revenue").over(by_day.rowsBetween(-6, 0)),
             "net_to_date": F.sum("net_revenue").over(by_day.rowsBetween(Window.unboundedPreceding, 0)),
@@ -134,3 +130,40 @@ def order_value_percentiles(
             F.max("amount").alias("largest"),
         )
     )
+
+
+def price_volume_mix(invoices: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Split each month's change in the revenue of real products into four effects that add up to it.
+
+    For a code sold in both months, the change in units at its old average price is its
+    `volume_effect`, and the rest its `price_effect`. The other codes are `started` or `stopped`.
+    """
+    totals = (
+        sold_lines(invoices.withColumn("month", month_of("invoice_date")), items.where(F.col("quantity") > 0))
+        .groupBy("stock_code", "month")
+        .agg(F.struct(F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue")).alias("sold"))
+    )
+    both_roles = rows_of(
+        [
+            {"month": F.col("month"), "now": F.col("sold"), "before": None},
+            {"month": shift_month("month", 1), "now": None, "before": F.col("sold")},
+        ]
+    )
+    now, before = F.col("now.revenue"), F.col("before.revenue")
+    volume = ratio((F.col("now.units") - F.col("before.units")) * before, F.col("before.units"))
+    return (
+        only_goods(totals, products)
+        .select("stock_code", both_roles)
+        .groupBy("stock_code", "month")
+        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+        .groupBy("month")
+        .agg(
+            F.sum(before).alias("previous_revenue"),
+            total(volume).alias("volume_effect"),
+            total(now - before - volume).alias("price_effect"),
+            total_if(before.isNull(), now).alias("started"),
+            total_if(now.isNull(), -before).alias("stopped"),
+            F.sum(now).alias("revenue"),
+        )
+        .dropna()
+    )

@@ -4,18 +4,21 @@ Each step changes a draft. Nothing shows until the draft is published, so a job
 the old tables as they were and can simply be run again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import ControlTotalMismatch
-from tillbook.operators import merging, modeling
-from tillbook.operators.grouping import union_all
+from tillbook.operators import integrity, merging, modeling
+from tillbook.operators.grouping import lookup, union_all
 from tillbook.session import run_together
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Draft
 
 JOURNAL, MONTHLY_REVENUE = "revenue_journal", "monthly_revenue"
+ORPHAN_ITEMS = "orphan_items"
 
 
 def merge_stage_files(draft: Draft, sales: DataFrame, cancellations: DataFrame, settings: Settings = DEFAULTS) -> None:
@@ -71,6 +74,35 @@ def append_cancellations(draft: Draft, cancellations: DataFrame) -> DataFrame:
     return draft.append("cancellation_items", unstored)
 
 
+def repair_references(draft: Draft, settings: Settings = DEFAULTS) -> DataFrame:
+    """Make every reference hold without losing a row. Returns each missing key and its `remedy`.
+
+    A missing customer or product is added, the product without a description. An invoice's date
+    cannot be made up, so items without one are moved to the table ``orphan_items``.
+    """
+    checks = integrity.FOREIGN_KEYS.values()
+    searches = [integrity.missing_keys(draft[child], draft[parent], key) for child, key, parent in checks]
+    found = run_together(draft.spark, [partial(materialize, search) for search in searches])
+    numbers, codes, ids = found
+    items = draft["invoice_items"]
+    set_aside = draft.append if ORPHAN_ITEMS in draft else draft.replace
+    run_together(
+        draft.spark,
+        [
+            lambda: draft.append("customers", ids),
+            lambda: draft.append("products", codes.withColumn("is_product", modeling.product_flag(settings))),
+            lambda: set_aside(ORPHAN_ITEMS, lookup(items, numbers, ["invoice_no"], "left_semi")),
+            lambda: draft.replace("invoice_items", lookup(items, numbers, ["invoice_no"], "left_anti")),
+        ],
+    )
+    remedies = "items_set_aside", "product_added", "customer_added"
+    listed = [
+        keys.select(F.lit(remedy), keys[0].cast("string"), "copies").toDF("remedy", "missing_key", "row_count")
+        for remedy, keys in zip(remedies, found, strict=True)
+    ]
+    return union_all(listed)
+
+
 def start_monthly_revenue(draft: Draft, headers: DataFrame, items: DataFrame) -> DataFrame:
     """Store monthly revenue, and the journal of what each invoice added to it. Returns the report."""
     journal = draft.replace(JOURNAL, merging.revenue_journal(headers, items))

@@ -21,6 +21,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(customers.cohort_retention(*read_tables(spark, data_dir, *SALES)))
 
 
+def customer_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers each month won, kept, won back and lost."""
+    return customers.movements(read_table(spark, data_dir, "invoices"))
+
+
 def customer_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's invoices and cancellations in order, with the balance after each."""
     return as_doubles(customers.statements(*read_tables(spark, data_dir, *SALES, "cancellation_items")))

@@ -15,6 +15,7 @@ from tillbook.queries import (
     csv_files,
     customers,
     loading,
+    monitoring,
     predictions,
     products,
     profiling,
@@ -33,6 +34,7 @@ TOPICS = (
     csv_files,
     cleaning,
     validation,
+    monitoring,
     loading,
     reporting,
     rebuilds,

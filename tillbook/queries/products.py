@@ -26,6 +26,12 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(catalog.abc_classes(*tables))
 
 
+def product_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product is cancelled, and whether that is more than chance explains."""
+    tables = read_tables(spark, data_dir, "invoice_items", "cancellation_items", "products")
+    return as_doubles(catalog.cancellation_rates(*tables))
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five goods that share most invoices with each product."""
     return baskets.bought_together(_baskets(spark, data_dir))

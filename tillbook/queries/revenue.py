@@ -43,3 +43,8 @@ def daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles, 99th percentile and largest of each month's order values."""
     return as_doubles(revenue.order_value_percentiles(*read_tables(spark, data_dir, *SALES)))
+
+
+def price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the revenue of goods changed from month to month: units, prices, or codes starting and stopping."""
+    return as_doubles(revenue.price_volume_mix(*read_tables(spark, data_dir, *SALES, "products")))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import merging
+from tillbook.operators import integrity, merging
+from tillbook.operators.rules import sales_rules
 from tillbook.plans import update
+from tillbook.plans.load import load
 from tillbook.queries.results import as_doubles
 from tillbook.sources.scratch import work_folder
 from tillbook.sources.tables import read_table, read_tables, read_warehouse_tables
@@ -51,3 +53,20 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     with reports.update() as draft:
         after = update.refresh_monthly_revenue(draft, read_table(spark, data_dir, "staged_lines"))
     return as_doubles(merging.compare_months(before, after))
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the stage files and merge them into all five tables at once; return their sizes before and after."""
+    warehouse = _copy_of(spark, data_dir)
+    before = warehouse.live()
+    stage_files = read_tables(spark, data_dir, "staged_lines", "staged_cancellations")
+    attempt = load(*stage_files, warehouse, f"{warehouse.root}/reports", rules=sales_rules(), merge=True)
+    old = integrity.table_totals(before).toDF("table_name", "old_row_count", "old_total")
+    both = old.join(integrity.table_totals(warehouse.live()), "table_name")
+    return as_doubles(both.withColumn("published", F.lit(attempt.published)))
+
+
+def repair_stored_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the references that hand edits broke; return each missing key with its rows and the remedy."""
+    with _copy_of(spark, data_dir, "customers", "products", "invoices", "invoice_items").update() as draft:
+        return update.repair_references(draft)
