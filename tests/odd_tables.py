@@ -74,7 +74,12 @@ def write_odd_tables(folder, seed, scale=1):
         return datetime.fromisoformat(pick(MOMENTS)) + timedelta(seconds=pick(OFFSET_SECONDS))
 
     def header(number):
-        return {"invoice_no": number, "invoice_date": moment(), "customer_id": pick(CUSTOMERS), "country": pick(COUNTRIES)}
+        return {
+            "invoice_no": number,
+            "invoice_date": moment(),
+            "customer_id": pick(CUSTOMERS),
+            "country": pick(COUNTRIES),
+        }
 
     def line(head, sign=1):
         head = header(head["invoice_no"]) if draw.random() < 0.05 else head
@@ -129,7 +134,9 @@ def write_odd_tables(folder, seed, scale=1):
         "staged_cancellations": without_copies(cancellations[:60] + many(150, cancelled)),
         "suspect_lines": with_copies(many(200, lambda: with_nulls(line(pick([*staged_heads, header("12345\n")]))))),
         "customers": [(number,) for number in (0, 1, 2, 3, 4, 99)][: 6 * scale],
-        "products": [(code, pick([*DESCRIPTIONS, None]), int(code in (*GOODS, "m"))) for code in (GOODS + FEES) * bool(scale)],
+        "products": [
+            (code, pick([*DESCRIPTIONS, None]), int(code in (*GOODS, "m"))) for code in (GOODS + FEES) * bool(scale)
+        ],
         "invoices": [head for head in heads * bool(scale) if head["invoice_no"] not in ("000007", "000008")],
         "invoice_items": items,
         "cancellation_items": cancellations,

@@ -38,7 +38,9 @@ def exact_ranks(baskets):
     weights = np.zeros((len(index), len(index)))
     for (code, other), count in links.items():
         weights[index[code], index[other]] = count
-    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * weights / weights.sum(axis=0), np.full(len(index), 0.15 / len(index)))
+    scores = np.linalg.solve(
+        np.eye(len(index)) - 0.85 * weights / weights.sum(axis=0), np.full(len(index), 0.15 / len(index))
+    )
     return [(code, np.count_nonzero(weights[position]), float(scores[position])) for code, position in index.items()]
 
 
@@ -75,7 +77,9 @@ def test_two_baskets_of_the_whole_range_are_never_paired_up(spark):
 def test_frequent_sets_stop_at_the_size_limit(spark):
     baskets = [*mixed_baskets(), *[CODES[:8]] * 3]
     counts = Counter(codes for basket in baskets for size in (2, 3, 4) for codes in combinations(sorted(basket), size))
-    expected = [(*(*codes, None, None)[:4], count, count / len(baskets)) for codes, count in counts.items() if count >= 4]
+    expected = [
+        (*(*codes, None, None)[:4], count, count / len(baskets)) for codes, count in counts.items() if count >= 4
+    ]
     assert_same_rows(frequent_sets(members_of(spark, baskets), min_baskets=4, max_width=10), expected)
 
 

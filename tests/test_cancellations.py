@@ -11,13 +11,19 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
 def in_time_order(rows):
-    usable = [row for row in rows if None not in (row["invoice_date"], row["customer_id"], row["stock_code"], row["quantity"])]
+    usable = [
+        row for row in rows if None not in (row["invoice_date"], row["customer_id"], row["stock_code"], row["quantity"])
+    ]
     return sorted(usable, key=lambda row: (row["invoice_date"], row["invoice_no"]))
 
 
 def sales_and_claims(data_dir):
     headers = {row["invoice_no"]: row for row in stored_rows(data_dir, "invoices")}
-    sold = [row | headers[row["invoice_no"]] for row in stored_rows(data_dir, "invoice_items") if row["invoice_no"] in headers]
+    sold = [
+        row | headers[row["invoice_no"]]
+        for row in stored_rows(data_dir, "invoice_items")
+        if row["invoice_no"] in headers
+    ]
     return (
         [row for row in in_time_order(sold) if row["quantity"] > 0],
         [row for row in in_time_order(stored_rows(data_dir, "cancellation_items")) if row["quantity"] < 0],
@@ -30,7 +36,9 @@ def test_mirrored_orders(spark, each_tables):
     for sale in sales:
         unpaired[sale["customer_id"], sale["stock_code"], sale["quantity"], sale["unit_price"]].append(sale)
     for claim in claims:
-        customer, code, quantity, price = key = claim["customer_id"], claim["stock_code"], -claim["quantity"], claim["unit_price"]
+        customer, code, quantity, price = key = claim[
+            "customer_id"
+        ], claim["stock_code"], -claim["quantity"], claim["unit_price"]
         if earlier := [sale for sale in unpaired[key] if sale["invoice_date"] <= claim["invoice_date"]]:
             unpaired[key].remove(earlier[-1])
             documents = [row[name] for row in (earlier[-1], claim) for name in ("invoice_no", "invoice_date")]
@@ -52,4 +60,6 @@ def test_allocate_cancellations(spark, each_tables):
             wanted -= taken
             expected[*key, claim["invoice_no"], number] += taken
         expected[*key, claim["invoice_no"], None] += wanted
-    assert_same_rows(allocate_cancellations(spark, each_tables), [(*key, units) for key, units in expected.items() if units])
+    assert_same_rows(
+        allocate_cancellations(spark, each_tables), [(*key, units) for key, units in expected.items() if units]
+    )

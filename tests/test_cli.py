@@ -2,6 +2,17 @@ from tests.shop_feed import FEED, write_feed
 from tests.support import csv_rows
 from tillbook.cli import main
 
+STOCK_RULES = """
+[[rule]]
+name = "in_stock"
+expects = "units >= 0"
+severity = "warning"
+
+[[rule]]
+name = "key"
+unique = ["code"]
+"""
+
 
 def tillbook(*arguments):
     return main([str(argument) for argument in arguments])
@@ -15,12 +26,15 @@ def test_queries_are_listed_with_their_purpose(capsys):
 def test_run_then_merge_then_query(spark, tmp_path):
     out = tmp_path / "out"
     assert tillbook("ingest", write_feed(tmp_path / "first.csv", [*FEED, "too,short"]), tmp_path / "in") == 0
-    assert tillbook("run", tmp_path / "in" / "output=raw", out) == 0
+    assert tillbook("run", tmp_path / "in" / "records" / "output=raw", out) == 0
     corrected = write_feed(tmp_path / "second.csv", ["500001,10001,RED MUG,4,2011-04-01 09:00:00,2.50,3,France"])
     assert tillbook("run", corrected, out, "--merge") == 0
     assert tillbook("query", "report_revenue_by_month", out, "--csv", tmp_path / "result") == 0
-    for saved in (tmp_path / "result", out / "reports" / "01_revenue_by_month.csv"):
-        assert [(row["month"], float(row["revenue"])) for row in csv_rows(saved)] == [("2011-02", 1710.12), ("2011-04", 10)]
+    for saved in (tmp_path / "result" / "report_revenue_by_month", out / "reports" / "01_revenue_by_month.csv"):
+        assert [(row["month"], float(row["revenue"])) for row in csv_rows(saved)] == [
+            ("2011-02", 1710.12),
+            ("2011-04", 10),
+        ]
 
 
 def test_a_failed_gate_gives_a_failing_exit_status(spark, tmp_path, capsys):
@@ -46,8 +60,15 @@ def test_profile_reports_column_types(spark, tmp_path):
 
 def test_any_table_can_be_held_to_rules_from_a_file(spark, tmp_path):
     (tmp_path / "stock.csv").write_text("code,units\na,1\na,-1\n")
-    rules = '[[rule]]\nname = "in_stock"\nexpects = "units >= 0"\nseverity = "warning"\n[[rule]]\nname = "key"\nunique = ["code"]\n'
-    (tmp_path / "rules.toml").write_text(rules)
+    (tmp_path / "rules.toml").write_text(STOCK_RULES)
     assert tillbook("check", tmp_path / "stock.csv", tmp_path, "--rules", tmp_path / "rules.toml") == 1
     report = csv_rows(tmp_path / "quality_report.csv")
     assert [(row["rule_name"], row["status"]) for row in report] == [("key", "FAIL"), ("in_stock", "WARN")]
+
+
+def test_a_streaming_job_catches_up_and_stops(spark, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    write_feed(tmp_path / "inbox" / "monday.csv", FEED)
+    assert tillbook("stream", "csv-files", tmp_path / "job", tmp_path / "inbox") == 0
+    assert "monday.csv|13 " in capsys.readouterr().out
+    assert tillbook("stream", "reversals", tmp_path / "other", tmp_path / "inbox") == 1

@@ -16,7 +16,9 @@ from tillbook.queries.products import product_code_families, similar_description
 def all_similar_pairs(descriptions, threshold=0.8):
     upper = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
     texts = {re.sub(f"[{WHITE_SPACE}]+", " ", text).strip(" ").translate(upper) for text in descriptions if text}
-    grams = {text: {text[start : start + 3] for start in range(len(text) - 2)} for text in sorted(texts) if len(text) > 2}
+    grams = {
+        text: {text[start : start + 3] for start in range(len(text) - 2)} for text in sorted(texts) if len(text) > 2
+    }
     scored = ((a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in combinations(grams, 2))
     return {pair for pair in scored if pair[2] >= threshold}
 
@@ -54,7 +56,9 @@ def test_texts_of_one_template_and_long_texts(spark):
     def letters(count):
         return "".join(draw.choices(string.ascii_uppercase, k=count))
 
-    templated = [f"HAND PAINTED ENAMEL CAMPING MUG WITH A LID, SERIES {letters(draw.randint(4, 10))}" for _ in range(300)]
+    templated = [
+        f"HAND PAINTED ENAMEL CAMPING MUG WITH A LID, SERIES {letters(draw.randint(4, 10))}" for _ in range(300)
+    ]
     opening = letters(2_000)
     texts = [*templated, opening + letters(2_000), opening + letters(2_000), opening, opening + "!", "AB", None]
     found = similar_texts(frame(spark, "title string", [(text,) for text in texts]), "title")
@@ -78,4 +82,6 @@ def test_product_code_families(spark, each_tables):
             links.append((("code", code), ("description", description)))
     families = {name: first for (kind, name), (_, first) in components_of(links).items() if kind == "code"}
     sizes = Counter(families.values())
-    assert_same_rows(product_code_families(spark, each_tables), [(code, first, sizes[first]) for code, first in families.items()])
+    assert_same_rows(
+        product_code_families(spark, each_tables), [(code, first, sizes[first]) for code, first in families.items()]
+    )

@@ -24,7 +24,9 @@ def test_distinct_estimates(spark, each_tables):
 
 def test_distinct_estimates_ignore_repeats_and_row_order(spark, medium_tables):
     raw = read_table(spark, medium_tables, "raw_lines")
-    once, twice = (sketches.distinct_estimates(rows).drop("value_count") for rows in (raw, raw.union(raw).repartition(5)))
+    once, twice = (
+        sketches.distinct_estimates(rows).drop("value_count") for rows in (raw, raw.union(raw).repartition(5))
+    )
     assert_same_rows(once, twice)
 
 
@@ -44,7 +46,9 @@ def test_line_quantiles(spark, each_tables):
     for month, name, permille, count, estimate in found:
         ordered, slack = sorted(values[month, name]), 0.0002 * count + 1
         assert count == len(ordered) and estimate in ordered
-        assert bisect_left(ordered, estimate) + 1 - slack <= count * permille / 1_000 <= bisect_right(ordered, estimate) + slack
+        assert bisect_left(
+            ordered, estimate
+        ) + 1 - slack <= count * permille / 1_000 <= bisect_right(ordered, estimate) + slack
 
 
 def test_frequent_values(spark, each_tables):
@@ -59,7 +63,9 @@ def test_frequent_values(spark, each_tables):
 
 
 def test_frequent_values_stand_out_among_more_values_than_are_tracked(spark):
-    values = spark.range(0, 400_000, numPartitions=4).select(F.when(F.col("id") % 200 == 0, -1).otherwise(F.col("id")).alias("id"))
+    values = spark.range(0, 400_000, numPartitions=4).select(
+        F.when(F.col("id") % 200 == 0, -1).otherwise(F.col("id")).alias("id")
+    )
     (found,) = sketches.frequent_values(values, ["id"]).collect()
     assert found.value == "-1" and abs(found.count_estimate - 2_000) <= 200
 
@@ -82,7 +88,9 @@ def test_audit_sample_covers_every_stratum(spark, each_tables):
     sizes = Counter((country, f"{date:%Y-%m}") for _, date, _, country in invoices)
     sample = audits.audit_sample(spark, each_tables).collect()
     assert len({row[:4] for row in sample} & invoices) == len(sample)
-    assert Counter((row.country, row.month) for row in sample) == {key: math.ceil(size / 20) for key, size in sizes.items()}
+    assert Counter((row.country, row.month) for row in sample) == {
+        key: math.ceil(size / 20) for key, size in sizes.items()
+    }
     assert all(row.stratum_size == sizes[row.country, row.month] for row in sample)
     assert sum(row.weight for row in sample) == pytest.approx(len(invoices))
 

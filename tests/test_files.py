@@ -60,14 +60,18 @@ def test_a_feed_without_a_needed_column_is_refused(spark, tmp_path):
 
 
 def test_lines_are_numbered_across_file_splits(spark, tmp_path):
-    contents = {"large.csv": [f"line {number}" if number % 50 else "" for number in range(2, 900)], "small.csv": ["only"]}
+    contents = {
+        "large.csv": [f"line {number}" if number % 50 else "" for number in range(2, 900)], "small.csv": ["only"]
+    }
     for name, records in contents.items():
         write_feed(tmp_path / name, records)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
         records = read_csv_records(spark, str(tmp_path)).collect()
     assert len({record.record_id for record in records}) == len(records)
     expected = [(name, *line) for name, texts in contents.items() for line in enumerate([HEADER, *texts], start=1)]
-    assert_same_rows([(Path(record.file_name).name, record.line_no, record.record_text) for record in records], expected)
+    assert_same_rows(
+        [(Path(record.file_name).name, record.line_no, record.record_text) for record in records], expected
+    )
 
 
 def test_a_broken_record_is_quarantined_with_its_origin_and_harms_no_other(spark, tmp_path):
@@ -98,11 +102,16 @@ def test_a_report_is_one_file_that_a_failed_run_leaves_alone(spark, tmp_path):
 
 
 def test_numbered_sql_files_are_run_and_saved_in_order(spark, tmp_path):
-    scripts = {"10_last.sql": "SELECT count(*) AS n FROM customers", "02_first.sql": "FROM customers ORDER BY 1 DESC;\n"}
+    scripts = {
+        "10_last.sql": "SELECT count(*) AS n FROM customers",
+        "02_first.sql": "FROM customers ORDER BY 1 DESC;\n",
+    }
     for name, text in (scripts | {"schema.sql": "not a report"}).items():
         (tmp_path / name).write_text(text)
     customers = frame(spark, schemas.CUSTOMERS, [(number,) for number in range(20)])
-    saved = run_sql_reports(spark, {"customers": customers}, read_sql_folder(spark, str(tmp_path)), str(tmp_path / "out"))
+    saved = run_sql_reports(
+        spark, {"customers": customers}, read_sql_folder(spark, str(tmp_path)), str(tmp_path / "out")
+    )
     assert list(saved) == ["02_first", "10_last"]
     assert [int(row["customer_id"]) for row in csv_rows(tmp_path / "out" / "02_first")] == list(range(19, -1, -1))
 

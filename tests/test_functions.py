@@ -44,22 +44,33 @@ def test_dates_keep_their_clock_time_in_any_session_zone(spark, zone):
     with configured(spark, {"spark.sql.session.timeZone": zone}):
         assert_maps(spark, "string", dates.parse_moment, cases)
         since_midnight = {"2011-03-27 02:10:00.9": 7_800}
-        assert_maps(spark, "timestamp_ntz", lambda end: dates.seconds_between(dates.moment("2011-03-27"), end), since_midnight)
+        assert_maps(
+            spark, "timestamp_ntz", lambda end: dates.seconds_between(dates.moment("2011-03-27"), end), since_midnight
+        )
 
 
 def test_a_caller_can_add_a_date_layout(spark):
     day_first = DateLayout(r"(\d\d)\.(\d\d)\.(\d{4})", "$3-$2-$1")
-    assert_maps(spark, "string", lambda value: dates.parse_moment(value, [day_first]), {"04.03.2011": datetime(2011, 3, 4)})
+    assert_maps(
+        spark, "string", lambda value: dates.parse_moment(value, [day_first]), {"04.03.2011": datetime(2011, 3, 4)}
+    )
 
 
 def test_line_amounts_round_halves_to_even(spark):
-    rows = frame(spark, "quantity long, unit_price decimal(12,4)", [(1, "0.125"), (1, "0.135"), (-1, "0.125"), (None, "1")])
-    assert [row[0] for row in rows.select(money.line_amount()).collect()] == [*map(Decimal, ["0.12", "0.14", "-0.12"]), None]
+    rows = frame(
+        spark, "quantity long, unit_price decimal(12,4)", [(1, "0.125"), (1, "0.135"), (-1, "0.125"), (None, "1")]
+    )
+    assert [row[0] for row in rows.select(money.line_amount()).collect()] == [
+        *map(Decimal, ["0.12", "0.14", "-0.12"]),
+        None,
+    ]
 
 
 def test_ratios_round_once_and_away_from_zero(spark):
     just_under_half = (49_999_999_999, 10**13)
-    rows = frame(spark, "top long, bottom long", [(201, 200), (-201, 200), (201, -200), just_under_half, (1, 0), (1, None)])
+    rows = frame(
+        spark, "top long, bottom long", [(201, 200), (-201, 200), (201, -200), just_under_half, (1, 0), (1, None)]
+    )
     ratios = [row[0] for row in rows.select(money.ratio(F.col("top"), F.col("bottom"))).collect()]
     assert ratios == [*map(Decimal, ["1.01", "-1.01", "-1.01", "0"]), None, None]
 
@@ -76,7 +87,12 @@ def test_only_well_formed_records_are_split(spark):
 
 
 def test_numbers_are_converted_only_without_loss(spark):
-    integers = {"17.00": 17, "-007": -7, str(2**63 - 1): 2**63 - 1, **dict.fromkeys([str(2**63), "17.5", "1e3", " 1", "1."])}
+    integers = {
+        "17.00": 17,
+        "-007": -7,
+        str(2**63 - 1): 2**63 - 1,
+        **dict.fromkeys([str(2**63), "17.5", "1e3", " 1", "1."]),
+    }
     assert_maps(spark, "string", lambda content: csv_fields.convert_exactly(content, T.LongType()), integers)
     prices = {"1.250000": Decimal("1.25"), **dict.fromkeys(["0.00001", "100000000", ".5", "1."])}
     assert_maps(spark, "string", lambda content: csv_fields.convert_exactly(content, schemas.PRICE), prices)

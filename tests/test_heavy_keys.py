@@ -53,7 +53,9 @@ def test_as_of_join_finds_the_latest_event(spark):
         return max(usable, default=(None, None))
 
     matched = latest_at_or_before(
-        frame(spark, "key string, time int", probes), frame(spark, "key string, time int, tie int", events), ["key"], "time", "tie"
+        frame(spark, "key string, time int", probes), frame(
+            spark, "key string, time int, tie int", events
+        ), ["key"], "time", "tie"
     )
     assert_same_rows(matched.select("key", "time", "latest.*"), [(*probe, *latest(*probe)) for probe in probes])
 
@@ -75,13 +77,21 @@ def test_many_copies_are_expanded_by_several_tasks(spark):
 
 
 def test_most_frequent_skips_nulls_and_breaks_ties_by_value(spark):
-    rows = frame(spark, "key int, value string", [(1, "b"), (1, "a"), (1, None), (1, None), (2, None), (3, "z"), (3, "z"), (3, "a")])
+    rows = frame(
+        spark,
+        "key int, value string",
+        [(1, "b"), (1, "a"), (1, None), (1, None), (2, None), (3, "z"), (3, "z"), (3, "a")],
+    )
     assert_same_rows(most_frequent(rows, ["key"], "value"), [(1, "a"), (2, None), (3, "z")])
 
 
 def test_lookup_splits_a_heavy_key_even_between_aggregates(spark):
-    rows = spark.range(0, 200_000, numPartitions=8).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"), "id")
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.sum(F.col("id") * F.col("count")).alias("sum"))
+    rows = spark.range(0, 200_000, numPartitions=8).select(
+        F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"), "id"
+    )
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(
+        F.sum(F.col("id") * F.col("count")).alias("sum")
+    )
     thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

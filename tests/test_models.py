@@ -36,7 +36,10 @@ def as_known_on(days, data_dir, folder):
     for name in ("invoice_items", "products"):
         shutil.copyfile(Path(data_dir) / f"{name}.parquet", folder / f"{name}.parquet")
     for name, until in days.items():
-        pq.write_table(pq.read_table(f"{data_dir}/{name}.parquet").filter(pc.field("invoice_date") < until), folder / f"{name}.parquet")
+        pq.write_table(
+            pq.read_table(f"{data_dir}/{name}.parquet").filter(pc.field("invoice_date") < until),
+            folder / f"{name}.parquet",
+        )
     return str(folder)
 
 
@@ -65,7 +68,9 @@ def test_segments_are_compact(spark, large_tables):
 def test_a_saved_segmentation_assigns_later_customers(spark, tmp_path):
     schema = "recency_days int, orders long, revenue double"
     path = str(tmp_path / "segments.json")
-    Segmentation.learn(frame(spark, schema, [(300, 1, -5.0), (200, 1, 8.0), (1, 1, 9e3), (2, 1, 8e3)]), segments=2).save(spark, path)
+    Segmentation.learn(
+        frame(spark, schema, [(300, 1, -5.0), (200, 1, 8.0), (1, 1, 9e3), (2, 1, 8e3)]), segments=2
+    ).save(spark, path)
     later = Segmentation.load(spark, path).assign(frame(spark, schema, [(250, 7, 3.0), (0, 7, 1e5)]))
     assert [row.segment for row in later.collect()] == [0, 1]
 
@@ -80,9 +85,13 @@ def test_repeat_purchase_model_sees_only_the_past(spark, odd_tables, tmp_path):
     invoices = table(odd_tables, "invoices")
     again = set(invoices[invoices.invoice_date.between(SEPTEMBER, "2011-11-30", inclusive="left")].customer_id)
     prior = invoices[invoices.invoice_date < SEPTEMBER].groupby("customer_id").size()
-    assert_same_rows(found.drop("probability"), [(customer, count, customer in again) for customer, count in prior.items()])
+    assert_same_rows(
+        found.drop("probability"), [(customer, count, customer in again) for customer, count in prior.items()]
+    )
     past = as_known_on({"invoices": SEPTEMBER, "cancellation_items": SEPTEMBER}, odd_tables, tmp_path)
-    assert_same_rows(predictions.repeat_purchase_model(spark, past).drop("ordered_again"), found.drop("ordered_again"), 1e-6)
+    assert_same_rows(
+        predictions.repeat_purchase_model(spark, past).drop("ordered_again"), found.drop("ordered_again"), 1e-6
+    )
 
 
 def test_cancellations_are_predicted(spark, large_tables):
@@ -94,7 +103,9 @@ def test_cancellations_are_predicted(spark, large_tables):
 def test_cancellation_risk_sees_no_later_cancellation(spark, odd_tables, tmp_path):
     found = predictions.cancellation_risk_model(spark, odd_tables)
     ordered = sold(odd_tables).dropna(subset="customer_id").query("'2011-09-01' <= invoice_date < '2011-11-01'")
-    paired = ordered.merge(table(odd_tables, "cancellation_items"), "left", ["customer_id", "stock_code"], suffixes=("", "_back"))
+    paired = ordered.merge(
+        table(odd_tables, "cancellation_items"), "left", ["customer_id", "stock_code"], suffixes=("", "_back")
+    )
     in_time = (paired.invoice_date_back - paired.invoice_date).between(pd.Timedelta(0), pd.Timedelta(hours=720))
     outcomes = in_time.groupby([paired.invoice_no, paired.stock_code]).any()
     assert_same_rows(found.drop("risk"), [(*key, cancelled) for key, cancelled in outcomes.items()])
@@ -108,7 +119,9 @@ def test_demand_forecast_beats_the_naive_ones(spark, large_tables):
     weekly = sales.groupby(["stock_code", (sales.invoice_date - PEAK).dt.days // 7]).quantity.sum()
     weeks = (pd.to_datetime(found.week_start) - PEAK).dt.days // 7
     assert len(found) == 4 * sales[sales.invoice_date < PEAK].stock_code.nunique()
-    assert found.actual_units.tolist() == weekly.reindex(zip(found.stock_code, weeks, strict=True), fill_value=0).tolist()
+    assert found.actual_units.tolist() == weekly.reindex(
+        zip(found.stock_code, weeks, strict=True), fill_value=0
+    ).tolist()
 
     def error(forecast):
         return np.sqrt(np.mean((np.log1p(forecast) - np.log1p(found.actual_units)) ** 2))
@@ -119,14 +132,19 @@ def test_demand_forecast_beats_the_naive_ones(spark, large_tables):
 
 def test_demand_forecast_sees_only_the_past(spark, odd_tables, tmp_path):
     past = as_known_on({"invoices": PEAK}, odd_tables, tmp_path)
-    assert_same_rows(*(predictions.weekly_demand_forecast(spark, tables).drop("actual_units") for tables in (past, odd_tables)), 1e-6)
+    assert_same_rows(
+        *(predictions.weekly_demand_forecast(spark, tables).drop("actual_units") for tables in (past, odd_tables)), 1e-6
+    )
 
 
 @pytest.mark.parametrize(("tables", "lead"), [("small_tables", 0), ("large_tables", 1.5)])
 def test_recommendations_are_complete_and_beat_popularity(spark, request, tables, lead):
     data_dir = request.getfixturevalue(tables)
     sales = sold(data_dir, goods_only=True).dropna(subset="customer_id")
-    history, later = (sales[period].groupby("customer_id").stock_code.agg(set) for period in (sales.invoice_date < OCTOBER, sales.invoice_date >= OCTOBER))
+    history, later = (
+        sales[period].groupby("customer_id").stock_code.agg(set)
+        for period in (sales.invoice_date < OCTOBER, sales.invoice_date >= OCTOBER)
+    )
     buyers = history.explode().value_counts()
     popular = sorted(buyers.index, key=lambda code: (-buyers[code], code))[20:]
     lists = {}
@@ -145,7 +163,9 @@ def test_recommendations_are_complete_and_beat_popularity(spark, request, tables
 
 def test_prices_follow_from_descriptions(spark, medium_tables):
     found = predictions.price_from_description(spark, medium_tables).toPandas().set_index("stock_code").sort_index()
-    priced = table(medium_tables, "invoice_items").merge(table(medium_tables, "products").dropna().query("is_product == 1"))
+    priced = table(medium_tables, "invoice_items").merge(
+        table(medium_tables, "products").dropna().query("is_product == 1")
+    )
     medians = priced.astype({"unit_price": float}).query("unit_price > 0").groupby("stock_code").unit_price.median()
     assert found.median_price.to_dict() == pytest.approx(medians.to_dict())
     assert np.mean(np.log(found.predicted_price / found.median_price) ** 2) <= 0.3 * np.var(np.log(found.median_price))

@@ -30,7 +30,10 @@ def test_top_lists_are_not_fully_sorted(spark, small_tables, name):
 
 def test_monthly_revenue_reads_two_columns_of_each_table(spark, small_tables):
     columns = re.findall(r"ReadSchema: struct<(.*)>", plan_of(spark, "report_revenue_by_month", small_tables))
-    assert sorted(columns) == ["invoice_no:string,invoice_date:timestamp_ntz", "invoice_no:string,line_total:decimal(18,2)"]
+    assert sorted(columns) == [
+        "invoice_no:string,invoice_date:timestamp_ntz",
+        "invoice_no:string,line_total:decimal(18,2)",
+    ]
 
 
 def test_the_product_flag_is_filtered_in_the_scan(spark, small_tables):

@@ -15,7 +15,9 @@ from tillbook.sources.tables import read_table
 
 # Per rule: changes to a sound line that must break it, and changes that must not.
 CASES = {
-    "required_columns_not_null": ([{"quantity": None}, {"stock_code": None}], [{"customer_id": None, "description": None}]),
+    "required_columns_not_null": (
+        [{"quantity": None}, {"stock_code": None}], [{"customer_id": None, "description": None}]
+    ),
     "quantity_positive": ([{"quantity": 0}], [{"quantity": None}]),
     "unit_price_positive": ([{"unit_price": "0"}], [{"unit_price": None}]),
     "invoice_no_six_digits": ([{"invoice_no": bad} for bad in ("12345", "1234567", None)], [{"invoice_no": "000001"}]),
@@ -60,7 +62,9 @@ def test_status_follows_the_count_and_not_the_rounded_rate(spark):
 def test_rules_with_keys(spark):
     rows = frame(spark, "code string, name string", [("a", "x"), ("a", "x"), ("a", None), (None, "x"), (None, "y")])
     rules = [Rule("one_name", Determined("name", key="code")), Rule("one_row", Unique(("code",)))]
-    assert_same_rows(quality.quality_report(rows, rules).select("rule_name", "rows_failed"), [("one_name", 1), ("one_row", 3)])
+    assert_same_rows(
+        quality.quality_report(rows, rules).select("rule_name", "rows_failed"), [("one_name", 1), ("one_row", 3)]
+    )
     with pytest.raises(ValueError, match="key of its own"):
         quality.label_failures(rows, rules)
 
@@ -79,8 +83,16 @@ def test_proposed_rules_hold_on_the_table_they_were_learned_from(spark, each_tab
 
 
 def test_proposed_rules_catch_the_faults_of_the_suspect_file(spark, medium_tables):
-    broken = {row.rule_name for row in validation.suggest_quality_rules(spark, medium_tables).collect() if row.rows_failed}
-    assert {"quantity_range", "invoice_no_pattern", "country_values", "country_dependency_on_invoice_no", "row_unique"} <= broken
+    broken = {
+        row.rule_name for row in validation.suggest_quality_rules(spark, medium_tables).collect() if row.rows_failed
+    }
+    assert {
+        "quantity_range",
+        "invoice_no_pattern",
+        "country_values",
+        "country_dependency_on_invoice_no",
+        "row_unique",
+    } <= broken
 
 
 @pytest.mark.parametrize("values_per_pass", [2, 1_000])
@@ -91,7 +103,9 @@ def test_clipping_takes_as_many_removals_as_it_needs(spark, values_per_pass):
         "just_beyond": [*[1] * 17, 2],
         "constant": [7, 7, 0, -7],
     }
-    items = frame(spark, "stock_code string, quantity long", [(code, q) for code, values in quantities.items() for q in values])
+    items = frame(
+        spark, "stock_code string, quantity long", [(code, q) for code, values in quantities.items() for q in values]
+    )
     usual = quantities["cascade"][:400]
     expected = [
         ("cascade", 400, 6, 4, statistics.mean(usual) + 4 * statistics.pstdev(usual)),

@@ -71,8 +71,14 @@ def test_control_totals_expose_a_customer_lost_to_an_inconsistent_invoice(spark,
 
 
 def test_constraints_name_what_is_broken(spark, tmp_path):
-    changes = {"products": [{}, {"is_product": None}], "customers": [{"customer_id": None}], "invoice_items": [{"quantity": 0}]}
-    tables = {name: lines(spark, *changes.get(name, [{}]), schema=schema) for name, schema in schemas.WAREHOUSE_TABLES.items()}
+    changes = {
+        "products": [{}, {"is_product": None}],
+        "customers": [{"customer_id": None}],
+        "invoice_items": [{"quantity": 0}],
+    }
+    tables = {
+        name: lines(spark, *changes.get(name, [{}]), schema=schema) for name, schema in schemas.WAREHOUSE_TABLES.items()
+    }
     broken = [failure.split()[0] for failure in load.check_constraints(tables, str(tmp_path)).failures]
     assert broken == ["customers_key", "is_product_not_null", "item_quantity_positive", "products_key"]
     assert load.check_foreign_keys(tables, str(tmp_path)).failures == ["invoices_to_customers on 1 rows"]
@@ -109,7 +115,9 @@ def test_one_month_of_the_ledger_is_replaced_without_touching_the_others(spark,
     def files_outside(month):
         return {path for path in Path(tmp_path).glob("month=*/part-*") if month not in path.parent.name}
 
-    entries = revenue.ledger_entries(*read_tables(spark, odd_tables, "invoices", "invoice_items", "cancellation_items", "products"))
+    entries = revenue.ledger_entries(
+        *read_tables(spark, odd_tables, "invoices", "invoice_items", "cancellation_items", "products")
+    )
     ledger = MonthlyLedger(spark, str(tmp_path))
     ledger.write(entries)
     others, sales = files_outside("2011-11"), entries.where("kind = 'sale'")

@@ -72,7 +72,9 @@ def test_csv_files_are_taken_in_once(spark, tmp_path):
 def test_cleaning_neither_loses_nor_doubles_lines_after_a_stop(spark, tmp_path, monkeypatch):
     job, schema = DeliveryCleaning(spark, str(tmp_path)), schemas.DELIVERED_LINES
     deliver(job, schema, [{}])
-    a_year_later = [change | {"received_at": "2012-02-10"} for change in ({"description": " RED MUG"}, {"quantity": 3}, CANCELLED)]
+    a_year_later = [
+        change | {"received_at": "2012-02-10"} for change in ({"description": " RED MUG"}, {"quantity": 3}, CANCELLED)
+    ]
     stop_while_writing(monkeypatch, job.stage["clean"], job, schema, a_year_later)
     assert job.stage["clean"].read().count() == 1
     stored = deliver(job, schema, []).select("disposition", "quantity", F.year("first_received_at"))
@@ -91,13 +93,17 @@ def test_a_faulty_delivery_is_held_whole(spark, tmp_path):
 def test_an_invoice_turns_inconsistent(spark, tmp_path):
     job, figures = InvoiceHeaders(spark, str(tmp_path)), ["line_count", "amount", "consistent"]
     assert_same_rows(deliver(job, schemas.DELIVERED_LINES, [{}]).select(figures), [(1, 5, True)])
-    assert_same_rows(deliver(job, schemas.DELIVERED_LINES, [{}, {"customer_id": None}]).select(figures), [(2, 10, False)])
+    assert_same_rows(
+        deliver(job, schemas.DELIVERED_LINES, [{}, {"customer_id": None}]).select(figures), [(2, 10, False)]
+    )
 
 
 def test_a_closed_day_stays_closed(spark, tmp_path):
     job, schema = DailyClose(spark, str(tmp_path)), schemas.DELIVERED_LINES
     far_ahead = {"invoice_date": "2030-01-01 00:00:00"}
-    deliver(job, schema, [far_ahead, {"received_at": "2011-02-11 23:59:59"}, {"quantity": 4, "received_at": "2011-02-12"}])
+    deliver(
+        job, schema, [far_ahead, {"received_at": "2011-02-11 23:59:59"}, {"quantity": 4, "received_at": "2011-02-12"}]
+    )
     days = deliver(job, schema, [{"quantity": 8, "received_at": "2011-02-11"}])
     assert_same_rows(days.withColumn("day", F.year("day")), [(2011, 1, 5, 2, 30), (2030, 1, 5, 0, 0)])
     assert_same_rows(job.late_lines.read().select("quantity"), [(4,), (8,)])
@@ -106,7 +112,9 @@ def test_a_closed_day_stays_closed(spark, tmp_path):
 def test_a_late_line_moves_its_invoice_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     job, schema = MonthlyNetRevenue(spark, str(tmp_path)), schemas.STAGE_LINES
     assert_same_rows(deliver(job, schema, [{}], []), [("2011-02", 5, 0, 5)])
-    stop_while_writing(monkeypatch, job.months, job, schema, [{"invoice_date": "2011-01-31"}], [CANCELLED | {"invoice_date": None}])
+    stop_while_writing(
+        monkeypatch, job.months, job, schema, [{"invoice_date": "2011-01-31"}], [CANCELLED | {"invoice_date": None}]
+    )
     assert_same_rows(deliver(job, schema, [], []), [("2011-01", 10, 0, 10), (None, 0, -5, -5)])
 
 
@@ -121,7 +129,9 @@ def test_a_late_sale_replaces_the_one_in_an_alert(spark, tmp_path):
     job, schema = QuickReversals(spark, str(tmp_path)), schemas.STAGE_LINES
     a_day_later = CANCELLED | {"invoice_date": "2011-02-11 10:00:00"}
     too_late = CANCELLED | {"invoice_date": "2011-02-11 10:00:01"}
-    assert_same_rows(deliver(job, schema, [{}], [a_day_later, a_day_later, too_late]).select("sale_invoice_no"), [("500001",)] * 2)
+    assert_same_rows(
+        deliver(job, schema, [{}], [a_day_later, a_day_later, too_late]).select("sale_invoice_no"), [("500001",)] * 2
+    )
     assert_same_rows(deliver(job, schema, [{"invoice_no": "500002"}], []).select("sale_invoice_no"), [("500002",)] * 2)
 
 

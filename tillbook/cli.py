@@ -22,7 +22,14 @@ from tillbook.session import build_session
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.csv_files import save_report, write_csv
 from tillbook.sources.csv_records import read_csv_records
-from tillbook.sources.tables import FEED_FORMATS, read_any_table, read_feed, read_table, read_warehouse_tables, store_table
+from tillbook.sources.tables import (
+    FEED_FORMATS,
+    read_any_table,
+    read_feed,
+    read_table,
+    read_warehouse_tables,
+    store_table,
+)
 from tillbook.streaming.csv_folder import CsvFileIntake
 from tillbook.streaming.customers import OrderSessions, QuickReversals
 from tillbook.streaming.deliveries import DailyClose, DeliveryCleaning, DeliveryGate, InvoiceHeaders
@@ -78,7 +85,7 @@ def _profile(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 
 def _ingest(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Read CSV files into a raw table, quarantining broken records."""
-    stored = ingest_records(read_csv_records(spark, args.files), args.output, settings.null_tokens)
+    stored = ingest_records(read_csv_records(spark, args.files), f"{args.output}/records", settings.null_tokens)
     _show(args.files, records.file_ledger(stored.read_all()).orderBy("file_name"))
 
 
@@ -102,7 +109,7 @@ def _check(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     verdict = validate(rows, rules, args.output)
     _show(str(verdict), verdict.findings)
     if args.quarantine:
-        quarantine(rows, rules, args.quarantine)
+        quarantine(rows, rules, f"{args.output}/rows")
     else:
         verdict.enforce()
 
@@ -118,9 +125,9 @@ def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     """Run a ready-made query, and show or save its result."""
     result = all_queries()[args.name](spark, args.data_dir)
     if args.csv:
-        write_csv(result, args.csv)
+        write_csv(result, f"{args.csv}/{args.name}")
     elif args.parquet:
-        store_table(result, args.parquet)
+        store_table(result, f"{args.parquet}/{args.name}")
     else:
         _show(args.name, result)
 
@@ -128,9 +135,14 @@ def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Start or resume a streaming job on the files that land in folders."""
     kind, inputs = STREAM_JOBS[args.job]
-    if len(args.inbox) != len(inputs) or (kind is TopProducts) != bool(args.products):
-        raise TillbookError(f"{args.job} watches {len(inputs)} folder(s), and only top-products takes --products")
-    job = kind(spark, args.output, read_table(spark, args.products, "products") if args.products else settings)
+    if len(args.inbox) != len(inputs):
+        raise TillbookError(f"{args.job} watches {len(inputs)} folder(s)")
+    if kind is not TopProducts:
+        job = kind(spark, args.output, settings)
+    elif args.products:
+        job = TopProducts(spark, args.output, read_table(spark, args.products, "products"))
+    else:
+        raise TillbookError(f"{args.job} needs --products")
     streams = [
         watch_folder(spark, folder, schema) if schema else spark.readStream.text(folder)
         for folder, schema in zip(args.inbox, inputs, strict=True)
@@ -161,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("profile", _profile, feed=feed, output="folder for the profile")
     options.add_argument("--any-table", action="store_true", help="take the columns and types from the data")
 
-    command("ingest", _ingest, files="a CSV file or a folder of them", output="folder to overwrite with the tables")
+    command("ingest", _ingest, files="a CSV file or a folder of them", output="folder for the tables, under records/")
 
     options = command("run", _run, feed=feed, output="folder for stage files, tables and reports")
     which = options.add_mutually_exclusive_group()
@@ -172,16 +184,18 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("check", _check, table="Parquet or headed CSV", output="folder for the quality report")
     options.add_argument("--rules", metavar="TOML", help="rules of your own")
-    options.add_argument("--quarantine", metavar="FOLDER", help="set failing rows aside there instead of failing")
+    options.add_argument("--quarantine", action="store_true", help="split off failing rows, under rows/, and go on")
 
-    command("sql", _sql, False, data_dir=data_dir, sql_folder="holds 01_name.sql and so on", output="folder for results")
+    command(
+        "sql", _sql, False, data_dir=data_dir, sql_folder="holds 01_name.sql and so on", output="folder for results"
+    )
 
     options = command("query", _query, False)
     options.add_argument("name", choices=all_queries(), metavar="name", help="see `tillbook queries`")
     options.add_argument("data_dir", help=data_dir)
     target = options.add_mutually_exclusive_group()
-    target.add_argument("--csv", metavar="FOLDER", help="overwrite this folder with the result as CSV")
-    target.add_argument("--parquet", metavar="FOLDER", help="overwrite this folder with the result as Parquet")
+    target.add_argument("--csv", metavar="FOLDER", help="save the result as CSV files in FOLDER/<name>")
+    target.add_argument("--parquet", metavar="FOLDER", help="save the result as Parquet in FOLDER/<name>")
 
     options = command("stream", _stream)
     options.add_argument("job", choices=STREAM_JOBS)

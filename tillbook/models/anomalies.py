@@ -29,7 +29,9 @@ USUAL_DISTANCE = 5.0
 VARIANCE_FLOOR = 0.01
 
 
-def invoice_traits(invoices: DataFrame, items: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def invoice_traits(
+    invoices: DataFrame, items: DataFrame, products: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The `TRAITS` of each invoice whose lines pass the rules. Lines are compared with their own code's."""
     price, quantity = F.log("unit_price"), F.log("quantity")
     usual = items.groupBy("stock_code").agg(F.avg(price).alias("usual_price"), F.avg(quantity).alias("usual_quantity"))
@@ -82,16 +84,24 @@ class UsualPattern:
     def oddest_trait(self) -> Column:
         """The name of the trait that lies the most standard deviations from its mean."""
         scaled = zip(TRAITS, self._offsets(), np.sqrt(np.diag(self.covariance)).tolist(), strict=True)
-        marks = [F.struct(F.abs(offset / spread).alias("z"), F.lit(name).alias("name")) for name, offset, spread in scaled]
+        marks = [
+            F.struct(F.abs(offset / spread).alias("z"), F.lit(name).alias("name")) for name, offset, spread in scaled
+        ]
         return F.greatest(*marks)["name"]
 
     def _offsets(self) -> list[Column]:
         return [F.col(name) - mean for name, mean in zip(TRAITS, self.mean.tolist(), strict=True)]
 
 
-def rank_anomalies(invoices: DataFrame, items: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def rank_anomalies(
+    invoices: DataFrame, items: DataFrame, products: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every invoice that passes the rules, with its `anomaly_score`, `main_reason` and `anomaly_rank`."""
     traits = materialize(invoice_traits(invoices, items, products, settings))
     pattern = UsualPattern.learn(traits.where(UsualPattern.learn(traits).distance() <= USUAL_DISTANCE))
-    scored = traits.withColumns({"anomaly_score": F.round(pattern.distance(), 6), "main_reason": pattern.oddest_trait()})
-    return Ordering([], [F.desc("anomaly_score"), "invoice_no"]).scan(scored.drop(*TRAITS), anomaly_rank=running_count())
+    scored = traits.withColumns(
+        {"anomaly_score": F.round(pattern.distance(), 6), "main_reason": pattern.oddest_trait()}
+    )
+    return Ordering([], [F.desc("anomaly_score"), "invoice_no"]).scan(
+        scored.drop(*TRAITS), anomaly_rank=running_count()
+    )

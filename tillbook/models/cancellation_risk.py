@@ -39,7 +39,9 @@ def ordered_products(invoices: DataFrame, items: DataFrame, cancellations: DataF
         .groupBy(*PURCHASE_KEY, (period - F.col("ahead")).alias("period"))
         .agg(F.max(F.when(~is_next, when)).alias("last_here"), F.min(F.when(is_next, when)).alias("first_in_next"))
     )
-    per_code = items.groupBy("invoice_no", "stock_code").agg(F.sum("quantity").alias("units"), F.max("unit_price").alias("price"))
+    per_code = items.groupBy("invoice_no", "stock_code").agg(
+        F.sum("quantity").alias("units"), F.max("unit_price").alias("price")
+    )
     lines = sold_lines(invoices.dropna(subset="customer_id").drop("country"), per_code)
     cancelled = (F.col("last_here") >= when) | (F.col("first_in_next") - when <= seconds(WINDOW_SECONDS))
     matched = lookup(lines.withColumn("period", period), nearby, [*PURCHASE_KEY, "period"], "left")
@@ -69,7 +71,9 @@ class CancellationRiskModel:
         records = self._records(lines).publish(
             {name: settled.groupBy(*keys).agg(evidence.alias(name)) for name, keys in TRACK_RECORDS.items()}
         )
-        examples = materialize(_with_features(settled, products, records).select("features", F.col("cancelled").alias("label")))
+        examples = materialize(
+            _with_features(settled, products, records).select("features", F.col("cancelled").alias("label"))
+        )
         fit_classifier(examples, len(_measures()) + WORD_FEATURES, f"{self.path}/classifier", penalty=3e-4)
 
     def score(self, lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from tillbook.sources.scratch import materialize
 HALF_LIVES_IN_WEEKS = (3, 26)
 
 
-def forecast_demand(invoices: DataFrame, items: DataFrame, products: DataFrame, start: date, weeks: int = 4) -> DataFrame:
+def forecast_demand(
+    invoices: DataFrame, items: DataFrame, products: DataFrame, start: date, weeks: int = 4
+) -> DataFrame:
     """Forecast and actual units of each real product sold before `start`, for each of the weeks from then.
 
     The model learns how the same number of weeks just before `start` followed from what preceded

@@ -31,14 +31,18 @@ class PriceModel:
         count = priced.count()
         if count == 0:
             return cls(vocabulary, None)
-        examples = vocabulary.transform(priced.withColumns({"words": words("description"), "label": F.log("median_price")}))
+        examples = vocabulary.transform(
+            priced.withColumns({"words": words("description"), "label": F.log("median_price")})
+        )
         return cls(vocabulary, LinearRegression(regParam=RIDGE / count, standardization=False).fit(examples))
 
     def predict(self, described: DataFrame) -> DataFrame:
         """Add the `predicted_price`. Unknown words have no effect."""
         if self.regression is None:
             return described.withColumn("predicted_price", F.lit(1.0))
-        predicted = self.regression.transform(self.vocabulary.transform(described.withColumn("words", words("description"))))
+        predicted = self.regression.transform(
+            self.vocabulary.transform(described.withColumn("words", words("description")))
+        )
         return predicted.select(*described.columns, F.exp("prediction").alias("predicted_price"))
 
 

@@ -16,7 +16,9 @@ from tillbook.sources.scratch import materialize
 def customer_events(invoices: DataFrame, items: DataFrame, cancellations: DataFrame) -> DataFrame:
     """The dated orders, with an `amount`, and cancelled lines, with a `refund`, of known customers."""
     who_and_when = ["customer_id", "invoice_date"]
-    refunds = cancellations.dropna(subset=who_and_when).select(*who_and_when, F.zeroifnull("line_total").alias("refund"))
+    refunds = cancellations.dropna(subset=who_and_when).select(
+        *who_and_when, F.zeroifnull("line_total").alias("refund")
+    )
     return materialize(union_all([customer_orders(invoices, items).select(*who_and_when, "amount"), refunds]))
 
 

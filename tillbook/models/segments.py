@@ -45,7 +45,9 @@ class Segmentation:
             return scaling
         points = customers.select(vector(scaling._point()).alias("features"))
         model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points)
-        return replace(scaling, centres=sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1]))
+        return replace(
+            scaling, centres=sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segmentation":
@@ -59,7 +61,9 @@ class Segmentation:
         point = self._point()
         distances = F.array(*[sum((x - c) ** 2 for x, c in zip(point, centre, strict=True)) for centre in self.centres])
         nearest = F.array_position("_distances", F.array_min("_distances")) - 1
-        return customers.withColumn("_distances", distances).select(*customers.columns, nearest.cast("int").alias("segment"))
+        return customers.withColumn("_distances", distances).select(
+            *customers.columns, nearest.cast("int").alias("segment")
+        )
 
     def _point(self) -> list[Column]:
         scales = zip(MEASURES, self.means, self.deviations, strict=True)

@@ -57,7 +57,7 @@ def frequent_sets(
     (basket_count,) = members.agg(F.count_distinct("basket")).first()
     needed = max(min_baskets, -(-basket_count // one_in))
     counts = materialize(_basket_counts(members).where(F.col("baskets") >= needed))
-    members = lookup(members, counts, ["item"], "left_semi")
+    members = materialize(lookup(members, counts, ["item"], "left_semi"))
 
     # Sets grow from rarer to commoner products, so the best sellers have next to no followers.
     pairs = materialize(
@@ -72,16 +72,15 @@ def frequent_sets(
 
     def grow(occurrences: DataFrame) -> DataFrame:
         """Move each product from `rest` to `codes` in turn, keeping in `rest` what may follow it."""
-        return (
-            lookup(occurrences.withColumn("next", F.explode("rest")), followers, ["next"])
-            .select(
-                F.array_append("codes", F.col("next")).alias("codes"),
-                F.array_intersect("rest", "followers").alias("rest"),
-                "copies",
-            )
+        return lookup(occurrences.withColumn("next", F.explode("rest")), followers, ["next"]).select(
+            F.array_append("codes", F.col("next")).alias("codes"),
+            F.array_intersect("rest", "followers").alias("rest"),
+            "copies",
         )
 
-    contents = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
+    paired = pairs.select(F.explode(F.array_append("codes", F.col("next"))).alias("item")).distinct()
+    baskets = lookup(members, paired, ["item"], "left_semi").groupBy("basket")
+    contents = baskets.agg(F.sort_array(F.collect_list("item")).alias("rest"))
     occurrences = grow(count_copies(contents.select("rest")).withColumn("codes", F.slice("rest", 1, 0)))
     levels = [pairs]
     for size in range(3, max_size + 1):

@@ -120,7 +120,11 @@ def allocate_units(cancellations: DataFrame, invoices: DataFrame, items: DataFra
     shared = F.when(end > start, F.least(F.zeroifnull("claim.end"), "purchase.end") - start)
     shares = rows_of(
         [
-            {"cancel_invoice_no": F.col("claim.invoice_no"), "sale_invoice_no": F.col("purchase.invoice_no"), "units": shared},
+            {
+                "cancel_invoice_no": F.col("claim.invoice_no"),
+                "sale_invoice_no": F.col("purchase.invoice_no"),
+                "units": shared,
+            },
             {"cancel_invoice_no": F.col("invoice_no"), "sale_invoice_no": None, "units": F.col("unallocated")},
         ]
     )

@@ -120,10 +120,15 @@ def sign_audit(cleaned: DataFrame) -> DataFrame:
         ("clean_negative_quantity", None, clean & negative),
         ("clean_non_positive_price", None, clean & (F.col("unit_price") <= 0)),
         ("rejected_negative_quantity", None, negative & (F.col("disposition") == REJECTED)),
-        *[("rejected_negative_quantity", why, negative & (F.col("reject_reason") == why)) for why in reject_conditions()],
+        *[
+            ("rejected_negative_quantity", why, negative & (F.col("reject_reason") == why))
+            for why in reject_conditions()
+        ],
     ]
     return cleaned.select(
-        rows_of({"metric": metric, "reject_reason": why, "row_count": F.count_if(rows)} for metric, why, rows in counted)
+        rows_of(
+            {"metric": metric, "reject_reason": why, "row_count": F.count_if(rows)} for metric, why, rows in counted
+        )
     )
 
 

@@ -9,6 +9,7 @@ Throughout, an item also counts as its own partner, sharing with itself all its
 """
 
 import math
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ class Cooccurrence:
         narrowest, widest = widths.agg(F.zeroifnull(F.min("width")), F.zeroifnull(F.max("width"))).first()
         # If merging left every basket wide, the narrowest are paired up regardless, each by several tasks.
         limit = 2 * narrowest if merged and narrowest > max_width else max_width
-        self._slots = math.ceil(limit / max_width)
+        self._merged, self._slots = merged, math.ceil(limit / max_width)
         self._narrow, self._classes, self._wide = members, None, None
         if widest > limit:
             wide_baskets = materialize(widths.where(F.col("width") > limit))
@@ -56,7 +57,9 @@ class Cooccurrence:
 
     def reach(self) -> DataFrame:
         """Per item, the total weight of its partners."""
-        met = _both_ways(self._links().where(F.col("in_wide") == 0)).select("item", F.col("other_weight").alias("reach"))
+        met = _both_ways(self._links().where(F.col("in_wide") == 0)).select(
+            "item", F.col("other_weight").alias("reach")
+        )
         if self._wide is not None:
             met = union_all([met, lookup(self._classes, self._wide.reach().toDF("class", "reach"), ["class"])])
         return met.groupBy("item").agg(F.sum("reach").alias("reach"))
@@ -66,39 +69,43 @@ class Cooccurrence:
         items = materialize(members.groupBy("item", "weight").agg(fingerprint("basket").alias("baskets")))
         classes = items.groupBy("baskets").agg(F.min("item").alias("class"), F.sum("weight").alias("class_weight"))
         self._classes = materialize(lookup(items, classes, ["baskets"]).select("item", "class", "class_weight"))
-        names = self._classes.where(F.col("item") == F.col("class")).select("item", F.col("class_weight").alias("weight"))
+        names = self._classes.where(F.col("item") == F.col("class")).select(
+            "item", F.col("class_weight").alias("weight")
+        )
         self._wide = Cooccurrence(materialize(lookup(members.drop("weight"), names, ["item"])), max_width, merged=True)
 
+    @cached_property
     def _narrow_pairs(self) -> DataFrame:
         """Each `item` <= `other` that share a narrow basket, and how many they share."""
         left = self._narrow.withColumn("slot", F.pmod(F.xxhash64("item"), F.lit(self._slots)).cast("int"))
         right = self._narrow.withColumnsRenamed({"item": "other", "weight": "other_weight"})
         right = right.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(self._slots - 1))))
-        return (
+        pairs = (
             spread(left, "basket", "slot")
             .join(right, ["basket", "slot"])
             .where(F.col("item") <= F.col("other"))
             .groupBy("item", "other")
             .agg(F.count("*").alias("in_narrow"), *[F.max(name).alias(name) for name in ("weight", "other_weight")])
         )
+        return materialize(pairs) if self._merged else pairs
 
     def _links(self) -> DataFrame:
-        """The narrow pairs with their full count."""
-        return self._with_total(self._narrow_pairs())
+        """The narrow pairs, with the baskets they share `in_wide` and all `together`.
 
-    def _with_total(self, pairs: DataFrame) -> DataFrame:
-        """Add `in_wide` and `together` to pairs that have `in_narrow`."""
-        ends = {"_one": F.col("item"), "_two": F.col("other"), "in_wide": F.lit(0)}
-        counted, level = pairs.withColumns(ends), self
+        The wide count is that of their classes, which in turn have a narrow and a wide count.
+        """
+        ends = ["_one", "_two"]
+        links = self._narrow_pairs.withColumns({"_one": F.col("item"), "_two": F.col("other"), "in_wide": F.lit(0)})
+        level = self
         while level._wide is not None:
-            for end in ("_one", "_two"):
+            for end in ends:
                 classes = level._classes.select(F.col("item").alias(end), "class")
-                counted = lookup(counted, classes, [end], "left").withColumn(end, F.col("class")).drop("class")
+                links = lookup(links, classes, [end], "left").withColumn(end, F.col("class")).drop("class")
             level = level._wide
-            shared = _both_ways(level._narrow_pairs()).select("item", "other", "in_narrow").toDF("_one", "_two", "_shared")
-            counted = lookup(counted, shared, ["_one", "_two"], "left")
-            counted = counted.withColumn("in_wide", F.col("in_wide") + F.zeroifnull("_shared")).drop("_shared")
-        return counted.withColumn("together", F.col("in_narrow") + F.col("in_wide")).drop("_one", "_two")
+            shared = _both_ways(level._narrow_pairs).select("item", "other", "in_narrow").toDF(*ends, "_shared")
+            links = lookup(links, shared, ends, "left")
+            links = links.withColumn("in_wide", F.col("in_wide") + F.zeroifnull("_shared")).drop("_shared")
+        return links.withColumn("together", F.col("in_narrow") + F.col("in_wide")).drop(*ends)
 
     def _with_wide_pairs(self, found: DataFrame, class_pairs: DataFrame, others: DataFrame) -> DataFrame:
         """For each pair of classes, add every item of the first with the `others` of the second.

@@ -29,7 +29,9 @@ def rfm_scores(invoices: DataFrame, items: DataFrame, cancellations: DataFrame)
         union_all([customer_orders(invoices, items), refunds])
         .groupBy("customer_id")
         .agg(F.max("invoice_date").alias("last"), F.count("invoice_no").alias("orders"), total("amount").alias("net"))
-        .select("customer_id", F.datediff(today, "last").alias("recency_days"), "orders", F.col("net").alias("net_revenue"))
+        .select(
+            "customer_id", F.datediff(today, "last").alias("recency_days"), "orders", F.col("net").alias("net_revenue")
+        )
     )
     merits = {
         "recency_score": -F.col("recency_days"),
@@ -103,7 +105,10 @@ def movements(invoices: DataFrame) -> DataFrame:
     )
     arrival = F.when(F.isnull("previous"), "new").when(shift_month("previous", 1) == month, "retained")
     departure = F.when(~shift_month(month, 1).eqNullSafe(F.col("next")), "lapsed")
-    moves = [{"month": month, "move": arrival.otherwise("returned")}, {"month": shift_month(month, 1), "move": departure}]
+    moves = [
+        {"month": month, "move": arrival.otherwise("returned")},
+        {"month": shift_month(month, 1), "move": departure},
+    ]
     counts = [F.count_if(F.col("move") == move).alias(move) for move in ("new", "retained", "returned", "lapsed")]
     reached = month <= invoices.agg(month_of(F.max("invoice_date"))).scalar()
     return months.select(rows_of(moves)).where(reached).groupBy(month).agg(*counts)
@@ -117,7 +122,10 @@ def statements(invoices: DataFrame, items: DataFrame, cancellations: DataFrame)
         .agg(F.min("invoice_date").alias("invoice_date"), total("line_total").alias("amount"))
     )
     entries = union_all(
-        [customer_orders(invoices, items).withColumn("kind", F.lit("sale")), refunds.withColumn("kind", F.lit("cancel"))]
+        [
+            customer_orders(invoices, items).withColumn("kind", F.lit("sale")),
+            refunds.withColumn("kind", F.lit("cancel")),
+        ]
     ).select("customer_id", "kind", "invoice_no", F.col("invoice_date").alias("entry_date"), "amount")
     in_order = Ordering(["customer_id"], [F.asc_nulls_last("entry_date"), F.col("kind") != "sale", "invoice_no"])
     return in_order.scan(entries, entry_no=running_count(), balance=running_sum("amount")).select(
@@ -145,6 +153,10 @@ def sessions(slots: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFr
     return (
         slots.withColumn("session", F.count_if(opens_session).over(in_order))
         .groupBy("customer_id", "session")
-        .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("invoices").alias("invoices"))
+        .agg(
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
+            F.sum("invoices").alias("invoices"),
+        )
         .drop("session")
     )

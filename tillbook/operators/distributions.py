@@ -20,7 +20,9 @@ def monthly_drift(lines: DataFrame, columns: Sequence[str] = ("quantity", "unit_
     dated = lines.withColumn("month", month_of("invoice_date"))
     counts = union_all(
         [
-            count_copies(dated.select("month", F.col(name).alias("value")).dropna()).withColumn("column_name", F.lit(name))
+            count_copies(
+                dated.select("month", F.col(name).alias("value")).dropna()
+            ).withColumn("column_name", F.lit(name))
             for name in columns
         ]
     )
@@ -111,7 +113,9 @@ def _clip_largest(counts: DataFrame, deviations: int, values: int) -> DataFrame:
     """
 
     def progress(basis: Column, rest: Column, rounds: Column, settled: bool = False) -> Column:
-        return F.struct(basis.alias("basis"), rest.alias("rest"), rounds.alias("rounds"), F.lit(settled).alias("settled"))
+        return F.struct(
+            basis.alias("basis"), rest.alias("rest"), rounds.alias("rounds"), F.lit(settled).alias("settled")
+        )
 
     def step(state: Column, value: Column) -> Column:
         basis, rest, rounds = state["basis"], state["rest"], state["rounds"]

@@ -69,7 +69,9 @@ def constraint_report(tables: Tables) -> DataFrame:
     return union_all(
         [
             tables[table].select(
-                rows_of({"constraint_name": n, "rows_checked": F.count("*"), "violations": v} for n, v in counts.items())
+                rows_of(
+                    {"constraint_name": n, "rows_checked": F.count("*"), "violations": v} for n, v in counts.items()
+                )
             )
             for table, counts in violations.items()
         ]

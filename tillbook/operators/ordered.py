@@ -40,10 +40,6 @@ def running_max(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def running_min(value: Column | str) -> Running:
-    return Running(value, F.min, F.least)
-
-
 @dataclass(frozen=True)
 class Ordering:
     """Groups by `keys`, or one group if there are none, each sorted by `order`.

@@ -91,7 +91,9 @@ def label_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         marked = union_all([counted.withColumn("_repeat", F.lit(False)), repeats.withColumn("_repeat", F.lit(True))])
     else:
         marked = rows
-    names = [F.when(F.col("_repeat") if isinstance(rule.expects, Unique) else ~rule.expects, rule.name) for rule in rules]
+    names = [
+        F.when(F.col("_repeat") if isinstance(rule.expects, Unique) else ~rule.expects, rule.name) for rule in rules
+    ]
     return marked.select(*rows.columns, F.concat_ws(",", *names).alias("failed_rules"))
 
 

@@ -33,7 +33,9 @@ def revenue_by_month(orders: DataFrame) -> DataFrame:
 
 def top_products(items: DataFrame, products: DataFrame, top: int = TOP) -> DataFrame:
     """The real products with the highest gross revenue."""
-    totals = items.groupBy("stock_code").agg(F.sum("line_total").alias("revenue"), F.sum("quantity").alias("units_sold"))
+    totals = items.groupBy("stock_code").agg(
+        F.sum("line_total").alias("revenue"), F.sum("quantity").alias("units_sold")
+    )
     return best_goods(totals, products, "revenue", top)
 
 

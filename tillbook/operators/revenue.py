@@ -36,7 +36,10 @@ LEDGER_COLUMNS = (
 def ledger_entries(invoices: DataFrame, items: DataFrame, cancellations: DataFrame, products: DataFrame) -> DataFrame:
     """Every sold and cancelled line with its header and product, in its month or in ``undated``."""
     lines = union_all(
-        [sold_lines(invoices, items).withColumn("kind", F.lit("sale")), cancellations.withColumn("kind", F.lit("cancel"))]
+        [
+            sold_lines(invoices, items).withColumn("kind", F.lit("sale")),
+            cancellations.withColumn("kind", F.lit("cancel")),
+        ]
     )
     dated = lines.withColumn("month", F.coalesce(month_of("invoice_date"), F.lit("undated")))
     return lookup(dated, products, ["stock_code"], "left").select(*LEDGER_COLUMNS)

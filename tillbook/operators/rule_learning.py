@@ -47,7 +47,12 @@ def propose_rules(trusted: DataFrame) -> list[Proposal]:
     """
     figures, choices, dependencies, distinct_rows = run_together(
         trusted.sparkSession,
-        [lambda: _figures(trusted), lambda: _choices(trusted), lambda: _dependencies(trusted), trusted.distinct().count],
+        [
+            lambda: _figures(trusted),
+            lambda: _choices(trusted),
+            lambda: _dependencies(trusted),
+            trusted.distinct().count,
+        ],
     )
     proposals = []
     for field in trusted.schema:

@@ -100,6 +100,8 @@ def sales_rules(settings: Settings = DEFAULTS) -> list[Rule]:
         Rule("country_not_empty", not_blank("country"), ERROR, "Completeness"),
         Rule(f"quantity_at_most_{max_quantity}", quantity <= max_quantity, WARNING, "Plausibility"),
         Rule(f"unit_price_at_most_{max_price}", price <= max_price, WARNING, "Plausibility"),
-        Rule("stock_code_looks_like_product", matches("stock_code", settings.product_code_pattern), WARNING, "Validity"),
+        Rule(
+            "stock_code_looks_like_product", matches("stock_code", settings.product_code_pattern), WARNING, "Validity"
+        ),
         Rule("customer_id_present", not_null("customer_id"), WARNING, "Completeness"),
     ]

@@ -43,9 +43,13 @@ STANDARD_REPORTS = (
     Report("02_top_products", reports.top_products, ["codes", "products"], "stock_code", "revenue"),
     Report("03_top_customers", reports.top_customers, ["orders"], "customer_id", "revenue"),
     Report("04_revenue_by_country", reports.revenue_by_country, ["orders", "codes"], "country", "revenue"),
-    Report("05_cancellation_rate", reports.cancellation_rate, ["invoices", _CANCELLED], "month", "cancellation_rate_pct"),
+    Report(
+        "05_cancellation_rate", reports.cancellation_rate, ["invoices", _CANCELLED], "month", "cancellation_rate_pct"
+    ),
     Report(MONTHLY_NET_REPORT, reports.net_revenue_by_month, ["orders", _CANCELLED], "month", "net_revenue"),
-    Report("07_top_products_net", reports.top_products_net, ["codes", _CANCELLED, "products"], "stock_code", "net_revenue"),
+    Report(
+        "07_top_products_net", reports.top_products_net, ["codes", _CANCELLED, "products"], "stock_code", "net_revenue"
+    ),
 )
 
 

@@ -112,4 +112,6 @@ def start_monthly_revenue(draft: Draft, headers: DataFrame, items: DataFrame) ->
 def refresh_monthly_revenue(draft: Draft, sales: DataFrame) -> DataFrame:
     """Correct the stored report for new and changed invoices without reading any stored item."""
     corrections = draft.append(JOURNAL, merging.revenue_corrections(draft[JOURNAL], sales))
-    return draft.replace(MONTHLY_REVENUE, merging.sum_entries(union_all([draft[MONTHLY_REVENUE], corrections]), "month"))
+    return draft.replace(
+        MONTHLY_REVENUE, merging.sum_entries(union_all([draft[MONTHLY_REVENUE], corrections]), "month")
+    )

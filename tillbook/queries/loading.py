@@ -24,7 +24,9 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     if attempt.published:
         return as_doubles(integrity.table_totals(warehouse.live())).withColumn("status", F.lit("loaded"))
     refused = {"row_count": F.lit(None).cast("long"), "total": F.lit(None).cast("double"), "status": "refused"}
-    return attempt.invoices.findings.select(rows_of({"table_name": name} | refused for name in schemas.WAREHOUSE_TABLES))
+    return attempt.invoices.findings.select(
+        rows_of({"table_name": name} | refused for name in schemas.WAREHOUSE_TABLES)
+    )
 
 
 def gated_reload(spark: SparkSession, data_dir: str) -> DataFrame:

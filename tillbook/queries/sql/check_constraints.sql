@@ -1,4 +1,5 @@
-SELECT 'customers_key' AS constraint_name, count(*) AS rows_checked, count(*) - count(DISTINCT customer_id) AS violations
+SELECT 'customers_key' AS constraint_name, count(*) AS rows_checked,
+       count(*) - count(DISTINCT customer_id) AS violations
 FROM customers
 UNION ALL SELECT 'products_key', count(*), count(*) - count(DISTINCT stock_code) FROM products
 UNION ALL SELECT 'invoices_key', count(*), count(*) - count(DISTINCT invoice_no) FROM invoices

@@ -1,5 +1,6 @@
 WITH links AS (
-    SELECT 'items_to_invoices' AS constraint_name, invoice_no AS key, invoice_no IN (SELECT invoice_no FROM invoices) AS found
+    SELECT 'items_to_invoices' AS constraint_name, invoice_no AS key,
+           invoice_no IN (SELECT invoice_no FROM invoices) AS found
     FROM invoice_items
     UNION ALL SELECT 'items_to_products', stock_code, stock_code IN (SELECT stock_code FROM products) FROM invoice_items
     UNION ALL SELECT 'invoices_to_customers', customer_id::VARCHAR, customer_id IN (FROM customers) FROM invoices

@@ -9,7 +9,8 @@ WITH placed AS (
     FROM placed
     GROUP BY cohort
 )
-SELECT strftime(cohort, '%Y-%m') AS cohort_month, months_since, cohort_size, count(DISTINCT customer_id) AS active_customers,
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, months_since, cohort_size,
+       count(DISTINCT customer_id) AS active_customers,
        (20000 * active_customers + cohort_size) // (2 * cohort_size) / 100 AS retention_pct,
        coalesce(sum(line_total), 0)::DOUBLE AS revenue
 FROM grid

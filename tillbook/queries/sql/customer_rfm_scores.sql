@@ -5,7 +5,8 @@ WITH measures AS (
     WHERE customer_id IS NOT NULL
     GROUP BY customer_id
 ), nets AS (
-    SELECT customer_id, sum(line_total) AS net FROM (FROM ${sold_lines} UNION ALL BY NAME FROM cancellation_items) GROUP BY ALL
+    SELECT customer_id, sum(line_total) AS net
+    FROM (FROM ${sold_lines} UNION ALL BY NAME FROM cancellation_items) GROUP BY ALL
 )
 SELECT measures.*, coalesce(net, 0)::DOUBLE AS net_revenue,
        (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS recency_score,

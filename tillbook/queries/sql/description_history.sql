@@ -7,6 +7,7 @@ WITH days AS (
 ), changes AS (
     FROM days QUALIFY description IS DISTINCT FROM lag(description) OVER (PARTITION BY stock_code ORDER BY day)
 )
-SELECT stock_code, (row_number() OVER code)::INT AS version, description, day AS valid_from, lead(day) OVER code AS valid_to
+SELECT stock_code, (row_number() OVER code)::INT AS version, description, day AS valid_from,
+       lead(day) OVER code AS valid_to
 FROM changes
 WINDOW code AS (PARTITION BY stock_code ORDER BY day)

@@ -11,7 +11,8 @@ twos AS (
     WHERE codes[2] < stock_code
     QUALIFY count(*) OVER (PARTITION BY codes, stock_code) >= (SELECT needed FROM totals)
 ), fours AS (
-    SELECT invoice_no, codes || [stock_code] AS codes FROM threes JOIN baskets USING (invoice_no) WHERE codes[3] < stock_code
+    SELECT invoice_no, codes || [stock_code] AS codes
+    FROM threes JOIN baskets USING (invoice_no) WHERE codes[3] < stock_code
 )
 SELECT codes[1] AS code_1, codes[2] AS code_2, codes[3] AS code_3, codes[4] AS code_4, count(*) AS baskets,
        count(*) / n AS support

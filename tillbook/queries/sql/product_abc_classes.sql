@@ -4,7 +4,8 @@ WITH totals AS (
     SEMI JOIN ${goods} USING (stock_code)
     GROUP BY stock_code
 ), shares AS (
-    SELECT *, sum(greatest(net, 0)) OVER () AS overall, sum(net) OVER (ORDER BY net DESC, stock_code) - net AS ahead FROM totals
+    SELECT *, sum(greatest(net, 0)) OVER () AS overall, sum(net) OVER (ORDER BY net DESC, stock_code) - net AS ahead
+    FROM totals
 )
 SELECT stock_code, gross::DOUBLE AS gross_revenue, net::DOUBLE AS net_revenue,
        row_number() OVER (ORDER BY gross DESC, stock_code) AS gross_rank,

@@ -1,7 +1,8 @@
 WITH cleaned AS ${cleaned_lines},
 staged_lines AS (FROM cleaned WHERE disposition = 'clean'),
 checked AS (SELECT 1 AS part, * FROM staged_lines),
-gates AS (SELECT rules_failed, rules_warned, (rules_failed + inconsistent_invoices = 0)::INT AS completed FROM ${gate_counts}),
+gates AS (SELECT rules_failed, rules_warned, (rules_failed + inconsistent_invoices = 0)::INT AS completed
+FROM ${gate_counts}),
 invoices AS ${build_invoices},
 products AS ${build_products},
 invoice_items AS (SELECT invoice_no, stock_code, quantity, unit_price, line_total FROM staged_lines),

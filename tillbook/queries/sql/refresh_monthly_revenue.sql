@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT month, invoice_no, line_total, true AS before, invoice_no NOT IN (SELECT invoice_no FROM staged_lines) AS after
+    SELECT month, invoice_no, line_total, true AS before,
+           invoice_no NOT IN (SELECT invoice_no FROM staged_lines) AS after
     FROM ${sold_lines}
     UNION ALL
     SELECT strftime(min(invoice_date) OVER (PARTITION BY invoice_no), '%Y-%m'), invoice_no, line_total, false, true

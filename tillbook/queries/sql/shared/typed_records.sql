@@ -3,7 +3,8 @@ WITH judged AS (
     SELECT *,
            CASE WHEN fields IS NULL THEN 'bad_layout'
                 WHEN list_bool_or([
-                    NOT regexp_full_match(whole, '-?[0-9]+(\.0+)?') OR try_cast(split_part(whole, '.', 1) AS BIGINT) IS NULL
+                    NOT regexp_full_match(whole, '-?[0-9]+(\.0+)?')
+                        OR try_cast(split_part(whole, '.', 1) AS BIGINT) IS NULL
                     FOR whole IN [fields[4], fields[7]] IF whole IS NOT NULL]) THEN 'bad_value'
                 WHEN NOT regexp_full_match(fields[6], '-?0*[0-9]{1,8}(\.[0-9]{1,4}0*)?') THEN 'bad_value'
                 ELSE 'ok' END AS status,

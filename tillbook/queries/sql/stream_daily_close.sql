@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT invoice_date::DATE AS day, coalesce(line_total, 0) AS net, first_received_at >= day + INTERVAL 48 HOUR AS late
+    SELECT invoice_date::DATE AS day, coalesce(line_total, 0) AS net,
+           first_received_at >= day + INTERVAL 48 HOUR AS late
     FROM ${first_arrivals}
     WHERE disposition <> 'rejected' AND invoice_date IS NOT NULL
 )

@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT customer_id, invoice_date,
-           invoice_date > lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date) + INTERVAL 1 HOUR AS opens
+           invoice_date > lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date) + INTERVAL 1 HOUR
+               AS opens
     FROM invoices
     WHERE customer_id IS NOT NULL
 )

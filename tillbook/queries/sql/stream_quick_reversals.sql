@@ -1,4 +1,5 @@
-SELECT invoice_no, invoice_date, customer_id, stock_code, quantity, unit_price::DOUBLE AS unit_price, sale_invoice_no, sale_date
+SELECT invoice_no, invoice_date, customer_id, stock_code, quantity, unit_price::DOUBLE AS unit_price, sale_invoice_no,
+       sale_date
 FROM staged_cancellations AS c, LATERAL (
     SELECT s.invoice_no AS sale_invoice_no, s.invoice_date AS sale_date
     FROM staged_lines AS s

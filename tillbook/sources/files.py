@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -54,14 +55,22 @@ class Files:
             if not file_system.rename(self._path(source), location):
                 raise OSError(f"could not move {source} to {target}")
         elif replace:
-            option = getattr(self._hadoop, "Options$Rename")
-            options = self._gateway.new_array(option, 1)
-            options[0] = option.OVERWRITE
-            context = self._hadoop.FileContext.getFileContext(file_system.getUri(), self._conf)
-            context.rename(self._path(source), location, options)
+            self._replace(file_system, self._path(source), location)
         else:
             raise FileExistsError(f"{target} already exists")
 
+    def _replace(self, file_system, source, target) -> None:
+        """Swap a file in atomically; where the file system offers no such rename, copy it over the old one."""
+        try:
+            context = self._hadoop.FileContext.getFileContext(file_system.getUri(), self._conf)
+        except Py4JJavaError:
+            self._hadoop.FileUtil.copy(file_system, source, file_system, target, False, True, self._conf)
+            return
+        option = getattr(self._hadoop, "Options$Rename")
+        options = self._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context.rename(source, target, options)
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A new folder under `parent`, hidden from Spark's readers and removed afterwards."""

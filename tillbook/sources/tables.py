@@ -50,7 +50,9 @@ def _format_of(path: str, given: str | None) -> str:
     return given or ("csv" if path.lower().endswith((".csv", ".csv.gz")) else "parquet")
 
 
-def read_feed(spark: SparkSession, path: str, feed_format: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, feed_format: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The raw feed in its declared schema. Without a format, the ending of the path decides."""
     feed_format = _format_of(path, feed_format)
     if feed_format == "parquet":

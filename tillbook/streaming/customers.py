@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_of, seconds
 from tillbook.operators import customers
-from tillbook.operators.cancellations import MIRROR_KEY, REVERSAL_SECONDS, mirror_images, mirroring_lines, quick_reversals
+from tillbook.operators.cancellations import (
+    MIRROR_KEY,
+    REVERSAL_SECONDS,
+    mirror_images,
+    mirroring_lines,
+    quick_reversals,
+)
 from tillbook.operators.grouping import count_copies, expand_copies, lookup
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.scratch import materialize
@@ -36,12 +42,15 @@ class QuickReversals(StreamJob):
         return count_copies(rows)
 
     def outputs(self, rows: DataFrame, batch: int) -> dict[AppendTable, DataFrame]:
-        when, cancels = F.col("invoice_date"), F.col("cancels")
-        days_reached = F.sequence(day_of(when), day_of(when + seconds(REVERSAL_SECONDS)))
-        touched = rows.select(*MIRROR_KEY, F.explode(days_reached).alias("day")).distinct()
-        known = rows.unionByName(self.lines.before(batch, rows))
+        when, cancels, window = F.col("invoice_date"), F.col("cancels"), seconds(REVERSAL_SECONDS)
+        # As literals, the batch's dates let the scan skip the logged files of other periods.
+        bounds = rows.agg(F.min(when).cast("string"), F.max(when).cast("string")).first()
+        first, last = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+        known = rows.unionByName(self.lines.before(batch, rows)).where(when.between(first - window, last + window))
+        touched = rows.select(*MIRROR_KEY, F.explode(F.sequence(day_of(when), day_of(when + window))).alias("day"))
+        cancelled = known.where(cancels & (when >= first)).withColumn("day", day_of(when))
         affected = (
-            lookup(known.where(cancels).withColumn("day", day_of(when)), touched, [*MIRROR_KEY, "day"], "left_semi")
+            lookup(cancelled, touched.distinct(), [*MIRROR_KEY, "day"], "left_semi")
             .groupBy(*CANCELLED_LINE)
             .agg(F.sum("copies").alias("copies"))
         )

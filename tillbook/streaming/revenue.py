@@ -28,7 +28,9 @@ class MonthlyNetRevenue(StreamJob):
 
     def plan(self, sales: DataFrame, cancellations: DataFrame) -> DataFrame:
         refunds = cancellations.select(month_of("invoice_date").alias("month"), "line_total")
-        return union_all([sales.select("invoice_no", "invoice_date", "line_total").dropna(subset="invoice_no"), refunds])
+        return union_all(
+            [sales.select("invoice_no", "invoice_date", "line_total").dropna(subset="invoice_no"), refunds]
+        )
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         """One row per invoice that was sold on, and one without a number per month of cancellations."""
