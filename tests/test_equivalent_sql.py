@@ -1,5 +1,7 @@
 """Every query with a fully determined result gives the same rows as its plain SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, database
@@ -8,16 +10,32 @@ from tillbook.queries.directory import all_queries, equivalent_sql
 SQL = equivalent_sql()
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases, started ahead of their tests: on so few rows, one query leaves most cores idle."""
+
+    def run(name, data_dir):
+        result = all_queries()[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query_equals_its_sql]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def test_all_sql_belongs_to_a_query():
     assert SQL.keys() <= all_queries().keys()
 
 
 @pytest.mark.parametrize("name", SQL)
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
-def test_query_equals_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    result = all_queries()[name](spark, data_dir)
-    with database(data_dir) as connection:
+def test_query_equals_its_sql(results, request, tables, name):
+    columns, rows = results[name, tables].result()
+    with database(request.getfixturevalue(tables)) as connection:
         expected = connection.sql(SQL[name])
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+        assert columns == expected.columns
+        assert_same_rows(rows, expected.fetchall())

@@ -1,5 +1,6 @@
 """CSV in and out, and the shared scratch folder. The damaged records are made up for the tests."""
 
+import csv
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -20,6 +21,7 @@ from tillbook.sources.csv_records import read_csv_records
 from tillbook.sources.scratch import materialize, scratch_scope, shared_folder
 from tillbook.sources.tables import read_any_table, read_feed
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
 AWKWARD_TEXTS = ["007", " padded\t", "NA", 'a,"b"', "ends in \\", '\\"', "#hash", "a\rb", "a\r\nb", "\n", "Ørsted", '"']
 
 
@@ -53,6 +55,35 @@ def test_the_strict_reader_refuses_a_damaged_record(spark, tmp_path, record):
         read_raw_csv(spark, write_feed(tmp_path / "feed.csv", [record])).collect()
 
 
+def test_a_quote_inside_an_unquoted_field_is_just_a_character(spark, tmp_path):
+    feed = write_feed(tmp_path / "feed.csv", ['500001,10001,7" FRAME,2,,2.50,1,France'] * 2)
+    assert_same_rows(read_raw_csv(spark, feed).select("description"), [('7" FRAME',)] * 2)
+
+
+def test_tasks_share_a_file_whose_fields_hold_line_breaks(spark, tmp_path):
+    texts = [*AWKWARD_TEXTS, 'three\n"quoted"\n\nlines,\r\n'] * 20
+    rows = [(str(number), "10001", text, 1, None, None, None, text) for number, text in enumerate(texts)]
+    with (tmp_path / "feed.csv").open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([HEADER.split(","), *rows, []])
+    with configured(spark, SMALL_SPLITS):
+        read = read_raw_csv(spark, str(tmp_path), null_tokens=[""]).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in read], rows)
+    assert len({row.task for row in read}) > 5
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"), [
+        (f"{HEADER}\ntoo,short\n", "line 2 of .*b.csv is not a record"),
+        ("a,b\n", "not the header"),
+    ]
+)
+def test_damage_is_refused_also_among_multi_line_records(spark, tmp_path, text, complaint):
+    write_feed(tmp_path / "a.csv", ['500001,10001,"TWO\nLINES",2,,2.50,1,France'])
+    (tmp_path / "b.csv").write_text(text)
+    with pytest.raises(Exception, match=complaint):
+        read_raw_csv(spark, str(tmp_path)).collect()
+
+
 def test_a_feed_without_a_needed_column_is_refused(spark, tmp_path):
     lines(spark, {}).drop("country").write.parquet(str(tmp_path / "feed"))
     with pytest.raises(TillbookError, match="no column for country"):
@@ -65,7 +96,7 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     }
     for name, records in contents.items():
         write_feed(tmp_path / name, records)
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+    with configured(spark, SMALL_SPLITS):
         records = read_csv_records(spark, str(tmp_path)).collect()
     assert len({record.record_id for record in records}) == len(records)
     expected = [(name, *line) for name, texts in contents.items() for line in enumerate([HEADER, *texts], start=1)]

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, lines
+from tests.support import assert_same_rows, frame, lines
 from tillbook import schemas
 from tillbook.errors import ControlTotalMismatch
 from tillbook.operators import invoices, modeling, reports, revenue
@@ -35,6 +35,16 @@ def test_readers_see_all_old_tables_or_all_new_ones(spark, warehouse):
     assert [table.count() for table in old.values()] == [1, 1]
 
 
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
+    old = warehouse.publish({"stock": spark.range(0, 100, numPartitions=10).withColumn("units", F.lit(1))})
+    changes = frame(spark, "id long, units int", [(5, 2), (500, 3)])
+    with warehouse.update() as draft:
+        draft.upsert("stock", changes, "id", keys=changes)
+    assert_same_rows(warehouse.live()["stock"], old["stock"].where("id != 5").union(changes))
+    written = set(draft["stock"].inputFiles()) - set(old["stock"].inputFiles())
+    assert spark.read.parquet(*written).count() == 11
+
+
 def test_of_two_concurrent_updates_the_later_fails(spark, warehouse):
     with pytest.raises(Exception, match="already exists"), warehouse.update() as draft:
         draft.replace("one", spark.range(9))

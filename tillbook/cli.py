@@ -85,7 +85,8 @@ def _profile(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 
 def _ingest(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Read CSV files into a raw table, quarantining broken records."""
-    stored = ingest_records(read_csv_records(spark, args.files), f"{args.output}/records", settings.null_tokens)
+    delivered = read_csv_records(spark, args.files, multi_line=args.multi_line)
+    stored = ingest_records(delivered, f"{args.output}/records", settings.null_tokens)
     _show(args.files, records.file_ledger(stored.read_all()).orderBy("file_name"))
 
 
@@ -173,7 +174,8 @@ def _parser() -> argparse.ArgumentParser:
     options = command("profile", _profile, feed=feed, output="folder for the profile")
     options.add_argument("--any-table", action="store_true", help="take the columns and types from the data")
 
-    command("ingest", _ingest, files="a CSV file or a folder of them", output="folder for the tables, under records/")
+    options = command("ingest", _ingest, files="a CSV file or a folder of them", output="folder for records/")
+    options.add_argument("--multi-line", action="store_true", help="let quoted fields hold line breaks")
 
     options = command("run", _run, feed=feed, output="folder for stage files, tables and reports")
     which = options.add_mutually_exclusive_group()

@@ -20,14 +20,23 @@ INTEGER = "-?[0-9]+"
 PLAIN_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 
 
+def occurrences(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line's last field begins with a quote that it does not close."""
+    open_field = r'"(?:[^"]++|"")*+'
+    return line.contains('"') & matches(line, rf'(?:(?:{open_field}"|(?!"))[^,]*+,)*+{open_field}')
+
+
 def split_record(record: Column, width: int) -> Column:
     """The record's fields, still quoted; null unless it is well formed and has `width` of them."""
     is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    plain_fields = F.when(occurrences(record, ",") == width - 1, F.split(record, ","))
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(is_plain, F.when(commas == width - 1, F.split(record, ","))).when(
-        matches(record, ",".join([FIELD] * width)), quoted_fields
-    )
+    return F.when(is_plain, plain_fields).when(matches(record, ",".join([FIELD] * width)), quoted_fields)
 
 
 def unquote(field: Column) -> Column:

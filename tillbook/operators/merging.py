@@ -8,40 +8,45 @@ from tillbook.functions.aggregates import total
 from tillbook.functions.dates import month_of
 from tillbook.operators import modeling
 from tillbook.operators.grouping import expand_copies, lookup, union_all
-from tillbook.operators.invoices import HEADER_FIELDS, summarize
+from tillbook.operators.invoices import summarize
 from tillbook.operators.orders import orders
 from tillbook.settings import DEFAULTS, Settings
 
+UNCHANGED = "unchanged"
 
-def _old_and_new(stored: DataFrame, staged: DataFrame, key: str) -> DataFrame:
-    """Each key of either side, with its other columns in the structs `old` and `new`; null if absent."""
-    values = F.struct(*[name for name in staged.columns if name != key])
-    return stored.select(key, values.alias("old")).join(staged.select(key, values.alias("new")), key, "full")
+
+def _with_stored(staged: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Add the stored row of each staged key as the struct `stored`; null for a new key."""
+    return staged.join(stored.select(key, F.struct(*staged.columns).alias("stored")), key, "left")
 
 
 def _action(same: Column) -> Column:
-    only_one_side = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "kept")
-    return only_one_side.when(same, "unchanged").otherwise("updated").alias("action")
+    return F.when(F.isnull("stored"), "inserted").when(same, UNCHANGED).otherwise("updated").alias("action")
 
 
-def merge_invoices(stored: DataFrame, sales: DataFrame) -> DataFrame:
-    """The headers after the merge, with the `action` taken. A staged header replaces the whole old one."""
-    old, new = F.col("old"), F.col("new")
-    header = [F.coalesce(new, old)[name].alias(name) for name in HEADER_FIELDS]
-    both = _old_and_new(stored, modeling.invoice_table(sales), "invoice_no")
-    return both.select("invoice_no", *header, _action(old == new))
+def invoice_changes(stored: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each staged header with its `action`. It replaces the whole stored one, nulls included."""
+    staged = modeling.invoice_table(sales)
+    same = F.struct(*staged.columns) == F.col("stored")
+    return _with_stored(staged, stored, "invoice_no").select(*staged.columns, _action(same))
 
 
-def merge_products(stored: DataFrame, sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The products after the merge, with the `action` taken. Stored flags stay: they may be hand-set."""
-    return _old_and_new(stored, modeling.product_table(sales, settings), "stock_code").select(
+def product_changes(stored: DataFrame, sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each staged product with its `action`. A stored flag stays, since it may have been set by hand."""
+    description = F.coalesce("description", "stored.description")
+    return _with_stored(modeling.product_table(sales, settings), stored, "stock_code").select(
         "stock_code",
-        F.coalesce("new.description", "old.description").alias("description"),
-        F.coalesce("old.is_product", "new.is_product").alias("is_product"),
-        _action(F.coalesce("new.description", "old.description").eqNullSafe(F.col("old.description"))),
+        description.alias("description"),
+        F.coalesce("stored.is_product", "is_product").alias("is_product"),
+        _action(description.eqNullSafe(F.col("stored.description"))),
     )
 
 
+def with_actions(merged: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Every row of a merged table with its `action`, which is ``kept`` if it was not staged."""
+    return merged.join(changes.select(key, "action"), key, "left").fillna({"action": "kept"})
+
+
 def item_changes(stored_items: DataFrame, sales: DataFrame) -> DataFrame:
     """Per staged invoice, its `staged_lines` and the `dropped_lines` that they replace."""
     staged = sales.groupBy("invoice_no").agg(F.count("*").alias("staged_lines"))
@@ -49,13 +54,8 @@ def item_changes(stored_items: DataFrame, sales: DataFrame) -> DataFrame:
     return staged.join(stored, "invoice_no", "left").fillna({"dropped_lines": 0})
 
 
-def replace_items(stored_items: DataFrame, sales: DataFrame, changes: DataFrame) -> DataFrame:
-    """The items after replacing whole invoices, since lines have no key of their own."""
-    return union_all([lookup(stored_items, changes, ["invoice_no"], "left_anti"), modeling.item_table(sales)])
-
-
 def invoice_origins(items: DataFrame, changes: DataFrame) -> DataFrame:
-    """Totals of each invoice after `replace_items`, and whether it was kept, added or replaced."""
+    """Totals of each invoice once the `item_changes` are made, and whether it was kept, added or replaced."""
     totals = items.groupBy("invoice_no").agg(
         F.count("*").alias("line_count"), total("quantity").alias("units"), total("line_total").alias("amount")
     )

@@ -36,31 +36,37 @@ def merge_stage_files(draft: Draft, sales: DataFrame, cancellations: DataFrame,
 
 def upsert_invoices(draft: Draft, sales: DataFrame) -> DataFrame:
     """Merge the staged headers and add their new customers. Returns the headers with their `action`."""
-    merged = materialize(merging.merge_invoices(draft["invoices"], sales))
-    staged_customers = modeling.customer_table(merged.where(F.col("action") != "kept"))
-    new_customers = staged_customers.join(draft["customers"], "customer_id", "left_anti")
-    run_together(
+    changes = materialize(merging.invoice_changes(draft["invoices"], sales))
+    new_customers = modeling.customer_table(changes).join(draft["customers"], "customer_id", "left_anti")
+    merged, _ = run_together(
         draft.spark,
-        [lambda: draft.replace("invoices", merged.drop("action")), lambda: draft.append("customers", new_customers)],
+        [lambda: _apply(draft, "invoices", changes, "invoice_no"), lambda: draft.append("customers", new_customers)],
     )
     return merged
 
 
 def upsert_products(draft: Draft, sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the staged codes and descriptions. Returns the products with their `action`."""
-    merged = materialize(merging.merge_products(draft["products"], sales, settings))
-    stored = draft.replace("products", merged.drop("action"))
-    rows, codes = stored.agg(F.count("*"), F.count_distinct("stock_code")).first()
+    changes = materialize(merging.product_changes(draft["products"], sales, settings))
+    merged = _apply(draft, "products", changes, "stock_code")
+    rows, codes = draft["products"].agg(F.count("*"), F.count_distinct("stock_code")).first()
     if rows != codes:
         raise ControlTotalMismatch(f"the merged products have {rows} rows for {codes} stock codes")
     return merged
 
 
+def _apply(draft: Draft, table: str, changes: DataFrame, key: str) -> DataFrame:
+    changed = changes.where(F.col("action") != merging.UNCHANGED).drop("action")
+    draft.upsert(table, changed, key, keys=changed)
+    return merging.with_actions(draft[table], changes, key)
+
+
 def replace_items(draft: Draft, sales: DataFrame) -> DataFrame:
-    """Replace the items of every staged invoice. Returns each stored invoice's totals and `origin`."""
+    """Replace whole invoices, since items have no key. Returns each stored invoice's totals and `origin`."""
     old = draft["invoice_items"]
     changes = materialize(merging.item_changes(old, sales))
-    new = draft.replace("invoice_items", merging.replace_items(old, sales, changes))
+    draft.upsert("invoice_items", modeling.item_table(sales), "invoice_no", keys=changes)
+    new = draft["invoice_items"]
     growth = changes.agg(F.zeroifnull(F.sum(F.col("staged_lines") - F.col("dropped_lines"))))
     old_rows, new_rows, (added,) = run_together(draft.spark, [old.count, new.count, growth.first])
     if new_rows != old_rows + added:
@@ -85,14 +91,13 @@ def repair_references(draft: Draft, settings: Settings = DEFAULTS) -> DataFrame:
     found = run_together(draft.spark, [partial(materialize, search) for search in searches])
     numbers, codes, ids = found
     items = draft["invoice_items"]
-    set_aside = draft.append if ORPHAN_ITEMS in draft else draft.replace
     run_together(
         draft.spark,
         [
             lambda: draft.append("customers", ids),
             lambda: draft.append("products", codes.withColumn("is_product", modeling.product_flag(settings))),
-            lambda: set_aside(ORPHAN_ITEMS, lookup(items, numbers, ["invoice_no"], "left_semi")),
-            lambda: draft.replace("invoice_items", lookup(items, numbers, ["invoice_no"], "left_anti")),
+            lambda: draft.append(ORPHAN_ITEMS, lookup(items, numbers, ["invoice_no"], "left_semi")),
+            lambda: draft.upsert("invoice_items", items.limit(0), "invoice_no", keys=numbers),
         ],
     )
     remedies = "items_set_aside", "product_added", "customer_added"

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillbook.functions.aggregates import total
 from tillbook.functions.rows import rows_of
@@ -16,6 +17,8 @@ from tillbook.queries.results import as_doubles
 from tillbook.sources.scratch import work_folder
 from tillbook.sources.tables import table_path
 
+MONTHLY_NET_COLUMNS = "month string, gross_revenue double, cancellations double, net_revenue double"
+
 
 class _Interrupted(Exception):
     """Stops a run on purpose, in a recovery drill."""
@@ -69,4 +72,4 @@ def resume_stopped_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     run = pipeline.resume()
     if run.passed:
         return as_doubles(run.reports[MONTHLY_NET_REPORT])
-    return spark.createDataFrame([], "month string, gross_revenue double, cancellations double, net_revenue double")
+    return spark.range(0).to(T.StructType.fromDDL(MONTHLY_NET_COLUMNS))

@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 
 from tillbook import schemas
 from tillbook.errors import TillbookError
-from tillbook.functions.csv_fields import convert_exactly, null_if_token
+from tillbook.functions.csv_fields import convert_exactly, null_if_token, split_record, unquote
 from tillbook.functions.rows import named
 from tillbook.settings import DEFAULTS
+from tillbook.sources.csv_records import has_quoted_line_breaks, read_csv_records
 from tillbook.sources.files import Files, parent_of
 
 # Spark's defaults escape quotes with a backslash and trim values on writing; both lose data.
@@ -46,15 +47,18 @@ def match_columns(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
     return {name: found[letters(name)] for name in names}
 
 
-def read_raw_csv(
-    spark: SparkSession, path: str, null_tokens: Sequence[str] = DEFAULTS.null_tokens, *, multi_line: bool = True
-) -> DataFrame:
-    """A raw feed in its declared schema. Ids may be written as ``17850.0``.
+def read_raw_csv(spark: SparkSession, path: str, null_tokens: Sequence[str] = DEFAULTS.null_tokens) -> DataFrame:
+    """A raw feed in its declared schema. Ids may be written as ``700123.0``.
 
     A malformed record, or a number that does not fit without loss, fails the read. To quarantine
     such records and go on, use `tillbook.plans.ingest`.
+
+    Spark gives a file to a single task once fields may hold line breaks. So a feed that has such
+    fields is read as lines, which are joined into records afterwards.
     """
-    text = spark.read.options(**READ_OPTIONS, multiLine=multi_line).csv(path)
+    text = spark.read.options(**READ_OPTIONS).csv(path)
+    if has_quoted_line_breaks(spark, path):
+        text = _fields_of(read_csv_records(spark, path, multi_line=True), text.columns)
     columns = match_columns(text, schemas.LINE_COLUMNS)
 
     def typed(field: T.StructField) -> Column:
@@ -65,6 +69,17 @@ def read_raw_csv(
     return text.select(*[typed(field).alias(field.name) for field in schemas.RAW_LINES])
 
 
+def _fields_of(records: DataFrame, header: list[str]) -> DataFrame:
+    """The records below the header as text columns. Every file must have that header."""
+    fields = F.transform(split_record(F.col("record_text"), len(header)), unquote)
+    place = F.format_string("line %d of %s", "line_no", "file_name")
+    wrong_header = F.raise_error(F.concat(place, F.lit(" is not the header of the other files")))
+    malformed = F.raise_error(F.concat(place, F.lit(f" is not a record of {len(header)} fields")))
+    is_data = F.when(F.col("line_no") > 1, F.col("record_text") != "").when(fields == F.lit(header), False)
+    split = records.where(is_data.otherwise(wrong_header)).select(F.coalesce(fields, malformed).alias("fields"))
+    return split.select(*[F.get("fields", position).alias(name) for position, name in enumerate(header)])
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, *, multi_line: bool = True) -> DataFrame:
     """Files as `write_csv` makes them. A wrong header or a malformed record fails the read.
 

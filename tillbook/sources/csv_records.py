@@ -1,15 +1,32 @@
-"""CSV files as a table of numbered lines, the form in which `tillbook.operators.records` judges them.
-
-Every physical line is a record, so large files are split over tasks and a stray quote cannot
-swallow the lines after it. For line breaks inside fields, use `csv_files.read_raw_csv` instead.
-"""
+"""CSV files as a table of numbered records, read so that many tasks can share one large file."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.csv_fields import ends_inside_quotes, occurrences
 from tillbook.operators.grouping import lookup
+from tillbook.operators.ordered import Ordering, running_count, running_max
 from tillbook.sources.scratch import materialize
 
+# A quote that stays open for more lines than this is taken to be a stray one.
+MAX_LINES_PER_RECORD = 10_000
+
+
+def read_csv_records(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+    """The records of a file, or of all files of a folder, in the schema `CSV_RECORDS`.
+
+    By default every line is a record, so a stray quote cannot swallow the lines after it. With
+    `multi_line`, a quoted field may hold line breaks.
+    """
+    if not multi_line:
+        return number_lines(located_lines(spark.read.text(path)))
+    records = _join_continued_lines(number_lines(located_lines(spark.read.text(path, lineSep="\n"))))
+    return records.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", ""))
+
+
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    return not spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
+
 
 def located_lines(text: DataFrame) -> DataFrame:
     """The lines of a text reader, batch or streaming, with their file and the start of their file split."""
@@ -31,9 +48,27 @@ def number_lines(located: DataFrame) -> DataFrame:
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = splits.withColumn("shift", last_line_no - F.col("last_id"))
     line_no = (F.col("record_id") + F.col("shift")).cast("int").alias("line_no")
-    return lookup(lines, shifts, ["file_name", "split"]).select("record_id", "file_name", line_no, "record_text")
+    numbered = lookup(lines, materialize(shifts), ["file_name", "split"])
+    return numbered.select("record_id", "file_name", line_no, "record_text")
+
 
+def _join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that spans several, under the number of its first.
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, or of all files of a folder, in the schema `CSV_RECORDS`."""
-    return number_lines(located_lines(spark.read.text(path)))
+    In well-formed CSV such a record begins and ends on a line with an odd number of quotes, and no
+    other line has one. So only those lines are put in order, and taken two by two.
+    """
+    odd = lines.where(occurrences(F.col("record_text"), '"') % 2 == 1).select("file_name", "line_no")
+    ends = Ordering(["file_name"], ["line_no"]).scan(
+        odd, inclusive=False, odd_before=running_count(), start=running_max("line_no")
+    )
+    closes = (F.col("odd_before") % 2 == 1) & (F.col("line_no") - F.col("start") < MAX_LINES_PER_RECORD)
+    spans = ends.where(closes).select("file_name", "start", F.explode(F.sequence("start", "line_no")).alias("line_no"))
+    spans, position = materialize(spans), ["file_name", "line_no"]
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "record_text")))["record_text"]
+    joined = (
+        lookup(lines, spans, position)
+        .groupBy("file_name", "start")
+        .agg(F.min("record_id").alias("record_id"), F.array_join(pieces, "\n").alias("record_text"))
+    )
+    return lookup(lines, spans, position, "left_anti").unionByName(joined.withColumnRenamed("start", "line_no"))

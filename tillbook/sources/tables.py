@@ -6,10 +6,10 @@ from pyspark.sql import types as T
 from tillbook import schemas
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.csv_files import match_columns, read_csv, read_raw_csv
+from tillbook.sources.csv_records import has_quoted_line_breaks
 from tillbook.sources.warehouse import Warehouse
 
-# "csv-lines" is CSV without line breaks inside fields, which lets several tasks share a large file.
-FEED_FORMATS = ("parquet", "csv", "csv-lines")
+FEED_FORMATS = ("parquet", "csv")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -57,16 +57,15 @@ def read_feed(
     feed_format = _format_of(path, feed_format)
     if feed_format == "parquet":
         return read_any_table(spark, path, feed_format, schemas.RAW_LINES)
-    return read_raw_csv(spark, path, settings.null_tokens, multi_line=feed_format == "csv")
+    return read_raw_csv(spark, path, settings.null_tokens)
 
 
 def read_any_table(
     spark: SparkSession, path: str, table_format: str | None = None, schema: T.StructType | None = None
 ) -> DataFrame:
     """A table with the given schema, failing if it lacks a column; or else with the schema it turns out to have."""
-    table_format = _format_of(path, table_format)
-    if table_format != "parquet":
-        return read_csv(spark, path, schema, multi_line=table_format == "csv")
+    if _format_of(path, table_format) == "csv":
+        return read_csv(spark, path, schema, multi_line=has_quoted_line_breaks(spark, path))
     stored = spark.read.parquet(path)
     if schema is None:
         return stored

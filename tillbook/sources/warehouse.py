@@ -1,29 +1,40 @@
 """Publishing several Parquet tables together, so that readers see all old ones or all new ones.
 
-Data folders are written once and never changed. A version is a small JSON file that lists the
-folders of each table; the one with the highest number is live. A job that stops before writing
-that file leaves only unlisted folders behind, which no reader sees.
+Data files are written once and never changed. A version is a small JSON file that lists the folders
+of each table; the one with the highest number is live. A job that stops before writing that file
+leaves only unlisted folders behind, which no reader sees.
 """
 
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.errors import StageNotReady
+from tillbook.operators.grouping import lookup
 from tillbook.session import run_together
 from tillbook.sources.files import Files
 
 
+def _in_files(names: Sequence[str]) -> Column:
+    """A condition that Spark evaluates while listing a table, so other files are not opened."""
+    return F.expr(f"_metadata.file_name IN ({', '.join(map(repr, names))})") if names else F.lit(False)
+
+
 @dataclass(frozen=True)
 class Version(Mapping[str, DataFrame]):
-    """A fixed set of tables. `tables` maps each name to its schema and its folders under `root`."""
+    """A fixed set of tables, by name.
+
+    Each entry of `tables` has a ``schema``, its ``folders`` under `root`, and the names of the files
+    in them that have been ``rewritten`` and no longer count.
+    """
 
     spark: SparkSession
     root: str
@@ -34,8 +45,9 @@ class Version(Mapping[str, DataFrame]):
         if name not in self.tables:
             raise StageNotReady(f"{self.root} has no table {name}; load it first")
         table = self.tables[name]
-        folders = [f"{self.root}/{folder}" for folder in table["folders"]]
-        return self.spark.read.schema(T.StructType.fromJson(table["schema"])).parquet(*folders)
+        reader = self.spark.read.schema(T.StructType.fromJson(table["schema"]))
+        rows = reader.parquet(*[f"{self.root}/{folder}" for folder in table["folders"]])
+        return rows.where(~_in_files(table["rewritten"])) if table["rewritten"] else rows
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -52,17 +64,31 @@ class Draft(Version):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
-        return self._store(name, rows, keep=[])
+        self.tables.pop(name, None)
+        return self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add the rows without rewriting the table, and return just them as stored."""
-        return self._store(name, rows.to(self[name].schema), keep=self.tables[name]["folders"])
-
-    def _store(self, name: str, rows: DataFrame, keep: list[str]) -> DataFrame:
-        folder = f"tables/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*keep, folder]}
-        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
+        """Add the rows to the table, or start it with them, and return just them as stored."""
+        table = self.tables.get(name) or {
+            "schema": rows.schema.toNullable().jsonValue(),
+            "folders": [],
+            "rewritten": [],
+        }
+        schema, folder = T.StructType.fromJson(table["schema"]), f"tables/{name}/{uuid.uuid4().hex}"
+        rows.to(schema).write.parquet(f"{self.root}/{folder}")
+        self.tables[name] = table | {"folders": [*table["folders"], folder]}
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+
+    def upsert(self, name: str, rows: DataFrame, key: str, keys: DataFrame) -> None:
+        """Put the rows in place of all stored rows with one of the distinct `keys`.
+
+        Only the files that hold such a key are rewritten, so adding new keys rewrites nothing.
+        """
+        stored = self[name]
+        holders = lookup(stored.select(key, "_metadata.file_name"), keys, [key], "left_semi").select("file_name")
+        touched = sorted(row.file_name for row in holders.distinct().collect())
+        self.append(name, rows.unionByName(lookup(stored.where(_in_files(touched)), keys, [key], "left_anti")))
+        self.tables[name] |= {"rewritten": [*self.tables[name]["rewritten"], *touched]}
 
 
 @dataclass(frozen=True)
@@ -89,7 +115,7 @@ class Warehouse:
         another job has published in the meantime.
         """
         live = self.live()
-        draft = Draft(self.spark, self.root, live.number + 1, dict(live.tables) if keep_tables else {})
+        draft = Draft(self.spark, self.root, live.number + 1, live.tables if keep_tables else {})
         yield draft
         listing = json.dumps(draft.tables, indent=1, sort_keys=True)
         Files(self.spark).write_text(f"{self.root}/versions/{draft.number:010d}.json", listing)
