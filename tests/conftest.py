@@ -3,8 +3,7 @@ import os
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import configured
-from tillbook.session import build_session
+from tillbook.session import build_session, configured
 
 # The tests run many plans over few rows, where optimising compilation costs more than it saves.
 QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"

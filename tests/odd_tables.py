@@ -10,7 +10,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.support import arrow_table
+from tests.support import SOUND_LINE, arrow_table
 from tillbook import schemas
 
 NO_BREAK_SPACE, WIDE_SPACE, WIDE_ONE, BEYOND_16_BITS = map(chr, (0xA0, 0x3000, 0xFF11, 0x1F381))
@@ -50,6 +50,31 @@ PRICE_FIELDS = ["2.5", "0.125", "1.250000", "99999999.9999", "100000000", "0.000
 TEXT_FIELDS = ["MUG", " MUG ", '"A, ""B"""', '"TWO\nLINES"', "L\\R\\", '""', '"None"', "n/a", "none", "12", "1.5"]
 BROKEN_FIELDS = ['7" FRAME', '"OPEN', '"SHUT" ', "TWO\nLINES", "EXTRA,FIELD"]
 
+# Keys and months that only one side of a join has, and groups in which a column is null throughout.
+UNKNOWN = dict.fromkeys(["quantity", "unit_price", "line_total"])
+ONE_SIDED = {
+    "products": [{"stock_code": code} for code in ("only cancelled", "only unknown amounts", "never sold")],
+    "invoices": [
+        {"invoice_no": "no items", "customer_id": 70, "country": "Chile", "invoice_date": "2010-06-15"},
+        {"invoice_no": "latest", "customer_id": None, "invoice_date": "2012-03-20"},
+        {"invoice_no": "same", "customer_id": 71},
+        {"invoice_no": "moves", "customer_id": 72, "invoice_date": "2010-08-15"},
+    ],
+    "invoice_items": [{"invoice_no": "same"}, {"invoice_no": "moves", "line_total": "0"}],
+    "cancellation_items": [
+        {"customer_id": 73, "stock_code": "only cancelled", "quantity": -1, "invoice_date": "2012-05-01"},
+        {"customer_id": 74, "stock_code": "only unknown amounts", "invoice_date": "2012-07-01"} | UNKNOWN,
+    ],
+    "staged_lines": [
+        {"invoice_no": "same", "customer_id": 71},
+        {"invoice_no": "moves", "stock_code": "post", "invoice_date": "2010-09-15"},
+        {"invoice_no": "undated", "stock_code": "Gift_02", "invoice_date": None, "country": None} | UNKNOWN,
+    ],
+    "staged_cancellations": [{"country": "Peru", "invoice_date": "2012-07-01"} | UNKNOWN],
+    "raw_lines": [{"stock_code": "only written off", "description": None, "quantity": -3}],
+    "arriving_lines": [{"batch_id": 999, "description": None}],
+}
+
 
 def write_odd_tables(folder, seed, scale=1):
     """Write every input table into the folder, and return its path. A scale of 0 gives empty tables."""
@@ -142,6 +167,7 @@ def write_odd_tables(folder, seed, scale=1):
         "cancellation_items": cancellations,
     }
     for name, rows in tables.items():
+        rows += [SOUND_LINE | change for change in ONE_SIDED.get(name, []) if scale]
         draw.shuffle(rows)
         pq.write_table(arrow_table(schemas.DECLARED_TABLES[name], rows), folder / f"{name}.parquet")
 

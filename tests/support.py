@@ -2,7 +2,6 @@
 
 import csv
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -100,21 +99,6 @@ def database(data_dir):
     return connection
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def final_plan(rows):
     """The physical plan after running the query."""
     rows.collect()

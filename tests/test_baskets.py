@@ -10,7 +10,7 @@ import pytest
 from tests.support import assert_same_rows, frame, stored_rows
 from tillbook.operators.baskets import frequent_sets
 from tillbook.operators.centrality import anchor_ranks
-from tillbook.operators.cooccurrence import Cooccurrence
+from tillbook.primitives.cooccurrence import Cooccurrence
 from tillbook.queries.products import anchor_product_rank
 
 CODES = [f"{number:05d}" for number in range(40)]

@@ -1,6 +1,10 @@
+from pathlib import Path
+
 from tests.shop_feed import FEED, write_feed
 from tests.support import csv_rows
 from tillbook.cli import main
+from tillbook.operators.rules import rules_from_toml
+from tillbook.settings import Settings
 
 STOCK_RULES = """
 [[rule]]
@@ -46,6 +50,17 @@ def test_a_failed_gate_gives_a_failing_exit_status(spark, tmp_path, capsys):
     assert "before: validate" in capsys.readouterr().err
 
 
+def test_broken_references_give_a_failing_exit_status(spark, odd_tables, tmp_path, capsys):
+    assert tillbook("verify", odd_tables, tmp_path) == 1
+    assert "items_to_invoices" in capsys.readouterr().err
+
+
+def test_the_example_files_are_valid(spark):
+    examples = Path(__file__).parents[1] / "examples"
+    assert len(Settings.from_toml(examples / "settings.toml").date_layouts) == 2
+    assert len(rules_from_toml(examples / "invoice_rules.toml")) == 3
+
+
 def test_a_misspelt_setting_is_refused(spark, tmp_path, capsys):
     (tmp_path / "settings.toml").write_text("max_quantiy = 5\n")
     assert tillbook("profile", "feed.csv", tmp_path, "--settings", tmp_path / "settings.toml") == 1

@@ -8,8 +8,8 @@ from itertools import combinations, pairwise
 
 from tests.support import assert_same_rows, frame, stored_rows, tuples
 from tillbook.functions.text import WHITE_SPACE
-from tillbook.operators.components import connected_components
 from tillbook.operators.similarity import similar_texts
+from tillbook.primitives.components import connected_components
 from tillbook.queries.products import product_code_families, similar_descriptions
 
 

@@ -9,16 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shop_feed import FEED, HEADER, write_feed
-from tests.support import assert_same_rows, configured, csv_rows, frame, lines
+from tests.support import assert_same_rows, csv_rows, frame, lines
 from tillbook import schemas
 from tillbook.errors import TillbookError
 from tillbook.operators.profiling import table_profile
 from tillbook.plans.ingest import QUARANTINE, RAW, ingest_records
 from tillbook.plans.report import read_sql_folder, run_sql_reports
+from tillbook.primitives.scratch import materialize, scratch_scope, shared_folder
 from tillbook.queries.reporting import run_user_sql_reports
+from tillbook.session import configured
 from tillbook.sources.csv_files import read_csv, read_raw_csv, save_report, write_csv
 from tillbook.sources.csv_records import read_csv_records
-from tillbook.sources.scratch import materialize, scratch_scope, shared_folder
 from tillbook.sources.tables import read_any_table, read_feed
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}

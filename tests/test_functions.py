@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tests.support import configured, frame
+from tests.support import frame
 from tillbook import schemas
 from tillbook.functions import csv_fields, dates, money, text
+from tillbook.session import configured
 from tillbook.settings import DateLayout
 
 

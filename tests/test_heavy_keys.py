@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, configured, final_plan, frame
-from tillbook.operators.grouping import expand_copies, lookup, most_frequent, top_per_group
-from tillbook.operators.ordered import RANGE, Ordering, latest_at_or_before, running_count, running_max, running_sum
-from tillbook.operators.quantiles import medians
+from tests.support import assert_same_rows, final_plan, frame
+from tillbook.primitives.grouping import expand_copies, lookup, most_frequent, top_per_group
+from tillbook.primitives.ordered import RANGE, Ordering, latest_at_or_before, running_count, running_max, running_sum
+from tillbook.primitives.quantiles import medians
+from tillbook.session import configured
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 

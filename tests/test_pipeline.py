@@ -96,8 +96,9 @@ def test_every_raw_row_is_accounted_for(finished):
 
 
 def test_warnings_are_summarised_and_stop_nothing(finished):
-    summary = json.loads(Path(finished[0].reports, "quality_summary.json").read_text())
-    assert summary == {"rules": 12, "passed": 8, "warnings": 4, "errors": 0}
+    verdict = json.loads(Path(finished[0].reports, "verdicts", "validation.json").read_text())
+    assert verdict["passed"]
+    assert verdict["figures"] == {"rules": 12, "passed": 8, "warnings": 4, "errors": 0}
 
 
 def test_stage_files_survive_a_csv_hand_over(spark, finished, tmp_path):

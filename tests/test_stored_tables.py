@@ -66,6 +66,15 @@ def test_invoice_gate(spark, second_line, blocks):
     assert invoices.summarize(lines(spark, {}, second_line)).select(invoices.blocks_load()).first()[0] is blocks
 
 
+def test_a_load_without_rules_keeps_incomplete_lines_and_reports_wrong_signs(spark, warehouse, tmp_path):
+    incomplete = dict.fromkeys(["stock_code", "line_total", "invoice_date", "customer_id", "country"])
+    sales = lines(spark, {"quantity": 0}, incomplete | {"invoice_no": "500002"})
+    assert load.load(sales, lines(spark, incomplete), warehouse, str(tmp_path / "reports")).published
+    sizes = {"customers": 1, "products": 1, "invoices": 2, "invoice_items": 2, "cancellation_items": 1}
+    assert {name: table.count() for name, table in warehouse.live().items()} == sizes
+    assert "item_quantity_positive,2,1" in (tmp_path / "reports" / "constraints.csv").read_text()
+
+
 def test_tables_that_do_not_match_their_source_never_go_live(spark, warehouse, tmp_path, monkeypatch):
     one_cent_off = lines(spark, {"line_total": "5.01"}, schema=schemas.INVOICE_ITEMS)
     monkeypatch.setattr(modeling, "item_table", lambda sales: one_cent_off)

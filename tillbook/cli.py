@@ -13,6 +13,7 @@ from tillbook.errors import TillbookError
 from tillbook.operators import profiling, records
 from tillbook.operators.rules import rules_from_toml, sales_rules
 from tillbook.plans.ingest import ingest_records
+from tillbook.plans.load import check_constraints, check_foreign_keys
 from tillbook.plans.pipeline import STAGES, Pipeline
 from tillbook.plans.profile import profile_feed
 from tillbook.plans.report import read_sql_folder, run_sql_reports
@@ -97,7 +98,7 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
     if args.export_csv:
         pipeline.stage_files.export_csv(args.export_csv)
     for verdict in filter(None, (run.reconciliation, run.quality, run.load and run.load.totals)):
-        _show(str(verdict), verdict.findings)
+        _show(verdict.subject, verdict.findings)
     for name, rows in (run.reports or {}).items():
         _show(name, rows)
     run.enforce()
@@ -108,13 +109,23 @@ def _check(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     rules = rules_from_toml(args.rules) if args.rules else sales_rules(settings)
     rows = read_any_table(spark, args.table, args.format, None if args.rules else schemas.STAGE_LINES)
     verdict = validate(rows, rules, args.output)
-    _show(str(verdict), verdict.findings)
+    _show(verdict.subject, verdict.findings)
     if args.quarantine:
         quarantine(rows, rules, f"{args.output}/rows")
     else:
         verdict.enforce()
 
 
+def _verify(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Check the references, keys and signs of the five tables."""
+    tables = read_warehouse_tables(spark, args.data_dir)
+    verdicts = [check(tables, args.output) for check in (check_foreign_keys, check_constraints)]
+    for verdict in verdicts:
+        _show(verdict.subject, verdict.findings)
+    for verdict in verdicts:
+        verdict.enforce()
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Run a folder of numbered Spark SQL files over the five tables."""
     tables, statements = read_warehouse_tables(spark, args.data_dir), read_sql_folder(spark, args.sql_folder)
@@ -188,11 +199,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--rules", metavar="TOML", help="rules of your own")
     options.add_argument("--quarantine", action="store_true", help="split off failing rows, under rows/, and go on")
 
-    command(
-        "sql", _sql, False, data_dir=data_dir, sql_folder="holds 01_name.sql and so on", output="folder for results"
-    )
+    command("verify", _verify, configurable=False, data_dir=data_dir, output="folder for the findings")
+
+    command("sql", _sql, configurable=False, data_dir=data_dir, sql_folder="01_name.sql, ...", output="for the results")
 
-    options = command("query", _query, False)
+    options = command("query", _query, configurable=False)
     options.add_argument("name", choices=all_queries(), metavar="name", help="see `tillbook queries`")
     options.add_argument("data_dir", help=data_dir)
     target = options.add_mutually_exclusive_group()

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.learning import log_size
-from tillbook.operators.grouping import lookup
-from tillbook.operators.ordered import Ordering, running_count
 from tillbook.operators.orders import sold_lines
 from tillbook.operators.rules import sales_rules
+from tillbook.primitives.grouping import lookup
+from tillbook.primitives.ordered import Ordering, running_count
+from tillbook.primitives.scratch import materialize
 from tillbook.settings import DEFAULTS, Settings
-from tillbook.sources.scratch import materialize
 
 # Stored invoices break these as a matter of course: longer numbers, lines that became equal, postage
 # and anonymous sales.

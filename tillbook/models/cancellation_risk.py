@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import moment, seconds, seconds_between
 from tillbook.models.learning import fit_classifier, log_size, predict_probability, words
 from tillbook.operators.cancellations import PURCHASE_KEY
-from tillbook.operators.grouping import lookup
 from tillbook.operators.orders import sold_lines
-from tillbook.sources.scratch import materialize
+from tillbook.primitives.grouping import lookup
+from tillbook.primitives.scratch import materialize
 from tillbook.sources.warehouse import Version, Warehouse
 
 WINDOW_SECONDS = 720 * 3_600

@@ -10,7 +10,7 @@ from tillbook.functions.aggregates import total_if
 from tillbook.models.learning import vector
 from tillbook.operators.modeling import only_goods
 from tillbook.operators.orders import sold_lines
-from tillbook.sources.scratch import materialize
+from tillbook.primitives.scratch import materialize
 
 HALF_LIVES_IN_WEEKS = (3, 26)
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillbook.models.learning import words
 from tillbook.operators.audits import usual_prices
-from tillbook.operators.grouping import union_all
+from tillbook.primitives.grouping import union_all
+from tillbook.primitives.scratch import materialize
 from tillbook.session import run_together
-from tillbook.sources.scratch import materialize
 
 # The ridge penalty on each word's effect, in products' worth of evidence.
 RIDGE = 1.0

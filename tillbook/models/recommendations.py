@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.cooccurrence import Cooccurrence
-from tillbook.operators.grouping import expand_copies, lookup, top_per_group, union_all
 from tillbook.operators.modeling import only_goods
-from tillbook.operators.ordered import Ordering, running_count
 from tillbook.operators.orders import sold_lines
-from tillbook.sources.scratch import materialize
+from tillbook.primitives.cooccurrence import Cooccurrence
+from tillbook.primitives.grouping import expand_copies, lookup, top_per_group, union_all
+from tillbook.primitives.ordered import Ordering, running_count
+from tillbook.primitives.scratch import materialize
 
 # Added to a product's basket count, so that what sold with it once or twice is not taken as certain.
 CAUTION_BASKETS = 5

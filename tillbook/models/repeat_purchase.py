@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import moment
 from tillbook.models.learning import fit_classifier, log_size, predict_probability, vector
-from tillbook.operators.grouping import union_all
 from tillbook.operators.orders import customer_orders
-from tillbook.sources.scratch import materialize
+from tillbook.primitives.grouping import union_all
+from tillbook.primitives.scratch import materialize
 
 
 def customer_events(invoices: DataFrame, items: DataFrame, cancellations: DataFrame) -> DataFrame:

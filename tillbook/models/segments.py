@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.models.learning import log_size, vector
 from tillbook.operators.orders import orders
-from tillbook.sources.files import Files
-from tillbook.sources.scratch import materialize
+from tillbook.primitives.files import Files
+from tillbook.primitives.scratch import materialize
 
 MEASURES = ("recency_days", "orders", "revenue")
 
@@ -45,9 +45,8 @@ class Segmentation:
             return scaling
         points = customers.select(vector(scaling._point()).alias("features"))
         model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points)
-        return replace(
-            scaling, centres=sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
-        )
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+        return replace(scaling, centres=sorted(centres, key=lambda centre: centre[MEASURES.index("revenue")]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segmentation":

@@ -7,10 +7,10 @@ from tillbook.functions.aggregates import fingerprint
 from tillbook.functions.dates import month_of, seconds, seconds_between
 from tillbook.functions.text import matches, strip
 from tillbook.operators.cleaning import CLEAN, REJECTED, lines_of
-from tillbook.operators.grouping import lookup
 from tillbook.operators.modeling import only_goods
-from tillbook.operators.ordered import Ordering, running_max
-from tillbook.operators.quantiles import medians
+from tillbook.primitives.grouping import lookup
+from tillbook.primitives.ordered import Ordering, running_max
+from tillbook.primitives.quantiles import medians
 from tillbook.settings import DEFAULTS, Settings
 
 SAMPLE_SLICE_BITS = 12

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.cooccurrence import MAX_WIDTH, Cooccurrence
-from tillbook.operators.grouping import count_copies, lookup, top_per_group, union_all
 from tillbook.operators.modeling import only_goods
-from tillbook.sources.scratch import materialize
+from tillbook.primitives.cooccurrence import MAX_WIDTH, Cooccurrence
+from tillbook.primitives.grouping import count_copies, lookup, top_per_group, union_all
+from tillbook.primitives.scratch import materialize
 
 
 def basket_members(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.aggregates import total, total_if
 from tillbook.functions.dates import day_of, month_of, seconds
 from tillbook.functions.rows import rows_of
-from tillbook.operators.grouping import count_copies, expand_copies, lookup, union_all
-from tillbook.operators.ordered import Ordering, latest_at_or_before, running_max, running_sum
 from tillbook.operators.orders import orders, sold_lines
+from tillbook.primitives.grouping import count_copies, expand_copies, lookup, union_all
+from tillbook.primitives.ordered import Ordering, latest_at_or_before, running_max, running_sum
 
 PURCHASE_KEY = ["customer_id", "stock_code"]
 MIRROR_KEY = [*PURCHASE_KEY, "unit_price", "quantity"]

@@ -8,13 +8,13 @@ from tillbook.functions.dates import day_of, month_of
 from tillbook.functions.money import percent
 from tillbook.functions.rows import rows_of
 from tillbook.functions.text import strip
-from tillbook.operators.components import connected_components
-from tillbook.operators.grouping import lookup, most_frequent, top_per_group, union_all
 from tillbook.operators.modeling import only_goods
-from tillbook.operators.ordered import Ordering, running_count, running_sum
 from tillbook.operators.orders import sold_lines
 from tillbook.operators.reports import TOP
-from tillbook.sources.scratch import materialize
+from tillbook.primitives.components import connected_components
+from tillbook.primitives.grouping import lookup, most_frequent, top_per_group, union_all
+from tillbook.primitives.ordered import Ordering, running_count, running_sum
+from tillbook.primitives.scratch import materialize
 
 
 def top_by_country_month(invoices: DataFrame, items: DataFrame, products: DataFrame, top: int = TOP) -> DataFrame:

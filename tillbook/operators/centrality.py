@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import TillbookError
-from tillbook.operators.cooccurrence import MAX_WIDTH, Cooccurrence
-from tillbook.operators.grouping import lookup
+from tillbook.primitives.cooccurrence import MAX_WIDTH, Cooccurrence
+from tillbook.primitives.grouping import lookup
+from tillbook.primitives.scratch import materialize
 from tillbook.session import run_together
-from tillbook.sources.scratch import materialize
 
 MAX_STEPS = 200
 
@@ -35,12 +35,10 @@ def _scores(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
     steps of power iteration. Its inverse has no negative entry, so a residual within the tolerance
     of the right-hand side puts every score within the tolerance too.
     """
-    widths = members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
-    linked = materialize(lookup(members, widths, ["basket"]))
-    nodes = materialize(linked.groupBy("item").agg(F.sum("others").cast("double").alias("strength")))
+    nodes, linked = _numbered(members)
     count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     if count == 0:
-        return nodes.toDF("item", "score")
+        return nodes.select("item", F.col("strength").alias("score"))
 
     # Starting from scores in proportion to strength makes them add up to 1 at every step.
     strength, residual = F.col("strength"), F.col("residual")
@@ -67,8 +65,7 @@ def _scores(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
         direction = scaled + turn * F.col("direction")
         direction_image = F.col("image") + turn * F.col("direction_image")
         state = state.select(
-            "item",
-            "strength",
+            *nodes.columns,
             (F.col("x") + step * direction).alias("x"),
             (residual - step * direction_image).alias("residual"),
             direction.alias("direction"),
@@ -77,6 +74,18 @@ def _scores(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
     raise TillbookError(f"the scores did not reach a tolerance of {tolerance} in {MAX_STEPS} steps")
 
 
+def _numbered(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each linked `item` with its `strength`, and the members of their baskets as pairs of numbers.
+
+    Every step joins and groups the members twice, which is much cheaper on numbers than on text.
+    """
+    widths = members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
+    linked = lookup(members, materialize(widths.withColumn("group", F.monotonically_increasing_id())), ["basket"])
+    strengths = linked.groupBy("item").agg(F.sum("others").cast("double").alias("strength"))
+    nodes = materialize(strengths.withColumn("node", F.monotonically_increasing_id()))
+    return nodes, materialize(lookup(linked, nodes, ["item"]).select(F.col("group").alias("basket"), "node"))
+
+
 def _with_image(state: DataFrame, linked: DataFrame, damping: float) -> DataFrame:
     """Add `image`: (D - damping W) applied to residual / strength.
 
@@ -84,9 +93,9 @@ def _with_image(state: DataFrame, linked: DataFrame, damping: float) -> DataFram
     own share. The work grows with the lines and not with the pairs.
     """
     value = F.col("residual") / F.col("strength")
-    spread_out = lookup(linked, state.select("item", value.alias("value")), ["item"])
+    spread_out = lookup(linked, state.select("node", value.alias("value")), ["node"])
     per_basket = spread_out.groupBy("basket").agg(F.sum("value").alias("value"))
-    gathered = lookup(linked, per_basket, ["basket"]).groupBy("item")
+    gathered = lookup(linked, per_basket, ["basket"]).groupBy("node")
     sums = gathered.agg(F.sum("value").alias("around"), F.count("*").alias("baskets"))
     image = F.col("residual") - damping * (F.col("around") - F.col("baskets") * value)
-    return state.join(sums, "item").select(*state.columns, image.alias("image"))
+    return state.join(sums, "node").select(*state.columns, image.alias("image"))

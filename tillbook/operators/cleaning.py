@@ -9,7 +9,7 @@ from tillbook.functions.dates import month_of, parse_moment
 from tillbook.functions.money import line_amount
 from tillbook.functions.rows import rows_of
 from tillbook.functions.text import matches, strip
-from tillbook.operators.grouping import count_copies, lookup, most_frequent
+from tillbook.primitives.grouping import count_copies, lookup, most_frequent
 from tillbook.settings import DEFAULTS, Settings
 
 CLEAN, CANCELLATION, REJECTED = "clean", "cancellation", "rejected"

@@ -8,11 +8,11 @@ from tillbook.functions.aggregates import total
 from tillbook.functions.dates import moment, month_of, seconds, seconds_between, shift_month
 from tillbook.functions.money import percent
 from tillbook.functions.rows import rows_of
-from tillbook.operators.grouping import union_all
-from tillbook.operators.ordered import Ordering, running_count, running_sum
 from tillbook.operators.orders import customer_orders
-from tillbook.operators.quantiles import percentile_value, value_positions
-from tillbook.sources.scratch import materialize
+from tillbook.primitives.grouping import union_all
+from tillbook.primitives.ordered import Ordering, running_count, running_sum
+from tillbook.primitives.quantiles import percentile_value, value_positions
+from tillbook.primitives.scratch import materialize
 
 SESSION_GAP_SECONDS = 3_600
 
@@ -28,10 +28,13 @@ def rfm_scores(invoices: DataFrame, items: DataFrame, cancellations: DataFrame)
     customers = materialize(
         union_all([customer_orders(invoices, items), refunds])
         .groupBy("customer_id")
-        .agg(F.max("invoice_date").alias("last"), F.count("invoice_no").alias("orders"), total("amount").alias("net"))
-        .select(
-            "customer_id", F.datediff(today, "last").alias("recency_days"), "orders", F.col("net").alias("net_revenue")
+        .agg(
+            F.max("invoice_date").alias("last"),
+            F.count("invoice_no").alias("orders"),
+            total("amount").alias("net_revenue"),
         )
+        .where(F.col("orders") > 0)
+        .select("customer_id", F.datediff(today, "last").alias("recency_days"), "orders", "net_revenue")
     )
     merits = {
         "recency_score": -F.col("recency_days"),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of, shift_month
 from tillbook.functions.rows import rows_of
-from tillbook.operators.grouping import count_copies, lookup, top_per_group, union_all
-from tillbook.operators.ordered import Ordering, running_sum
-from tillbook.sources.scratch import materialize
+from tillbook.primitives.grouping import count_copies, lookup, top_per_group, union_all
+from tillbook.primitives.ordered import Ordering, running_sum
+from tillbook.primitives.scratch import materialize
 
 EXACT = "decimal(38,0)"
 MOMENTS = ("lines", "sum", "squares")
@@ -20,9 +20,7 @@ def monthly_drift(lines: DataFrame, columns: Sequence[str] = ("quantity", "unit_
     dated = lines.withColumn("month", month_of("invoice_date"))
     counts = union_all(
         [
-            count_copies(
-                dated.select("month", F.col(name).alias("value")).dropna()
-            ).withColumn("column_name", F.lit(name))
+            count_copies(dated.select(F.lit(name).alias("column_name"), "month", F.col(name).alias("value")).dropna())
             for name in columns
         ]
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.aggregates import total, total_if
 from tillbook.functions.rows import rows_of
-from tillbook.operators.grouping import count_copies, lookup, union_all
 from tillbook.operators.rules import not_null
+from tillbook.primitives.grouping import count_copies, lookup, union_all
 
 Tables = Mapping[str, DataFrame]
 

@@ -7,9 +7,9 @@ from tillbook import schemas
 from tillbook.functions.aggregates import total
 from tillbook.functions.dates import month_of
 from tillbook.operators import modeling
-from tillbook.operators.grouping import expand_copies, lookup, union_all
 from tillbook.operators.invoices import summarize
 from tillbook.operators.orders import orders
+from tillbook.primitives.grouping import expand_copies, lookup, union_all
 from tillbook.settings import DEFAULTS, Settings
 
 UNCHANGED = "unchanged"

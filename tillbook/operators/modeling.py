@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.operators import invoices
-from tillbook.operators.grouping import lookup, most_frequent
+from tillbook.primitives.grouping import lookup, most_frequent
 from tillbook.settings import DEFAULTS, Settings
 
 

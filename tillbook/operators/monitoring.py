@@ -9,12 +9,12 @@ from tillbook import schemas
 from tillbook.functions.aggregates import fingerprint
 from tillbook.functions.dates import day_of, month_of, seconds_between
 from tillbook.functions.text import comparable
-from tillbook.operators.calendar import every_day
 from tillbook.operators.cleaning import normalize
-from tillbook.operators.grouping import count_copies, lookup
-from tillbook.operators.quantiles import percentile_value, value_positions
+from tillbook.primitives.calendar import every_day
+from tillbook.primitives.grouping import count_copies, lookup
+from tillbook.primitives.quantiles import percentile_value, value_positions
+from tillbook.primitives.scratch import materialize
 from tillbook.settings import DEFAULTS, Settings
-from tillbook.sources.scratch import materialize
 
 
 def delivery_overlap(deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

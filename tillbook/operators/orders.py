@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.grouping import lookup
+from tillbook.primitives.grouping import lookup
 
 
 def invoice_amounts(items: DataFrame) -> DataFrame:

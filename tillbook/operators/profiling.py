@@ -11,7 +11,7 @@ from tillbook.functions.dates import parse_moment, utc_clock
 from tillbook.functions.money import percent
 from tillbook.functions.rows import named, rows_of
 from tillbook.operators.cleaning import is_cancellation
-from tillbook.operators.grouping import count_copies, union_all
+from tillbook.primitives.grouping import count_copies, union_all
 from tillbook.settings import DEFAULTS, Settings
 
 MEASURED_COLUMNS = ("quantity", "unit_price")

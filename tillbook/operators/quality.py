@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.aggregates import total, total_if
 from tillbook.functions.money import percent
 from tillbook.functions.rows import rows_of
-from tillbook.operators.grouping import count_copies, expand_copies, union_all
 from tillbook.operators.rules import ERROR, Determined, Rule, Unique
+from tillbook.primitives.grouping import count_copies, expand_copies, union_all
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 STATUS_COUNTS = {PASS: "passed", WARN: "warnings", FAIL: "errors"}

@@ -12,11 +12,11 @@ from tillbook.functions.aggregates import total, total_if
 from tillbook.functions.dates import day_of, month_of, shift_month
 from tillbook.functions.money import percent, ratio
 from tillbook.functions.rows import rows_of
-from tillbook.operators.calendar import every_day
-from tillbook.operators.grouping import lookup, union_all
 from tillbook.operators.modeling import only_goods
 from tillbook.operators.orders import orders, sold_lines
-from tillbook.operators.quantiles import percentile_value, value_positions
+from tillbook.primitives.calendar import every_day
+from tillbook.primitives.grouping import lookup, union_all
+from tillbook.primitives.quantiles import percentile_value, value_positions
 
 LEDGER_COLUMNS = (
     "month",

@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 from tillbook.functions.aggregates import total_if
 from tillbook.functions.rows import rows_of
 from tillbook.functions.text import matches, strip
-from tillbook.operators.grouping import top_per_group
 from tillbook.operators.quality import quality_report
 from tillbook.operators.rules import WARNING, Determined, Rule, Unique, not_null
+from tillbook.primitives.grouping import top_per_group
 from tillbook.session import run_together
 
 # A column with more different values or shapes than this is taken to be open-ended.

@@ -88,6 +88,7 @@ def sales_rules(settings: Settings = DEFAULTS) -> list[Rule]:
     required = not_null("invoice_no", "stock_code", "quantity", "unit_price", "invoice_date")
     adds_up = 100 * F.abs(F.col("line_total") - line_amount()) <= settings.total_tolerance_cents
     in_period = F.col("invoice_date").between(moment(settings.earliest_date), moment(settings.latest_date))
+    usual_code = matches("stock_code", settings.product_code_pattern)
     max_quantity, max_price = settings.max_quantity, settings.max_unit_price
     return [
         Rule("required_columns_not_null", required, ERROR, "Completeness"),
@@ -100,8 +101,6 @@ def sales_rules(settings: Settings = DEFAULTS) -> list[Rule]:
         Rule("country_not_empty", not_blank("country"), ERROR, "Completeness"),
         Rule(f"quantity_at_most_{max_quantity}", quantity <= max_quantity, WARNING, "Plausibility"),
         Rule(f"unit_price_at_most_{max_price}", price <= max_price, WARNING, "Plausibility"),
-        Rule(
-            "stock_code_looks_like_product", matches("stock_code", settings.product_code_pattern), WARNING, "Validity"
-        ),
+        Rule("stock_code_looks_like_product", usual_code, WARNING, "Validity"),
         Rule("customer_id_present", not_null("customer_id"), WARNING, "Completeness"),
     ]

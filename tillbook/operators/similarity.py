@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import comparable, trigrams
-from tillbook.operators.grouping import lookup, spread
+from tillbook.primitives.grouping import lookup, spread
+from tillbook.primitives.scratch import materialize
 from tillbook.session import run_together
-from tillbook.sources.scratch import materialize
 
 HASHES_PER_BAND = 8
 

@@ -51,10 +51,9 @@ def reconcile(raw: DataFrame, cleaned: DataFrame, reports: str) -> Verdict:
     sums = {measure: sum(row[measure] for row in outputs) for measure in buckets.columns[1:]}
     failures = [f"{name} is {found} for {source[name]} raw" for name, found in sums.items() if found != source[name]]
     (clean,) = [row for row in rows if row.bucket == cleaning.CLEAN]
-    figures = {row.bucket: row.row_count for row in rows} | {
-        f"clean_{name}": clean[name] for name in buckets.columns[2:]
-    }
-    return Verdict("reconciliation", buckets, failures, figures).enforce(ControlTotalMismatch)
+    figures = {row.bucket: row.row_count for row in rows}
+    figures |= {f"clean_{name}": clean[name] for name in ("negative_quantity_rows", "non_positive_price_rows")}
+    return Verdict("reconciliation", buckets, failures, figures).record(reports).enforce(ControlTotalMismatch)
 
 
 def clean_feed(raw: DataFrame, stage: StageFiles, reports: str, settings: Settings = DEFAULTS) -> Verdict:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tillbook import schemas
 from tillbook.operators.revenue import LEDGER_COLUMNS
-from tillbook.sources.files import Files
+from tillbook.primitives.files import Files
 
 LEDGER = schemas.schema_of(*LEDGER_COLUMNS, month=T.StringType(), kind=T.StringType())
 

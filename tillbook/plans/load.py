@@ -5,7 +5,6 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.errors import ControlTotalMismatch
 from tillbook.operators import integrity, invoices, modeling
@@ -13,10 +12,10 @@ from tillbook.operators.rules import Rule
 from tillbook.plans.update import merge_stage_files
 from tillbook.plans.validate import validate
 from tillbook.plans.verdicts import Verdict
+from tillbook.primitives.scratch import materialize
 from tillbook.session import run_together
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.csv_files import save_report
-from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
 
 StepListener = Callable[[str], None]
@@ -98,16 +97,16 @@ def check_invoices(summaries: DataFrame, reports: str, settings: Settings = DEFA
     """The invoice gate: it fails if the lines of any invoice disagree on customer, country or time."""
     counts = save_report(invoices.consistency_counts(summaries, settings), f"{reports}/invoice_consistency.csv")
     figures = counts.first().asDict()
-    blocking = figures["blocking_invoices"]
-    return Verdict("invoice gate", counts, [f"{blocking} inconsistent invoices"] if blocking else [], figures)
+    failures = [f"{blocking} inconsistent invoices"] if (blocking := figures["blocking_invoices"]) else []
+    return Verdict("invoice_consistency", counts, failures, figures).record(reports)
 
 
 def check_totals(stored: integrity.Tables, sales: DataFrame, cancellations: DataFrame, reports: str) -> Verdict:
     """Fails if a stored row count or amount differs from that of the stage files."""
     totals = integrity.control_totals(stored, sales, cancellations)
     saved = save_report(totals, f"{reports}/control_totals.csv", ["check_name"])
-    wrong = [f"{row.check_name} is {row.actual}, not {row.expected}" for row in saved.where(~F.col("ok")).collect()]
-    return Verdict("control totals", saved, wrong)
+    wrong = [f"{row.check_name} is {row.actual}, not {row.expected}" for row in saved.collect() if not row.ok]
+    return Verdict("control_totals", saved, wrong).record(reports)
 
 
 def check_foreign_keys(tables: integrity.Tables, reports: str) -> Verdict:
@@ -127,5 +126,5 @@ def save_product_split(products: DataFrame, reports: str) -> DataFrame:
 
 def _judge_violations(subject: str, report: DataFrame, reports: str) -> Verdict:
     saved = save_report(report, f"{reports}/{subject}.csv", ["constraint_name"])
-    broken = saved.where(F.col("violations") > 0).collect()
-    return Verdict(subject, saved, [f"{row.constraint_name} on {row.violations} rows" for row in broken])
+    broken = [f"{row.constraint_name} on {row.violations} rows" for row in saved.collect() if row.violations]
+    return Verdict(subject, saved, broken).record(reports)

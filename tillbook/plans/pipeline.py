@@ -15,9 +15,9 @@ from tillbook.plans.load import Load, StepListener, load
 from tillbook.plans.report import run_standard_reports
 from tillbook.plans.validate import validate
 from tillbook.plans.verdicts import Verdict
+from tillbook.primitives.files import Files
+from tillbook.primitives.scratch import scratch_scope
 from tillbook.settings import DEFAULTS, Settings
-from tillbook.sources.files import Files
-from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.tables import read_feed, warehouse_in
 from tillbook.sources.warehouse import Warehouse
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tillbook.errors import TillbookError
 from tillbook.operators import reports
 from tillbook.operators.orders import orders
+from tillbook.primitives.files import Files
+from tillbook.primitives.scratch import materialize, scratch_scope
 from tillbook.session import run_together
 from tillbook.sources.csv_files import read_csv, save_report, write_csv
-from tillbook.sources.files import Files
-from tillbook.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)

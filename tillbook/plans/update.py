@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import ControlTotalMismatch
 from tillbook.operators import integrity, merging, modeling
-from tillbook.operators.grouping import lookup, union_all
+from tillbook.primitives.grouping import lookup, union_all
+from tillbook.primitives.scratch import materialize
 from tillbook.session import run_together
 from tillbook.settings import DEFAULTS, Settings
-from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Draft
 
 JOURNAL, MONTHLY_REVENUE = "revenue_journal", "monthly_revenue"

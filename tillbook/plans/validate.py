@@ -1,6 +1,5 @@
 """The validation stage: a saved quality report with a verdict, or a quarantine of the failing rows."""
 
-import json
 from collections import Counter
 from collections.abc import Sequence
 
@@ -13,7 +12,6 @@ from tillbook.operators.rules import ERROR, Rule
 from tillbook.plans.verdicts import Verdict
 from tillbook.session import run_together
 from tillbook.sources.csv_files import save_report
-from tillbook.sources.files import Files
 from tillbook.sources.outputs import Outputs
 
 PASSED, QUARANTINE = "passed", "quarantine"
@@ -26,8 +24,8 @@ def validate(rows: DataFrame, rules: Sequence[Rule], reports: str) -> Verdict:
     statuses = {row.rule_name: row.status for row in saved.collect()}
     counts = Counter(statuses.values())
     summary = {"rules": len(statuses)} | {name: counts[status] for status, name in quality.STATUS_COUNTS.items()}
-    Files(rows.sparkSession).write_text(f"{reports}/quality_summary.json", json.dumps(summary), replace=True)
-    return Verdict("validation", saved, [name for name, status in statuses.items() if status == quality.FAIL], summary)
+    broken = [name for name, status in statuses.items() if status == quality.FAIL]
+    return Verdict("validation", saved, broken, summary).record(reports)
 
 
 def quarantine(rows: DataFrame, rules: Sequence[Rule], path: str) -> Outputs:

@@ -1,11 +1,13 @@
-"""The outcome of a check. Findings are saved before they are judged, so a failure leaves its evidence."""
+"""The outcome of a check. It is saved before anyone acts on it, so a failure leaves its evidence."""
 
+import json
 import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from tillbook.errors import GateFailed, TillbookError
+from tillbook.primitives.files import Files
 
 log = logging.getLogger(__name__)
 
@@ -19,9 +21,6 @@ class Verdict:
     failures: list[str]
     figures: dict = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        log.log(logging.INFO if self.passed else logging.WARNING, "%s", self)
-
     def __str__(self) -> str:
         outcome = "passed" if self.passed else "failed: " + ", ".join(self.failures)
         figures = ", ".join(f"{name} {value}" for name, value in self.figures.items())
@@ -31,6 +30,13 @@ class Verdict:
     def passed(self) -> bool:
         return not self.failures
 
+    def record(self, reports: str) -> "Verdict":
+        """Log the verdict, and save it as ``verdicts/<subject>.json`` for schedulers and people to read."""
+        log.log(logging.INFO if self.passed else logging.WARNING, "%s", self)
+        text = json.dumps({"passed": self.passed, "failures": self.failures, "figures": self.figures}, indent=1)
+        Files(self.findings.sparkSession).write_text(f"{reports}/verdicts/{self.subject}.json", text, replace=True)
+        return self
+
     def enforce(self, error: type[TillbookError] = GateFailed) -> "Verdict":
         """Raise unless the check passed."""
         if not self.passed:

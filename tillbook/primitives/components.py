@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.rows import rows_of
-from tillbook.operators.grouping import lookup
-from tillbook.sources.scratch import materialize
+from tillbook.primitives.grouping import lookup
+from tillbook.primitives.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import fingerprint
 from tillbook.functions.rows import rows_of
-from tillbook.operators.grouping import lookup, spread, top_per_group, union_all
-from tillbook.sources.scratch import materialize
+from tillbook.primitives.grouping import lookup, spread, top_per_group, union_all
+from tillbook.primitives.scratch import materialize
 
 MAX_WIDTH = 512
 

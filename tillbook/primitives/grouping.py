@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.rows import named
+from tillbook.session import shuffle_partitions
 
 COPIES_PER_CHUNK = 10_000
 
@@ -33,14 +34,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     The partition count is explicit, because adaptive execution would merge partitions by their
     present size.
     """
-    return rows.repartition(shuffle_partitions(rows), *keys)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle of the rows starts with."""
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def expand_copies(counted: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.grouping import lookup, shuffle_partitions, union_all
-from tillbook.sources.scratch import materialize
+from tillbook.primitives.grouping import lookup, union_all
+from tillbook.primitives.scratch import materialize
+from tillbook.session import shuffle_partitions
 
 RANGE = "_range"
 
@@ -65,7 +66,7 @@ class Ordering:
             .orderBy(*self.order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
         )
-        one_range_per_task = ranges.repartitionById(shuffle_partitions(ranges), RANGE)
+        one_range_per_task = ranges.repartitionById(shuffle_partitions(ranges.sparkSession), RANGE)
         scanned = one_range_per_task.withColumns({n: c.aggregate(c.value).over(so_far) for n, c in columns.items()})
         carry = F.col("_carry")
         same_piece = [F.col(key).eqNullSafe(carry[key]) for key in (*self.keys, RANGE)]

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.grouping import count_copies, lookup
-from tillbook.operators.ordered import Ordering, running_sum
+from tillbook.primitives.grouping import count_copies, lookup
+from tillbook.primitives.ordered import Ordering, running_sum
 
 
 def value_positions(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -10,7 +10,8 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import TillbookError
-from tillbook.sources.files import Files
+from tillbook.primitives.files import Files
+from tillbook.session import is_local
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise TillbookError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
     return context.getCheckpointDir()

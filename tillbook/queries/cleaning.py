@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook import schemas
 from tillbook.operators import cleaning
 from tillbook.plans.clean import StageFiles, clean_feed, reconcile, repair_rejected
+from tillbook.primitives.scratch import work_folder
 from tillbook.queries.results import as_doubles
 from tillbook.sources.outputs import OUTPUT
-from tillbook.sources.scratch import work_folder
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_feed, read_table, table_path
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def clean_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and reconcile the three stage files; return their lines with disposition and raw copies."""
     folder = work_folder(spark, "clean")
     stage = StageFiles(spark, f"{folder}/stage")
-    clean_feed(read_table(spark, data_dir, "raw_lines"), stage, f"{folder}/reports")
+    clean_feed(read_feed(spark, table_path(data_dir, "raw_lines")), stage, f"{folder}/reports")
     return as_doubles(stage.cleaned().select(*schemas.STAGE_LINES.names, "disposition", "reject_reason", "copies"))
 
 

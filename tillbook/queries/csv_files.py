@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.operators import records
-from tillbook.operators.grouping import union_all
 from tillbook.plans.ingest import QUARANTINE, RAW, ingest_records
+from tillbook.primitives.grouping import union_all
+from tillbook.primitives.scratch import work_folder
 from tillbook.queries.results import as_doubles
 from tillbook.sources.csv_files import read_csv, write_csv
-from tillbook.sources.scratch import work_folder
 from tillbook.sources.tables import read_table
 
 

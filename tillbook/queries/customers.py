@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models.segments import Segmentation, customer_measures
 from tillbook.operators import customers, sketches
+from tillbook.primitives.scratch import work_folder
 from tillbook.queries.results import as_doubles
-from tillbook.sources.scratch import work_folder
 from tillbook.sources.tables import read_table, read_tables, store_table
 
 SALES = ("invoices", "invoice_items")

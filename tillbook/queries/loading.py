@@ -7,11 +7,11 @@ from tillbook import schemas
 from tillbook.functions.aggregates import total
 from tillbook.functions.rows import rows_of
 from tillbook.operators import integrity, invoices, modeling
-from tillbook.operators.grouping import union_all
 from tillbook.operators.rules import sales_rules
 from tillbook.plans import load
+from tillbook.primitives.grouping import union_all
+from tillbook.primitives.scratch import work_folder
 from tillbook.queries.results import as_doubles
-from tillbook.sources.scratch import work_folder
 from tillbook.sources.tables import read_table, read_tables, read_warehouse_tables, warehouse_in
 
 

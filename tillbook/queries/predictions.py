@@ -11,8 +11,8 @@ from tillbook.models.demand import forecast_demand
 from tillbook.models.pricing import held_out_prices
 from tillbook.models.recommendations import recommend
 from tillbook.models.repeat_purchase import RepeatPurchaseModel, customer_events
+from tillbook.primitives.scratch import work_folder
 from tillbook.queries.results import as_doubles
-from tillbook.sources.scratch import work_folder
 from tillbook.sources.tables import read_table, read_tables
 
 SALES = ("invoices", "invoice_items")

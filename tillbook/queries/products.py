@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import baskets, catalog
 from tillbook.operators.centrality import anchor_ranks
 from tillbook.operators.similarity import similar_texts
+from tillbook.primitives.scratch import work_folder
 from tillbook.queries.results import as_doubles
-from tillbook.sources.scratch import work_folder
 from tillbook.sources.tables import read_table, read_tables, store_table
 
 

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import distributions, profiling, sketches
-from tillbook.operators.grouping import union_all
 from tillbook.plans.profile import profile_feed
+from tillbook.primitives.grouping import union_all
+from tillbook.primitives.scratch import work_folder
 from tillbook.queries.results import as_doubles, labelled
-from tillbook.sources.scratch import work_folder
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_feed, read_table, table_path
 
 
 def profile_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the full profile of the raw feed and its column types, and return the profile."""
-    return profile_feed(read_table(spark, data_dir, "raw_lines"), work_folder(spark, "profile"))
+    return profile_feed(read_feed(spark, table_path(data_dir, "raw_lines")), work_folder(spark, "profile"))
 
 
 def profile_any_table(spark: SparkSession, data_dir: str) -> DataFrame:

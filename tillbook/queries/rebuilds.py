@@ -10,11 +10,11 @@ from pyspark.sql import types as T
 from tillbook.functions.aggregates import total
 from tillbook.functions.rows import rows_of
 from tillbook.operators import cleaning, quality
-from tillbook.operators.grouping import union_all
 from tillbook.plans.pipeline import Pipeline
 from tillbook.plans.report import MONTHLY_NET_REPORT
+from tillbook.primitives.grouping import union_all
+from tillbook.primitives.scratch import work_folder
 from tillbook.queries.results import as_doubles
-from tillbook.sources.scratch import work_folder
 from tillbook.sources.tables import table_path
 
 MONTHLY_NET_COLUMNS = "month string, gross_revenue double, cancellations double, net_revenue double"

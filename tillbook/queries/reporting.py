@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import reports
-from tillbook.operators.grouping import union_all
 from tillbook.operators.orders import orders
 from tillbook.plans.report import STANDARD_REPORTS, read_sql_folder, run_sql_reports, run_standard_reports
+from tillbook.primitives.grouping import union_all
+from tillbook.primitives.scratch import work_folder
 from tillbook.queries.results import as_doubles, labelled
-from tillbook.sources.scratch import work_folder
 from tillbook.sources.tables import read_tables, read_warehouse_tables
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import revenue
 from tillbook.plans.ledger import MonthlyLedger
+from tillbook.primitives.scratch import work_folder
 from tillbook.queries.results import as_doubles
-from tillbook.sources.scratch import work_folder
 from tillbook.sources.tables import read_tables
 
 SALES = ("invoices", "invoice_items")

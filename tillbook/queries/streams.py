@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
+from tillbook.primitives.scratch import work_folder
 from tillbook.queries.results import as_doubles
-from tillbook.sources.scratch import work_folder
 from tillbook.sources.tables import read_table, read_tables
 from tillbook.streaming.csv_folder import RecordIntake
 from tillbook.streaming.customers import OrderSessions, QuickReversals

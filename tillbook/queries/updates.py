@@ -7,8 +7,8 @@ from tillbook.operators import integrity, merging
 from tillbook.operators.rules import sales_rules
 from tillbook.plans import update
 from tillbook.plans.load import load
+from tillbook.primitives.scratch import work_folder
 from tillbook.queries.results import as_doubles
-from tillbook.sources.scratch import work_folder
 from tillbook.sources.tables import read_table, read_tables, read_warehouse_tables
 from tillbook.sources.warehouse import Warehouse
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_of
 from tillbook.functions.text import matches
 from tillbook.operators import distributions, quality, rule_learning
-from tillbook.operators.grouping import union_all
 from tillbook.operators.rules import WARNING, Rule, Unique, at_most, not_blank, not_null, sales_rules, within
 from tillbook.plans.validate import QUARANTINE, quarantine, validate
+from tillbook.primitives.grouping import union_all
+from tillbook.primitives.scratch import work_folder
 from tillbook.queries.results import as_doubles, labelled
 from tillbook.session import run_together
-from tillbook.sources.scratch import work_folder
 from tillbook.sources.tables import read_table, read_tables
 
 

@@ -1,7 +1,8 @@
-"""The Spark session that the command line uses, and running independent actions side by side."""
+"""The Spark session: building it, reading its settings, and running independent actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -23,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -31,6 +33,38 @@ def build_session(app_name: str = "tillbook", conf: dict[str, str] | None = None
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_CONF | (conf or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partition count for shuffles that adaptive execution will not shrink.
+
+    It is the session's own. Only on a single machine does Spark's default give way to the number of cores.
+    """
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if chosen := initial or spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(chosen)
+    return spark.sparkContext.defaultParallelism if is_local(spark) else int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def configured(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions concurrently and return their results in order.
 

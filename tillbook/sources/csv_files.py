@@ -11,9 +11,9 @@ from tillbook import schemas
 from tillbook.errors import TillbookError
 from tillbook.functions.csv_fields import convert_exactly, null_if_token, split_record, unquote
 from tillbook.functions.rows import named
+from tillbook.primitives.files import Files, parent_of
 from tillbook.settings import DEFAULTS
 from tillbook.sources.csv_records import has_quoted_line_breaks, read_csv_records
-from tillbook.sources.files import Files, parent_of
 
 # Spark's defaults escape quotes with a backslash and trim values on writing; both lose data.
 WRITE_OPTIONS = {

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.csv_fields import ends_inside_quotes, occurrences
-from tillbook.operators.grouping import lookup
-from tillbook.operators.ordered import Ordering, running_count, running_max
-from tillbook.sources.scratch import materialize
+from tillbook.primitives.grouping import lookup
+from tillbook.primitives.ordered import Ordering, running_count, running_max
+from tillbook.primitives.scratch import materialize
 
 # A quote that stays open for more lines than this is taken to be a stray one.
 MAX_LINES_PER_RECORD = 10_000

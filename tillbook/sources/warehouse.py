@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.errors import StageNotReady
-from tillbook.operators.grouping import lookup
+from tillbook.primitives.files import Files
+from tillbook.primitives.grouping import lookup
 from tillbook.session import run_together
-from tillbook.sources.files import Files
 
 
 def _in_files(names: Sequence[str]) -> Column:

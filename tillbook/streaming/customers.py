@@ -12,9 +12,9 @@ from tillbook.operators.cancellations import (
     mirroring_lines,
     quick_reversals,
 )
-from tillbook.operators.grouping import count_copies, expand_copies, lookup
+from tillbook.primitives.grouping import count_copies, expand_copies, lookup
+from tillbook.primitives.scratch import materialize
 from tillbook.settings import DEFAULTS, Settings
-from tillbook.sources.scratch import materialize
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.tables import AppendTable, KeyedTable
 

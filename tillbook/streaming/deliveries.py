@@ -7,10 +7,10 @@ from tillbook import schemas
 from tillbook.functions.aggregates import total
 from tillbook.functions.dates import day_of, seconds
 from tillbook.operators import cleaning, invoices, quality
-from tillbook.operators.grouping import lookup, union_all
 from tillbook.operators.rules import sales_rules
+from tillbook.primitives.grouping import lookup, union_all
+from tillbook.primitives.scratch import materialize
 from tillbook.settings import DEFAULTS, Settings
-from tillbook.sources.scratch import materialize
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.tables import AppendTable, KeyedTable, SnapshotTable
 

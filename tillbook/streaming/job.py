@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.session import run_together
+from tillbook.primitives.scratch import materialize, scratch_scope
+from tillbook.session import SHUFFLE_PARTITIONS, configured, run_together, shuffle_partitions
 from tillbook.settings import DEFAULTS, Settings
-from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.streaming.tables import AppendTable
 
 
@@ -45,14 +45,10 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in new data at an interval such as ``"1 minute"``; without one, catch up and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.plan(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(self.process)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.plan(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        # The first start fixes the number of state partitions for good.
+        with configured(self.spark, {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
 
     def process(self, micro_batch: DataFrame, batch: int) -> None:
         # The job's own session reads the rows back, because the stream's has adaptive execution off.

@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.primitives.files import Files
 from tillbook.session import run_together
-from tillbook.sources.files import Files
 from tillbook.streaming.job import StreamJob, watch_folder
 
 WAVES = 3

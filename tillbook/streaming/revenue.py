@@ -7,9 +7,9 @@ from tillbook import schemas
 from tillbook.functions.aggregates import total
 from tillbook.functions.dates import month_of
 from tillbook.operators import reports
-from tillbook.operators.grouping import top_per_group, union_all
+from tillbook.primitives.grouping import top_per_group, union_all
+from tillbook.primitives.scratch import materialize
 from tillbook.settings import DEFAULTS, Settings
-from tillbook.sources.scratch import materialize
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.tables import AppendTable, KeyedTable, SnapshotTable
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.errors import StageNotReady
-from tillbook.sources.files import Files
+from tillbook.primitives.files import Files
 
 VERSION = "micro_batch"
 
