@@ -1,6 +1,6 @@
 from pathlib import Path
 
-from tests.shop_feed import FEED, write_feed
+from tests.shop_feed import FEED, HEADER, write_feed
 from tests.support import csv_rows
 from tillbook.cli import main
 from tillbook.operators.rules import rules_from_toml
@@ -50,6 +50,18 @@ def test_a_failed_gate_gives_a_failing_exit_status(spark, tmp_path, capsys):
     assert "before: validate" in capsys.readouterr().err
 
 
+def test_stage_files_from_elsewhere_are_loaded_and_queried_in_sql(spark, tmp_path):
+    header = f"{HEADER},has_customer,LineTotal,InvoiceMonth\n"
+    (tmp_path / "sales.csv").write_text(
+        f"{header}000001,10001,MUG,2,2011-03-27 01:30:00,2.5,7,France,True,5.0,2011-03\n"
+    )
+    (tmp_path / "cancelled.csv").write_text(header)
+    (tmp_path / "01_times.sql").write_text("SELECT invoice_no, strftime('%H:%M', invoice_date) AS time FROM invoices;")
+    assert tillbook("load", tmp_path / "sales.csv", tmp_path / "cancelled.csv", tmp_path / "out") == 0
+    assert tillbook("sql", tmp_path / "out", tmp_path, tmp_path / "results") == 0
+    assert csv_rows(tmp_path / "results" / "01_times") == [{"invoice_no": "000001", "time": "01:30"}]
+
+
 def test_broken_references_give_a_failing_exit_status(spark, odd_tables, tmp_path, capsys):
     assert tillbook("verify", odd_tables, tmp_path) == 1
     assert "items_to_invoices" in capsys.readouterr().err

@@ -1,6 +1,8 @@
 """CSV in and out, and the shared scratch folder. The damaged records are made up for the tests."""
 
 import csv
+import sqlite3
+from contextlib import closing
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -148,6 +150,29 @@ def test_numbered_sql_files_are_run_and_saved_in_order(spark, tmp_path):
     assert [int(row["customer_id"]) for row in csv_rows(tmp_path / "out" / "02_first")] == list(range(19, -1, -1))
 
 
+def test_a_report_written_for_sqlite_gives_the_same_rows(spark, tmp_path):
+    report = """
+        WITH dated AS (SELECT strftime('%Y-%m', invoice_date) AS month, invoice_date FROM invoices)
+        SELECT strftime('%d.%m.%Y at %H:%M:%S', invoice_date) AS label, MAX(month) AS latest,
+               ROUND(100.0 * COUNT(*) / (SELECT COUNT(*) FROM invoices), 2) AS share
+        FROM dated GROUP BY label ORDER BY label;
+    """
+    moments = [("2011-03-27 01:30:05",), ("2011-03-27 01:30:05",), ("2010-12-01 00:00:00",), (None,)]
+    with closing(sqlite3.connect(":memory:")) as connection:
+        connection.execute("CREATE TABLE invoices (invoice_date TEXT)")
+        connection.executemany("INSERT INTO invoices VALUES (?)", moments)
+        expected = connection.execute(report).fetchall()
+    tables = {"invoices": frame(spark, "invoice_date timestamp_ntz", moments)}
+    assert_same_rows(run_sql_reports(spark, tables, {"01": report}, str(tmp_path))["01"], expected)
+
+
+def test_a_single_column_keeps_its_empty_rows(spark, tmp_path):
+    rows = frame(spark, "country string", [("France",), (None,), ("",)])
+    write_csv(rows, str(tmp_path))
+    assert [record["country"] for record in csv_rows(tmp_path)] == ["France", "", ""]
+    assert_same_rows(read_csv(spark, str(tmp_path), rows.schema), [("France",), (None,), (None,)])
+
+
 def test_the_example_sql_reports_run(spark, small_tables):
     reports = {row.report for row in run_user_sql_reports(spark, small_tables).collect()}
     assert reports == {"01_fees_by_month", "02_cancelled_goods", "03_customers_by_order_count"}

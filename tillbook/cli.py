@@ -13,7 +13,7 @@ from tillbook.errors import TillbookError
 from tillbook.operators import profiling, records
 from tillbook.operators.rules import rules_from_toml, sales_rules
 from tillbook.plans.ingest import ingest_records
-from tillbook.plans.load import check_constraints, check_foreign_keys
+from tillbook.plans.load import check_constraints, check_foreign_keys, load
 from tillbook.plans.pipeline import STAGES, Pipeline
 from tillbook.plans.profile import profile_feed
 from tillbook.plans.report import read_sql_folder, run_sql_reports
@@ -30,6 +30,7 @@ from tillbook.sources.tables import (
     read_table,
     read_warehouse_tables,
     store_table,
+    warehouse_in,
 )
 from tillbook.streaming.csv_folder import CsvFileIntake
 from tillbook.streaming.customers import OrderSessions, QuickReversals
@@ -104,6 +105,15 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
     run.enforce()
 
 
+def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Validate and load stage files that were cleaned elsewhere."""
+    lines = [read_any_table(spark, path, args.format, schemas.STAGE_LINES) for path in (args.sales, args.cancellations)]
+    target = warehouse_in(spark, args.output), f"{args.output}/reports"
+    attempt = load(*lines, *target, rules=sales_rules(settings), merge=args.merge, settings=settings)
+    attempt.quality.enforce()
+    attempt.invoices.enforce()
+
+
 def _check(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Hold any table to quality rules, by default those for clean sales."""
     rules = rules_from_toml(args.rules) if args.rules else sales_rules(settings)
@@ -176,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(positional, help=meaning)
         if configurable:
             options.add_argument("--settings", metavar="TOML", help="overrides of limits, patterns and code lists")
-        if positionals.keys() & {"feed", "table"}:
+        if positionals.keys() & {"feed", "table", "sales"}:
             options.add_argument("--format", choices=FEED_FORMATS, help="by default csv for *.csv, else parquet")
         return options
 
@@ -195,6 +205,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--merge", action="store_true", help="merge into the live tables instead of replacing them")
     options.add_argument("--export-csv", metavar="FOLDER", help="also hand the stage files over as CSV")
 
+    options = command("load", _load, sales="a stage file", cancellations="another", output="folder for the tables")
+    options.add_argument("--merge", action="store_true", help="merge into the live tables instead of replacing them")
+
     options = command("check", _check, table="Parquet or headed CSV", output="folder for the quality report")
     options.add_argument("--rules", metavar="TOML", help="rules of your own")
     options.add_argument("--quarantine", action="store_true", help="split off failing rows, under rows/, and go on")

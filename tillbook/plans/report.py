@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.errors import TillbookError
+from tillbook.functions.sqlite import register_strftime
 from tillbook.operators import reports
 from tillbook.operators.orders import orders
 from tillbook.primitives.files import Files
@@ -81,9 +82,11 @@ def run_sql_reports(
 ) -> dict[str, DataFrame]:
     """Run Spark SQL queries over the tables in name order, and return the results as saved.
 
-    The tables become temporary views of the session. A result may have any size, so each is saved
-    as a folder ``<name>`` of CSV files, whose names follow the query's row order.
+    The tables become temporary views of the session, and ``strftime`` a function of it. A result may
+    have any size, so each is saved as a folder ``<name>`` of CSV files, whose names follow the
+    query's row order.
     """
+    register_strftime(spark)
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     saved = {}

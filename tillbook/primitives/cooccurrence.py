@@ -84,8 +84,8 @@ class Cooccurrence:
             spread(left, "basket", "slot")
             .join(right, ["basket", "slot"])
             .where(F.col("item") <= F.col("other"))
-            .groupBy("item", "other")
-            .agg(F.count("*").alias("in_narrow"), *[F.max(name).alias(name) for name in ("weight", "other_weight")])
+            .groupBy("item", "other", "weight", "other_weight")
+            .agg(F.count("*").alias("in_narrow"))
         )
         return materialize(pairs) if self._merged else pairs
 

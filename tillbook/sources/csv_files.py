@@ -19,7 +19,6 @@ from tillbook.sources.csv_records import has_quoted_line_breaks, read_csv_record
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
-    "emptyValue": "",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -80,19 +79,23 @@ def _fields_of(records: DataFrame, header: list[str]) -> DataFrame:
     return split.select(*[F.get("fields", position).alias(name) for position, name in enumerate(header)])
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, *, multi_line: bool = True) -> DataFrame:
-    """Files as `write_csv` makes them. A wrong header or a malformed record fails the read.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Files as `write_csv` makes them. A wrong header or a malformed record fails the read."""
+    return spark.read.options(**READ_OPTIONS, multiLine=True).csv(path, schema=schema)
 
-    Without a schema, the types are inferred from all rows.
-    """
-    reader = spark.read.options(**READ_OPTIONS, multiLine=multi_line)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+
+def read_unknown_csv(spark: SparkSession, path: str, *, infer_types: bool) -> DataFrame:
+    """Files with the columns that their header names, as text or in types inferred from all rows."""
+    options = {"multiLine": has_quoted_line_breaks(spark, path), "inferSchema": infer_types}
+    return spark.read.options(**READ_OPTIONS, **options).csv(path)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Overwrite a folder with one file per partition. File names follow the order of sorted rows."""
     printable = rows.select(*[_printable(field).alias(field.name) for field in rows.schema])
-    printable.write.options(**WRITE_OPTIONS).csv(folder, mode="overwrite")
+    # A lone empty field needs its quotes, or the record would be a blank line and be skipped.
+    empty = '""' if len(rows.columns) == 1 else ""
+    printable.write.options(**WRITE_OPTIONS, nullValue=empty, emptyValue=empty).csv(folder, mode="overwrite")
 
 
 def _printable(field: T.StructField) -> Column:

@@ -5,8 +5,7 @@ from pyspark.sql import types as T
 
 from tillbook import schemas
 from tillbook.settings import DEFAULTS, Settings
-from tillbook.sources.csv_files import match_columns, read_csv, read_raw_csv
-from tillbook.sources.csv_records import has_quoted_line_breaks
+from tillbook.sources.csv_files import match_columns, read_raw_csv, read_unknown_csv
 from tillbook.sources.warehouse import Warehouse
 
 FEED_FORMATS = ("parquet", "csv")
@@ -65,8 +64,9 @@ def read_any_table(
 ) -> DataFrame:
     """A table with the given schema, failing if it lacks a column; or else with the schema it turns out to have."""
     if _format_of(path, table_format) == "csv":
-        return read_csv(spark, path, schema, multi_line=has_quoted_line_breaks(spark, path))
-    stored = spark.read.parquet(path)
+        stored = read_unknown_csv(spark, path, infer_types=schema is None)
+    else:
+        stored = spark.read.parquet(path)
     if schema is None:
         return stored
     columns = match_columns(stored, schema.names)
