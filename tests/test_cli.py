@@ -1,9 +1,11 @@
+import re
 from pathlib import Path
 
 from tests.shop_feed import FEED, HEADER, write_feed
 from tests.support import csv_rows
 from tillbook.cli import main
 from tillbook.operators.rules import rules_from_toml
+from tillbook.queries.directory import all_queries
 from tillbook.settings import Settings
 
 STOCK_RULES = """
@@ -27,6 +29,11 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert "report_top_products " in capsys.readouterr().out
 
 
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert re.findall(r"^- \*\*(\w+)\*\*", guide, re.MULTILINE) == list(all_queries())
+
+
 def test_run_then_merge_then_query(spark, tmp_path):
     out = tmp_path / "out"
     assert tillbook("ingest", write_feed(tmp_path / "first.csv", [*FEED, "too,short"]), tmp_path / "in") == 0
@@ -93,6 +100,16 @@ def test_any_table_can_be_held_to_rules_from_a_file(spark, tmp_path):
     assert [(row["rule_name"], row["status"]) for row in report] == [("key", "FAIL"), ("in_stock", "WARN")]
 
 
+def test_suggested_rules_can_be_applied_as_they_are_written(spark, tmp_path):
+    trusted = "shelf,aisle\n" + "O'Neil\\1,1\nB2,2\n" * 20
+    (tmp_path / "trusted.csv").write_text(trusted)
+    (tmp_path / "new.csv").write_text(trusted + "B2,1\nB3,2\n")
+    assert tillbook("suggest", tmp_path / "trusted.csv", tmp_path / "rules.toml") == 0
+    assert tillbook("check", tmp_path / "new.csv", tmp_path, "--rules", tmp_path / "rules.toml") == 0
+    broken = {row["rule_name"] for row in csv_rows(tmp_path / "quality_report.csv") if row["status"] == "WARN"}
+    assert broken == {"shelf_values", "aisle_dependency_on_shelf", "shelf_dependency_on_aisle"}
+
+
 def test_a_streaming_job_catches_up_and_stops(spark, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     write_feed(tmp_path / "inbox" / "monday.csv", FEED)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.errors import TillbookError
-from tillbook.operators import profiling, records
+from tillbook.operators import profiling, records, rule_learning
 from tillbook.operators.rules import rules_from_toml, sales_rules
 from tillbook.plans.ingest import ingest_records
 from tillbook.plans.load import check_constraints, check_foreign_keys, load
@@ -126,6 +126,15 @@ def _check(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
         verdict.enforce()
 
 
+def _suggest(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Learn rules from a trusted table, and write them as a new rule file for `check`."""
+    proposals = rule_learning.propose_rules(read_any_table(spark, args.table, args.format))
+    with open(args.rules, "x", encoding="utf-8") as file:
+        file.write(rule_learning.as_rule_file(proposals))
+    for proposal in proposals:
+        print(f"{proposal.name}: {proposal.definition}")
+
+
 def _verify(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Check the references, keys and signs of the five tables."""
     tables = read_warehouse_tables(spark, args.data_dir)
@@ -212,6 +221,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--rules", metavar="TOML", help="rules of your own")
     options.add_argument("--quarantine", action="store_true", help="split off failing rows, under rows/, and go on")
 
+    command("suggest", _suggest, configurable=False, table="Parquet or headed CSV", rules="the TOML file to create")
+
     command("verify", _verify, configurable=False, data_dir=data_dir, output="folder for the findings")
 
     command("sql", _sql, configurable=False, data_dir=data_dir, sql_folder="01_name.sql, ...", output="for the results")

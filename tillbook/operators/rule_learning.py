@@ -1,5 +1,6 @@
 """Proposing quality rules from a table that is trusted. Every proposed rule holds on all its rows."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -8,9 +9,9 @@ from pyspark.sql import types as T
 
 from tillbook.functions.aggregates import total_if
 from tillbook.functions.rows import rows_of
-from tillbook.functions.text import matches, strip
+from tillbook.functions.text import strip, whole
 from tillbook.operators.quality import quality_report
-from tillbook.operators.rules import WARNING, Determined, Rule, Unique, not_null
+from tillbook.operators.rules import WARNING, rule_from_fields
 from tillbook.primitives.grouping import top_per_group
 from tillbook.session import run_together
 
@@ -24,20 +25,27 @@ ROWS_PER_CHOICE = 20
 SHAPE_CLASSES = {"9": "[0-9]", "A": "[A-Z]", "a": "[a-z]", "-": "[^0-9A-Za-z]"}
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Proposal:
-    """A learned expectation, with a `definition` in words for the person who will accept or drop it."""
+    """A learned expectation, with a `definition` in words for the person who will accept or drop it.
+
+    `check` holds the field of a rule file that says what to check; see `rules.rule_from_fields`.
+    """
 
     kind: str
     column: str
     definition: str
-    expects: Column | Unique | Determined
+    check: dict[str, str | list[str]]
+
+    @property
+    def name(self) -> str:
+        suffix = f"_on_{self.check['determined'][1]}" if "determined" in self.check else ""
+        return f"{self.column.replace('*', 'row')}_{self.kind}{suffix}"
 
     @property
-    def rule(self) -> Rule:
+    def fields(self) -> dict[str, str | list[str]]:
         """The proposal as a warning, so that it stops nothing until someone promotes it."""
-        suffix = f"_on_{self.expects.key}" if isinstance(self.expects, Determined) else ""
-        return Rule(f"{self.column.replace('*', 'row')}_{self.kind}{suffix}", self.expects, WARNING, self.kind)
+        return {"name": self.name, **self.check, "severity": WARNING, "dimension": self.kind}
 
 
 def propose_rules(trusted: DataFrame) -> list[Proposal]:
@@ -59,22 +67,27 @@ def propose_rules(trusted: DataFrame) -> list[Proposal]:
         if figures[field.name].filled:
             proposals += _column_proposals(field, figures[field.name], figures["*"], choices)
     if distinct_rows == figures["*"]:
-        proposals.append(Proposal("unique", "*", "no row occurs twice", Unique()))
+        proposals.append(Proposal("unique", "*", "no row occurs twice", {"unique": []}))
     return proposals + dependencies
 
 
-def trial_report(proposals: list[Proposal], rows: DataFrame) -> DataFrame:
-    """The quality report of the proposals on new rows, with what each proposal says."""
+def as_rule_file(proposals: list[Proposal]) -> str:
+    """The proposals as TOML that `rules.rules_from_toml` reads, to be edited and kept."""
+    tables = [
+        "".join(f"{key} = {json.dumps(value, ensure_ascii=False)}\n" for key, value in proposal.fields.items())
+        for proposal in proposals
+    ]
+    return "\n".join(f"[[rule]]\n{table}" for table in tables)
 
-    def about(attribute: str) -> Column:
-        names, values = [p.rule.name for p in proposals], [getattr(p, attribute) for p in proposals]
-        return F.map_from_arrays(F.lit(names), F.lit(values))[F.col("rule_name")]
 
-    return quality_report(rows, [proposal.rule for proposal in proposals]).select(
+def trial_report(proposals: list[Proposal], rows: DataFrame) -> DataFrame:
+    """The quality report of the proposals on new rows, with what each proposal says."""
+    position = F.array_position(F.lit([proposal.name for proposal in proposals]), F.col("rule_name")).cast("int")
+    return quality_report(rows, [rule_from_fields(**proposal.fields) for proposal in proposals]).select(
         "rule_name",
         F.col("dimension").alias("kind"),
-        about("column").alias("column_name"),
-        about("definition").alias("definition"),
+        F.element_at(F.lit([proposal.column for proposal in proposals]), position).alias("column_name"),
+        F.element_at(F.lit([proposal.definition for proposal in proposals]), position).alias("definition"),
         "rows_checked",
         "rows_failed",
         "pass_rate",
@@ -90,23 +103,36 @@ def _has_range(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.NumericType | T.DateType | T.TimestampType | T.TimestampNTZType)
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _column_proposals(field: T.StructField, seen: Row, rows: int, choices: dict) -> list[Proposal]:
-    name, value = field.name, F.col(field.name)
-    found = [Proposal("complete", name, "is never null", not_null(name))] if seen.filled == rows else []
+    column, found = f"`{field.name}`", []
+
+    def propose(kind: str, definition: str, condition: str) -> None:
+        found.append(Proposal(kind, field.name, definition, {"expects": condition}))
+
+    def closed_list(kind: str) -> list[str]:
+        listed = choices.get((field.name, kind), [])
+        return listed if seen.filled >= ROWS_PER_CHOICE * len(listed) else []
+
+    if seen.filled == rows:
+        propose("complete", "is never null", f"{column} IS NOT NULL")
     if _has_range(field):
-        low, high = (F.lit(bound).cast(field.dataType) for bound in (seen.low, seen.high))
-        found.append(Proposal("range", name, f"lies from {seen.low} to {seen.high}", value.between(low, high)))
+        low, high = (f"CAST({_literal(bound)} AS {field.dataType.simpleString()})" for bound in (seen.low, seen.high))
+        propose("range", f"lies from {seen.low} to {seen.high}", f"{column} BETWEEN {low} AND {high}")
     if _is_text(field):
-        length_fits = F.length(value).between(seen.low, seen.high)
-        found.append(Proposal("length", name, f"has {seen.low} to {seen.high} characters", length_fits))
+        propose(
+            "length", f"has {seen.low} to {seen.high} characters", f"len({column}) BETWEEN {seen.low} AND {seen.high}"
+        )
         if seen.trimmed:
-            found.append(Proposal("trimmed", name, "has no white space at its ends", strip(value) == value))
-        values, shapes = choices.get((name, "value")), choices.get((name, "shape"))
-        if values and seen.filled >= ROWS_PER_CHOICE * len(values):
-            found.append(Proposal("values", name, f"is one of: {'; '.join(values)}", value.isin(values)))
-        if shapes and seen.filled >= ROWS_PER_CHOICE * len(shapes):
-            pattern = "|".join("".join(f"{SHAPE_CLASSES[symbol]}+" for symbol in shape) for shape in shapes)
-            found.append(Proposal("pattern", name, f"matches {pattern}", value.isNull() | matches(value, pattern)))
+            propose("trimmed", "has no white space at its ends", rf"{column} NOT RLIKE r'(?U)\A\s|\s\z'")
+    if values := closed_list("value"):
+        propose("values", f"is one of: {'; '.join(values)}", f"{column} IN ({', '.join(map(_literal, values))})")
+    elif shapes := closed_list("shape"):
+        pattern = "|".join("".join(f"{SHAPE_CLASSES[symbol]}+" for symbol in shape) for shape in shapes)
+        propose("pattern", f"matches {pattern}", f"{column} RLIKE r'{whole(pattern)}'")
     return found
 
 
@@ -173,7 +199,7 @@ def _dependencies(trusted: DataFrame) -> list[Proposal]:
         *[(F.every(F.col(name).isNotNull()) & (F.min(name) != F.max(name))).alias(name) for name in names],
     )
     return [
-        Proposal("dependency", name, f"has one value per {row['_key']}", Determined(name, row["_key"]))
+        Proposal("dependency", name, f"has one value per {row['_key']}", {"determined": [name, row["_key"]]})
         for row in sorted(verdicts.where("_repeats").collect(), key=lambda row: row["_key"])
         for name in names
         if name != row["_key"] and row[name]

@@ -68,18 +68,31 @@ def within(column: str, low: float, high: float) -> Column:
     return F.col(column).between(low, high)
 
 
-def rules_from_toml(path: str) -> list[Rule]:
-    """Read ``[[rule]]`` tables with the fields of `Rule`.
-
-    Each has either ``expects``, a Spark SQL condition, or ``unique``, a list of columns.
+def rule_from_fields(
+    name: str,
+    expects: str | None = None,
+    unique: list[str] | None = None,
+    determined: list[str] | None = None,
+    **labels: str,
+) -> Rule:
+    """A rule from plain values. It has one of three checks, and may have a severity and a dimension.
+
+    `expects` is a Spark SQL condition, `unique` lists the columns of `Unique`, and `determined` the
+    column and the key of `Determined`.
     """
+    match expects, unique, determined:
+        case str(), None, None:
+            return Rule(name, F.expr(expects), **labels)
+        case None, list(), None:
+            return Rule(name, Unique(tuple(unique)), **labels)
+        case None, None, [column, key]:
+            return Rule(name, Determined(column, key), **labels)
+    raise TillbookError(f"rule {name} needs exactly one of expects, unique and determined")
 
-    def rule(expects: str | None = None, unique: list[str] | None = None, **fields: str) -> Rule:
-        if (expects is None) == (unique is None):
-            raise TillbookError(f"{path}: rule {fields.get('name')} needs either expects or unique")
-        return Rule(expects=Unique(tuple(unique)) if expects is None else F.expr(expects), **fields)
 
-    return [rule(**fields) for fields in tomllib.loads(Path(path).read_text(encoding="utf-8")).get("rule", [])]
+def rules_from_toml(path: str) -> list[Rule]:
+    """Read a file of ``[[rule]]`` tables, each with the arguments of `rule_from_fields`."""
+    return [rule_from_fields(**fields) for fields in tomllib.loads(Path(path).read_text("utf-8")).get("rule", [])]
 
 
 def sales_rules(settings: Settings = DEFAULTS) -> list[Rule]:
