@@ -1,11 +1,13 @@
 """Properties of the physical plans that matter at scale, and behaviour without any rows."""
 
 import re
+from functools import partial
 
 import pytest
 
 from tests.support import final_plan
 from tillbook.queries.directory import all_queries
+from tillbook.session import run_together
 
 QUERIES = all_queries()
 
@@ -45,21 +47,25 @@ def test_totals_and_matches_need_no_nested_loop_and_no_python(spark, small_table
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(spark, name, small_tables))
 
 
-@pytest.mark.parametrize(
-    ("name", "rows"),
-    {
+def test_empty_tables_are_no_error(spark, empty_tables):
+    expected = {
+        "rebuild_from_raw": 17,
         "profile_raw_feed": 34,
         "approx_distinct_profile": 9,
         "validate_stage_files": 24,
-        "rebuild_from_raw": 17,
         "customer_rfm_scores": 0,
         "anchor_product_rank": 0,
         "product_code_families": 0,
         "stream_daily_close": 0,
+        "stream_quick_reversals": 0,
         "customer_segments": 0,
         "repeat_purchase_model": 0,
         "weekly_demand_forecast": 0,
-    }.items(),
-)
-def test_empty_tables_are_no_error(spark, empty_tables, name, rows):
-    assert len(QUERIES[name](spark, empty_tables).collect()) == rows
+        "incremental_load": 5,
+        "invoice_anomaly_scores": 0,
+    }
+
+    def size_of(name):
+        return name, len(QUERIES[name](spark, empty_tables).collect())
+
+    assert dict(run_together(spark, [partial(size_of, name) for name in expected])) == expected

@@ -232,7 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("data_dir", help=data_dir)
     target = options.add_mutually_exclusive_group()
     target.add_argument("--csv", metavar="FOLDER", help="save the result as CSV files in FOLDER/<name>")
-    target.add_argument("--parquet", metavar="FOLDER", help="save the result as Parquet in FOLDER/<name>")
+    target.add_argument("--parquet", metavar="FOLDER", help="save the result as a new Parquet table FOLDER/<name>")
 
     options = command("stream", _stream)
     options.add_argument("job", choices=STREAM_JOBS)

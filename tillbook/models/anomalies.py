@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.learning import log_size
-from tillbook.operators.orders import sold_lines
-from tillbook.operators.rules import sales_rules
+from tillbook.operators.rules import not_null, sales_rules
 from tillbook.primitives.grouping import lookup
 from tillbook.primitives.ordered import Ordering, running_count
 from tillbook.primitives.scratch import materialize
@@ -35,27 +34,30 @@ def invoice_traits(
     """The `TRAITS` of each invoice whose lines pass the rules. Lines are compared with their own code's."""
     price, quantity = F.log("unit_price"), F.log("quantity")
     usual = items.groupBy("stock_code").agg(F.avg(price).alias("usual_price"), F.avg(quantity).alias("usual_quantity"))
-    codes = usual.join(products.drop("description"), "stock_code", "left")
-    breaks_rule = reduce(or_, [~rule.expects for rule in sales_rules(settings) if rule.name not in ROUTINE_RULES])
+    codes = materialize(usual.join(products.drop("description"), "stock_code", "left"))
+    breaks = {rule.name: ~rule.expects for rule in sales_rules(settings) if rule.name not in ROUTINE_RULES}
+    header_breaks = F.isnull("invoice_date") | breaks.pop("invoice_date_in_range") | breaks.pop("country_not_empty")
+    breaks["required_columns_not_null"] = ~not_null(*items.columns)
     markup = price - F.col("usual_price")
-    return (
-        sold_lines(invoices, lookup(items, codes, ["stock_code"]))
-        .groupBy(*invoices.columns)
+    sound_baskets = (
+        lookup(items, codes, ["stock_code"], "left")
+        .groupBy("invoice_no")
         .agg(
             F.count("*").alias("line_count"),
             F.sum("line_total").alias("amount"),
-            F.count_if(breaks_rule).alias("broken"),
+            F.count_if(reduce(or_, breaks.values())).alias("broken"),
             F.log(F.count("*")).alias("size"),
             log_size(F.sum("line_total")).alias("value"),
             F.max(quantity - F.col("usual_quantity")).alias("bulk"),
             F.greatest(F.max(markup), F.lit(0.0)).alias("overpriced"),
             F.greatest(F.max(-markup), F.lit(0.0)).alias("underpriced"),
             F.avg(F.when(F.col("is_product") == 1, 0.0).otherwise(1.0)).alias("fees"),
-            F.hour("invoice_date").cast("double").alias("hour"),
         )
         .where(F.col("broken") == 0)
         .drop("broken")
     )
+    sound_headers = invoices.where(~header_breaks).withColumn("hour", F.hour("invoice_date").cast("double"))
+    return sound_headers.join(sound_baskets, "invoice_no")
 
 
 @dataclass(frozen=True, eq=False)

@@ -26,7 +26,7 @@ def words(description: Column | str) -> Column:
 
 
 def fit_classifier(examples: DataFrame, width: int, path: str, penalty: float) -> None:
-    """Fit a logistic regression to boolean `label`s and `features` of the given width, and save it.
+    """Fit a logistic regression to boolean `label`s and `features` of the given width, and save it to a new path.
 
     A prior worth one featureless example of each outcome keeps the fit defined when history is
     empty or shows only one outcome.
@@ -36,7 +36,7 @@ def fit_classifier(examples: DataFrame, width: int, path: str, penalty: float) -
     )
     training = examples.select("features", F.col("label").cast("long")).unionByName(prior)
     learner = LogisticRegression(family="binomial", regParam=penalty, standardization=False, tol=1e-4, maxIter=60)
-    learner.fit(training).write().overwrite().save(path)
+    learner.fit(training).save(path)
 
 
 def predict_probability(rows: DataFrame, path: str, name: str) -> DataFrame:

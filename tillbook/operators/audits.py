@@ -11,6 +11,7 @@ from tillbook.operators.modeling import only_goods
 from tillbook.primitives.grouping import lookup
 from tillbook.primitives.ordered import Ordering, running_max
 from tillbook.primitives.quantiles import medians
+from tillbook.primitives.scratch import materialize
 from tillbook.settings import DEFAULTS, Settings
 
 SAMPLE_SLICE_BITS = 12
@@ -59,7 +60,7 @@ def price_outliers(items: DataFrame, products: DataFrame, factor: int = 5) -> Da
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
     return (
-        lookup(items.where(price > 0), usual_prices(items, products), ["stock_code"])
+        lookup(items.where(price > 0), materialize(usual_prices(items, products)), ["stock_code"])
         .select("invoice_no", "stock_code", "quantity", price, median, direction.alias("direction"))
         .dropna(subset="direction")
     )

@@ -12,11 +12,13 @@ from tillbook.functions.aggregates import total, total_if
 from tillbook.functions.dates import day_of, month_of, shift_month
 from tillbook.functions.money import percent, ratio
 from tillbook.functions.rows import rows_of
+from tillbook.operators.integrity import missing_keys
 from tillbook.operators.modeling import only_goods
 from tillbook.operators.orders import orders, sold_lines
 from tillbook.primitives.calendar import every_day
 from tillbook.primitives.grouping import lookup, union_all
 from tillbook.primitives.quantiles import percentile_value, value_positions
+from tillbook.primitives.scratch import materialize
 
 LEDGER_COLUMNS = (
     "month",
@@ -50,8 +52,9 @@ def net_bridge(invoices: DataFrame, items: DataFrame, cancellations: DataFrame,
 
     The monthly report omits `kind` ``orphan_sale``; the product report takes only `code_class` ``product``.
     """
-    headers = invoices.select("invoice_no", F.lit("sale").alias("kind"))
-    sales = lookup(items, headers, ["invoice_no"], "left").fillna({"kind": "orphan_sale"})
+    # Orphans are few. Finding their numbers first saves shuffling every line to its invoice.
+    orphans = materialize(missing_keys(items, invoices, "invoice_no")).withColumn("kind", F.lit("orphan_sale"))
+    sales = lookup(items, orphans, ["invoice_no"], "left").fillna({"kind": "sale"})
     per_code = (
         union_all([sales, cancellations.withColumn("kind", F.lit("cancel"))])
         .groupBy("kind", "stock_code")

@@ -55,7 +55,7 @@ STANDARD_REPORTS = (
 
 
 def run_standard_reports(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Start the reports in name order, save each as ``<name>.csv``, and return them as saved.
+    """Run the reports in name order, save each as ``<name>.csv``, and return them as saved.
 
     The items are summed once per invoice and once per code. All seven reports start from those sums.
     """
@@ -64,8 +64,7 @@ def run_standard_reports(spark: SparkSession, tables: Mapping[str, DataFrame], f
     with scratch_scope(spark):
         stored_sums = run_together(spark, [partial(materialize, rows) for rows in sums.values()])
         inputs = {**tables, **dict(zip(sums, stored_sums, strict=True))}
-        saved = run_together(spark, [partial(report.save, inputs, folder) for report in STANDARD_REPORTS])
-    return {report.name: rows for report, rows in zip(STANDARD_REPORTS, saved, strict=True)}
+        return {report.name: report.save(inputs, folder) for report in STANDARD_REPORTS}
 
 
 def read_sql_folder(spark: SparkSession, folder: str) -> dict[str, str]:

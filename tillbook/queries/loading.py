@@ -98,12 +98,12 @@ def build_cancellation_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the references between the stored tables, and return the saved findings."""
+    """Check the references between the stored tables, and return the saved findings."""
     return load.check_foreign_keys(read_warehouse_tables(spark, data_dir), work_folder(spark, "references")).findings
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the keys, flags and signs of the stored tables, and return the saved findings."""
+    """Check the keys, flags and signs of the stored tables, and return the saved findings."""
     return load.check_constraints(read_warehouse_tables(spark, data_dir), work_folder(spark, "constraints")).findings
 
 

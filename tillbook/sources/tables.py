@@ -74,6 +74,6 @@ def read_any_table(
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet table with the rows, and return them as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    """Store the rows as a new Parquet table, and return them as stored."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
