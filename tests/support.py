@@ -100,6 +100,6 @@ def database(data_dir):
 
 
 def final_plan(rows):
-    """The physical plan after running the query."""
+    """The physical plan after running the query. Its subqueries are included."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]

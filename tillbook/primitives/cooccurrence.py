@@ -1,9 +1,10 @@
-"""Exact counts of the baskets that two items share, without listing the pairs of a wide basket.
+"""Exact counts of the baskets that two items share, also when some baskets are huge.
 
 Only baskets of at most `MAX_WIDTH` items are paired up, which costs a bounded amount per line. The
 wider ones are handled exactly as well. Items that lie in the very same wide baskets cannot be told
 apart by them, so they are merged into one class, and the wide baskets become baskets of classes: a
 smaller instance of the same problem. One invoice that holds the whole range shrinks to one row.
+Only wide baskets that all differ, so that merging cannot narrow them, still cost their pairs.
 
 Throughout, an item also counts as its own partner, sharing with itself all its baskets.
 """
@@ -94,7 +95,8 @@ class Cooccurrence:
 
         The wide count is that of their classes, which in turn have a narrow and a wide count.
         """
-        ends = ["_one", "_two"]
+        ends, one, two = ["_one", "_two"], F.col("_one"), F.col("_two")
+        smaller_first = {"_one": F.when(one <= two, one).otherwise(two), "_two": F.when(one <= two, two).otherwise(one)}
         links = self._narrow_pairs.withColumns({"_one": F.col("item"), "_two": F.col("other"), "in_wide": F.lit(0)})
         level = self
         while level._wide is not None:
@@ -102,8 +104,8 @@ class Cooccurrence:
                 classes = level._classes.select(F.col("item").alias(end), "class")
                 links = lookup(links, classes, [end], "left").withColumn(end, F.col("class")).drop("class")
             level = level._wide
-            shared = _both_ways(level._narrow_pairs).select("item", "other", "in_narrow").toDF(*ends, "_shared")
-            links = lookup(links, shared, ends, "left")
+            shared = level._narrow_pairs.select("item", "other", "in_narrow").toDF(*ends, "_shared")
+            links = lookup(links.withColumns(smaller_first), shared, ends, "left")
             links = links.withColumn("in_wide", F.col("in_wide") + F.zeroifnull("_shared")).drop("_shared")
         return links.withColumn("together", F.col("in_narrow") + F.col("in_wide")).drop(*ends)
 
