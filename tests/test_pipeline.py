@@ -127,6 +127,8 @@ def test_a_stopped_run_resumes_from_its_stage_files(spark, tmp_path):
     assert not pipeline.warehouse.live()
     with pytest.raises(StageNotReady):
         pipeline.run(["report"])
+    with pytest.raises(StageNotReady, match="another mode"):
+        replace(pipeline, merge=True).resume()
 
     write_feed(Path(pipeline.feed), [])
     pipeline.resume().enforce()

@@ -200,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     feed, data_dir = "the raw feed, Parquet or headed CSV", "the output of `run`, or a folder of <table>.parquet"
+    output = "folder for the tables and reports"
 
     options = command("profile", _profile, feed=feed, output="folder for the profile")
     options.add_argument("--any-table", action="store_true", help="take the columns and types from the data")
@@ -207,14 +208,14 @@ def _parser() -> argparse.ArgumentParser:
     options = command("ingest", _ingest, files="a CSV file or a folder of them", output="folder for records/")
     options.add_argument("--multi-line", action="store_true", help="let quoted fields hold line breaks")
 
-    options = command("run", _run, feed=feed, output="folder for stage files, tables and reports")
+    options = command("run", _run, feed=feed, output=output)
     which = options.add_mutually_exclusive_group()
     which.add_argument("--stage", choices=STAGES, action="append", help="run only this stage; may be repeated")
     which.add_argument("--resume", action="store_true", help="skip the stages that a stopped run finished")
     options.add_argument("--merge", action="store_true", help="merge into the live tables instead of replacing them")
     options.add_argument("--export-csv", metavar="FOLDER", help="also hand the stage files over as CSV")
 
-    options = command("load", _load, sales="a stage file", cancellations="another", output="folder for the tables")
+    options = command("load", _load, sales="staged sales", cancellations="staged cancellations", output=output)
     options.add_argument("--merge", action="store_true", help="merge into the live tables instead of replacing them")
 
     options = command("check", _check, table="Parquet or headed CSV", output="folder for the quality report")

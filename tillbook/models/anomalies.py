@@ -19,6 +19,7 @@ from tillbook.settings import DEFAULTS, Settings
 # and anonymous sales.
 ROUTINE_RULES = ("invoice_no_six_digits", "no_duplicate_rows", "stock_code_looks_like_product", "customer_id_present")
 
+# Lines, amount, largest quantity and price gaps against the code's usual, share of fee lines, time of day.
 TRAITS = ("size", "value", "bulk", "overpriced", "underpriced", "fees", "hour")
 
 # Invoices beyond this distance are left out when the usual pattern is learned a second time.

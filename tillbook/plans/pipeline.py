@@ -104,20 +104,30 @@ class Pipeline:
         return run
 
     def resume(self) -> Run:
-        """Run the stages that an earlier run of the same feed and settings left unfinished."""
+        """Run the stages that an earlier run left unfinished.
+
+        It must have had the same feed, settings and `merge`. A stopped merge that went on as a plain
+        load would replace the live tables with a small feed.
+        """
+        stopped = self._progress()["run"]
+        if differing := [name for name, value in self._identity().items() if stopped.get(name) != value]:
+            raise StageNotReady(f"cannot resume: the run in {self.output} had another {' and '.join(differing)}")
         return self.run(STAGES[len(self.finished_stages()) :])
 
     def finished_stages(self) -> list[str]:
+        progress = self._progress()
+        return progress["finished"] if progress["run"] == self._identity() else []
+
+    def _progress(self) -> dict:
         files, path = Files(self.spark), f"{self.output}/progress.json"
-        progress = json.loads(files.read_text(path)) if files.exists(path) else {}
-        return progress["finished"] if progress.get("run") == self._identity() else []
+        return json.loads(files.read_text(path)) if files.exists(path) else {"run": self._identity(), "finished": []}
 
     def _record(self, finished: list[str]) -> None:
         progress = json.dumps({"run": self._identity(), "finished": finished}, indent=1)
         Files(self.spark).write_text(f"{self.output}/progress.json", progress, replace=True)
 
     def _identity(self) -> dict[str, str]:
-        return {"feed": self.feed, "settings": repr(self.settings)}
+        return {"feed": self.feed, "configuration": repr(self.settings), "mode": "merge" if self.merge else "replace"}
 
     def _execute(self, stage: str, run: Run) -> None:
         match stage:
