@@ -1,6 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.rows import rows_of
@@ -8,18 +10,35 @@ from tillbook.primitives.grouping import lookup
 from tillbook.primitives.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _neighbour_offers(edges: DataFrame, seed: int) -> DataFrame:
+    ends = F.col("source"), F.col("target")
+    first = F.least(*[F.struct(turn(end, seed).alias("turn"), end.alias("name")) for end in ends])
+    return edges.select(rows_of({"node": end, "name": first["name"]} for end in ends))
+
+
+def turn(node: Column | str, seed: int) -> Column:
+    """The node's place in the pseudo-random order of one pass."""
+    return F.xxhash64(F.lit(seed), node)
+
+
+def connected_components(
+    edges: DataFrame, offers: Callable[[DataFrame, int], DataFrame] = _neighbour_offers
+) -> DataFrame:
     """The `component` of each `node` that an edge (`source`, `target`) links to another node.
 
     A component is named after one of its nodes. In each pass every node adopts the name of the
     neighbour, or itself, that comes first in a fresh pseudo-random order, and nodes of one name
     merge. A constant share of the nodes vanishes each time, so even a long chain takes only
     logarithmically many passes, and no task ever lists the neighbours of a node.
+
+    `offers` turns the edges and the seed of a pass into rows of `node` and `name`. It may look further
+    than the neighbours, at any nodes that are connected, and so save passes.
     """
     edges = _simple(edges)
     renamings = []
     while not edges.isEmpty():
-        names = materialize(_adopted_names(edges, seed=len(renamings)))
+        seed = len(renamings)
+        names = materialize(_adopted_names(offers(edges, seed), seed))
         renamings.append(names)
         edges = _simple(_renamed(_renamed(edges, "source", names), "target", names))
 
@@ -37,11 +56,8 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
 
 
-def _adopted_names(edges: DataFrame, seed: int) -> DataFrame:
-    ends = F.col("source"), F.col("target")
-    first = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("turn"), end.alias("name")) for end in ends])
-    offers = edges.select(rows_of({"node": end, "offer": first} for end in ends))
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
+def _adopted_names(offers: DataFrame, seed: int) -> DataFrame:
+    return offers.groupBy("node").agg(F.min(F.struct(turn("name", seed), "name"))["name"].alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:

@@ -22,6 +22,11 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._conf), location
 
+    def uri(self, path: str) -> str:
+        """The path with its file system spelled out, as readers other than Spark's need it."""
+        file_system, location = self._locate(path)
+        return file_system.makeQualified(location).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         file_system, location = self._locate(path)
         return file_system.exists(location)
@@ -41,12 +46,15 @@ class Files:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
     def write_text(self, path: str, text: str, *, replace: bool = False) -> None:
+        self.write_bytes(path, text.encode("utf-8"), replace=replace)
+
+    def write_bytes(self, path: str, content: bytes, *, replace: bool = False) -> None:
         """Make a small file appear whole or not at all."""
         with self.temporary_folder(parent_of(path)) as pending:
-            file_system, location = self._locate(f"{pending}/text")
+            file_system, location = self._locate(f"{pending}/content")
             with closing(file_system.create(location)) as stream:
-                stream.write(text.encode("utf-8"))
-            self.rename(f"{pending}/text", path, replace=replace)
+                stream.write(content)
+            self.rename(f"{pending}/content", path, replace=replace)
 
     def rename(self, source: str, target: str, *, replace: bool = False) -> None:
         """Move a file or folder into place. Fails if the target exists, unless told to replace that file."""

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,14 +19,12 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not is_local(spark):
         raise TillbookError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
-    return context.getCheckpointDir()
+    return _session_folder(spark, Path(tempfile.gettempdir()).as_uri())
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
@@ -33,6 +32,11 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession) -> str:
+    """A shared folder of this session's own, which is removed when the application ends."""
+    return _session_folder(spark, shared_folder(spark))
+
+
 @cache
 def _session_folder(spark: SparkSession, parent: str) -> str:
     return Files(spark).session_folder(parent)
@@ -57,6 +61,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     read by `spark`, by default the rows' own session.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scope.get() or _session_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    path = f"{_scope.get() or session_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
