@@ -64,7 +64,7 @@ def fit(chains: list[Chain], n_features: int, penalty: float, iterations: int) -
             gradient[-2:] += errors.sum(), posterior.marked_pairs - pairs
         return loss, gradient
 
-    best = _minimise(loss_and_gradient, prior, iterations)
+    best = minimise(loss_and_gradient, prior, iterations)
     return best[:-2], float(best[-2]), float(best[-1])
 
 
@@ -92,7 +92,7 @@ def _messages(odds: np.ndarray, pull: float) -> np.ndarray:
     return messages.T.ravel()[: len(odds)]
 
 
-def _minimise(function: Callable, point: np.ndarray, iterations: int) -> np.ndarray:
+def minimise(function: Callable, point: np.ndarray, iterations: int) -> np.ndarray:
     """L-BFGS with backtracking, for a strictly convex function that gives its value and gradient."""
     (value, gradient), history = function(point), deque(maxlen=6)
     for _ in range(iterations):

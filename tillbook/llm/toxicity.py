@@ -2,12 +2,14 @@
 
 The tagger is fitted on a bounded sample of labelled tokens. Those come from annotated spans, or are inferred
 from labels for whole documents. Every word of every document is then tagged in Spark tasks, without a
-shuffle. Forward-backward gives each word its probability of being toxic; runs of likely words are the
-offending spans, and the likeliest word sets the document's score, which length alone thus cannot raise.
+shuffle. Forward-backward gives each word its probability of being toxic, and runs of likely words are the
+offending spans. A logistic curve turns the peak, the sum and the mean of these marginals into the document's
+score, so the labels decide whether one doubtful word in a long text counts.
 """
 
 import json
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ from tillbook.primitives.scratch import materialize
 THRESHOLD = 0.5
 BATCH_BYTES = 1 << 19
 NEGLIGIBLE_WEIGHT = 1e-3
+# Weights of a constant and of the peak, sum and mean of the marginals. Unless labels say otherwise, the peak decides.
+PRIOR_POOLING = (-6.0, 12.0, 0.0, 0.0)
+POOLING_PENALTY = 0.05
 VERDICT_TYPE = "struct<score: double, toxic_words: double, spans: array<struct<start: int, stop: int, score: double>>>"
 
 
@@ -51,6 +56,15 @@ class Tagger:
     weights: np.ndarray
     bias: float
     coupling: float
+    pooling: tuple[float, ...] = PRIOR_POOLING
+
+    def marginals(self, batches: Iterable[Tokens]) -> Iterator[tuple[Tokens, np.ndarray]]:
+        """Each batch with the probability that each of its tokens is toxic."""
+        weights = np.zeros(SLOTS, np.float32)
+        weights[self.slots] = self.weights
+        for tokens in batches:
+            scores = weights[tokens.features].sum(axis=0) + self.bias
+            yield tokens, crf.forward_backward(scores, tokens.gaps, self.coupling).marginals.round(12)
 
     def save(self, spark: SparkSession, path: str) -> None:
         fields = {name: np.asarray(value).tolist() for name, value in vars(self).items()}
@@ -60,7 +74,7 @@ class Tagger:
     def load(cls, spark: SparkSession, path: str) -> "Tagger":
         saved = json.loads(Files(spark).read_text(path))
         slots, weights = np.array(saved["slots"], np.int32), np.array(saved["weights"], np.float32)
-        return cls(slots, weights, saved["bias"], saved["coupling"])
+        return cls(slots, weights, saved["bias"], saved["coupling"], tuple(saved["pooling"]))
 
 
 def fit_to_documents(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Tagger:
@@ -71,8 +85,8 @@ def fit_to_documents(docs: DataFrame, labels: DataFrame, training: Training = Tr
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     sample = _sample(docs.select("doc_id", "text"), lookup(_measured(docs), known, ["doc_id"]), training)
-    batches = _tokenised(sample)
-    return _fit(batches, mark_cues(batches, sample["toxic"].to_numpy()), training)
+    batches, toxic = list(_tokenised(sample["text"].combine_chunks())), sample["toxic"].to_numpy()
+    return _fit(batches, mark_cues(batches, toxic), toxic, training)
 
 
 def fit_to_spans(annotated: DataFrame, training: Training = Training()) -> Tagger:
@@ -83,7 +97,7 @@ def fit_to_spans(annotated: DataFrame, training: Training = Training()) -> Tagge
     whole = F.filter("spans", lambda span: span["start"] < span["stop"])
     annotated = annotated.select("doc_id", "text", whole.alias("spans"))
     sample = _sample(annotated, _measured(annotated, (F.zeroifnull(F.size("spans")) > 0).alias("toxic")), training)
-    batches, spans = _tokenised(sample), iter(sample["spans"].to_pylist())
+    batches, spans = list(_tokenised(sample["text"].combine_chunks())), iter(sample["spans"].to_pylist())
 
     def marked(tokens: Tokens) -> np.ndarray:
         firsts, lasts = [], []
@@ -93,7 +107,7 @@ def fit_to_spans(annotated: DataFrame, training: Training = Training()) -> Tagge
                 lasts.append(begin + np.searchsorted(tokens.starts[begin:end], span["stop"]))
         return covered(np.array(firsts, np.int64), np.array(lasts, np.int64), len(tokens.starts))
 
-    return _fit(batches, [marked(tokens) for tokens in batches], training)
+    return _fit(batches, [marked(tokens) for tokens in batches], sample["toxic"].to_numpy(), training)
 
 
 def tag_documents(docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD) -> DataFrame:
@@ -117,31 +131,34 @@ def _verdict(spark: SparkSession, tagger: Tagger, threshold: float) -> Column:
         raise ValueError("the threshold must be above 0 and at most 1")
 
     def judge(texts: pa.Array) -> pa.Array:
-        weights = np.zeros(SLOTS, np.float32)
-        weights[tagger.slots] = tagger.weights
-        verdicts = []
-        for rows in slices(texts, BATCH_BYTES):
-            tokens = Tokens.of(texts[rows].to_pylist())
-            scores = weights[tokens.features].sum(axis=0) + tagger.bias
-            marginals = crf.forward_backward(scores, tokens.gaps, tagger.coupling).marginals
-            verdicts.append(_summarise(tokens, marginals.round(12), threshold))
-        return pa.concat_arrays(verdicts)
+        tagged = tagger.marginals(_tokenised(texts))
+        return pa.concat_arrays([_summarise(*batch, tagger.pooling, threshold) for batch in tagged])
 
     return column_function(spark, judge, VERDICT_TYPE)(F.make_valid_utf8(text_or_empty()))
 
 
-def _summarise(tokens: Tokens, marginals: np.ndarray, threshold: float) -> pa.StructArray:
+def _summarise(tokens: Tokens, marginals: np.ndarray, pooling: tuple[float, ...], threshold: float) -> pa.StructArray:
     firsts, ends = true_spans(marginals >= threshold)
     span_fields = [tokens.starts[firsts], tokens.stops[ends - 1], np.maximum.reduceat(marginals, firsts)]
     spans = pa.StructArray.from_arrays(span_fields, ["start", "stop", "score"])
     fields = [
-        np.maximum.reduceat(marginals, tokens.bounds[:-1]),
+        np.where(np.diff(tokens.bounds) > 1, _logistic((_pooled(tokens, marginals) * pooling).sum(axis=1)), 0.0),
         np.add.reduceat(marginals, tokens.bounds[:-1]),
         pa.ListArray.from_arrays(np.searchsorted(firsts, tokens.bounds).astype(np.int32), spans),
     ]
     return pa.StructArray.from_arrays(fields, ["score", "toxic_words", "spans"])
 
 
+def _pooled(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
+    """For each text: 1, its likeliest word, and on a log scale its expected toxic words, in all and per hundred."""
+    peak, expected = (pool.reduceat(marginals, tokens.bounds[:-1]) for pool in (np.maximum, np.add))
+    return np.stack([np.ones_like(peak), peak, np.log1p(expected), np.log1p(100 * expected / np.diff(tokens.bounds))], 1)
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
+
+
 def _measured(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(row_key(), F.length(text_or_empty()).alias("chars"), *more).select("key.*", "*").drop("key")
 
@@ -160,12 +177,11 @@ def _sample(docs: DataFrame, labelled: DataFrame, training: Training) -> pa.Tabl
     return rows.withColumn("text", F.make_valid_utf8(text_or_empty())).toArrow().sort_by("text_hash")
 
 
-def _tokenised(sample: pa.Table) -> list[Tokens]:
-    texts = sample["text"].combine_chunks()
-    return [Tokens.of(texts[rows].to_pylist()) for rows in slices(texts, BATCH_BYTES)]
+def _tokenised(texts: pa.Array) -> Iterator[Tokens]:
+    return (Tokens.of(texts[rows].to_pylist()) for rows in slices(texts, BATCH_BYTES))
 
 
-def _fit(batches: list[Tokens], marks: list[np.ndarray], training: Training) -> Tagger:
+def _fit(batches: list[Tokens], marks: list[np.ndarray], toxic: np.ndarray, training: Training) -> Tagger:
     used = np.zeros(SLOTS, bool)
     for tokens in batches:
         used[tokens.features] = True
@@ -173,4 +189,15 @@ def _fit(batches: list[Tokens], marks: list[np.ndarray], training: Training) ->
     chains = [crf.Chain(numbers[t.features], t.gaps, marked) for t, marked in zip(batches, marks, strict=True)]
     weights, bias, coupling = crf.fit(chains, len(slots), training.penalty, training.iterations)
     telling = np.abs(weights) > NEGLIGIBLE_WEIGHT
-    return Tagger(slots[telling], weights[telling].astype(np.float32), bias, coupling)
+    tagger = Tagger(slots[telling], weights[telling].astype(np.float32), bias, coupling)
+    if not any(marked.any() for marked in marks):
+        return tagger
+    pooled = np.concatenate([_pooled(*batch) for batch in tagger.marginals(batches)])
+
+    def loss_and_gradient(pooling: np.ndarray) -> tuple[float, np.ndarray]:
+        logits, away = (pooled * pooling).sum(axis=1), pooling - PRIOR_POOLING
+        loss = (np.logaddexp(0, logits) - toxic * logits).sum() + POOLING_PENALTY / 2 * np.square(away).sum()
+        return loss, ((_logistic(logits) - toxic)[:, None] * pooled).sum(axis=0) + POOLING_PENALTY * away
+
+    pooling = crf.minimise(loss_and_gradient, np.array(PRIOR_POOLING), training.iterations)
+    return replace(tagger, pooling=tuple(pooling.tolist()))

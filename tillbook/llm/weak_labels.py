@@ -1,80 +1,74 @@
 """Labels for tokens from labels for whole documents.
 
-A cue is a word or a word stem that is all but absent from clean documents. Cues are chosen one after the
-other, each as the one that best explains the toxic documents that no earlier cue occurs in. Words that merely
-accompany insults, or that mark the copies of one toxic document, therefore do not become cues.
+A cue is a word or a word stem that is far more common in toxic documents than in clean ones, by more than
+chance explains. A word counts once in each document, and near copies count as one document, so neither a
+text that repeats itself nor one that was posted many times turns its harmless words into cues.
 """
 
 import math
 
 import numpy as np
 
-from tillbook.llm.arrays import bounds_of, run_starts, scramble
+from tillbook.llm.arrays import bounds_of, scramble
 from tillbook.llm.word_features import SLOTS, STEM_KINDS, Tokens
 
 # A cue must be this many times as common in toxic documents as in clean ones.
-MIN_RATE_RATIO = 20
+MIN_RATE_RATIO = 10
+# About how many cues may be due to chance.
+FALSE_CUES = 0.05
+MIN_HASHES = 3
 
 
 def mark_cues(batches: list[Tokens], toxic: np.ndarray) -> list[np.ndarray]:
     """For each batch, which tokens are cues in a toxic document. `toxic` runs over the texts of all batches."""
+    marks = [np.zeros(len(tokens.starts), bool) for tokens in batches]
     if toxic.all() or not toxic.any():
-        return [np.zeros(len(tokens.starts), bool) for tokens in batches]
+        return marks
     firsts = bounds_of([len(tokens.bounds) - 1 for tokens in batches])[:-1]
-    text_numbers = [first + tokens.text_numbers for first, tokens in zip(firsts, batches, strict=True)]
-    is_cue = np.zeros(STEM_KINDS * SLOTS, bool)
-    occurrences = [_occurrences(tokens, numbers) for tokens, numbers in zip(batches, text_numbers, strict=True)]
-    is_cue[_choose_cues(*np.concatenate(occurrences, axis=1), toxic)] = True
-    return [
-        is_cue[_stems(tokens)].any(axis=0) & toxic[numbers] & ~tokens.gaps
-        for tokens, numbers in zip(batches, text_numbers, strict=True)
-    ]
-
-
-def _stems(tokens: Tokens) -> np.ndarray:
-    """Numbers for the word and the prefixes of each token. The more specific kinds have the smaller ones."""
-    return tokens.features[:STEM_KINDS] + np.arange(STEM_KINDS, dtype=np.int32)[:, None] * SLOTS
-
-
-def _occurrences(tokens: Tokens, text_numbers: np.ndarray) -> np.ndarray:
-    """The distinct pairs of a text and a stem in it."""
-    pairs = np.sort(text_numbers << 32 | _stems(tokens), axis=None)
-    return np.stack(np.divmod(pairs[run_starts(pairs)], 2**32)).astype(np.int32)
-
-
-def _choose_cues(texts: np.ndarray, stems: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    in_clean = np.sort(stems[~toxic[texts]])
-    candidates, numbers = np.unique(stems[toxic[texts]], return_inverse=True)
-    texts = texts[toxic[texts]]
-    clean_hits = np.searchsorted(in_clean, candidates, "right") - np.searchsorted(in_clean, candidates)
-    # Among this many candidates, chance alone would give one that much evidence.
-    convincing = math.log(len(candidates))
-
-    def evidence(among: np.ndarray) -> np.ndarray:
-        hits = np.bincount(numbers[among[texts]], minlength=len(candidates))
-        return _evidence(hits, among.sum(), clean_hits, (~toxic).sum())
-
-    chosen, explanation = np.zeros(len(candidates), bool), np.zeros(len(toxic), np.uint64)
-    while (strengths := evidence(toxic & (explanation == 0))).max() > convincing:
-        best = strengths.argmax(keepdims=True)
-        chosen[best] = True
-        explanation[texts[numbers == best]] ^= scramble(best)
-
-    # Whole words that were never needed count too, if they recur among documents that are explained differently.
-    varied = np.zeros(len(toxic), bool)
-    varied[np.unique(explanation, return_index=True)[1]] = True
-    return candidates[chosen | ((candidates < SLOTS) & (evidence(varied & toxic) > convincing))]
-
-
-def _evidence(hits: np.ndarray, toxic: int, clean_hits: np.ndarray, clean: int) -> np.ndarray:
-    """The log-likelihood ratio (Dunning 1993) of each candidate that is one-sided enough, and 0 for the others."""
-
-    def log_likelihood(found: np.ndarray, total: int) -> np.ndarray:
-        return sum(count * np.log(np.maximum(count, 1) / max(total, 1)) for count in (found, total - found))
-
-    strengths = np.zeros(len(hits))
-    eligible = (hits > 1) & (hits * clean >= MIN_RATE_RATIO * clean_hits * toxic) & (hits > 2 * clean_hits)
-    hits, clean_hits = hits[eligible], clean_hits[eligible]
-    apart = log_likelihood(hits, toxic) + log_likelihood(clean_hits, clean)
-    strengths[eligible] = apart - log_likelihood(hits + clean_hits, toxic + clean)
-    return strengths
+    texts = [first + tokens.text_numbers for first, tokens in zip(firsts, batches, strict=True)]
+    original = _originals(batches, toxic)
+
+    stems, in_toxic = [], []
+    for tokens, text in zip(batches, texts, strict=True):
+        _, counted = np.unique(text * SLOTS + tokens.features[0], return_index=True)
+        counted = counted[original[text[counted]]]
+        stems.append(tokens.features[:STEM_KINDS, counted])
+        in_toxic.append(toxic[text[counted]])
+
+    # From whole words to ever shorter stems, each judged only by the words that no longer one accounts for.
+    stems, in_toxic = np.concatenate(stems, axis=1), np.concatenate(in_toxic)
+    for kind in range(STEM_KINDS):
+        cues = _one_sided(stems[kind], in_toxic)
+        others = ~np.isin(stems[kind], cues)
+        stems, in_toxic = stems[:, others], in_toxic[others]
+        for tokens, text, marked in zip(batches, texts, marks, strict=True):
+            marked |= np.isin(tokens.features[kind], cues) & toxic[text] & ~tokens.gaps
+    return marks
+
+
+def _originals(batches: list[Tokens], toxic: np.ndarray) -> np.ndarray:
+    """Which texts share no MinHash of their word triples with an earlier text of the same label."""
+    original = np.ones(len(toxic), bool)
+    for seed in range(MIN_HASHES):
+        least = []
+        for tokens in batches:
+            word, *_, before, after = tokens.features.astype(np.uint64)
+            triples = scramble(scramble(word * SLOTS + before + seed * SLOTS**2) + after)
+            least.append(np.minimum.reduceat(triples, tokens.bounds[:-1]))
+        _, first = np.unique(np.concatenate(least) + toxic, return_index=True)
+        original &= np.isin(np.arange(len(toxic)), first)
+    return original
+
+
+def _one_sided(stems: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
+    """The stems whose log-likelihood ratio (Dunning 1993) exceeds what chance gives among so many."""
+    candidates, numbers, found = np.unique(stems, return_inverse=True, return_counts=True)
+    hits, toxic = np.bincount(numbers[in_toxic], minlength=len(candidates)), int(in_toxic.sum())
+    clean_hits, clean = found - hits, len(stems) - toxic
+
+    def log_likelihood(count: np.ndarray, total: int) -> np.ndarray:
+        return sum(part * np.log(np.maximum(part, 1) / total) for part in (count, total - count))
+
+    evidence = log_likelihood(hits, toxic) + log_likelihood(clean_hits, clean) - log_likelihood(found, len(stems))
+    lopsided = hits * clean >= MIN_RATE_RATIO * clean_hits * toxic
+    return candidates[lopsided & (evidence > math.log(len(candidates) * STEM_KINDS / FALSE_CUES))]

@@ -7,7 +7,7 @@ from functools import cache
 import numpy as np
 import regex
 
-from tillbook.llm.arrays import GOLDEN, SpanHashes, bounds_of, true_spans
+from tillbook.llm.arrays import SpanHashes, bounds_of, scramble, true_spans
 
 SLOT_BITS = 22
 SLOTS = 2**SLOT_BITS
@@ -58,8 +58,8 @@ class Tokens:
 
 
 def _slots(hashes: np.ndarray, kind: int) -> np.ndarray:
-    mixed = ((hashes ^ (hashes >> 29)) + np.uint64(kind)) * GOLDEN
-    return (mixed >> (64 - SLOT_BITS)).astype(np.int32)
+    """Mixed anew for each kind, so that two words that share one slot by chance do not share the others."""
+    return (scramble(hashes + np.uint64(kind)) >> (64 - SLOT_BITS)).astype(np.int32)
 
 
 @cache
