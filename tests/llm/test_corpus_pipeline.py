@@ -19,7 +19,7 @@ def write_tables(spark, folder, rows, labels):
 def test_each_stage_works_on_what_the_last_one_kept_and_a_stopped_run_goes_on(spark, tmp_path, monkeypatch):
     essay = prose("essay", 3_000)
     rows = [(1000 + doc_id, text, "web" if doc_id % 5 else "books") for doc_id, text, _ in labelled_rows()]
-    rows += [*odd_rows(2_000), (50, essay, None), (51, f"{essay} again", "web"), (52, f"{prose(52, 90)} snarfle", "web")]
+    rows += [*odd_rows(2_000), (50, essay, None), (51, f"{essay} again"), (52, f"{prose(52, 90)} snarfle")]
     labels = [(1000 + doc_id, toxic) for doc_id, _, toxic in labelled_rows()]
     tables, output = write_tables(spark, tmp_path, rows, labels), str(tmp_path / "out")
 

@@ -21,7 +21,8 @@ def brute_force(text, fraction=0.125):
 
 
 def compared(spark, one, other):
-    pair = frame(spark, "one string, other string", [(one, other)]).select(sketch("one"), sketch("other")).toDF("a", "b")
+    pair = frame(spark, "one string, other string", [(one, other)]).select(sketch("one"), sketch("other"))
+    pair = pair.toDF("a", "b")
     return pair.select(
         fingerprints.resemblance("a", "b").alias("resemblance"),
         fingerprints.containment("a", "b").alias("containment"),

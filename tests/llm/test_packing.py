@@ -67,7 +67,7 @@ def test_odd_rows_come_back_from_their_sequences(spark, as_on_a_cluster, vocabul
 
     sequences = packed_sequences(docs, placed, vocabulary, packing).collect()
     assert sorted(len(row.ids) for row in sequences) == sorted(sequence_fills(placed.collect(), 64))
-    stored = [tuple(row.ids[start:stop]) for row in sequences for start, stop in pairwise([0, *accumulate(row.lengths)])]
+    stored = [tuple(row.ids[slice(*ends)]) for row in sequences for ends in pairwise([0, *accumulate(row.lengths)])]
     assert Counter(stored) == Counter(tuple(ids) for row in rows for _, ids in cut(plain_ids(row[1]), 64))
 
 

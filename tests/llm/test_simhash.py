@@ -72,7 +72,8 @@ def test_odd_rows_and_a_chain_of_edits(spark, as_on_a_cluster):
     rows = odd_rows(40_000) + [(100 + step, " ".join(words[2 * step :][:1_000]), "web") for step in range(100)]
     docs, expected = documents(spark, rows), brute_force(rows)
     assert_same_rows(near_duplicates(docs).select("doc_id", "fingerprint", "component_id"), expected)
-    assert any(group == 100 and (int(bits, 16) ^ int(expected[-100][1], 16)).bit_count() > 3 for _, bits, group in expected)
+    chain = [int(bits, 16) for _, bits, group in expected if group == 100]
+    assert max((bits ^ chain[0]).bit_count() for bits in chain) > 3
 
     staying = {row for row, (doc_id, _, group) in zip(rows, expected, strict=True) if doc_id == group}
     assert_same_rows(drop_near_duplicates(docs), documents(spark, list(staying)))

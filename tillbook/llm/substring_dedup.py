@@ -31,7 +31,7 @@ BATCH_BYTES = 4 << 20
 BYTES_PER_WORD = 6
 DOCUMENT = ["doc_order", "text_hash"]
 FINDING_COLUMNS = "doc_order long, text_hash long, start int, n_words int, bucket long, parcel binary"
-RESULT_COLUMNS = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, stop: long>>, text binary"
+RESULT_COLUMNS = "doc_id long, n_words long, n_removed long, removed array<struct<start: int, stop: int>>, text binary"
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ def _repeated_stretches(texts: DataFrame, windowing: Windowing) -> DataFrame:
         for windows, targets in routed(batches):
             firsts, origins = windows.runs(targets)
             loaded, numbers = np.unique(targets[firsts], return_inverse=True)
-            yield pa.record_batch({"bucket": loaded, "words": np.bincount(numbers, origins["n_words"]).astype(np.int64)})
+            yield pa.record_batch({"bucket": loaded, "words": np.bincount(numbers, origins["n_words"]).astype(int)})
 
     def pack(batches: Batches) -> Batches:
         return (windows.parcels(targets) for windows, targets in routed(batches))
@@ -91,7 +91,8 @@ def _repeated_stretches(texts: DataFrame, windowing: Windowing) -> DataFrame:
 
     def sort(parcels: DataFrame) -> DataFrame:
         judge = partial(_judge, width=windowing.window_words, second_buckets=second_buckets)
-        return settle(map_groups(parcels.select("bucket", "part", "parcel"), ["bucket", "part"], judge, FINDING_COLUMNS))
+        group = ["bucket", "part"]
+        return settle(map_groups(parcels.select(*group, "parcel"), group, judge, FINDING_COLUMNS))
 
     parcels = lookup(map_batches(texts, pack, "bucket long, parcel binary"), crowded, ["bucket"], "left")
     findings = sort(parcels.withColumn("part", F.pmod(F.xxhash64("parcel"), "parts")))
@@ -128,12 +129,12 @@ def _judge(group: pa.Table, width: int, second_buckets: int) -> pa.Table:
 
 
 def _cut_out(batches: Batches) -> Batches:
-    span_list = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
+    span_list = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
     for batch in sized_batches(batches, BATCH_BYTES):
-        rows = [_without(text.as_py(), found.values) for text, found in zip(batch["text"], batch["stretches"], strict=True)]
+        rows = map(_without, batch["text"].to_pylist(), (found.values for found in batch["stretches"]))
         n_words, n_removed, removed, texts = zip(*rows, strict=True)
-        columns = [batch["doc_id"], pa.array(n_words), pa.array(n_removed), pa.array(removed, span_list), pa.array(texts)]
-        yield pa.record_batch(columns, ["doc_id", "n_words", "n_removed", "removed", "text"])
+        counts = {"doc_id": batch["doc_id"], "n_words": n_words, "n_removed": n_removed}
+        yield pa.record_batch(counts | {"removed": pa.array(removed, span_list), "text": texts})
 
 
 def _without(text: bytes, stretches: pa.StructArray | None) -> tuple[int, int, list[tuple[int, int]], bytes]:

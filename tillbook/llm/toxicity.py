@@ -152,7 +152,8 @@ def _summarise(tokens: Tokens, marginals: np.ndarray, pooling: tuple[float, ...]
 def _pooled(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
     """For each text: 1, its likeliest word, and on a log scale its expected toxic words, in all and per hundred."""
     peak, expected = (pool.reduceat(marginals, tokens.bounds[:-1]) for pool in (np.maximum, np.add))
-    return np.stack([np.ones_like(peak), peak, np.log1p(expected), np.log1p(100 * expected / np.diff(tokens.bounds))], 1)
+    per_hundred = 100 * expected / np.diff(tokens.bounds)
+    return np.column_stack([np.ones_like(peak), peak, np.log1p(expected), np.log1p(per_hundred)])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

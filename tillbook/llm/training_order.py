@@ -91,16 +91,16 @@ def write_training_order(
         raise FileExistsError(f"{folder} already exists")
     id_type = "<u2" if vocabulary.size <= 2**16 else "<u4"
     sequences = settle(_sequences(docs, vocabulary, sharding, id_type))
-    per_shard = sharding.sequences_per_shard
-    manifest = Manifest(sequences.count(), sharding.sequence_length, per_shard, id_type, vocabulary.end_id, sharding.key)
+    count, per_shard = sequences.count(), sharding.sequences_per_shard
+    manifest = Manifest(count, sharding.sequence_length, per_shard, id_type, vocabulary.end_id, sharding.key)
 
-    permutation = Feistel(manifest.sequences, sharding.key)
+    permutation = Feistel(count, sharding.key)
     slot = column_function(spark, lambda numbers: pa.array(permutation.forward(numbers.to_numpy())), "long")
     slotted = _numbered(sequences).withColumn("slot", slot.asNondeterministic()("sequence_no"))
     slotted = slotted.withColumn("shard", F.expr(f"cast(slot div {per_shard} AS int)"))
 
     files.make_folder(folder)
-    shards, shard = max(1, math.ceil(manifest.sequences / per_shard)), F.col("shard")
+    shards, shard = max(1, math.ceil(count / per_shard)), F.col("shard")
     per_pass = math.ceil(shards / sharding.passes)
     for first in range(0, shards, per_pass):
         slot_ranges = slotted.where(shard.between(first, first + per_pass - 1)).repartitionById(per_pass, shard - first)
@@ -119,11 +119,11 @@ def read_sequences(folder: str, start_slot: int = 0) -> Iterator[np.ndarray]:
     file_system, path = FileSystem.from_uri(folder)
     with file_system.open_input_stream(f"{path}/{MANIFEST}") as stream:
         manifest = Manifest(**json.loads(stream.read()))
-    per_shard = manifest.sequences_per_shard
+    per_shard, stride = manifest.sequences_per_shard, manifest.stride
     for shard, slots in groupby(range(start_slot, manifest.sequences), lambda slot: slot // per_shard):
         with file_system.open_input_file(f"{path}/{shard_name(shard)}") as stored:
             for slot in slots:
-                yield np.frombuffer(stored.read_at(manifest.stride, slot % per_shard * manifest.stride), manifest.id_type)
+                yield np.frombuffer(stored.read_at(stride, slot % per_shard * stride), manifest.id_type)
 
 
 def shard_name(shard: int) -> str:

@@ -90,8 +90,8 @@ def shards(fingerprints: DataFrame, search: Search) -> DataFrame:
     """Each fingerprint in each shard that it belongs to: the `node` of the tree whose bits are `mask`."""
     width = BITS // search.trees
     masks = [F.shiftleft(F.lit(-1 if width == BITS else 2**width - 1).cast("long"), at) for at in range(0, BITS, width)]
-    points = fingerprints.select("bits", F.explode(F.array(*masks)).alias("mask")).withColumn("node", F.xxhash64("mask"))
-    boundary = (width - search.reach) // 2
+    points = fingerprints.select("bits", F.explode(F.array(*masks)).alias("mask"))
+    points, boundary = points.withColumn("node", F.xxhash64("mask")), (width - search.reach) // 2
     for _ in range(_levels(fingerprints, width, boundary + search.reach, search.shard_size)):
         # A node's name is pseudo-random, and doubles as its vantage point.
         points = _descend(points, F.expr("bit_count((bits ^ node) & mask)"), F.lit(boundary), search.reach)
