@@ -57,6 +57,14 @@ def lines(spark, *changes, schema=schemas.STAGE_LINES):
     return frame(spark, schema, [SOUND_LINE | change for change in changes])
 
 
+def write_tables(folder, **tables):
+    """Store each named table, given as dicts of changes to a sound line, and return the folder."""
+    for name, changes in tables.items():
+        rows = arrow_table(schemas.DECLARED_TABLES[name], [SOUND_LINE | change for change in changes])
+        pq.write_table(rows, f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def stored_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

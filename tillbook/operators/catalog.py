@@ -111,15 +111,16 @@ def cancellation_rates(items: DataFrame, cancellations: DataFrame, products: Dat
 
     That takes more cancellations than the rate of all real products leads one to expect, by `z`
     standard deviations on the square-root scale, where counts have an even spread. So one return of
-    a rare product does not stand out.
+    a rare product does not stand out. A product that was cancelled but never sold has a null rate, is
+    expected to have no cancellations, and does not count towards the rate of all.
     """
     lines = union_all([items.withColumn("sold", F.lit(True)), cancellations.withColumn("sold", F.lit(False))])
     counts = lines.groupBy("stock_code").agg(
         F.count_if("sold").alias("sold_lines"), F.count_if(~F.col("sold")).alias("cancelled_lines")
     )
     sold, cancelled, expected = F.col("sold_lines"), F.col("cancelled_lines"), F.col("expected_lines")
-    rated = materialize(only_goods(counts.where(sold > 0), products))
-    overall = rated.agg(F.sum(cancelled) / F.sum(sold)).scalar()
+    rated = materialize(only_goods(counts, products))
+    overall = rated.where(sold > 0).agg(F.zeroifnull(F.sum(cancelled) / F.sum(sold))).scalar()
     return rated.withColumns({"rate_pct": percent(cancelled, sold), "expected_lines": overall * sold}).withColumn(
         "cancelled_often", 2 * (F.sqrt(cancelled) - F.sqrt(expected)) > z
     )

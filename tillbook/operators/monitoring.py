@@ -61,18 +61,24 @@ def lateness(deliveries: DataFrame, percents: Sequence[int] = (50, 95, 99), sett
     )
 
 
-def volume_alerts(lines: DataFrame, factor: int = 3) -> DataFrame:
+def volume_alerts(lines: DataFrame, factor: int = 3, z: float = 3.0) -> DataFrame:
     """Each calendar day's lines against the median of the same weekday in the four weeks before.
 
-    `alert` is ``low`` or ``high`` beyond the factor. Rules on rows cannot notice rows that never came.
+    Rules on rows cannot notice rows that never came. `alert` is ``low`` or ``high`` beyond the factor, unless
+    chance explains it. Lines come an invoice at a time, so the gap is measured in invoices of the size that
+    a typical line belongs to, and must exceed `z` standard deviations on the square-root scale.
     """
-    days = lines.dropna(subset="invoice_date").groupBy(day_of("invoice_date").alias("day"))
-    count, usual = F.col("line_count"), F.col("usual_lines")
+    dated = lines.dropna(subset="invoice_date")
+    orders = materialize(count_copies(dated.select(day_of("invoice_date").alias("day"), "invoice_no")))
+    size, count, usual = F.col("copies"), F.col("line_count"), F.col("usual_lines")
+    typical_size = orders.agg(F.sum(F.pow(size, 2)) / F.sum(size)).scalar()
+    beyond_chance = 2 * F.abs(F.sqrt(count) - F.sqrt(usual)) > z * F.sqrt(typical_size)
+    direction = F.when(factor * count < usual, "low").when(count > factor * usual, "high")
     earlier = F.sort_array(F.array(*[F.lag(count, 7 * weeks).over(Window.orderBy("day")) for weeks in (1, 2, 3, 4)]))
     return (
-        every_day(days.agg(F.count("*").alias("line_count")), "line_count")
+        every_day(orders.groupBy("day").agg(F.sum(size).alias("line_count")), "line_count")
         .withColumn("usual_lines", F.when(earlier[0].isNotNull(), (earlier[1] + earlier[2]) / 2))
-        .withColumn("alert", F.when(factor * count < usual, "low").when(count > factor * usual, "high"))
+        .withColumn("alert", F.when(beyond_chance, direction))
     )
 
 

@@ -143,6 +143,7 @@ def price_volume_mix(invoices: DataFrame, items: DataFrame, products: DataFrame)
 
     For a code sold in both months, the change in units at its old average price is its
     `volume_effect`, and the rest its `price_effect`. The other codes are `started` or `stopped`.
+    There is a row for every month after the first with sales, up to the last, even if it sold nothing.
     """
     totals = (
         sold_lines(invoices.withColumn("month", month_of("invoice_date")), items.where(F.col("quantity") > 0))
@@ -157,19 +158,25 @@ def price_volume_mix(invoices: DataFrame, items: DataFrame, products: DataFrame)
     )
     now, before = F.col("now.revenue"), F.col("before.revenue")
     volume = ratio((F.col("now.units") - F.col("before.units")) * before, F.col("before.units"))
-    return (
+    figures = {
+        "previous_revenue": total(before),
+        "volume_effect": total(volume),
+        "price_effect": total(now - before - volume),
+        "started": total_if(before.isNull(), now),
+        "stopped": total_if(now.isNull(), -before),
+        "revenue": total(now),
+    }
+    changes = (
         only_goods(totals, products)
         .select("stock_code", both_roles)
         .groupBy("stock_code", "month")
         .agg(F.max("now").alias("now"), F.max("before").alias("before"))
         .groupBy("month")
-        .agg(
-            F.sum(before).alias("previous_revenue"),
-            total(volume).alias("volume_effect"),
-            total(now - before - volume).alias("price_effect"),
-            total_if(before.isNull(), now).alias("started"),
-            total_if(now.isNull(), -before).alias("stopped"),
-            F.sum(now).alias("revenue"),
-        )
-        .dropna()
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
     )
+    # These months run from the first with sales to the one after the last.
+    changes, start = materialize(changes), F.col("month").cast("date")
+    months = F.sequence(F.min(start), F.max(start), F.expr("INTERVAL 1 MONTH"))
+    inner = changes.select(F.explode(F.slice(months, 2, F.size(months) - 2)).alias("start"))
+    calendar = inner.select(month_of("start").alias("month")).join(changes, "month", "left")
+    return calendar.select("month", *[F.zeroifnull(name).alias(name) for name in figures])

@@ -9,11 +9,12 @@ WITH sold AS (
     FROM sold
     FULL JOIN (SELECT * REPLACE (start + INTERVAL 1 MONTH AS start) FROM sold) AS earlier USING (stock_code, start)
 )
-SELECT strftime(start, '%Y-%m') AS month, sum(before)::DOUBLE AS previous_revenue,
+SELECT strftime(start, '%Y-%m') AS month, coalesce(sum(before), 0)::DOUBLE AS previous_revenue,
        coalesce(sum(volume), 0)::DOUBLE AS volume_effect,
        coalesce(sum(now - before - volume), 0)::DOUBLE AS price_effect,
-       sum(if(before IS NULL, now, 0))::DOUBLE AS started, sum(if(now IS NULL, -before, 0))::DOUBLE AS stopped,
-       sum(now)::DOUBLE AS revenue
-FROM (SELECT *, ${hundredths}::DECIMAL(18, 2) AS volume FROM paired)
+       coalesce(sum(now) FILTER (before IS NULL), 0)::DOUBLE AS started,
+       coalesce(sum(-before) FILTER (now IS NULL), 0)::DOUBLE AS stopped,
+       coalesce(sum(now), 0)::DOUBLE AS revenue
+FROM (SELECT unnest(generate_series(min(start) + INTERVAL 1 MONTH, max(start), INTERVAL 1 MONTH)) AS start FROM sold)
+LEFT JOIN (SELECT *, ${hundredths}::DECIMAL(18, 2) AS volume FROM paired) USING (start)
 GROUP BY start
-HAVING count(now) > 0 AND count(before) > 0
