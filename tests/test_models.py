@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, lines
 from tillbook import schemas
 from tillbook.models.anomalies import rank_anomalies
-from tillbook.models.pricing import held_out_prices
+from tillbook.models.pricing import PriceModel, hashed_words, held_out_prices
+from tillbook.models.recommendations import recommend
 from tillbook.models.segments import MEASURES, Segmentation
 from tillbook.queries import customers, predictions
 from tillbook.sources.tables import read_tables
@@ -195,3 +196,22 @@ def test_a_planted_anomaly_ranks_first_and_rule_breakers_are_left_out(spark, med
     assert "broken" not in set(ranked.invoice_no)
     assert ranked.anomaly_rank.tolist() == list(range(1, len(ranked) + 1))
     assert ranked.anomaly_score.is_monotonic_decreasing
+
+
+def test_a_rare_word_moves_a_price(spark):
+    rows = [(f"ITEM W{number % 600} W{number % 599}", 2.0) for number in range(1_800)] + [("ITEM GILDED", 200.0)] * 2
+    priced = frame(spark, "description string, median_price double", rows)
+    model = PriceModel.learn(priced, hashed_words(priced))
+    plain, gilded = model.predict(frame(spark, "description string", [("item",), ("gilded item",)])).collect()
+    assert gilded.predicted_price > 2 * plain.predicted_price
+
+
+def test_every_strong_partner_votes_however_many_there_are(spark):
+    kit, filler = [f"K{number:02d}" for number in range(31)], [f"F{number:02d}" for number in range(30)]
+    orders = [(1, kit)] * 5 + [(2, kit[:1])] + [(buyer, [code]) for buyer in (3, 4, 5) for code in filler]
+    invoices = lines(spark, *[{"invoice_no": str(at), "customer_id": buyer} for at, (buyer, _) in enumerate(orders)])
+    items = [{"invoice_no": str(at), "stock_code": code} for at, (_, codes) in enumerate(orders) for code in codes]
+    products = lines(spark, *[{"stock_code": code} for code in kit + filler], schema=schemas.PRODUCTS)
+    tables = invoices.select(schemas.INVOICES.names), lines(spark, *items), products
+    found = recommend(*tables, places=30, best_sellers=0)
+    assert sorted(row.stock_code for row in found.where("customer_id = 2").collect()) == kit[1:]

@@ -13,6 +13,8 @@ from tillbook.operators.orders import sold_lines
 from tillbook.primitives.scratch import materialize
 
 HALF_LIVES_IN_WEEKS = (3, 26)
+# Beyond this, e to its power is no longer a finite double.
+LARGEST_FINITE_LOG = 709.0
 
 
 def forecast_demand(
@@ -38,12 +40,11 @@ def forecast_demand(
         predicted = LinearRegression(solver="normal", regParam=1e-3).fit(examples).transform(outlook)
     else:
         predicted = outlook.withColumn("prediction", F.col("level"))
-    ceiling = weekly.where(F.col("week") < 0).agg(F.log1p(F.max("units"))).scalar()
     return predicted.select(
         "stock_code",
         F.date_add(F.lit(start), 7 * F.col("ahead")).alias("week_start"),
         "actual_units",
-        F.expm1(F.greatest(F.least("prediction", ceiling), F.lit(0.0))).alias("forecast_units"),
+        F.expm1(F.greatest(F.least("prediction", F.lit(LARGEST_FINITE_LOG)), F.lit(0.0))).alias("forecast_units"),
     )
 
 

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +16,18 @@ from tillbook.session import run_together
 
 # The ridge penalty on each word's effect, in products' worth of evidence.
 RIDGE = 1.0
+SLOTS_PER_WORD = 32
 
 
 @dataclass(frozen=True)
 class PriceModel:
     """A ridge regression of the log price on the words of the description. Without examples it says 1."""
 
-    vocabulary: CountVectorizerModel
+    vocabulary: HashingTF
     regression: LinearRegressionModel | None
 
     @classmethod
-    def learn(cls, priced: DataFrame, vocabulary: CountVectorizerModel) -> "PriceModel":
+    def learn(cls, priced: DataFrame, vocabulary: HashingTF) -> "PriceModel":
         """Learn from rows with a `description` and a `median_price`."""
         count = priced.count()
         if count == 0:
@@ -34,7 +35,8 @@ class PriceModel:
         examples = vocabulary.transform(
             priced.withColumns({"words": words("description"), "label": F.log("median_price")})
         )
-        return cls(vocabulary, LinearRegression(regParam=RIDGE / count, standardization=False).fit(examples))
+        learner = LinearRegression(solver="l-bfgs", tol=1e-4, regParam=RIDGE / count, standardization=False)
+        return cls(vocabulary, learner.fit(examples))
 
     def predict(self, described: DataFrame) -> DataFrame:
         """Add the `predicted_price`. Unknown words have no effect."""
@@ -46,11 +48,11 @@ class PriceModel:
         return predicted.select(*described.columns, F.exp("prediction").alias("predicted_price"))
 
 
-def common_words(products: DataFrame, size: int = 500) -> CountVectorizerModel:
-    """The words that occur in most descriptions, as the features of a `PriceModel`."""
-    counts = products.select(F.explode(words("description")).alias("word")).groupBy("word").count()
-    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="words", outputCol="features")
+def hashed_words(products: DataFrame) -> HashingTF:
+    """Every word as a feature of a `PriceModel`, hashed into enough slots for few of them to share one."""
+    used = products.select(F.explode(words("description")).alias("word"))
+    (distinct,) = used.agg(F.approx_count_distinct("word")).first()
+    return HashingTF(numFeatures=2 ** (SLOTS_PER_WORD * distinct).bit_length(), inputCol="words", outputCol="features")
 
 
 def held_out_prices(products: DataFrame, items: DataFrame, folds: int = 5) -> DataFrame:
@@ -65,7 +67,7 @@ def held_out_prices(products: DataFrame, items: DataFrame, folds: int = 5) -> Da
         spark,
         [
             lambda: materialize(usual_prices(items, products).join(described, "stock_code").withColumn("fold", fold)),
-            lambda: common_words(described),
+            lambda: hashed_words(described),
         ],
     )
 

@@ -20,13 +20,15 @@ def recommend(
     products: DataFrame,
     places: int = 10,
     best_sellers: int = 20,
-    neighbours: int = 20,
+    min_confidence: float = 0.03,
 ) -> DataFrame:
     """The best `places` products for every known customer, beyond the best sellers and their own purchases.
 
-    This is an item-to-item nearest-neighbour model. Each purchase votes for the product's closest
-    `neighbours` with the chance of finding them in the same basket. Every other candidate has no
-    votes and ranks by popularity, so each customer gets a full list while candidates last.
+    This is an item-to-item nearest-neighbour model. Each purchase votes for the product's partners
+    with the chance of finding them in the same basket. A partner is any product that shared a basket
+    more than once and whose chance reaches `min_confidence`, so a product has no more of them than its
+    mean basket size divided by that. Every other candidate has no votes and ranks by popularity, so each
+    customer gets a full list while candidates last.
     """
     lines = sold_lines(invoices.dropna(subset="customer_id"), items.select("invoice_no", "stock_code").distinct())
     lines = materialize(only_goods(lines, products).select("invoice_no", "customer_id", "stock_code"))
@@ -39,13 +41,12 @@ def recommend(
     owned = lookup(purchases, numbers, ["stock_code"], "left")
 
     members = lookup(lines, numbers, ["stock_code"]).select(F.col("invoice_no").alias("basket"), "item")
-    partners = Cooccurrence(members.withColumn("weight", F.lit(1))).best_partners(neighbours + 1)
+    pairs = Cooccurrence(members.withColumn("weight", F.lit(1))).pairs(at_least=2)
     chance = (F.col("together") - 0.5) / (F.col("all_baskets") + CAUTION_BASKETS)
+    partners = lookup(pairs, catalog.select("item", "all_baskets"), ["item"]).where(chance >= min_confidence)
     # Votes are whole numbers, so their sums and the ranking do not depend on the order of rows.
     vote = F.round(1e6 * F.sqrt("baskets") * chance).cast("long")
-    votes = lookup(owned, partners.join(catalog.select("item", "all_baskets"), "item"), ["item"]).select(
-        "customer_id", F.col("other").alias("item"), vote.alias("votes")
-    )
+    votes = lookup(owned, partners, ["item"]).select("customer_id", F.col("other").alias("item"), vote.alias("votes"))
     # Among this many of the most popular candidates, `places` are sure to be new to the customer.
     depth = owned.groupBy("customer_id").agg((F.count("item") + places).alias("copies"))
     popular = expand_copies(depth).withColumnRenamed("copy_no", "item")
