@@ -1,6 +1,9 @@
 """CSV in and out, and the shared scratch folder. The damaged records are made up for the tests."""
 
 import csv
+import json
+import random
+import re
 import sqlite3
 from contextlib import closing
 from datetime import datetime
@@ -11,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shop_feed import FEED, HEADER, write_feed
-from tests.support import assert_same_rows, csv_rows, frame, lines
+from tests.support import assert_same_rows, csv_rows, frame, lines, write_tables
 from tillbook import schemas
 from tillbook.errors import TillbookError
 from tillbook.operators.profiling import table_profile
@@ -20,7 +23,7 @@ from tillbook.plans.report import read_sql_folder, run_sql_reports
 from tillbook.primitives.scratch import materialize, scratch_scope, shared_folder
 from tillbook.queries.reporting import run_user_sql_reports
 from tillbook.session import configured
-from tillbook.sources.csv_files import read_csv, read_raw_csv, save_report, write_csv
+from tillbook.sources.csv_files import read_csv, read_csv_text, read_raw_csv, save_report, write_csv
 from tillbook.sources.csv_records import read_csv_records
 from tillbook.sources.tables import read_any_table, read_feed
 
@@ -54,7 +57,7 @@ def test_large_doubles_are_written_in_plain_notation(spark, tmp_path):
     ],
 )
 def test_the_strict_reader_refuses_a_damaged_record(spark, tmp_path, record):
-    with pytest.raises(Exception, match="cannot hold the value|FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="cannot hold the value|is not a record of 8 fields"):
         read_raw_csv(spark, write_feed(tmp_path / "feed.csv", [record])).collect()
 
 
@@ -87,6 +90,72 @@ def test_damage_is_refused_also_among_multi_line_records(spark, tmp_path, text,
         read_raw_csv(spark, str(tmp_path)).collect()
 
 
+def sound_record(description):
+    return f"500001,10001,{description},2,,2.50,1,France"
+
+
+@pytest.mark.parametrize("stray", ['7" FRAME', '"OPEN', '"SHUT" EARLY'])
+def test_a_stray_quote_harms_no_other_record(spark, tmp_path, as_on_a_cluster, stray):
+    sound = ["MUG"] * 35 + ['"TWO\nLINES"'] + ['"A, B"'] * 35 + ['"THREE ""\n\n"" LINES"']
+    feed = write_feed(tmp_path / "feed.csv", map(sound_record, [stray, *sound]))
+    stored = ingest_records(read_csv_records(spark, feed, multi_line=True), str(tmp_path / "out"))
+    assert stored.read(RAW).count() == 72
+    assert_same_rows(stored.read(QUARANTINE).select("line_no", "status"), [(2, "bad_layout")])
+
+
+def test_any_mix_of_inch_marks_and_line_breaks_reads_as_in_a_standard_reader(spark, tmp_path, as_on_a_cluster):
+    def written(text):
+        return '"' + text.replace('"', '""') + '"' if re.search(r'\A"|[,\r\n]', text) else text
+
+    draw = random.Random(1)
+    rows = [["".join(draw.choices('a7"",\n\r ', k=draw.randint(1, 5))) for _ in range(3)] for _ in range(1_500)]
+    rows.append(["long", "line\n" * 10_001, '7"'])
+    for name, ending, part in (("a.csv", "\n", rows[:700]), ("b.csv", "\r\n", rows[700:])):
+        records = [",".join(map(written, row)) + ending for row in [["x", "y", "z"], *part]]
+        (tmp_path / name).write_text("".join(records), newline="")
+        assert [list(record.values()) for record in csv_rows(tmp_path / name)] == part
+    with configured(spark, SMALL_SPLITS):
+        assert_same_rows(read_csv_text(spark, str(tmp_path)), rows)
+
+
+def test_tasks_share_an_unknown_file_that_has_one_multi_line_record(spark, tmp_path):
+    feed = write_feed(tmp_path / "feed.csv", map(sound_record, ['"TWO\nLINES"', *['7" FRAME'] * 400]))
+    with configured(spark, SMALL_SPLITS):
+        tasks = read_any_table(spark, feed).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 10 and sum(count for _, count in tasks) == 401
+
+
+def test_column_types_are_inferred_from_all_rows(spark, tmp_path):
+    columns = {
+        "bigint": ["1", "-2"],
+        "decimal(38,0)": ["1", "9" * 20],
+        "double": ["1", "2.5e3"],
+        "boolean": ["True", ""],
+        "date": ["2011-02-28", ""],
+        "timestamp_ntz": ["2011-02-28", "2011-03-27 01:30:00"],
+        "string": ["2011-02-28", "2011-02-30"],
+    }
+    with (tmp_path / "table.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([columns, *zip(*columns.values(), strict=True)])
+    assert read_any_table(spark, str(tmp_path)).dtypes == [(kind, kind) for kind in columns]
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "csv"])
+@pytest.mark.parametrize(
+    "lossy", [{"customer_id": 17850.5}, {"quantity": 2.7}, {"unit_price": 4e-5}, {"line_total": 5.014}]
+)
+def test_no_format_lets_a_value_change_silently(spark, tmp_path, table_format, lossy):
+    def read_back(name, values):
+        stored = lines(spark, {}).withColumns({column: F.lit(value) for column, value in values.items()})
+        stored.write.save(str(tmp_path / name), table_format, header=True)
+        return read_any_table(spark, str(tmp_path / name), schema=schemas.STAGE_LINES).collect()
+
+    exact = {"customer_id": 1.0, "quantity": 2.0, "unit_price": 2.5, "line_total": 5.0}
+    assert_same_rows(read_back("exact", exact), lines(spark, {}))
+    with pytest.raises(Exception, match=f"{next(iter(lossy))} cannot hold the value"):
+        read_back("lossy", lossy)
+
+
 def test_a_feed_without_a_needed_column_is_refused(spark, tmp_path):
     lines(spark, {}).drop("country").write.parquet(str(tmp_path / "feed"))
     with pytest.raises(TillbookError, match="no column for country"):
@@ -173,9 +242,17 @@ def test_a_single_column_keeps_its_empty_rows(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), rows.schema), [("France",), (None,), (None,)])
 
 
-def test_the_example_sql_reports_run(spark, small_tables):
-    reports = {row.report for row in run_user_sql_reports(spark, small_tables).collect()}
-    assert reports == {"01_fees_by_month", "02_cancelled_goods", "03_customers_by_order_count"}
+def test_the_example_sql_reports(spark, tmp_path):
+    postage, refund = {"stock_code": "POST", "is_product": 0}, {"quantity": -2, "line_total": "-5.00"}
+    tables = {"customers": [{}, {"customer_id": 2}], "products": [{}, postage], "invoices": [{}]}
+    tables |= {"invoice_items": [{}, postage, postage], "cancellation_items": [refund, refund, refund | postage]}
+    found = run_user_sql_reports(spark, write_tables(tmp_path, **tables)).collect()
+    assert [(row.report, *json.loads(row.record).values()) for row in found] == [
+        ("01_fees_by_month", "2011-02", 2, 10.0),
+        ("02_cancelled_goods", "10001", "RED MUG", 4, 10.0),
+        ("03_customers_by_order_count", 0, 1),
+        ("03_customers_by_order_count", 1, 1),
+    ]
 
 
 def test_intermediate_tables_live_in_the_shared_folder_until_their_scope_ends(spark):

@@ -12,9 +12,12 @@ from pyspark.sql import types as T
 
 from tillbook.functions.text import matches
 
-# An RFC 4180 field: quoted with doubled quotes inside, or free of quotes, commas and line breaks.
 # The quantifiers are possessive, so matching takes linear time and no stack.
-FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+QUOTED_CONTENT = r'(?:[^"]++|"")*+'
+# An RFC 4180 field: quoted with doubled quotes inside, or free of quotes, commas and line breaks.
+STRICT_FIELD = rf'(?:"{QUOTED_CONTENT}"|[^",\r\n]*+)'
+# A field as spreadsheets read it: a quote that is not at its start, as in 7" FRAME, is text.
+USUAL_FIELD = rf'(?:"{QUOTED_CONTENT}"|(?!")[^,\r\n]*+)'
 
 INTEGER = "-?[0-9]+"
 PLAIN_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
@@ -27,16 +30,24 @@ def occurrences(text: Column, character: str) -> Column:
 
 def ends_inside_quotes(line: Column) -> Column:
     """Whether the line's last field begins with a quote that it does not close."""
-    open_field = r'"(?:[^"]++|"")*+'
-    return line.contains('"') & matches(line, rf'(?:(?:{open_field}"|(?!"))[^,]*+,)*+{open_field}')
+    return line.contains('"') & matches(line, rf'(?:(?:"{QUOTED_CONTENT}"|(?!"))[^,]*+,)*+"{QUOTED_CONTENT}')
+
+
+def continues_quoted_field(line: Column) -> Column:
+    """Whether the line can go on with an open field: it leaves it open, or closes it where a field may end."""
+    return matches(line, rf'{QUOTED_CONTENT}(?:"(?:\r|,(?s:.*))?)?')
 
 
-def split_record(record: Column, width: int) -> Column:
+def fields_in(record: Column, field: str = STRICT_FIELD) -> Column:
+    """The fields of a well-formed record, still quoted."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({field}),"), 1)
+
+
+def split_record(record: Column, width: int, field: str = STRICT_FIELD) -> Column:
     """The record's fields, still quoted; null unless it is well formed and has `width` of them."""
     is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
     plain_fields = F.when(occurrences(record, ",") == width - 1, F.split(record, ","))
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(is_plain, plain_fields).when(matches(record, ",".join([FIELD] * width)), quoted_fields)
+    return F.when(is_plain, plain_fields).when(matches(record, ",".join([field] * width)), fields_in(record, field))
 
 
 def unquote(field: Column) -> Column:
@@ -61,3 +72,20 @@ def convert_exactly(content: Column, data_type: T.DataType) -> Column:
         fits_scale = matches(content, rf"{INTEGER}(?:\.(?=[0-9])[0-9]{{0,{data_type.scale}}}0*)?")
         return F.when(fits_scale, content.try_cast(data_type))
     raise TypeError(f"no exact conversion from text to {data_type.simpleString()}")
+
+
+def convert_or_fail(value: Column, given: T.DataType, wanted: T.StructField) -> Column:
+    """The value in the wanted column's type. One that it cannot hold without loss fails the job.
+
+    NaN counts as null, since that is how frames with floating-point columns mark a missing number.
+    """
+    if given == wanted.dataType:
+        return value.alias(wanted.name)
+    if isinstance(given, T.FloatType | T.DoubleType):
+        value = F.when(~F.isnan(value), value)
+    converted = value.try_cast(wanted.dataType)
+    if isinstance(wanted.dataType, T.IntegralType | T.DecimalType):
+        survives = F.when(converted.try_cast(given) == value, converted)
+        converted = convert_exactly(value, wanted.dataType) if isinstance(given, T.StringType) else survives
+    refusal = F.raise_error(F.concat(F.lit(f"{wanted.name} cannot hold the value "), value.cast("string")))
+    return F.coalesce(converted, F.when(value.isNotNull(), refusal)).alias(wanted.name)

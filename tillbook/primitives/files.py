@@ -22,10 +22,14 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._conf), location
 
-    def uri(self, path: str) -> str:
-        """The path with its file system spelled out, as readers other than Spark's need it."""
+    def qualified(self, path: str) -> str:
+        """The absolute path, with its file system spelled out."""
         file_system, location = self._locate(path)
-        return file_system.makeQualified(location).toUri().toASCIIString()
+        return file_system.makeQualified(location).toString()
+
+    def uri(self, path: str) -> str:
+        """The `qualified` path with special characters escaped, as readers other than Spark's need it."""
+        return self._path(self.qualified(path)).toUri().toASCIIString()
 
     def exists(self, path: str) -> bool:
         file_system, location = self._locate(path)
@@ -36,6 +40,15 @@ class Files:
         file_system, location = self._locate(pattern)
         return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
+    def any_match(self, pattern: str) -> bool:
+        file_system, location = self._locate(pattern)
+        return bool(file_system.globStatus(location))
+
+    def remove_own(self, path: str) -> None:
+        """Remove a file or folder that the caller has made itself, in this run."""
+        file_system, location = self._locate(path)
+        file_system.delete(location, True)
+
     def make_folder(self, path: str) -> None:
         file_system, location = self._locate(path)
         file_system.mkdirs(location)
@@ -83,12 +96,11 @@ class Files:
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A new folder under `parent`, hidden from Spark's readers and removed afterwards."""
         path = f"{parent}/_pending-{uuid.uuid4().hex}"
-        file_system, location = self._locate(path)
-        file_system.mkdirs(location)
+        self.make_folder(path)
         try:
             yield path
         finally:
-            file_system.delete(location, True)
+            self.remove_own(path)
 
     def session_folder(self, parent: str) -> str:
         """A new folder under `parent` that is removed when the application ends."""

@@ -9,11 +9,12 @@ from pyspark.sql import types as T
 
 from tillbook import schemas
 from tillbook.errors import TillbookError
-from tillbook.functions.csv_fields import convert_exactly, null_if_token, split_record, unquote
+from tillbook.functions.csv_fields import USUAL_FIELD, convert_or_fail, fields_in, null_if_token, split_record, unquote
 from tillbook.functions.rows import named
+from tillbook.functions.text import matches
 from tillbook.primitives.files import Files, parent_of
 from tillbook.settings import DEFAULTS
-from tillbook.sources.csv_records import has_quoted_line_breaks, read_csv_records
+from tillbook.sources.csv_records import read_csv_records
 
 # Spark's defaults escape quotes with a backslash and trim values on writing; both lose data.
 WRITE_OPTIONS = {
@@ -33,17 +34,32 @@ READ_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+# The types that a column of unknown text may turn out to have, narrowest first, and how their values look.
+DATE, TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}", r"[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
+INFERRED_TYPES = {
+    "bigint": "[-+]?[0-9]+",
+    "decimal(38,0)": "[-+]?[0-9]+",
+    "double": r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN|-?Inf(?:inity)?",
+    "boolean": "(?i:true|false)",
+    "date": DATE,
+    "timestamp_ntz": f"{DATE}(?:{TIME})?",
+    "timestamp": f"{DATE}{TIME}(?:Z|[-+][0-9]{{2}}:?[0-9]{{2}})",
+}
+
 
-def match_columns(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
-    """Find columns whatever their spelling: ``InvoiceNo`` and ``Invoice No`` both give `invoice_no`."""
+def in_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The declared columns, whatever their spelling: ``InvoiceNo`` and ``Invoice No`` both give `invoice_no`.
+
+    A missing column is refused at once, and a value that its column cannot hold without loss when it is read.
+    """
 
     def letters(name: str) -> str:
         return re.sub("[^a-z0-9]", "", name.lower())
 
-    found = {letters(name): rows[position] for position, name in enumerate(rows.columns)}
-    if missing := [name for name in names if letters(name) not in found]:
+    found = {letters(given.name): (rows[position], given.dataType) for position, given in enumerate(rows.schema)}
+    if missing := [name for name in schema.names if letters(name) not in found]:
         raise TillbookError(f"the feed has no column for {', '.join(missing)}; it has {', '.join(rows.columns)}")
-    return {name: found[letters(name)] for name in names}
+    return rows.select(*[convert_or_fail(*found[letters(wanted.name)], wanted) for wanted in schema])
 
 
 def read_raw_csv(spark: SparkSession, path: str, null_tokens: Sequence[str] = DEFAULTS.null_tokens) -> DataFrame:
@@ -51,43 +67,52 @@ def read_raw_csv(spark: SparkSession, path: str, null_tokens: Sequence[str] = DE
 
     A malformed record, or a number that does not fit without loss, fails the read. To quarantine
     such records and go on, use `tillbook.plans.ingest`.
-
-    Spark gives a file to a single task once fields may hold line breaks. So a feed that has such
-    fields is read as lines, which are joined into records afterwards.
     """
-    text = spark.read.options(**READ_OPTIONS).csv(path)
-    if has_quoted_line_breaks(spark, path):
-        text = _fields_of(read_csv_records(spark, path, multi_line=True), text.columns)
-    columns = match_columns(text, schemas.LINE_COLUMNS)
-
-    def typed(field: T.StructField) -> Column:
-        content = null_if_token(columns[field.name], null_tokens)
-        refusal = F.raise_error(F.concat(F.lit(f"{field.name} cannot hold the value "), content))
-        return F.coalesce(convert_exactly(content, field.dataType), F.when(content.isNotNull(), refusal))
+    return in_schema(read_csv_text(spark, path, null_tokens), schemas.RAW_LINES)
 
-    return text.select(*[typed(field).alias(field.name) for field in schemas.RAW_LINES])
 
+def read_csv_text(spark: SparkSession, path: str, null_tokens: Sequence[str] = ()) -> DataFrame:
+    """A file, or a folder of files with one and the same header, as text columns. An empty field is null.
 
-def _fields_of(records: DataFrame, header: list[str]) -> DataFrame:
-    """The records below the header as text columns. Every file must have that header."""
-    fields = F.transform(split_record(F.col("record_text"), len(header)), unquote)
+    A quote opens a field only at its start, a record may span any number of lines, and blank lines are
+    skipped. Tasks share a file however it is quoted.
+    """
+    records = read_csv_records(spark, path, multi_line=True)
+    text, is_header = F.col("record_text"), F.col("line_no") == 1
+    names = F.transform(fields_in(text, USUAL_FIELD), unquote)
+    (header,) = records.where(is_header).agg(F.min_by(names, "file_name")).first()
+    if header is None:
+        raise TillbookError(f"{path} has no header")
+
+    fields = split_record(text, len(header), USUAL_FIELD)
     place = F.format_string("line %d of %s", "line_no", "file_name")
     wrong_header = F.raise_error(F.concat(place, F.lit(" is not the header of the other files")))
     malformed = F.raise_error(F.concat(place, F.lit(f" is not a record of {len(header)} fields")))
-    is_data = F.when(F.col("line_no") > 1, F.col("record_text") != "").when(fields == F.lit(header), False)
-    split = records.where(is_data.otherwise(wrong_header)).select(F.coalesce(fields, malformed).alias("fields"))
-    return split.select(*[F.get("fields", position).alias(name) for position, name in enumerate(header)])
+    is_data = F.when(~is_header, text != "").when(names == F.lit(header), False).otherwise(wrong_header)
+    split = records.where(is_data).select(F.coalesce(fields, malformed).alias("fields"))
+    contents = split.select(*[unquote(F.get("fields", position)) for position in range(len(header))])
+    contents = contents.toDF(*map(str, range(len(header))))
+    return contents.select(*[null_if_token(contents[at], ["", *null_tokens]).alias(n) for at, n in enumerate(header)])
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Files as `write_csv` makes them. A wrong header or a malformed record fails the read."""
-    return spark.read.options(**READ_OPTIONS, multiLine=True).csv(path, schema=schema)
+def with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Give each text column the first of `INFERRED_TYPES` that all its values have; else it stays text."""
+
+    def fits(text: Column, kind: str) -> Column:
+        holds = F.when(matches(text, INFERRED_TYPES[kind]), text.try_cast(kind).isNotNull()).otherwise(False)
+        return F.when(F.every(F.when(text.isNotNull(), holds)), kind)
 
+    columns = [named(name) for name in texts.columns]
+    kinds = texts.agg(*[F.coalesce(*[fits(text, kind) for kind in INFERRED_TYPES]) for text in columns]).first()
+    return texts.select(*[text.cast(kind or "string") for text, kind in zip(columns, kinds, strict=True)])
 
-def read_unknown_csv(spark: SparkSession, path: str, *, infer_types: bool) -> DataFrame:
-    """Files with the columns that their header names, as text or in types inferred from all rows."""
-    options = {"multiLine": has_quoted_line_breaks(spark, path), "inferSchema": infer_types}
-    return spark.read.options(**READ_OPTIONS, **options).csv(path)
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Files as `write_csv` makes them. One task wrote each, and one reads it, from top to bottom.
+
+    A wrong header or a malformed record fails the read. Files from elsewhere are for `read_csv_text`.
+    """
+    return spark.read.options(**READ_OPTIONS, multiLine=True).csv(path, schema=schema)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -110,16 +135,20 @@ def _printable(field: T.StructField) -> Column:
     return value
 
 
-def save_report(report: DataFrame, path: str, order: Sequence[Column | str] = ()) -> DataFrame:
+def save_report(report: DataFrame, path: str, order: Sequence[Column | str] | None = ()) -> DataFrame:
     """Replace one CSV file with the ordered report, and return the report as saved.
 
+    By default the rows are ordered by all their columns; an `order` of None keeps the order that they have.
     One task writes the file, so this is for aggregated results; `write_csv` takes any size. Readers
     see the old file until the new one is complete.
     """
     spark = report.sparkSession
-    files = Files(spark)
+    files, ordered = Files(spark), report
+    if order is None:
+        ordered, order = report.withColumn("_place", F.monotonically_increasing_id()), ["_place"]
+    ordered = ordered.repartition(1).sortWithinPartitions(*(order or report.columns)).drop("_place")
     with files.temporary_folder(parent_of(path)) as pending:
-        write_csv(report.repartition(1).sortWithinPartitions(*(order or report.columns)), f"{pending}/report")
+        write_csv(ordered, f"{pending}/report")
         (part,) = files.glob(f"{pending}/report/part-*")
         files.rename(part, path, replace=True)
     return read_csv(spark, path, report.schema)

@@ -3,20 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv_fields import ends_inside_quotes, occurrences
+from tillbook.functions.csv_fields import continues_quoted_field, ends_inside_quotes
 from tillbook.primitives.grouping import lookup
-from tillbook.primitives.ordered import Ordering, running_count, running_max
+from tillbook.primitives.ordered import Ordering, Running, running_max, running_sum
 from tillbook.primitives.scratch import materialize
 
-# A quote that stays open for more lines than this is taken to be a stray one.
-MAX_LINES_PER_RECORD = 10_000
-
 
 def read_csv_records(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
     """The records of a file, or of all files of a folder, in the schema `CSV_RECORDS`.
 
     By default every line is a record, so a stray quote cannot swallow the lines after it. With
-    `multi_line`, a quoted field may hold line breaks.
+    `multi_line`, a field that starts with a quote may hold any number of line breaks.
     """
     if not multi_line:
         return number_lines(located_lines(spark.read.text(path)))
@@ -53,18 +50,10 @@ def number_lines(located: DataFrame) -> DataFrame:
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that spans several, under the number of its first.
-
-    In well-formed CSV such a record begins and ends on a line with an odd number of quotes, and no
-    other line has one. So only those lines are put in order, and taken two by two.
-    """
-    odd = lines.where(occurrences(F.col("record_text"), '"') % 2 == 1).select("file_name", "line_no")
-    ends = Ordering(["file_name"], ["line_no"]).scan(
-        odd, inclusive=False, odd_before=running_count(), start=running_max("line_no")
-    )
-    closes = (F.col("odd_before") % 2 == 1) & (F.col("line_no") - F.col("start") < MAX_LINES_PER_RECORD)
-    spans = ends.where(closes).select("file_name", "start", F.explode(F.sequence("start", "line_no")).alias("line_no"))
-    spans, position = materialize(spans), ["file_name", "line_no"]
+    """Join the lines of each record that spans several, under the number of its first."""
+    if lines.where(ends_inside_quotes(F.col("record_text"))).isEmpty():
+        return lines
+    spans, position = materialize(_lines_of_long_records(lines)), ["file_name", "line_no"]
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "record_text")))["record_text"]
     joined = (
         lookup(lines, spans, position)
@@ -72,3 +61,34 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
         .agg(F.min("record_id").alias("record_id"), F.array_join(pieces, "\n").alias("record_text"))
     )
     return lookup(lines, spans, position, "left_anti").unionByName(joined.withColumnRenamed("start", "line_no"))
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """Each line of a record that spans several, with the `start` of that record.
+
+    A line is read twice: as the start of a record, and as the rest of a quoted field. If both readings end
+    in the same state, the line settles the state whatever came before it. Any other line keeps the state
+    or flips it. So a line begins inside quotes if the last settled state and the flips since say so, which
+    running totals can tell. Lines without a quote change nothing, and take no part.
+
+    A quoted field that never closes, or not at the end of a field, leaves its lines as they are.
+    """
+    text, opens, continues, stays = map(F.col, ("record_text", "opens", "continues", "stays"))
+    readings = (
+        lines.where(text.contains('"'))
+        .withColumns({"opens": ends_inside_quotes(text), "continues": continues_quoted_field(text)})
+        .withColumn("stays", F.when(continues, ends_inside_quotes(F.concat(F.lit('"'), text))).otherwise(opens))
+        .select("file_name", "line_no", opens, continues, stays)
+    )
+    in_file = Ordering(["file_name"], ["line_no"])
+
+    def with_earlier(ranges: DataFrame, **running: Running) -> DataFrame:
+        return materialize(in_file.accumulate(ranges, inclusive=False, **running))
+
+    flipped = with_earlier(in_file.split(readings), flips=running_sum((opens & ~stays).cast("int")))
+    settles = F.when(opens == stays, F.struct("line_no", (opens.cast("int") + F.col("flips")).alias("state")))
+    settled = with_earlier(flipped, settled=running_max(settles))
+    goes_on = ((F.zeroifnull("settled.state") + F.col("flips")) % 2 == 1) & continues
+    started = with_earlier(settled, start=running_max(F.when(opens & ~goes_on, F.col("line_no"))))
+    last_lines = started.where(goes_on & ~stays)
+    return last_lines.select("file_name", "start", F.explode(F.sequence("start", "line_no")).alias("line_no"))

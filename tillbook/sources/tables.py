@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillbook import schemas
+from tillbook.primitives.files import Files
+from tillbook.primitives.scratch import materialize
 from tillbook.settings import DEFAULTS, Settings
-from tillbook.sources.csv_files import match_columns, read_raw_csv, read_unknown_csv
+from tillbook.sources.csv_files import in_schema, read_csv_text, read_raw_csv, with_inferred_types
 from tillbook.sources.warehouse import Warehouse
 
 FEED_FORMATS = ("parquet", "csv")
@@ -43,34 +45,36 @@ def read_warehouse_tables(spark: SparkSession, data_dir: str, *names: str) -> di
     return dict(zip(names, read_tables(spark, data_dir, *names), strict=True))
 
 
-def _format_of(path: str, given: str | None) -> str:
+def _format_of(spark: SparkSession, path: str, given: str | None) -> str:
     if given not in (None, *FEED_FORMATS):
         raise ValueError(f"the format must be one of {', '.join(FEED_FORMATS)}, not {given!r}")
-    return given or ("csv" if path.lower().endswith((".csv", ".csv.gz")) else "parquet")
+    if given:
+        return given
+    is_csv = path.lower().endswith((".csv", ".csv.gz")) or Files(spark).any_match(f"{path}/*.{{csv,CSV,csv.gz}}")
+    return "csv" if is_csv else "parquet"
 
 
 def read_feed(
     spark: SparkSession, path: str, feed_format: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The raw feed in its declared schema. Without a format, the ending of the path decides."""
-    feed_format = _format_of(path, feed_format)
-    if feed_format == "parquet":
-        return read_any_table(spark, path, feed_format, schemas.RAW_LINES)
-    return read_raw_csv(spark, path, settings.null_tokens)
+    """The raw feed in its declared schema. Without a format, the ending of the path or of its files decides.
+
+    CSV is parsed once, into a scratch table, however often the feed is then read.
+    """
+    if _format_of(spark, path, feed_format) == "parquet":
+        return in_schema(spark.read.parquet(path), schemas.RAW_LINES)
+    return materialize(read_raw_csv(spark, path, settings.null_tokens))
 
 
 def read_any_table(
     spark: SparkSession, path: str, table_format: str | None = None, schema: T.StructType | None = None
 ) -> DataFrame:
-    """A table with the given schema, failing if it lacks a column; or else with the schema it turns out to have."""
-    if _format_of(path, table_format) == "csv":
-        stored = read_unknown_csv(spark, path, infer_types=schema is None)
-    else:
+    """A table in the given schema, which must hold it without loss; or else in the schema it turns out to have."""
+    if _format_of(spark, path, table_format) == "parquet":
         stored = spark.read.parquet(path)
-    if schema is None:
-        return stored
-    columns = match_columns(stored, schema.names)
-    return stored.select(*[columns[field.name].cast(field.dataType).alias(field.name) for field in schema])
+        return in_schema(stored, schema) if schema else stored
+    texts = read_csv_text(spark, path)
+    return materialize(in_schema(texts, schema)) if schema else with_inferred_types(texts)
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
