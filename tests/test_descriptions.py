@@ -4,11 +4,14 @@ import random
 import re
 import string
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations, pairwise
 
+from pyspark.sql import functions as F
+
 from tests.support import assert_same_rows, frame, stored_rows, tuples
 from tillbook.functions.text import WHITE_SPACE
-from tillbook.operators.similarity import similar_texts
+from tillbook.operators.similarity import candidate_pairs, similar_texts
 from tillbook.primitives.components import connected_components
 from tillbook.queries.products import product_code_families, similar_descriptions
 
@@ -85,3 +88,10 @@ def test_product_code_families(spark, each_tables):
     assert_same_rows(
         product_code_families(spark, each_tables), [(code, first, sizes[first]) for code, first in families.items()]
     )
+
+
+def test_a_crowded_bucket_is_shared_among_tasks_and_gives_each_pair_once(spark, as_on_a_cluster):
+    texts = spark.range(300).select("id", F.sequence(F.lit(1), F.lit(500)).alias("grams"))
+    found = candidate_pairs(texts, Fraction("0.8"), bands=4).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == list(combinations(range(300), 2))
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3

@@ -12,6 +12,8 @@ from tillbook.primitives.scratch import materialize
 from tillbook.session import run_together
 
 HASHES_PER_BAND = 8
+# A crowded bucket is cut into blocks of about this many texts, and each two blocks meet in a task of their own.
+BLOCK_TEXTS = 64
 
 
 def similar_texts(rows: DataFrame, column: str, threshold: float = 0.8, miss_rate: float = 0.003) -> DataFrame:
@@ -22,52 +24,68 @@ def similar_texts(rows: DataFrame, column: str, threshold: float = 0.8, miss_rat
 
     Two texts are compared only if they share a MinHash bucket and also one of their rarest
     trigrams. The second condition is the prefix filter (Xiao, Wang, Lin and Yu, WWW 2008). It loses
-    no pair, and it breaks up the crowded buckets of texts that merely follow one template.
+    no pair, and it spares texts that merely follow one template. Each pair is compared once.
     """
     written = spread(rows.select(column).distinct(), column)
     normalized = spread(written.select(comparable(column).alias("text")).distinct(), "text")
-    texts = materialize(normalized.withColumns({"id": F.xxhash64("text"), "grams": trigrams("text")}))
+    grams = F.transform(trigrams("text"), _as_number)
+    texts = materialize(normalized.withColumns({"id": F.xxhash64("text"), "grams": grams}))
     bands = max(1, math.ceil(math.log(miss_rate) / math.log(max(1 - threshold**HASHES_PER_BAND, miss_rate))))
-    candidates = _candidates(texts, Fraction(str(threshold)), bands)
+    candidates = spread(candidate_pairs(texts, Fraction(str(threshold)), bands), "id_a", "id_b")
 
     for side in ("a", "b"):
         renamed = texts.select(*[F.col(name).alias(f"{name}_{side}") for name in texts.columns])
         candidates = lookup(candidates, renamed, [f"id_{side}"])
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    return candidates.select(
+    # As the output of a generator, the intersection is not worked out again for each of its uses.
+    compared = candidates.withColumn("shared", F.explode(F.array(F.size(F.array_intersect("grams_a", "grams_b")))))
+    return compared.select(
         F.least("text_a", "text_b").alias(f"{column}_a"),
         F.greatest("text_a", "text_b").alias(f"{column}_b"),
-        F.try_divide(shared, F.size("grams_a") + F.size("grams_b") - shared).alias("similarity"),
+        (F.col("shared") / (F.size("grams_a") + F.size("grams_b") - F.col("shared"))).alias("similarity"),
     ).where(F.col("similarity") >= threshold)
 
 
-def _candidates(texts: DataFrame, threshold: Fraction, bands: int) -> DataFrame:
+def _as_number(gram: Column) -> Column:
+    """The three code points of a trigram, in 21 bits each."""
+    return sum(F.shiftleft(F.ascii(F.substring(gram, at + 1, 1)).cast("long"), 21 * at) for at in range(3))
+
+
+def candidate_pairs(texts: DataFrame, threshold: Fraction, bands: int) -> DataFrame:
+    """Each `id_a` and `id_b` worth comparing, once: in the first band in which they share a bucket."""
     grams = spread(texts, "id").select("id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
     hashed = grams.withColumn("gram", F.xxhash64("gram"))
     buckets, prefixes = run_together(
         texts.sparkSession,
         [lambda: materialize(_buckets(hashed, bands)), lambda: materialize(_prefixes(hashed, threshold))],
     )
-    shared_buckets = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    keyed = (
-        lookup(buckets, shared_buckets, ["bucket"], "left_semi")
-        .join(prefixes, "id")
-        .select("bucket", "id", "size", F.posexplode("prefix").alias("position", "gram"))
+    places = buckets.select("*", F.posexplode("buckets").alias("band", "bucket"))
+    shared_buckets = places.groupBy("bucket").count().where(F.col("count") > 1)
+    blocks = F.ceil(F.col("count") / BLOCK_TEXTS)
+    members = lookup(lookup(places, shared_buckets, ["bucket"]), prefixes, ["id"]).withColumns(
+        {"earlier": F.slice("buckets", 1, F.col("band")), "own": F.pmod("id", blocks)}
     )
-    # The smaller text of a pair has a larger share in common, so a shorter prefix of it is enough.
-    smaller = keyed.where(F.col("position") < _prefix_length(2 * threshold / (1 + threshold))).alias("a")
-    larger = keyed.alias("b")
+    # A text goes to each meeting of its own block with another. The smaller text of a pair is on side a.
+    meetings = members.withColumn("met", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("buckets", "count", "band")
+    cell = ["bucket", "block_a", "block_b"]
+    smaller = spread(meetings.withColumnsRenamed({"own": "block_a", "met": "block_b"}), *cell).alias("a")
+    larger = meetings.withColumnsRenamed({"own": "block_b", "met": "block_a"}).alias("b")
+
     in_order = F.struct("a.size", "a.id") < F.struct("b.size", "b.id")
     sizes_allow = F.col("a.size") / F.col("b.size") >= float(threshold)
-    pairs = smaller.join(larger, ["bucket", "gram"]).where(in_order & sizes_allow)
-    return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
+    # The smaller text has a larger share in common, so a shorter prefix of it is enough.
+    short_prefix = F.slice("a.prefix", 1, _prefix_length(2 * threshold / (1 + threshold), "a.size"))
+    first_meeting = ~F.arrays_overlap("a.earlier", "b.earlier")
+    worth_comparing = in_order & sizes_allow & first_meeting & F.arrays_overlap(short_prefix, "b.prefix")
+    return smaller.join(larger, cell).where(worth_comparing).select("a.id", "b.id").toDF("id_a", "id_b")
 
 
 def _buckets(grams: DataFrame, bands: int) -> DataFrame:
-    """Each text's bucket in each band. The trigrams lie with their text already, so nothing is shuffled."""
+    """Each text's `buckets`, one for each band. The trigrams lie with their text already, so nothing is shuffled."""
     lowest = [F.min(F.xxhash64("band", F.lit(index), "gram")) for index in range(HASHES_PER_BAND)]
     banded = grams.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    return banded.groupBy("id", "band").agg(F.xxhash64(*lowest).alias("bucket")).drop("band")
+    per_band = banded.groupBy("id", "band").agg(F.xxhash64(*lowest).alias("bucket"))
+    by_band = F.sort_array(F.collect_list(F.struct("band", "bucket")))["bucket"]
+    return per_band.groupBy("id").agg(by_band.alias("buckets"))
 
 
 def _prefixes(grams: DataFrame, threshold: Fraction) -> DataFrame:
@@ -78,6 +96,6 @@ def _prefixes(grams: DataFrame, threshold: Fraction) -> DataFrame:
     return per_text.agg(F.slice(rarest_first, 1, _prefix_length(threshold)).alias("prefix"))
 
 
-def _prefix_length(share_in_common: Fraction) -> Column:
+def _prefix_length(share_in_common: Fraction, size: str = "size") -> Column:
     may_differ = 1 - share_in_common
-    return F.expr(f"int(bigint(size) * {may_differ.numerator} div {may_differ.denominator}) + 1")
+    return F.expr(f"int(bigint({size}) * {may_differ.numerator} div {may_differ.denominator}) + 1")
