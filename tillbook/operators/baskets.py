@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.modeling import only_goods
 from tillbook.primitives.cooccurrence import MAX_WIDTH, Cooccurrence
-from tillbook.primitives.grouping import count_copies, lookup, top_per_group, union_all
+from tillbook.primitives.grouping import count_copies, lookup, spread, top_per_group, union_all
 from tillbook.primitives.scratch import materialize
 
 
@@ -22,23 +22,19 @@ def _basket_counts(members: DataFrame) -> DataFrame:
 
 def bought_together(members: DataFrame, places: int = 5, at_least: int = 2, max_width: int = MAX_WIDTH) -> DataFrame:
     """Each product's most frequent partners, with the confidence and lift of buying them too."""
-    with_itself = Cooccurrence(members, max_width).best_partners(places + 1, at_least)
+    # Only codes in enough baskets can have a partner. They are paired as numbers that ascend as the codes do.
+    common = _basket_counts(members).where(F.col("baskets") >= at_least).orderBy("item")
+    codes = materialize(common.withColumn("number", F.monotonically_increasing_id()))
+    numbered = lookup(members, codes, ["item"]).select("basket", F.col("number").alias("item"), "weight")
+    with_itself = Cooccurrence(numbered, max_width).best_partners(places + 1, at_least)
     others = with_itself.where(F.col("item") != F.col("other"))
-    counts = _basket_counts(members)
     confidence = F.col("together") / F.col("baskets")
     lift = confidence * members.agg(F.count_distinct("basket")).scalar() / F.col("other_baskets")
     return (
         top_per_group(others, ["item"], [F.desc("together"), "other"], places)
-        .join(counts, "item")
-        .join(counts.toDF("other", "other_baskets"), "other")
-        .select(
-            F.col("item").alias("stock_code"),
-            "place",
-            F.col("other").alias("other_code"),
-            "together",
-            confidence.alias("confidence"),
-            lift.alias("lift"),
-        )
+        .join(codes.toDF("stock_code", "baskets", "item"), "item")
+        .join(codes.toDF("other_code", "other_baskets", "other"), "other")
+        .select("stock_code", "place", "other_code", "together", confidence.alias("confidence"), lift.alias("lift"))
     )
 
 
@@ -71,8 +67,12 @@ def frequent_sets(
     followers = _extensions(pairs).select(F.col("codes")[0].alias("next"), F.col("extensions").alias("followers"))
 
     def grow(occurrences: DataFrame) -> DataFrame:
-        """Move each product from `rest` to `codes` in turn, keeping in `rest` what may follow it."""
-        return lookup(occurrences.withColumn("next", F.explode("rest")), followers, ["next"]).select(
+        """Move each product from `rest` to `codes` in turn, keeping in `rest` what may follow it.
+
+        The rows are dealt anew each time, so the sets of one wide basket grow in many tasks.
+        """
+        growing = spread(occurrences, "codes", "rest").withColumn("next", F.explode("rest"))
+        return lookup(growing, followers, ["next"]).select(
             F.array_append("codes", F.col("next")).alias("codes"),
             F.array_intersect("rest", "followers").alias("rest"),
             "copies",

@@ -12,12 +12,12 @@ Throughout, an item also counts as its own partner, sharing with itself all its
 import math
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import fingerprint
 from tillbook.functions.rows import rows_of
-from tillbook.primitives.grouping import lookup, spread, top_per_group, union_all
+from tillbook.primitives.grouping import count_copies, lookup, spread, top_per_group, union_all
 from tillbook.primitives.scratch import materialize
 
 MAX_WIDTH = 512
@@ -31,7 +31,7 @@ class Cooccurrence:
         narrowest, widest = widths.agg(F.zeroifnull(F.min("width")), F.zeroifnull(F.max("width"))).first()
         # If merging left every basket wide, the narrowest are paired up regardless, each by several tasks.
         limit = 2 * narrowest if merged and narrowest > max_width else max_width
-        self._merged, self._slots = merged, math.ceil(limit / max_width)
+        self._merged, self._blocks = merged, math.ceil(limit / max_width)
         self._narrow, self._classes, self._wide = members, None, None
         if widest > limit:
             wide_baskets = materialize(widths.where(F.col("width") > limit))
@@ -58,9 +58,7 @@ class Cooccurrence:
 
     def reach(self) -> DataFrame:
         """Per item, the total weight of its partners."""
-        met = _both_ways(self._links().where(F.col("in_wide") == 0)).select(
-            "item", F.col("other_weight").alias("reach")
-        )
+        met = _both_ways(self._links().where(F.col("in_wide") == 0), reach=("other_weight", "weight"))
         if self._wide is not None:
             met = union_all([met, lookup(self._classes, self._wide.reach().toDF("class", "reach"), ["class"])])
         return met.groupBy("item").agg(F.sum("reach").alias("reach"))
@@ -77,17 +75,29 @@ class Cooccurrence:
 
     @cached_property
     def _narrow_pairs(self) -> DataFrame:
-        """Each `item` <= `other` that share a narrow basket, and how many they share."""
-        left = self._narrow.withColumn("slot", F.pmod(F.xxhash64("item"), F.lit(self._slots)).cast("int"))
-        right = self._narrow.withColumnsRenamed({"item": "other", "weight": "other_weight"})
-        right = right.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(self._slots - 1))))
-        pairs = (
-            spread(left, "basket", "slot")
-            .join(right, ["basket", "slot"])
-            .where(F.col("item") <= F.col("other"))
-            .groupBy("item", "other", "weight", "other_weight")
-            .agg(F.count("*").alias("in_narrow"))
+        """Each `item` <= `other` that share a narrow basket, and how many they share.
+
+        A basket is cut into blocks of bounded width. Each block is paired with itself and with the later ones,
+        so that every pair is listed once, and equal blocks of different baskets are listed only once.
+        """
+        block = F.pmod(F.xxhash64("item"), F.lit(self._blocks)).alias("block")
+        contents = F.sort_array(F.collect_list(F.struct("item", "weight")))
+        blocks = self._narrow.groupBy("basket", block).agg(
+            contents["item"].alias("items"), contents["weight"].alias("weights")
         )
+        own = count_copies(blocks.select("items", "weights")).withColumns(
+            {"other_items": F.col("items"), "other_weights": F.col("weights")}
+        )
+        listed = _paired(own, first_other=F.col("at"))
+        if self._blocks > 1:
+            later = blocks.toDF("basket", "other_block", "other_items", "other_weights")
+            meetings = blocks.join(later, "basket").where("block < other_block").drop("basket", "block", "other_block")
+            across, in_order = _paired(count_copies(meetings), first_other=F.lit(0)), F.col("item") < F.col("other")
+            swaps = {"item": "other", "other": "item", "weight": "other_weight", "other_weight": "weight"}
+            ordered = {name: F.when(in_order, F.col(name)).otherwise(F.col(swap)) for name, swap in swaps.items()}
+            listed = listed.union(across.withColumns(ordered))
+        weights = [F.max(name).alias(name) for name in ("weight", "other_weight")]
+        pairs = listed.groupBy("item", "other").agg(*weights, F.sum("copies").alias("in_narrow"))
         return materialize(pairs) if self._merged else pairs
 
     def _links(self) -> DataFrame:
@@ -120,14 +130,17 @@ class Cooccurrence:
         return met.groupBy("item", "other").agg(F.max("together").alias("together"))
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    """Add the reverse of each pair of different items."""
+def _paired(meetings: DataFrame, first_other: Column) -> DataFrame:
+    """Pair each of `items`, which is `at` some position, with the `other_items` from position `first_other` on."""
+    each = spread(meetings, "items", "other_items").select("*", F.posexplode("items").alias("at", "item"))
+    both = each.select("*", F.posexplode("other_items").alias("other_at", "other"))
+    weights = F.get("weights", "at").alias("weight"), F.get("other_weights", "other_at").alias("other_weight")
+    return both.where(F.col("other_at") >= first_other).select("item", "other", *weights, "copies")
+
+
+def _both_ways(pairs: DataFrame, **values: tuple[str, str]) -> DataFrame:
+    """Add the reverse of each pair of different items. Each of `values` names its column for either direction."""
     item, other = F.col("item"), F.col("other")
-    directions = rows_of(
-        [
-            {"item": item, "other": other, "other_weight": F.col("other_weight")},
-            {"item": F.when(item != other, other), "other": item, "other_weight": F.col("weight")},
-        ]
-    )
-    counts = [name for name in pairs.columns if name not in ("item", "other", "weight", "other_weight")]
-    return pairs.select(directions, *counts).dropna(subset="item")
+    directions = [{"item": item, "other": other}, {"item": F.when(item != other, other), "other": item}]
+    rows = [ends | {name: F.col(pair[way]) for name, pair in values.items()} for way, ends in enumerate(directions)]
+    return pairs.select(rows_of(rows), "together").dropna(subset="item")
