@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, lines
 from tillbook.operators import quality, rule_learning
 from tillbook.operators.distributions import clipped_quantity_limits
-from tillbook.operators.rules import ERROR, Determined, Rule, Unique, sales_rules
+from tillbook.operators.rules import ERROR, Determined, Rule, Unique, rules_from_toml, sales_rules
 from tillbook.plans.validate import PASSED, quarantine
 from tillbook.queries import validation
 from tillbook.queries.directory import all_queries
@@ -114,3 +114,13 @@ def test_clipping_takes_as_many_removals_as_it_needs(spark, values_per_pass):
         ("constant", 2, 0, 0, 7.0),
     ]
     assert_same_rows(clipped_quantity_limits(items, values_per_pass=values_per_pass), expected)
+
+
+@pytest.mark.parametrize("choices", [50, 51, 200])
+def test_a_list_of_any_length_is_learned_and_applied(spark, tmp_path, choices):
+    trusted = spark.range(20 * choices).select(F.format_string("shop %03d", F.col("id") % choices).alias("shop"))
+    (tmp_path / "rules.toml").write_text(rule_learning.as_rule_file(rule_learning.propose_rules(trusted)))
+    (rule,) = [rule for rule in rules_from_toml(str(tmp_path / "rules.toml")) if rule.name == "shop_values"]
+    new = frame(spark, "shop string", [("shop 000",), (f"shop {choices - 1:03d}",), (None,), *[("shop 999",)] * 2])
+    assert_same_rows(quality.quality_report(new, [rule]).select("rows_checked", "rows_failed"), [(5, 2)])
+    assert_same_rows(quality.failing_rows(new, rule), [("shop 999",)] * 2)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.aggregates import total, total_if
 from tillbook.functions.money import percent
 from tillbook.functions.rows import rows_of
-from tillbook.operators.rules import ERROR, Determined, Rule, Unique
-from tillbook.primitives.grouping import count_copies, expand_copies, union_all
+from tillbook.operators.rules import ERROR, Determined, Listed, Rule, Unique
+from tillbook.primitives.grouping import count_copies, expand_copies, lookup, union_all
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 STATUS_COUNTS = {PASS: "passed", WARN: "warnings", FAIL: "errors"}
@@ -26,13 +26,14 @@ def _finds_copies(rules: Sequence[Rule]) -> bool:
 def quality_report(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """One row per rule, or per rule and group of `by`, with its counts, pass rate and status.
 
-    All rules share one pass over the rows; only a rule with a key of its own adds another. The
+    All rules share one pass over the rows; only a rule with a key or a list of its own adds another. The
     status follows the count, so a failure that the rounded rate hides still shows.
     """
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("give at least one rule, and each rule a name of its own")
     passes = [(_count_by_key(rows, rule.expects, by), [rule]) for rule in rules if _has_own_key(rule)]
-    if shared := [rule for rule in rules if not _has_own_key(rule)]:
+    passes += [(_count_by_value(rows, rule.expects, by), [rule]) for rule in rules if isinstance(rule.expects, Listed)]
+    if shared := [rule for rule in rules if not (_has_own_key(rule) or isinstance(rule.expects, Listed))]:
         counted = _count_by_key(rows, Unique(), by) if _finds_copies(shared) else rows.withColumn("copies", F.lit(1))
         passes.append((counted, shared))
     counts = union_all([_count_failures(counted, its_rules, by) for counted, its_rules in passes])
@@ -52,6 +53,18 @@ def _count_by_key(rows: DataFrame, expects: Unique | Determined, by: Sequence[st
     return values.groupBy(*key).agg(F.sum("copies").alias("copies"), allowed.alias("allowed"))
 
 
+def _count_by_value(rows: DataFrame, expects: Listed, by: Sequence[str]) -> DataFrame:
+    """Per value, its rows as `copies` and how many of them are `allowed`. Each value is looked up once."""
+    values = _flag_listed(count_copies(rows.select(*by, F.expr(expects.value).alias("_value"))), expects, "_listed")
+    return values.withColumn("allowed", F.when(F.col("_listed"), F.col("copies")).otherwise(0))
+
+
+def _flag_listed(rows: DataFrame, expects: Listed, flag: str) -> DataFrame:
+    """Add whether the rows' `_value` is null or on the list."""
+    allowed = rows.sparkSession.read.parquet(expects.table).toDF("_value").distinct().withColumn(flag, F.lit(True))
+    return lookup(rows, allowed, ["_value"], "left").withColumn(flag, F.coalesce(flag, F.isnull("_value")))
+
+
 def _count_failures(counted: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -> DataFrame:
     copies, surplus = F.col("copies"), total(F.col("copies") - F.col("allowed"))
     outcomes = rows_of(
@@ -91,9 +104,13 @@ def label_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         marked = union_all([counted.withColumn("_repeat", F.lit(False)), repeats.withColumn("_repeat", F.lit(True))])
     else:
         marked = rows
-    names = [
-        F.when(F.col("_repeat") if isinstance(rule.expects, Unique) else ~rule.expects, rule.name) for rule in rules
-    ]
+    names = []
+    for number, rule in enumerate(rules):
+        holds = ~F.col("_repeat") if isinstance(rule.expects, Unique) else rule.expects
+        if isinstance(holds, Listed):
+            marked = _flag_listed(marked.withColumn("_value", F.expr(holds.value)), holds, f"_listed_{number}")
+            holds = F.col(f"_listed_{number}")
+        names.append(F.when(~holds, rule.name))
     return marked.select(*rows.columns, F.concat_ws(",", *names).alias("failed_rules"))
 
 

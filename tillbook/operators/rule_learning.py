@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.functions.aggregates import total_if
-from tillbook.functions.rows import rows_of
+from tillbook.functions.rows import named, rows_of
 from tillbook.functions.text import strip, whole
 from tillbook.operators.quality import quality_report
 from tillbook.operators.rules import WARNING, rule_from_fields
-from tillbook.primitives.grouping import top_per_group
+from tillbook.primitives.grouping import lookup
+from tillbook.primitives.scratch import work_folder
 from tillbook.session import run_together
 
-# A column with more different values or shapes than this is taken to be open-ended.
-MAX_CHOICES = 50
-
-# A column's values are taken to be a closed list only if each was seen this often on average.
+# A column's values, or their shapes, are taken to be a closed list if each was seen this often on average.
 ROWS_PER_CHOICE = 20
 
+# A list of up to this many choices is spelled out in its rule. The rule for a longer one names a table.
+SPELLED_OUT = 50
+
 # Character classes by the symbol that stands for a run of them in a value's shape.
 SHAPE_CLASSES = {"9": "[0-9]", "A": "[A-Z]", "a": "[a-z]", "-": "[^0-9A-Za-z]"}
 
@@ -48,16 +49,18 @@ class Proposal:
         return {"name": self.name, **self.check, "severity": WARNING, "dimension": self.kind}
 
 
-def propose_rules(trusted: DataFrame) -> list[Proposal]:
+def propose_rules(trusted: DataFrame, lists: str | None = None) -> list[Proposal]:
     """Learn completeness, ranges, lists of values, patterns, dependencies and uniqueness.
 
     Only summaries are collected: a few figures per column or pair of columns, and short lists.
+    Longer lists are kept as tables in the new folder `lists`, by default under the shared folder.
     """
+    lists = lists or work_folder(trusted.sparkSession, "rule-lists")
     figures, choices, dependencies, distinct_rows = run_together(
         trusted.sparkSession,
         [
             lambda: _figures(trusted),
-            lambda: _choices(trusted),
+            lambda: _choices(trusted, lists),
             lambda: _dependencies(trusted),
             trusted.distinct().count,
         ],
@@ -113,9 +116,12 @@ def _column_proposals(field: T.StructField, seen: Row, rows: int, choices: dict)
     def propose(kind: str, definition: str, condition: str) -> None:
         found.append(Proposal(kind, field.name, definition, {"expects": condition}))
 
-    def closed_list(kind: str) -> list[str]:
-        listed = choices.get((field.name, kind), [])
-        return listed if seen.filled >= ROWS_PER_CHOICE * len(listed) else []
+    def closed_list(kind: str) -> Row | None:
+        listed = choices.get((field.name, kind))
+        return listed if listed and seen.filled >= ROWS_PER_CHOICE * listed.size else None
+
+    def propose_table(kind: str, definition: str, value: str, listed: Row) -> None:
+        found.append(Proposal(kind, field.name, definition, {"listed": [value, listed.table]}))
 
     if seen.filled == rows:
         propose("complete", "is never null", f"{column} IS NOT NULL")
@@ -128,11 +134,18 @@ def _column_proposals(field: T.StructField, seen: Row, rows: int, choices: dict)
         )
         if seen.trimmed:
             propose("trimmed", "has no white space at its ends", rf"{column} NOT RLIKE r'(?U)\A\s|\s\z'")
-    if values := closed_list("value"):
-        propose("values", f"is one of: {'; '.join(values)}", f"{column} IN ({', '.join(map(_literal, values))})")
-    elif shapes := closed_list("shape"):
-        pattern = "|".join("".join(f"{SHAPE_CLASSES[symbol]}+" for symbol in shape) for shape in shapes)
+    values, shapes = closed_list("value"), closed_list("shape")
+    if values and values.spelled:
+        literals = ", ".join(map(_literal, values.spelled))
+        propose("values", f"is one of: {'; '.join(values.spelled)}", f"{column} IN ({literals})")
+        return found
+    if values:
+        propose_table("values", f"is one of {values.size} listed values", column, values)
+    if shapes and shapes.spelled:
+        pattern = "|".join("".join(f"{SHAPE_CLASSES[symbol]}+" for symbol in shape) for shape in shapes.spelled)
         propose("pattern", f"matches {pattern}", f"{column} RLIKE r'{whole(pattern)}'")
+    elif shapes:
+        propose_table("pattern", f"has one of {shapes.size} listed shapes", _shape(column), shapes)
     return found
 
 
@@ -152,27 +165,32 @@ def _figures(trusted: DataFrame) -> Row:
     return trusted.agg(F.count("*").alias("*"), *map(of, trusted.schema)).first()
 
 
-def _choices(trusted: DataFrame) -> dict[tuple[str, str], list[str]]:
-    """The values and the shapes of each text column, by column and kind, where there are few."""
+def _shape(text: str) -> str:
+    """SQL for the shape of a text, in which each run of one class of characters is that class's symbol."""
+    for symbol, characters in SHAPE_CLASSES.items():
+        text = f"regexp_replace({text}, '{characters}+', '{symbol}')"
+    return text
 
-    def shape(text: Column) -> Column:
-        for symbol, characters in SHAPE_CLASSES.items():
-            text = F.regexp_replace(text, f"{characters}+", symbol)
-        return text
 
+def _choices(trusted: DataFrame, lists: str) -> dict[tuple[str, str], Row]:
+    """Store the values and the shapes of each text column.
+
+    Gives, by column and kind, the `size` of the list, its `table`, and if it is short its choices, `spelled` out.
+    """
     names = [field.name for field in trusted.schema if _is_text(field)]
     if not names:
         return {}
-    text = F.col("text")
-    kinds = rows_of([{"kind": "value", "choice": text}, {"kind": "shape", "choice": shape(text)}])
-    seen = trusted.unpivot([], names, "name", "text").dropna().distinct().select("name", kinds).distinct()
-    lists = (
-        top_per_group(seen, ["name", "kind"], ["choice"], MAX_CHOICES + 1)
-        .groupBy("name", "kind")
-        .agg(F.sort_array(F.collect_list("choice")).alias("choices"))
-        .where(F.size("choices") <= MAX_CHOICES)
-    )
-    return {(row.name, row.kind): row.choices for row in lists.collect()}
+    texts = trusted.select(F.posexplode(F.array(*map(named, names))).alias("position", "text")).dropna().distinct()
+    kinds = rows_of([{"kind": "value", "choice": F.col("text")}, {"kind": "shape", "choice": F.expr(_shape("text"))}])
+    seen, which = texts.select("position", kinds).distinct(), ["position", "kind"]
+    seen.write.partitionBy(*which).parquet(lists)
+    stored = trusted.sparkSession.read.schema(seen.schema).parquet(lists)
+    sizes = stored.groupBy(*which).agg(F.count("*").alias("size"))
+    short = lookup(stored, sizes.where(F.col("size") <= SPELLED_OUT), which, "left_semi")
+    spelled = short.groupBy(*which).agg(F.sort_array(F.collect_list("choice")).alias("spelled"))
+    table = F.concat(F.lit(lists), F.format_string("/position=%d/kind=%s", *which))
+    described = sizes.join(spelled, which, "left").withColumn("table", table)
+    return {(names[row.position], row.kind): row for row in described.collect()}
 
 
 def _dependencies(trusted: DataFrame) -> list[Proposal]:

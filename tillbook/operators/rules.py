@@ -33,6 +33,14 @@ class Determined:
     key: str
 
 
+@dataclass(frozen=True)
+class Listed:
+    """The SQL expression `value` is null, or occurs in the one column of the Parquet table at `table`."""
+
+    value: str
+    table: str
+
+
 @dataclass(frozen=True, eq=False)
 class Rule:
     """A named expectation. An error stops the pipeline; a warning is only reported.
@@ -41,7 +49,7 @@ class Rule:
     """
 
     name: str
-    expects: Column | Unique | Determined
+    expects: Column | Unique | Determined | Listed
     severity: str = ERROR
     dimension: str = "Validity"
 
@@ -73,21 +81,24 @@ def rule_from_fields(
     expects: str | None = None,
     unique: list[str] | None = None,
     determined: list[str] | None = None,
+    listed: list[str] | None = None,
     **labels: str,
 ) -> Rule:
-    """A rule from plain values. It has one of three checks, and may have a severity and a dimension.
+    """A rule from plain values. It has one of four checks, and may have a severity and a dimension.
 
-    `expects` is a Spark SQL condition, `unique` lists the columns of `Unique`, and `determined` the
-    column and the key of `Determined`.
+    `expects` is a Spark SQL condition, `unique` lists the columns of `Unique`, `determined` the
+    column and the key of `Determined`, and `listed` the value and the table of `Listed`.
     """
-    match expects, unique, determined:
-        case str(), None, None:
+    match expects, unique, determined, listed:
+        case str(), None, None, None:
             return Rule(name, F.expr(expects), **labels)
-        case None, list(), None:
+        case None, list(), None, None:
             return Rule(name, Unique(tuple(unique)), **labels)
-        case None, None, [column, key]:
+        case None, None, [column, key], None:
             return Rule(name, Determined(column, key), **labels)
-    raise TillbookError(f"rule {name} needs exactly one of expects, unique and determined")
+        case None, None, None, [value, table]:
+            return Rule(name, Listed(value, table), **labels)
+    raise TillbookError(f"rule {name} needs exactly one of expects, unique, determined and listed")
 
 
 def rules_from_toml(path: str) -> list[Rule]:
