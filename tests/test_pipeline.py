@@ -75,7 +75,7 @@ def pipeline_in(spark, folder, *more_lines):
 
 
 def saved_reports(pipeline):
-    return {name: (Path(pipeline.reports) / f"{name}.csv").read_text("utf-8").splitlines() for name in EXPECTED_REPORTS}
+    return {path.stem: path.read_text("utf-8").splitlines() for path in Path(pipeline.reports).glob("[0-9]*.csv")}
 
 
 @pytest.fixture(scope="module")
@@ -145,14 +145,33 @@ def test_a_stopped_run_resumes_from_its_stage_files(spark, tmp_path):
     [
         ("500020,10001,RED MUG,0,2011-02-15 00:00:00,2.50,1,France", "quantity_positive"),
         ("500001,10001,RED MUG,9,2011-01-31 23:59:00,2.50,,France", "1 inconsistent invoices"),
+        (f"500020,10001,RED MUG,{2**63 - 1},2011-02-15 00:00:00,99999999.9999,1,France", "too large.*invoice 500020"),
+        (f"C500020,10001,RED MUG,{-(2**63)},2011-02-15 00:00:00,2.50,1,France", "too large.*invoice C500020"),
     ],
 )
 def test_a_failed_gate_saves_its_report_and_loads_nothing(spark, tmp_path, line, complaint):
-    pipeline = pipeline_in(spark, tmp_path, line)
+    (tmp_path / "08_own.sql").write_text("SELECT 1 AS one")
+    pipeline = replace(pipeline_in(spark, tmp_path, line), sql_folder=str(tmp_path))
     with pytest.raises(GateFailed, match=complaint):
         pipeline.run().enforce()
+    assert "clean" in pipeline.finished_stages() and not list(Path(pipeline.reports).glob("0*"))
     severities = [row["severity"] for row in csv_rows(f"{pipeline.reports}/quality_report.csv")]
     assert severities == ["error"] * 8 + ["warning"] * 4
     assert not (tmp_path / "out" / "warehouse").exists()
     with pytest.raises(StageNotReady):
         pipeline.run(["report"])
+
+
+def test_a_run_stopped_by_a_users_report_resumes_in_the_report_stage(spark, tmp_path):
+    (tmp_path / "00_first.sql").write_text("SELECT customer_id FROM customers ORDER BY 1 DESC")
+    (tmp_path / "08_own.sql").write_text("SELECT misspelt FROM invoices")
+    pipeline = replace(pipeline_in(spark, tmp_path), sql_folder=str(tmp_path))
+    with pytest.raises(Exception, match="misspelt"):
+        pipeline.run()
+    assert pipeline.finished_stages() == ["clean", "validate", "load"]
+
+    (tmp_path / "08_own.sql").write_text("SELECT invoice_no FROM invoices ORDER BY country DESC, invoice_date DESC")
+    run = pipeline.resume()
+    own = {"00_first": ["customer_id", "2", "1"], "08_own": ["invoice_no", "500003", "500004", "500001", "500002"]}
+    assert saved_reports(pipeline) == EXPECTED_REPORTS | own
+    assert run.load is None and list(run.reports) == sorted(EXPECTED_REPORTS | own)

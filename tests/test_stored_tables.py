@@ -10,7 +10,7 @@ from tillbook import schemas
 from tillbook.errors import ControlTotalMismatch
 from tillbook.operators import invoices, modeling, reports, revenue
 from tillbook.operators.orders import orders
-from tillbook.plans import load, update
+from tillbook.plans import erase, item_ids, load, update
 from tillbook.plans.ledger import MonthlyLedger
 from tillbook.queries.loading import load_verify
 from tillbook.sources.tables import read_tables, read_warehouse_tables
@@ -35,14 +35,46 @@ def test_readers_see_all_old_tables_or_all_new_ones(spark, warehouse):
     assert [table.count() for table in old.values()] == [1, 1]
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
-    old = warehouse.publish({"stock": spark.range(0, 100, numPartitions=10).withColumn("units", F.lit(1))})
-    changes = frame(spark, "id long, units int", [(5, 2), (500, 3)])
+def upsert(warehouse, rows):
+    changes = frame(warehouse.spark, "id long, units int", rows)
     with warehouse.update() as draft:
         draft.upsert("stock", changes, "id", keys=changes)
-    assert_same_rows(warehouse.live()["stock"], old["stock"].where("id != 5").union(changes))
-    written = set(draft["stock"].inputFiles()) - set(old["stock"].inputFiles())
-    assert spark.read.parquet(*written).count() == 11
+    return draft
+
+
+def test_a_merge_into_unordered_input_rewrites_only_its_key_ranges(spark, warehouse):
+    items = spark.range(0, 8_000, numPartitions=40).selectExpr("printf('%06d', id % 200) AS invoice_no", "id")
+    old = warehouse.publish({"invoice_items": items})["invoice_items"]
+    changes = frame(spark, items.schema, [(f"{number:06d}", -1) for number in (100, 101, 102, 900)])
+    with warehouse.update() as draft:
+        draft.upsert("invoice_items", changes, "invoice_no", keys=changes)
+    assert_same_rows(draft["invoice_items"], old.join(changes, "invoice_no", "left_anti").union(changes))
+    assert len(old.inputFiles()) == 8 and len(set(old.inputFiles()) - set(draft["invoice_items"].inputFiles())) <= 2
+
+
+def test_a_table_without_a_key_gets_one_and_repeated_merges_add_no_folders(spark, warehouse, as_on_a_cluster):
+    warehouse.publish({"stock": spark.range(0, 100, numPartitions=10).withColumn("units", F.lit(1))})
+    drafts = [upsert(warehouse, [(5, units), (500, units)]) for units in range(20)]
+    assert len({len(draft.tables["stock"]["folders"]) for draft in drafts}) == 1
+    assert_same_rows(drafts[-1]["stock"], [(key, 19 if key in (5, 500) else 1) for key in (*range(100), 500)])
+
+
+def test_a_key_with_a_third_of_the_rows_is_stored_in_several_ranges(spark, warehouse):
+    with warehouse.update() as draft:
+        draft.replace("stock", spark.range(9_000).selectExpr("if(id % 3 = 0, 7, id) AS id", "int(id) AS units"), "id")
+    assert max(folder["rows"] for folder in draft.tables["stock"]["folders"]) < 2_000
+    assert_same_rows(upsert(warehouse, [(7, -1)])["stock"].where("id = 7"), [(7, -1)])
+
+
+def test_small_folders_are_merged_and_only_own_ones_removed(spark, warehouse):
+    earlier_run = upsert(Warehouse(spark, warehouse.root), [(0, 0)])
+    inherited = Path(warehouse.root, earlier_run.tables["stock"]["folders"][0]["path"])
+    for key in range(1, 20):
+        draft = upsert(warehouse, [(key, key)])
+    assert len(draft.tables["stock"]["folders"]) == 5
+    warehouse.discard_superseded()
+    assert_same_rows(warehouse.live()["stock"], [(key, key) for key in range(20)])
+    assert warehouse.superseded_folders() == [f"file:{inherited}"]
 
 
 def test_of_two_concurrent_updates_the_later_fails(spark, warehouse):
@@ -83,6 +115,57 @@ def test_tables_that_do_not_match_their_source_never_go_live(spark, warehouse, t
     assert not warehouse.live()
 
 
+@pytest.mark.parametrize(
+    ("builder", "change", "complaint"),
+    [
+        ("item_table", {"line_total": "999.00"}, "invoice_items_total is 1004.00, not 10.00"),
+        ("item_table", {"stock_code": "99999"}, "items_to_products on 1 rows"),
+        ("cancellation_table", {"line_total": "-1.00"}, "cancellation_items_total is -1.00, not 0.00"),
+    ],
+)
+def test_a_wrong_merge_never_goes_live(spark, warehouse, tmp_path, monkeypatch, builder, change, complaint):
+    target, build = (warehouse, str(tmp_path / "reports")), getattr(modeling, builder)
+    load.load(lines(spark, {}, {"invoice_no": "500002"}), lines(spark), *target)
+    monkeypatch.setattr(modeling, builder, lambda staged: build(lines(spark, change)))
+    with pytest.raises(ControlTotalMismatch, match=complaint):
+        load.load(lines(spark, {}), lines(spark), *target, merge=True)
+    assert warehouse.live().number == 1
+
+
+def test_item_ids_stay_when_invoices_are_appended_once(spark, warehouse):
+    stored = lines(spark, {"invoice_no": "7"}, {}, {}, {"quantity": None})
+    staged = lines(spark, {"quantity": 9}, {"invoice_no": "1"}, {"invoice_no": "1", "quantity": 1})
+    with warehouse.update() as draft:
+        assert item_ids.store_with_ids(draft, "invoice_items", stored) == 4
+        assert [item_ids.append_new_invoices(draft, "invoice_items", staged) for _ in range(2)] == [6, 6]
+    expected = [(1, "500001", None), (2, "500001", 2), (3, "500001", 2), (4, "7", 2), (5, "1", 1), (6, "1", 2)]
+    assert_same_rows(draft["invoice_items"].select("item_id", "invoice_no", "quantity"), expected)
+    with pytest.raises(ControlTotalMismatch):
+        item_ids.last_id(frame(spark, "item_id long", [(1,), (None,), (3,)]), "invoice_items")
+
+
+def test_no_file_holds_an_erased_id(spark, warehouse, tmp_path, monkeypatch):
+    lapsed, undated, idle, buyer, returner = 7001, 7002, 7003, 1, 2
+    just_before, cut_off = {"invoice_date": "2011-05-31 23:59:59"}, {"invoice_date": "2011-06-01 00:00:00"}
+    no_date = {"customer_id": undated, "invoice_date": None}
+    changes = {
+        "customers": [{"customer_id": known} for known in (lapsed, undated, idle, buyer)],
+        "invoices": [just_before | {"customer_id": lapsed}, cut_off, {"customer_id": returner}, {"customer_id": None}],
+        "cancellation_items": [no_date, no_date, cut_off | {"customer_id": returner}],
+    }
+    warehouse.publish({n: lines(spark, *rows, schema=schemas.WAREHOUSE_TABLES[n]) for n, rows in changes.items()})
+    with monkeypatch.context() as patch, pytest.raises(ControlTotalMismatch, match="lapsed_ids_left"):
+        patch.setattr(erase, "_anonymised", lambda rows, active: rows)
+        erase.erase_lapsed(warehouse, "2011-06-01", str(tmp_path / "reports"))
+
+    first_time = [("cancellation_items", 0, 2), ("customers", 3, 0), ("invoices", 0, 1)]
+    for expected in (first_time, [(name, 0, 0) for name in changes]):
+        report = erase.erase_lapsed(warehouse, "2011-06-01", str(tmp_path / "reports")).findings
+        assert_same_rows(report.select("table_name", "rows_deleted", "rows_changed"), expected)
+    on_disk = spark.read.schema(schemas.CUSTOMERS).parquet(f"{warehouse.root}/tables", recursiveFileLookup=True)
+    assert_same_rows(on_disk, [(buyer,)] * 2 + [(returner,)] * 2 + [(None,)] * 4)
+
+
 def test_control_totals_expose_a_customer_lost_to_an_inconsistent_invoice(spark, tmp_path):
     lines(spark, {}, {"customer_id": 2}).write.parquet(str(tmp_path / "staged_lines.parquet"))
     lines(spark).write.parquet(str(tmp_path / "staged_cancellations.parquet"))

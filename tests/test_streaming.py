@@ -1,18 +1,24 @@
 """What the streaming jobs show between deliveries, and how they recover from a stop."""
 
+from decimal import Decimal
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.shop_feed import FEED, write_feed
-from tests.support import assert_same_rows, frame, lines
+from tests.support import assert_same_rows, lines
 from tillbook import schemas
+from tillbook.errors import ControlTotalMismatch, StageNotReady
+from tillbook.operators import modeling
+from tillbook.streaming import job as jobs
 from tillbook.streaming.csv_folder import CsvFileIntake
 from tillbook.streaming.customers import OrderSessions, QuickReversals
 from tillbook.streaming.deliveries import DailyClose, DeliveryCleaning, DeliveryGate, InvoiceHeaders
 from tillbook.streaming.job import watch_folder
+from tillbook.streaming.loading import INCONSISTENT, WarehouseLoad
 from tillbook.streaming.revenue import MonthlyNetRevenue, TopProducts
-from tillbook.streaming.tables import AppendTable, KeyedTable
 
 CANCELLED = {"invoice_no": "C500009", "quantity": -2, "line_total": "-5.00"}
 
@@ -27,33 +33,91 @@ def deliver(job, schema, *inputs):
     return job.result()
 
 
-def stop_while_writing(monkeypatch, table, *delivery):
-    """Deliver, but have the job die when the table's files are written and not yet marked complete."""
+def stop_while_writing(monkeypatch, job, *delivery):
+    """Deliver, but have the job die when its tables are written and not yet live."""
 
-    def die(batch, rows):
-        unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        unmarked.parquet(f"{table.path}/batch-{batch:010d}")
+    def die(rows, draft, apply=job.apply):
+        apply(rows, draft)
         raise OSError("made-up outage")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
-        patch.setattr(table, "write", die)
-        deliver(*delivery)
+        patch.setattr(job, "apply", die)
+        deliver(job, *delivery)
 
 
 def test_a_repeated_micro_batch_is_written_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path))
+    job = MonthlyNetRevenue(spark, str(tmp_path))
+    micro_batch = job.plan(lines(spark, {}), lines(spark))
     for batch in (0, 1, 1):
-        table.write(batch, spark.range(batch, batch + 1))
-    assert_same_rows(table.read(), [(0,), (1,)])
-    assert_same_rows(table.before(1, spark.range(0)), [(0,)])
+        job.process(micro_batch, batch)
+    assert_same_rows(job.result(), [("2011-02", 10, 0, 10)])
+    with pytest.raises(StageNotReady, match="checkpoint"):
+        job.process(micro_batch, 0)
+
+
+@pytest.mark.parametrize(("kind", "table"), [(MonthlyNetRevenue, "invoice_totals"), (QuickReversals, "lines")])
+def test_a_small_late_batch_opens_only_the_folders_that_it_touches(spark, tmp_path, kind, table):
+    def sale(month):
+        return {"invoice_no": f"50000{month}", "invoice_date": f"2011-0{month}-10 10:00:00"}
+
+    job = kind(spark, str(tmp_path))
+    for batch, month in enumerate((1, 2, 3)):
+        job.process(job.plan(lines(spark, sale(month)), lines(spark)), batch)
+    january, _, march = job.warehouse.live().tables[table]["folders"]
+    for folder in (january, march):
+        for part in Path(job.warehouse.root, folder["path"]).glob("part-*"):
+            part.write_text("made unreadable for the test")
+    job.process(job.plan(lines(spark, sale(2)), lines(spark, CANCELLED)), 3)
+    assert job.result().count() == (3 if kind is MonthlyNetRevenue else 1)
+
+
+def test_superseded_folders_of_a_running_job_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "KEPT_VERSIONS", 2)
+    job = MonthlyNetRevenue(spark, str(tmp_path))
+    for batch in range(4):
+        job.process(job.plan(lines(spark, {}), lines(spark)), batch)
+    assert_same_rows(job.result(), [("2011-02", 20, 0, 20)])
+    assert len(list(tmp_path.glob("warehouse/tables/*/*"))) == 4 and len(list(tmp_path.glob("*/versions/*.json"))) == 2
+
+
+def test_a_backlog_is_taken_in_bounded_batches_with_state_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "BYTES_PER_TASK", 1)
+    job, schema = DeliveryCleaning(spark, str(tmp_path)), schemas.DELIVERED_LINES
+    for quantity in (1, 2):
+        lines(spark, {"quantity": quantity}, schema=schema).coalesce(1).write.parquet(f"{job.root}/in-0", mode="append")
+    assert deliver(job, schema, [{}, {"quantity": 3}]).count() == 3
+    assert job.warehouse.live().notes == {"micro_batch": 2}
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+
+
+def test_later_deliveries_add_to_the_five_tables_once(spark, tmp_path, monkeypatch):
+    job, schema = WarehouseLoad(spark, str(tmp_path)), schemas.DELIVERED_LINES
+    renamed = [{"description": "BLUE MUG", "quantity": units, "customer_id": 2} for units in (4, 6)]
+    deliver(job, schema, [{}, CANCELLED, *(change | {"batch_id": 2} for change in (*renamed, {"quantity": 0}))])
+    first = {name: rows.collect() for name, rows in job.warehouse.live().items()}
+    assert [len(first[name]) for name in (*schemas.WAREHOUSE_TABLES, "held", INCONSISTENT)] == [1] * 5 + [3, 0]
+
+    again = [change | {"batch_id": 3} for change in ({}, CANCELLED, *renamed, {"unit_price": "0"})]
+    stop_while_writing(monkeypatch, job, schema, again)
+    assert {name: rows.collect() for name, rows in job.warehouse.live().items()} == first
+    deliver(job, schema, [])
+    assert_same_rows(job.table("products"), [("10001", "BLUE MUG", 1)])
+    assert_same_rows(job.table("invoice_items").select("quantity"), [(2,), (4,), (6,)])
+    counted = "customers", "invoices", "cancellation_items", "rejected", INCONSISTENT
+    assert [job.table(name).count() for name in counted] == [2, 1, 1, 1, 1]
+
+
+def test_a_micro_batch_that_does_not_add_up_never_goes_live(spark, tmp_path, monkeypatch):
+    job = WarehouseLoad(spark, str(tmp_path))
+    monkeypatch.setattr(modeling, "item_table", lambda sales: lines(spark, {"line_total": "9"}))
+    with pytest.raises(ControlTotalMismatch, match="invoice_items_total"):
+        job.process(lines(spark, {}, schema=schemas.DELIVERED_LINES), 0)
+    assert not job.warehouse.live()
 
 
-def test_a_keyed_table_keeps_the_latest_rows_through_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2)
-    for batch, rows in enumerate([[("a", 0), ("b", 0), ("c", 0)], [("b", 1)], [("c", 2), ("d", 2)], [("d", None)]]):
-        table.write(batch, frame(spark, "key string, value int", rows))
-    assert_same_rows(table.read(), [("a", 0), ("b", 1), ("c", 2), ("d", None)])
-    assert not any("batch-0000000001" in path for path in table.read().inputFiles())
+def test_the_largest_quantity_does_not_stop_the_cleaning(spark, tmp_path):
+    cleaned = deliver(DeliveryCleaning(spark, str(tmp_path)), schemas.DELIVERED_LINES, [{"quantity": 2**63 - 1}])
+    assert cleaned.first().line_total == (2**63 - 1) * Decimal("2.5")
 
 
 def test_csv_files_are_taken_in_once(spark, tmp_path):
@@ -65,8 +129,8 @@ def test_csv_files_are_taken_in_once(spark, tmp_path):
         job.start(spark.readStream.text(str(inbox))).awaitTermination()
     ledger = job.result().withColumn("file_name", F.substring_index("file_name", "/", -1))
     assert_same_rows(ledger, [("first.csv", 4, 3, 1, 0, 12.5), ("second.csv", 0, 0, 0, 0, 0)])
-    assert_same_rows(job.quarantine.read().select("line_no", "record_text"), [(5, "too,short")])
-    assert job.raw.read().count() == 3
+    assert_same_rows(job.table("quarantine").select("line_no", "record_text"), [(5, "too,short")])
+    assert job.table("raw").count() == 3
 
 
 def test_cleaning_neither_loses_nor_doubles_lines_after_a_stop(spark, tmp_path, monkeypatch):
@@ -75,8 +139,8 @@ def test_cleaning_neither_loses_nor_doubles_lines_after_a_stop(spark, tmp_path,
     a_year_later = [
         change | {"received_at": "2012-02-10"} for change in ({"description": " RED MUG"}, {"quantity": 3}, CANCELLED)
     ]
-    stop_while_writing(monkeypatch, job.stage["clean"], job, schema, a_year_later)
-    assert job.stage["clean"].read().count() == 1
+    stop_while_writing(monkeypatch, job, schema, a_year_later)
+    assert job.table("clean").count() == 1
     stored = deliver(job, schema, []).select("disposition", "quantity", F.year("first_received_at"))
     assert_same_rows(stored, [("clean", 2, 2011), ("clean", 3, 2012), ("cancellation", -2, 2012)])
 
@@ -86,8 +150,9 @@ def test_a_faulty_delivery_is_held_whole(spark, tmp_path):
     faulty = [change | {"batch_id": 2} for change in ({}, {}, {"quantity": 0}, CANCELLED)]
     verdicts = deliver(job, schemas.DELIVERED_LINES, [{}, {"customer_id": None}, CANCELLED, *faulty])
     assert_same_rows(verdicts, [(1, 3, 2, 0, 1, True), (2, 4, 2, 1, 0, False)])
-    assert [table.read().count() for table in (*job.stage.values(), job.history)] == [2, 1, 0, 24]
-    assert_same_rows(job.held.read(), lines(spark, *faulty, schema=schemas.DELIVERED_LINES))
+    counted = "clean", "cancellation", "rejected", "quality_history"
+    assert [job.table(name).count() for name in counted] == [2, 1, 0, 24]
+    assert_same_rows(job.table("held"), lines(spark, *faulty, schema=schemas.DELIVERED_LINES))
 
 
 def test_an_invoice_turns_inconsistent(spark, tmp_path):
@@ -106,14 +171,14 @@ def test_a_closed_day_stays_closed(spark, tmp_path):
     )
     days = deliver(job, schema, [{"quantity": 8, "received_at": "2011-02-11"}])
     assert_same_rows(days.withColumn("day", F.year("day")), [(2011, 1, 5, 2, 30), (2030, 1, 5, 0, 0)])
-    assert_same_rows(job.late_lines.read().select("quantity"), [(4,), (8,)])
+    assert_same_rows(job.table("late_lines").select("quantity"), [(4,), (8,)])
 
 
 def test_a_late_line_moves_its_invoice_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     job, schema = MonthlyNetRevenue(spark, str(tmp_path)), schemas.STAGE_LINES
     assert_same_rows(deliver(job, schema, [{}], []), [("2011-02", 5, 0, 5)])
     stop_while_writing(
-        monkeypatch, job.months, job, schema, [{"invoice_date": "2011-01-31"}], [CANCELLED | {"invoice_date": None}]
+        monkeypatch, job, schema, [{"invoice_date": "2011-01-31"}], [CANCELLED | {"invoice_date": None}]
     )
     assert_same_rows(deliver(job, schema, [], []), [("2011-01", 10, 0, 10), (None, 0, -5, -5)])
 

@@ -12,12 +12,14 @@ from tillbook import schemas
 from tillbook.errors import TillbookError
 from tillbook.operators import profiling, records, rule_learning
 from tillbook.operators.rules import rules_from_toml, sales_rules
+from tillbook.plans.erase import erase_lapsed
 from tillbook.plans.ingest import ingest_records
 from tillbook.plans.load import check_constraints, check_foreign_keys, load
 from tillbook.plans.pipeline import STAGES, Pipeline
 from tillbook.plans.profile import profile_feed
 from tillbook.plans.report import read_sql_folder, run_sql_reports
 from tillbook.plans.validate import quarantine, validate
+from tillbook.primitives.files import Files
 from tillbook.queries.directory import all_queries
 from tillbook.session import build_session
 from tillbook.settings import DEFAULTS, Settings
@@ -36,6 +38,7 @@ from tillbook.streaming.csv_folder import CsvFileIntake
 from tillbook.streaming.customers import OrderSessions, QuickReversals
 from tillbook.streaming.deliveries import DailyClose, DeliveryCleaning, DeliveryGate, InvoiceHeaders
 from tillbook.streaming.job import watch_folder
+from tillbook.streaming.loading import WarehouseLoad
 from tillbook.streaming.revenue import MonthlyNetRevenue, TopProducts
 
 SHOWN_ROWS = 50
@@ -45,10 +48,11 @@ STREAM_JOBS = {
     "csv-files": (CsvFileIntake, [None]),
     "clean": (DeliveryCleaning, [schemas.DELIVERED_LINES]),
     "gate": (DeliveryGate, [schemas.DELIVERED_LINES]),
+    "load": (WarehouseLoad, [schemas.DELIVERED_LINES]),
     "headers": (InvoiceHeaders, [schemas.DELIVERED_LINES]),
     "daily-close": (DailyClose, [schemas.DELIVERED_LINES]),
-    "monthly-net": (MonthlyNetRevenue, [schemas.STAGE_LINES, schemas.STAGE_LINES]),
-    "reversals": (QuickReversals, [schemas.STAGE_LINES, schemas.STAGE_LINES]),
+    "monthly-net": (MonthlyNetRevenue, [schemas.CLEANED_LINES, schemas.CLEANED_LINES]),
+    "reversals": (QuickReversals, [schemas.CLEANED_LINES, schemas.CLEANED_LINES]),
     "top-products": (TopProducts, [schemas.INVOICE_ITEMS, schemas.CANCELLATION_ITEMS]),
     "sessions": (OrderSessions, [schemas.INVOICES]),
 }
@@ -94,7 +98,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
 
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Clean a raw feed, validate it, load it and save the reports."""
-    pipeline = Pipeline(spark, args.feed, args.output, settings, args.format, merge=args.merge)
+    pipeline = Pipeline(spark, args.feed, args.output, settings, args.format, merge=args.merge, sql_folder=args.sql)
     run = pipeline.resume() if args.resume else pipeline.run(args.stage or STAGES)
     if args.export_csv:
         pipeline.stage_files.export_csv(args.export_csv)
@@ -107,17 +111,26 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
 
 def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Validate and load stage files that were cleaned elsewhere."""
-    lines = [read_any_table(spark, path, args.format, schemas.STAGE_LINES) for path in (args.sales, args.cancellations)]
+    paths = args.sales, args.cancellations
+    lines = [read_any_table(spark, path, args.format, schemas.CLEANED_LINES) for path in paths]
     target = warehouse_in(spark, args.output), f"{args.output}/reports"
     attempt = load(*lines, *target, rules=sales_rules(settings), merge=args.merge, settings=settings)
-    attempt.quality.enforce()
-    attempt.invoices.enforce()
+    for gate in attempt.gates:
+        gate.enforce()
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Erase the ids of customers who have not traded since a cut-off."""
+    warehouse = warehouse_in(spark, args.output)
+    _show("erasure", erase_lapsed(warehouse, args.cut_off, f"{args.output}/reports").findings)
+    for folder in warehouse.superseded_folders():
+        print(f"superseded, and yours to remove: {folder}")
 
 
 def _check(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Hold any table to quality rules, by default those for clean sales."""
     rules = rules_from_toml(args.rules) if args.rules else sales_rules(settings)
-    rows = read_any_table(spark, args.table, args.format, None if args.rules else schemas.STAGE_LINES)
+    rows = read_any_table(spark, args.table, args.format, None if args.rules else schemas.CLEANED_LINES)
     verdict = validate(rows, rules, args.output)
     _show(verdict.subject, verdict.findings)
     if args.quarantine:
@@ -128,7 +141,8 @@ def _check(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 
 def _suggest(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Learn rules from a trusted table, and write them as a new rule file for `check`."""
-    proposals = rule_learning.propose_rules(read_any_table(spark, args.table, args.format))
+    lists = Files(spark).qualified(args.lists or f"{args.rules}.lists")
+    proposals = rule_learning.propose_rules(read_any_table(spark, args.table, args.format), lists)
     with open(args.rules, "x", encoding="utf-8") as file:
         file.write(rule_learning.as_rule_file(proposals))
     for proposal in proposals:
@@ -175,7 +189,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     else:
         raise TillbookError(f"{args.job} needs --products")
     streams = [
-        watch_folder(spark, folder, schema) if schema else spark.readStream.text(folder)
+        watch_folder(spark, folder, schema, bounded=not job.needs_whole_deliveries)
         for folder, schema in zip(args.inbox, inputs, strict=True)
     ]
     job.start(*streams, every=args.every).awaitTermination()
@@ -213,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     which.add_argument("--stage", choices=STAGES, action="append", help="run only this stage; may be repeated")
     which.add_argument("--resume", action="store_true", help="skip the stages that a stopped run finished")
     options.add_argument("--merge", action="store_true", help="merge into the live tables instead of replacing them")
+    options.add_argument("--sql", metavar="FOLDER", help="numbered SQL files to run along with the standard reports")
     options.add_argument("--export-csv", metavar="FOLDER", help="also hand the stage files over as CSV")
 
     options = command("load", _load, sales="staged sales", cancellations="staged cancellations", output=output)
@@ -222,7 +237,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--rules", metavar="TOML", help="rules of your own")
     options.add_argument("--quarantine", action="store_true", help="split off failing rows, under rows/, and go on")
 
-    command("suggest", _suggest, configurable=False, table="Parquet or headed CSV", rules="the TOML file to create")
+    options = command("suggest", _suggest, configurable=False, table="Parquet or headed CSV", rules="a new TOML file")
+    options.add_argument("--lists", metavar="FOLDER", help="new folder for long lists; by default RULES.lists")
+
+    command("erase", _erase, configurable=False, output="the output of `run`", cut_off="such as 2011-06-01")
 
     command("verify", _verify, configurable=False, data_dir=data_dir, output="folder for the findings")
 

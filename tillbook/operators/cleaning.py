@@ -16,7 +16,7 @@ CLEAN, CANCELLATION, REJECTED = "clean", "cancellation", "rejected"
 RECOVERED = "recovered"
 MISSING_DESCRIPTION = "missing_description"
 
-STAGE_SCHEMAS = {CLEAN: schemas.STAGE_LINES, CANCELLATION: schemas.STAGE_LINES, REJECTED: schemas.REJECTED_LINES}
+STAGE_SCHEMAS = {CLEAN: schemas.CLEANED_LINES, CANCELLATION: schemas.CLEANED_LINES, REJECTED: schemas.REJECTED_LINES}
 
 
 def normalize(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +55,7 @@ def classify(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return lines.withColumn("reject_reason", F.when(~cancels, reject_reason(settings))).select(
         *lines.columns,
         F.col("customer_id").isNotNull().alias("has_customer"),
-        F.when(kept, line_amount().cast(schemas.MONEY)).alias("line_total"),
+        F.when(kept, line_amount().cast(schemas.LINE_AMOUNT)).alias("line_total"),
         F.when(kept, month_of("invoice_date")).alias("invoice_month"),
         F.when(cancels, CANCELLATION).when(kept, CLEAN).otherwise(REJECTED).alias("disposition"),
         "reject_reason",

@@ -13,6 +13,8 @@ from tillbook.primitives.grouping import count_copies, lookup, union_all
 
 Tables = Mapping[str, DataFrame]
 
+PRIMARY_KEYS = {"customers": "customer_id", "products": "stock_code", "invoices": "invoice_no"}
+
 # Constraint name: referring table, key, referred table. Cancellations refer to nothing.
 FOREIGN_KEYS = {
     "items_to_invoices": ("invoice_items", "invoice_no", "invoices"),
@@ -93,23 +95,49 @@ def control_totals(stored: Tables, sales: DataFrame, cancellations: DataFrame) -
 
     The expected figures come straight from the lines, so they also check how the tables were built.
     """
+    return _compare_totals(stored, _staged_rows(sales, cancellations))
+
+
+def merge_totals(stored: Tables, before: Tables, sales: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """The `control_totals` of a merge: what was there before, less the replaced items, plus what is new."""
+    staged, cancelled = _staged_rows(sales, cancellations), before["cancellation_items"]
+    kept_items = lookup(before["invoice_items"], staged["invoices"], ["invoice_no"], "left_anti")
+    expected = {
+        table: before[table].select(key).union(staged[table].join(before[table], key, "left_anti"))
+        for table, key in PRIMARY_KEYS.items()
+    }
+    expected["invoice_items"] = union_all([kept_items, sales])
+    expected["cancellation_items"] = cancelled.union(cancellations.select(*cancelled.columns).exceptAll(cancelled))
+    return _compare_totals(stored, expected)
+
+
+def _staged_rows(sales: DataFrame, cancellations: DataFrame) -> dict[str, DataFrame]:
+    """For each table, as many rows as the stage files call for. Each key is read by a scan of its own column."""
+    keys = {table: sales.select(key).dropna().distinct() for table, key in PRIMARY_KEYS.items()}
+    return keys | {"invoice_items": sales, "cancellation_items": cancellations}
+
+
+def _compare_totals(actual: Tables, expected: Tables) -> DataFrame:
+    sides = {"actual": actual, "expected": expected}
+
+    def amounts(side: str, table: str) -> DataFrame:
+        amount = F.lit(None) if table in PRIMARY_KEYS else F.col("line_total")
+        return sides[side][table].select(F.lit(f"{side} {table}").alias("part"), amount.alias("amount"))
+
+    def check(table: str, figure: str) -> dict:
+        found = {side: total_if(F.col("part") == f"{side} {table}", F.col(figure)) for side in sides}
+        return {"check_name": f"{table}_{figure}"} | {side: v.cast(schemas.MONEY_SUM) for side, v in found.items()}
+
+    parts = union_all([amounts(side, table) for side in sides for table in expected])
+    sums = parts.groupBy("part").agg(F.count("*").alias("rows"), F.sum("amount").alias("total"))
+    checks = [check(table, "rows") for table in expected]
+    checks += [check(table, "total") for table in expected if table not in PRIMARY_KEYS]
+    return sums.select(rows_of(checks)).withColumn("ok", F.col("actual").eqNullSafe(F.col("expected")))
+
 
-    def figures(rows: DataFrame, side: str, **values: Column) -> DataFrame:
-        return rows.select(rows_of({"check_name": n, side: v.cast(schemas.MONEY_SUM)} for n, v in values.items()))
-
-    def line_figures(table: str) -> dict[str, Column]:
-        return {f"{table}_rows": F.count("*"), f"{table}_total": total("line_total")}
-
-    keys = {"customers": "customer_id", "products": "stock_code", "invoices": "invoice_no"}
-    key_counts = {f"{table}_rows": F.count_distinct(key) for table, key in keys.items()}
-    sides = [
-        figures(sales, "expected", **key_counts, **line_figures("invoice_items")),
-        figures(cancellations, "expected", **line_figures("cancellation_items")),
-        *[figures(stored[table], "actual", **{f"{table}_rows": F.count("*")}) for table in keys],
-        *[figures(stored[table], "actual", **line_figures(table)) for table in ("invoice_items", "cancellation_items")],
-    ]
-    paired = union_all(sides).groupBy("check_name").agg(*[F.max(side).alias(side) for side in ("actual", "expected")])
-    return paired.withColumn("ok", F.col("actual").eqNullSafe(F.col("expected")))
+def unstorable_amounts(lines: DataFrame) -> DataFrame:
+    """The lines whose total has more digits than the stored tables hold."""
+    return lines.where(F.col("line_total").isNotNull() & F.col("line_total").try_cast(schemas.MONEY).isNull())
 
 
 def diff_items(staged: DataFrame, stored_items: DataFrame) -> DataFrame:

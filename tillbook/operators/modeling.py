@@ -1,11 +1,13 @@
 """The five normalised tables, built from stage files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.operators import invoices
-from tillbook.primitives.grouping import lookup, most_frequent
+from tillbook.primitives.grouping import lookup, most_frequent, union_all
 from tillbook.settings import DEFAULTS, Settings
 
 
@@ -60,6 +62,11 @@ def warehouse_tables(
     }
 
 
+def stacked(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every row of the tables under its `table_name`, with null in the columns that its table lacks."""
+    return union_all([rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()])
+
+
 def goods(products: DataFrame) -> DataFrame:
     """The real products. The stored flag decides, since it may have been set by hand."""
     return products.where(F.col("is_product") == 1).select("stock_code", "description")

@@ -5,33 +5,41 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillbook import schemas
 from tillbook.errors import ControlTotalMismatch
 from tillbook.operators import integrity, invoices, modeling
 from tillbook.operators.rules import Rule
 from tillbook.plans.update import merge_stage_files
 from tillbook.plans.validate import validate
 from tillbook.plans.verdicts import Verdict
+from tillbook.primitives.grouping import union_all
 from tillbook.primitives.scratch import materialize
 from tillbook.session import run_together
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.csv_files import save_report
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Version, Warehouse
 
 StepListener = Callable[[str], None]
 
 
 @dataclass(frozen=True)
 class Load:
-    """The verdicts of one attempt. `quality` is absent without rules; only rebuilt tables have `totals`."""
+    """The verdicts of one attempt. `quality` is absent without rules, and `totals` if a gate refused it."""
 
     quality: Verdict | None
     invoices: Verdict
+    amounts: Verdict
     totals: Verdict | None = None
 
+    @property
+    def gates(self) -> list[Verdict]:
+        return [gate for gate in (self.quality, self.invoices, self.amounts) if gate]
+
     @property
     def published(self) -> bool:
-        return self.invoices.passed and (self.quality is None or self.quality.passed)
+        return all(gate.passed for gate in self.gates)
 
 
 def load(
@@ -52,18 +60,24 @@ def load(
     One whose tables do not match their sources raises `ControlTotalMismatch` and never goes live.
     """
     spark = warehouse.spark
-    quality, summaries = run_together(
+    quality, summaries, amounts = run_together(
         spark,
-        [lambda: validate(sales, rules, reports) if rules else None, lambda: materialize(invoices.summarize(sales))],
+        [
+            lambda: validate(sales, rules, reports) if rules else None,
+            lambda: materialize(invoices.summarize(sales)),
+            lambda: check_amounts(union_all([sales, cancellations]), reports),
+        ],
     )
-    attempt = Load(quality, check_invoices(summaries, reports, settings))
+    attempt = Load(quality, check_invoices(summaries, reports, settings), amounts)
     if not attempt.published:
         return attempt
 
+    as_stored = F.col("line_total").cast(schemas.MONEY)
+    sales, cancellations = (lines.withColumn("line_total", as_stored) for lines in (sales, cancellations))
     with warehouse.update(keep_tables=merge) as draft:
-        if draft.tables:
+        if before := dict(draft):
             merge_stage_files(draft, sales, cancellations, settings)
-            return attempt
+            return replace(attempt, totals=verify_merge(draft, before, sales, cancellations, reports))
 
         def store(name: str, rows: DataFrame) -> None:
             on_step(f"store {name}")
@@ -83,7 +97,7 @@ def verify(stored: integrity.Tables, sales: DataFrame, cancellations: DataFrame,
     totals, references, *_ = run_together(
         sales.sparkSession,
         [
-            lambda: check_totals(stored, sales, cancellations, reports),
+            lambda: judge_totals(integrity.control_totals(stored, sales, cancellations), reports),
             lambda: check_foreign_keys(stored, reports),
             lambda: check_constraints(stored, reports),
             lambda: save_product_split(stored["products"], reports),
@@ -93,6 +107,30 @@ def verify(stored: integrity.Tables, sales: DataFrame, cancellations: DataFrame,
     return totals.enforce(ControlTotalMismatch)
 
 
+def verify_merge(
+    merged: Version, before: integrity.Tables, sales: DataFrame, cancellations: DataFrame, reports: str
+) -> Verdict:
+    """Raise unless the totals of a merge add up and the references of the rows that it touched hold."""
+    touched = {name: merged.matching(name, sales) for name in ("invoices", "invoice_items")}
+    totals, references = run_together(
+        merged.spark,
+        [
+            lambda: judge_totals(integrity.merge_totals(merged, before, sales, cancellations), reports),
+            lambda: check_foreign_keys({**merged, **touched}, reports),
+        ],
+    )
+    references.enforce(ControlTotalMismatch)
+    return totals.enforce(ControlTotalMismatch)
+
+
+def check_amounts(lines: DataFrame, reports: str) -> Verdict:
+    """The amount gate: it fails if a line total is too large to be stored. Those lines are its findings."""
+    too_large = integrity.unstorable_amounts(lines)
+    count, example = too_large.agg(F.count("*"), F.min("invoice_no")).first()
+    failures = [f"{count} line totals are too large to store, as on invoice {example}"] if count else []
+    return Verdict("storable_amounts", too_large, failures).record(reports)
+
+
 def check_invoices(summaries: DataFrame, reports: str, settings: Settings = DEFAULTS) -> Verdict:
     """The invoice gate: it fails if the lines of any invoice disagree on customer, country or time."""
     counts = save_report(invoices.consistency_counts(summaries, settings), f"{reports}/invoice_consistency.csv")
@@ -101,9 +139,8 @@ def check_invoices(summaries: DataFrame, reports: str, settings: Settings = DEFA
     return Verdict("invoice_consistency", counts, failures, figures).record(reports)
 
 
-def check_totals(stored: integrity.Tables, sales: DataFrame, cancellations: DataFrame, reports: str) -> Verdict:
-    """Fails if a stored row count or amount differs from that of the stage files."""
-    totals = integrity.control_totals(stored, sales, cancellations)
+def judge_totals(totals: DataFrame, reports: str) -> Verdict:
+    """Fails if a stored row count or amount differs from what the control totals expect."""
     saved = save_report(totals, f"{reports}/control_totals.csv", ["check_name"])
     wrong = [f"{row.check_name} is {row.actual}, not {row.expected}" for row in saved.collect() if not row.ok]
     return Verdict("control_totals", saved, wrong).record(reports)

@@ -12,7 +12,7 @@ from tillbook.operators.cleaning import CANCELLATION, CLEAN
 from tillbook.operators.rules import sales_rules
 from tillbook.plans.clean import StageFiles, clean_feed
 from tillbook.plans.load import Load, StepListener, load
-from tillbook.plans.report import run_standard_reports
+from tillbook.plans.report import read_sql_folder, run_standard_reports
 from tillbook.plans.validate import validate
 from tillbook.plans.verdicts import Verdict
 from tillbook.primitives.files import Files
@@ -41,7 +41,7 @@ class Run:
 
     @property
     def gates(self) -> list[Verdict]:
-        return [gate for gate in (self.quality, self.load and self.load.invoices) if gate]
+        return [gate for gate in (self.quality, *(self.load.gates if self.load else ())) if gate]
 
     @property
     def passed(self) -> bool:
@@ -61,6 +61,7 @@ class Pipeline:
     Stages hand over only through stored files, and ``progress.json`` records which have finished.
     A stage refuses to start unless all before it have, so nothing is loaded after a failed gate.
     With `merge`, the feed is applied to the live tables instead of replacing them.
+    The numbered SQL files of `sql_folder` run in the report stage, along with the standard reports.
     `on_step` hears of each stage and table as it begins, and can stop the run by raising.
     """
 
@@ -71,6 +72,7 @@ class Pipeline:
     feed_format: str | None = None
     merge: bool = False
     on_step: StepListener = log_step
+    sql_folder: str | None = None
 
     @property
     def stage_files(self) -> StageFiles:
@@ -142,4 +144,5 @@ class Pipeline:
                     *lines, self.warehouse, self.reports, merge=self.merge, settings=self.settings, on_step=self.on_step
                 )
             case "report":
-                run.reports = run_standard_reports(self.spark, dict(self.warehouse.live()), self.reports)
+                statements = read_sql_folder(self.spark, self.sql_folder) if self.sql_folder else {}
+                run.reports = run_standard_reports(self.spark, dict(self.warehouse.live()), self.reports, statements)

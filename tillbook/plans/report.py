@@ -54,17 +54,29 @@ STANDARD_REPORTS = (
 )
 
 
-def run_standard_reports(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def run_standard_reports(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, statements: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
     """Run the reports in name order, save each as ``<name>.csv``, and return them as saved.
 
     The items are summed once per invoice and once per code. All seven reports start from those sums.
+    A user's SQL `statements` take their turn by name too, and one with a standard report's name replaces
+    it. Each becomes one file, so results that are not aggregated are better left to `run_sql_reports`.
     """
+
+    def save_statement(name: str) -> DataFrame:
+        return save_report(spark.sql(statements[name]), f"{folder}/{name}.csv", order=None)
+
+    if statements:
+        _expose(spark, tables)
     items = tables["invoice_items"]
     sums = {"orders": orders(tables["invoices"], items), "codes": reports.totals_by_code(items)}
     with scratch_scope(spark):
         stored_sums = run_together(spark, [partial(materialize, rows) for rows in sums.values()])
         inputs = {**tables, **dict(zip(sums, stored_sums, strict=True))}
-        return {report.name: report.save(inputs, folder) for report in STANDARD_REPORTS}
+        steps = {report.name: partial(report.save, inputs, folder) for report in STANDARD_REPORTS}
+        steps |= {name: partial(save_statement, name) for name in statements or ()}
+        return {name: steps[name]() for name in sorted(steps)}
 
 
 def read_sql_folder(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -85,12 +97,16 @@ def run_sql_reports(
     have any size, so each is saved as a folder ``<name>`` of CSV files, whose names follow the
     query's row order.
     """
-    register_strftime(spark)
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+    _expose(spark, tables)
     saved = {}
     for name in sorted(statements):
         result = spark.sql(statements[name])
         write_csv(result, f"{folder}/{name}")
         saved[name] = read_csv(spark, f"{folder}/{name}", result.schema)
     return saved
+
+
+def _expose(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+    register_strftime(spark)
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)

@@ -36,7 +36,7 @@ def merge_stage_files(draft: Draft, sales: DataFrame, cancellations: DataFrame,
 
 def upsert_invoices(draft: Draft, sales: DataFrame) -> DataFrame:
     """Merge the staged headers and add their new customers. Returns the headers with their `action`."""
-    changes = materialize(merging.invoice_changes(draft["invoices"], sales))
+    changes = materialize(merging.invoice_changes(draft.matching("invoices", sales), sales))
     new_customers = modeling.customer_table(changes).join(draft["customers"], "customer_id", "left_anti")
     merged, _ = run_together(
         draft.spark,
@@ -47,7 +47,7 @@ def upsert_invoices(draft: Draft, sales: DataFrame) -> DataFrame:
 
 def upsert_products(draft: Draft, sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the staged codes and descriptions. Returns the products with their `action`."""
-    changes = materialize(merging.product_changes(draft["products"], sales, settings))
+    changes = materialize(merging.product_changes(draft.matching("products", sales), sales, settings))
     merged = _apply(draft, "products", changes, "stock_code")
     rows, codes = draft["products"].agg(F.count("*"), F.count_distinct("stock_code")).first()
     if rows != codes:
@@ -64,7 +64,7 @@ def _apply(draft: Draft, table: str, changes: DataFrame, key: str) -> DataFrame:
 def replace_items(draft: Draft, sales: DataFrame) -> DataFrame:
     """Replace whole invoices, since items have no key. Returns each stored invoice's totals and `origin`."""
     old = draft["invoice_items"]
-    changes = materialize(merging.item_changes(old, sales))
+    changes = materialize(merging.item_changes(draft.matching("invoice_items", sales), sales))
     draft.upsert("invoice_items", modeling.item_table(sales), "invoice_no", keys=changes)
     new = draft["invoice_items"]
     growth = changes.agg(F.zeroifnull(F.sum(F.col("staged_lines") - F.col("dropped_lines"))))

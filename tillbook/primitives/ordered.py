@@ -6,11 +6,13 @@ range is scanned on its own, and a group that crosses a boundary is handed what
 in earlier ranges.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillbook.primitives.grouping import lookup, union_all
 from tillbook.primitives.scratch import materialize
@@ -100,3 +102,14 @@ def latest_at_or_before(probes: DataFrame, events: DataFrame, keys: Sequence[str
     timeline = Ordering(keys, [time, F.col("_event").asc_nulls_last()])
     scanned = timeline.scan(union_all([marks, moments]), latest=running_max("_event"))
     return lookup(probes, scanned.where(F.col("_event").isNull()).drop("_event"), on, "left")
+
+
+def count_at_most(ascending: Sequence[str | int], value: Column, kind: T.DataType) -> Column:
+    """How many of the constants do not exceed the value, by binary search."""
+    constants = F.from_json(F.lit(json.dumps(list(ascending))), T.ArrayType(kind))
+    steps = F.lit([2**power for power in range(len(ascending).bit_length(), -1, -1)])
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(constants, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance).alias("count_at_most")

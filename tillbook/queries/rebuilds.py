@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from dataclasses import replace
+from importlib.resources import as_file, files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from tillbook.plans.pipeline import Pipeline
 from tillbook.plans.report import MONTHLY_NET_REPORT
 from tillbook.primitives.grouping import union_all
 from tillbook.primitives.scratch import work_folder
-from tillbook.queries.results import as_doubles
+from tillbook.queries.results import as_doubles, labelled, report_rows
 from tillbook.sources.tables import table_path
 
+REPORT_ROW_COLUMNS = "feed string, report string, row_no int, label string, amount double"
 MONTHLY_NET_COLUMNS = "month string, gross_revenue double, cancellations double, net_revenue double"
 
 
@@ -52,6 +54,22 @@ def rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(figures)
 
 
+def rebuild_with_user_reports(spark: SparkSession, data_dir: str, sql_folder: str | None = None) -> DataFrame:
+    """Rebuild from each of two feeds with a folder of SQL reports, and return the rows of all saved reports.
+
+    By default the folder adds revenue by hour and cancellations by code. A feed that a gate stops saves no
+    report, and gives the one row ``stopped``.
+    """
+    outcomes = []
+    with as_file(files(__package__) / "rebuild_reports") as examples:
+        for feed in ("raw_lines", "arriving_lines"):
+            places = table_path(data_dir, feed), work_folder(spark, "rebuild")
+            run = Pipeline(spark, *places, sql_folder=sql_folder or f"file:{examples}").run()
+            stopped = spark.range(1).selectExpr("'stopped' AS report", "0 AS row_no")
+            outcomes.append(labelled(report_rows(run.reports) if run.passed else stopped, feed=feed))
+    return union_all(outcomes).to(T.StructType.fromDDL(REPORT_ROW_COLUMNS))
+
+
 def resume_stopped_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: interrupt a rebuild twice, resume it, and return its saved monthly net report.
 

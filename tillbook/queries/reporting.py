@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import reports
 from tillbook.operators.orders import orders
-from tillbook.plans.report import STANDARD_REPORTS, read_sql_folder, run_sql_reports, run_standard_reports
+from tillbook.plans.report import read_sql_folder, run_sql_reports, run_standard_reports
 from tillbook.primitives.grouping import union_all
 from tillbook.primitives.scratch import work_folder
-from tillbook.queries.results import as_doubles, labelled
+from tillbook.queries.results import as_doubles, labelled, report_rows
 from tillbook.sources.tables import read_tables, read_warehouse_tables
 
 
@@ -55,19 +55,7 @@ def report_top_products_net(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_report_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all standard reports, and return the label and amount of every row of the files, in file order."""
     saved = run_standard_reports(spark, read_warehouse_tables(spark, data_dir), work_folder(spark, "reports"))
-    # One task reads a saved report from top to bottom, so the ids count its rows from 0.
-    row_no = (F.monotonically_increasing_id() + 1).cast("int")
-    return union_all(
-        [
-            saved[report.name].select(
-                F.lit(report.name).alias("report"),
-                row_no.alias("row_no"),
-                F.col(report.label).cast("string").alias("label"),
-                F.col(report.amount).cast("double").alias("amount"),
-            )
-            for report in STANDARD_REPORTS
-        ]
-    )
+    return report_rows(saved)
 
 
 def run_user_sql_reports(spark: SparkSession, data_dir: str, sql_folder: str | None = None) -> DataFrame:

@@ -1,9 +1,14 @@
 """Shaping the results of queries."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillbook.plans.report import STANDARD_REPORTS
+from tillbook.primitives.grouping import union_all
+
 
 def as_doubles(result: DataFrame) -> DataFrame:
     """The result with its decimal columns as doubles, which every client can read."""
@@ -14,3 +19,24 @@ def as_doubles(result: DataFrame) -> DataFrame:
 def labelled(result: DataFrame, **labels: object) -> DataFrame:
     """The result with constant columns in front, to tell it from others in a union."""
     return result.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
+
+
+def report_rows(saved: Mapping[str, DataFrame]) -> DataFrame:
+    """The `label` and `amount` of every row of saved reports, with its `row_no` in the file.
+
+    The label is the first column. The amount is a standard report's main one, and else the last column.
+    """
+    amounts = {report.name: report.amount for report in STANDARD_REPORTS}
+    # One task reads a saved report from top to bottom, so the ids count its rows from 0.
+    row_no = (F.monotonically_increasing_id() + 1).cast("int")
+    return union_all(
+        [
+            rows.select(
+                F.lit(name).alias("report"),
+                row_no.alias("row_no"),
+                rows[0].cast("string").alias("label"),
+                rows[amounts.get(name, rows.columns[-1])].cast("double").alias("amount"),
+            )
+            for name, rows in saved.items()
+        ]
+    )

@@ -9,6 +9,7 @@ from tillbook.sources.tables import read_table, read_tables
 from tillbook.streaming.csv_folder import RecordIntake
 from tillbook.streaming.customers import OrderSessions, QuickReversals
 from tillbook.streaming.deliveries import DailyClose, DeliveryCleaning, DeliveryGate, InvoiceHeaders
+from tillbook.streaming.loading import WarehouseLoad
 from tillbook.streaming.replay import in_order_of, replay, scattered
 from tillbook.streaming.revenue import MonthlyNetRevenue, TopProducts
 
@@ -40,6 +41,14 @@ def stream_gate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(DeliveryGate(spark, work_folder(spark, "delivery-gate")), [deliveries])
 
 
+def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, gate and load deliveries as they come, and return every row of the five tables."""
+    deliveries = scattered(read_table(spark, data_dir, "arriving_lines"), "batch_id")
+    stored = replay(WarehouseLoad(spark, work_folder(spark, "streamed-load")), [deliveries])
+    columns = dict.fromkeys([*schemas.INVOICES.names, *schemas.PRODUCTS.names, *schemas.INVOICE_ITEMS.names])
+    return as_doubles(stored.select("table_name", *columns))
+
+
 def stream_invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build invoice headers from lines that come in pieces, and flag those whose lines disagree."""
     return as_doubles(replay(InvoiceHeaders(spark, work_folder(spark, "headers")), _as_received(spark, data_dir)))

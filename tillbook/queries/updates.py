@@ -1,14 +1,18 @@
 """Applying the stage files to a stored copy of the tables instead of rebuilding them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import integrity, merging
+from tillbook import schemas
+from tillbook.operators import integrity, merging, modeling
 from tillbook.operators.rules import sales_rules
-from tillbook.plans import update
+from tillbook.plans import erase, item_ids, update
 from tillbook.plans.load import load
 from tillbook.primitives.scratch import work_folder
 from tillbook.queries.results import as_doubles
+from tillbook.session import run_together
 from tillbook.sources.tables import read_table, read_tables, read_warehouse_tables
 from tillbook.sources.warehouse import Warehouse
 
@@ -70,3 +74,29 @@ def repair_stored_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend the references that hand edits broke; return each missing key with its rows and the remedy."""
     with _copy_of(spark, data_dir, "customers", "products", "invoices", "invoice_items").update() as draft:
         return update.repair_references(draft)
+
+
+def assign_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both item tables with gapless ids, append the new staged invoices, and return every line."""
+    warehouse = Warehouse(spark, work_folder(spark, "item-ids"))
+    stage_files = {"invoice_items": "staged_lines", "cancellation_items": "staged_cancellations"}
+    with warehouse.update() as draft:
+        stores = [partial(item_ids.store_with_ids, draft, t, read_table(spark, data_dir, t)) for t in stage_files]
+        last_ids = run_together(spark, stores)
+    with warehouse.update() as draft:
+        staged = zip(stage_files, read_tables(spark, data_dir, *stage_files.values()), strict=True)
+        run_together(spark, [partial(item_ids.append_new_invoices, draft, table, lines) for table, lines in staged])
+    marked = {
+        table: draft[table].withColumn("appended", F.col("item_id") > last_id)
+        for table, last_id in zip(stage_files, last_ids, strict=True)
+    }
+    columns = "table_name", "item_id", *schemas.CANCELLATION_ITEMS.names, "appended"
+    return as_doubles(modeling.stacked(marked).select(*columns))
+
+
+def erase_lapsed_customers(spark: SparkSession, data_dir: str, cut_off: str = "2011-06-01 00:00:00") -> DataFrame:
+    """Erase the ids that have not traded since the cut-off; return every row of the three tables that hold ids."""
+    warehouse = _copy_of(spark, data_dir, "customers", *erase.TRADE_TABLES)
+    erase.erase_lapsed(warehouse, cut_off, f"{warehouse.root}/reports")
+    columns = dict.fromkeys(["customer_id", *schemas.INVOICES.names, *schemas.CANCELLATION_ITEMS.names])
+    return as_doubles(modeling.stacked(warehouse.live()).select("table_name", *columns))

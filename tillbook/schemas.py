@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 PRICE = T.DecimalType(12, 4)
 MONEY = T.DecimalType(18, 2)
-MONEY_SUM = T.DecimalType(28, 2)
+# Any quantity times any price. Lines keep it until they are stored.
+LINE_AMOUNT = T.DecimalType(29, 2)
+MONEY_SUM = T.DecimalType(36, 2)
 
 COLUMN_TYPES: dict[str, T.DataType] = {
     "invoice_no": T.StringType(),
@@ -55,6 +57,7 @@ DELIVERED_LINES = schema_of("batch_id", "received_at", *LINE_COLUMNS, invoice_da
 CSV_RECORDS = schema_of("record_id", "file_name", "line_no", "record_text")
 
 STAGE_LINES = schema_of(*LINE_COLUMNS, "has_customer", "line_total", "invoice_month")
+CLEANED_LINES = schema_of(*STAGE_LINES.names, line_total=LINE_AMOUNT)
 REJECTED_LINES = schema_of(*LINE_COLUMNS, "has_customer", "reject_reason")
 
 CUSTOMERS = schema_of("customer_id")
@@ -73,6 +76,9 @@ WAREHOUSE_TABLES = {
     "cancellation_items": CANCELLATION_ITEMS,
 }
 
+# The column by whose ranges a table is stored.
+STORAGE_KEYS = {"products": "stock_code", "invoices": "invoice_no", "invoice_items": "invoice_no"}
+
 DECLARED_TABLES = {
     "raw_lines": RAW_LINES,
     "arriving_lines": DELIVERED_LINES,

@@ -3,51 +3,56 @@
 Data files are written once and never changed. A version is a small JSON file that lists the folders
 of each table; the one with the highest number is live. A job that stops before writing that file
 leaves only unlisted folders behind, which no reader sees.
+
+A table with a key is stored in ranges of that key, one to a folder. The version records each folder's
+range, so a lookup or a merge opens and rewrites only the folders that its keys fall into.
 """
 
 import json
+import math
 import posixpath
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillbook import schemas
 from tillbook.errors import StageNotReady
 from tillbook.primitives.files import Files
 from tillbook.primitives.grouping import lookup
-from tillbook.session import run_together
-
+from tillbook.primitives.ordered import count_at_most
+from tillbook.session import run_together, shuffle_partitions
 
-def _in_files(names: Sequence[str]) -> Column:
-    """A condition that Spark evaluates while listing a table, so other files are not opened."""
-    return F.expr(f"_metadata.file_name IN ({', '.join(map(repr, names))})") if names else F.lit(False)
+ROWS_PER_FOLDER = 8_000_000
+# Small writes leave small folders. As soon as a table has this many, they are rewritten as one.
+MAX_SMALL_FOLDERS = 16
+RANGE = "key_range"
 
 
 @dataclass(frozen=True)
 class Version(Mapping[str, DataFrame]):
     """A fixed set of tables, by name.
 
-    Each entry of `tables` has a ``schema``, its ``folders`` under `root`, and the names of the files
-    in them that have been ``rewritten`` and no longer count.
+    Each entry of `tables` has a ``schema``, a ``key`` or none, and its ``folders``. A folder has a ``path``
+    under `root`, its number of ``rows``, and its ``low`` and ``high`` key. `notes` pass from version to version.
     """
 
     spark: SparkSession
     root: str
-    number: int
-    tables: dict[str, dict]
+    number: int = 0
+    tables: dict[str, dict] = field(default_factory=dict)
+    notes: dict[str, int] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise StageNotReady(f"{self.root} has no table {name}; load it first")
-        table = self.tables[name]
-        reader = self.spark.read.schema(T.StructType.fromJson(table["schema"]))
-        rows = reader.parquet(*[f"{self.root}/{folder}" for folder in table["folders"]])
-        return rows.where(~_in_files(table["rewritten"])) if table["rewritten"] else rows
+        return self._read(self.tables[name], self.tables[name]["folders"])
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -58,37 +63,90 @@ class Version(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
+    def matching(self, name: str, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in `rows`. A table that is not started yet is taken to be like them."""
+        if name not in self.tables:
+            return rows.limit(0)
+        table = self.tables[name]
+        keys = rows.select(table["key"]).distinct()
+        return lookup(self._read(table, _folders_holding(table, keys)), keys, keys.columns, "left_semi")
+
+    def _read(self, table: dict, folders: Sequence[dict]) -> DataFrame:
+        reader = self.spark.read.schema(T.StructType.fromJson(table["schema"]))
+        return reader.parquet(*[f"{self.root}/{folder['path']}" for folder in folders])
+
 
+@dataclass(frozen=True)
 class Draft(Version):
-    """The next version while it is being built. Its tables can be read and checked before it goes live."""
+    """The next version while it is being built. Its tables can be read and checked before it goes live.
+
+    A key is a column of text or integers. The five normalised tables have theirs by default.
+    """
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    made: set[str] = field(default_factory=set)
+
+    def replace(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
         self.tables.pop(name, None)
-        return self.append(name, rows)
+        table = self._table(name, rows, key)
+        self.tables[name] = table | {"folders": self._write(name, table, rows, shuffle_partitions(self.spark))}
+        return self[name]
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Add the rows to the table, or start it with them, and return just them as stored."""
-        table = self.tables.get(name) or {
-            "schema": rows.schema.toNullable().jsonValue(),
-            "folders": [],
-            "rewritten": [],
-        }
-        schema, folder = T.StructType.fromJson(table["schema"]), f"tables/{name}/{uuid.uuid4().hex}"
-        rows.to(schema).write.parquet(f"{self.root}/{folder}")
-        self.tables[name] = table | {"folders": [*table["folders"], folder]}
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
-
-    def upsert(self, name: str, rows: DataFrame, key: str, keys: DataFrame) -> None:
-        """Put the rows in place of all stored rows with one of the distinct `keys`.
-
-        Only the files that hold such a key are rewritten, so adding new keys rewrites nothing.
+        table = self._table(name, rows, key)
+        written = self._write(name, table, rows, math.ceil(rows.count() / ROWS_PER_FOLDER) if table["key"] else 1)
+        self._list(name, table, [*table["folders"], *written])
+        return self._read(table, written)
+
+    def append_each(self, tables: Mapping[str, DataFrame]) -> None:
+        run_together(self.spark, [partial(self.append, name, rows) for name, rows in tables.items()])
+
+    def upsert(self, name: str, rows: DataFrame, key: str | Sequence[str], keys: DataFrame) -> None:
+        """Put the rows in place of all stored rows with one of the distinct, non-null `keys`.
+
+        Only the ranges that such a key falls into are rewritten. Of a key of several columns, the first
+        sets the ranges. A table that was not stored by that column is rewritten whole, this once.
         """
-        stored = self[name]
-        holders = lookup(stored.select(key, "_metadata.file_name"), keys, [key], "left_semi").select("file_name")
-        touched = sorted(row.file_name for row in holders.distinct().collect())
-        self.append(name, rows.unionByName(lookup(stored.where(_in_files(touched)), keys, [key], "left_anti")))
-        self.tables[name] |= {"rewritten": [*self.tables[name]["rewritten"], *touched]}
+        on = [key] if isinstance(key, str) else list(key)
+        table = self._table(name, rows, on[0])
+        if table["key"] == on[0]:
+            touched = _folders_holding(table, keys)
+            size = rows.count() + sum(folder["rows"] for folder in touched)
+            ranges = max(len(touched), math.ceil(size / ROWS_PER_FOLDER))
+        else:
+            table, touched, ranges = table | {"key": on[0]}, table["folders"], shuffle_partitions(self.spark)
+        merged = rows.unionByName(lookup(self._read(table, touched), keys.select(*on), on, "left_anti"))
+        self._list(name, table, [*_other_folders(table["folders"], touched), *self._write(name, table, merged, ranges)])
+
+    def _table(self, name: str, rows: DataFrame, key: str | None) -> dict:
+        key = key or schemas.STORAGE_KEYS.get(name)
+        return self.tables.get(name) or {"schema": rows.schema.toNullable().jsonValue(), "key": key, "folders": []}
+
+    def _list(self, name: str, table: dict, folders: list[dict]) -> None:
+        small = [f for f in folders if f"{RANGE}=" not in f["path"] and f["rows"] < ROWS_PER_FOLDER / MAX_SMALL_FOLDERS]
+        if len(small) >= MAX_SMALL_FOLDERS:
+            together = self._write(name, table, self._read(table, small).hint("rebalance"), ranges=1)
+            folders = [*_other_folders(folders, small), *together]
+        self.tables[name] = table | {"folders": folders}
+
+    def _write(self, name: str, table: dict, rows: DataFrame, ranges: int) -> list[dict]:
+        """Store the rows, in so many ranges if the table has a key, and describe the folders that got any."""
+        schema, key, path = T.StructType.fromJson(table["schema"]), table["key"], f"tables/{name}/{uuid.uuid4().hex}"
+        self.made.add(path)
+        if key and ranges > 1:
+            # With the hash of the whole row to go by, a key that has very many rows is cut into several ranges.
+            ranged = rows.to(schema).repartitionByRange(ranges, key, F.xxhash64(*schema.names))
+            ranged.withColumn(RANGE, F.spark_partition_id()).write.partitionBy(RANGE).parquet(f"{self.root}/{path}")
+            schema, place = schema.add(RANGE, T.StringType()), F.concat(F.lit(f"{path}/{RANGE}="), RANGE)
+        else:
+            rows.to(schema).write.parquet(f"{self.root}/{path}")
+            place = F.lit(path)
+        stored, value = self.spark.read.schema(schema).parquet(f"{self.root}/{path}"), key or F.lit(None).cast("int")
+        figures = F.count("*").alias("rows"), F.min(value).alias("low"), F.max(value).alias("high")
+        folders = [row.asDict() for row in sorted(stored.groupBy(place.alias("path")).agg(*figures).collect())]
+        self.made.update(folder["path"] for folder in folders)
+        return folders
 
 
 @dataclass(frozen=True)
@@ -97,15 +155,11 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _made: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def live(self) -> Version:
         """The latest version, without tables if nothing was published. It stays readable after the next."""
-        files = Files(self.spark)
-        published = files.glob(f"{self.root}/versions/*.json")
-        if not published:
-            return Version(self.spark, self.root, 0, {})
-        number = int(posixpath.basename(published[-1]).removesuffix(".json"))
-        return Version(self.spark, self.root, number, json.loads(files.read_text(published[-1])))
+        return (self._latest(1) or [Version(self.spark, self.root)])[0]
 
     @contextmanager
     def update(self, *, keep_tables: bool = True) -> Iterator[Draft]:
@@ -115,10 +169,14 @@ class Warehouse:
         another job has published in the meantime.
         """
         live = self.live()
-        draft = Draft(self.spark, self.root, live.number + 1, live.tables if keep_tables else {})
+        tables = live.tables if keep_tables else {}
+        draft = Draft(self.spark, self.root, live.number + 1, tables, live.notes, self._made)
         yield draft
-        listing = json.dumps(draft.tables, indent=1, sort_keys=True)
-        Files(self.spark).write_text(f"{self.root}/versions/{draft.number:010d}.json", listing)
+        if self.live().number != live.number:
+            raise FileExistsError(f"version {draft.number} of {self.root} already exists")
+        listing = json.dumps({"tables": draft.tables, "notes": draft.notes}, indent=1, sort_keys=True)
+        Files(self.spark).write_text(f"{self.root}/{_listing_path(draft.number)}", listing)
+        self._made.add(_listing_path(draft.number))
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Version:
         """Replace the given tables together, without checking them."""
@@ -126,7 +184,55 @@ class Warehouse:
             run_together(self.spark, [partial(draft.replace, name, rows) for name, rows in tables.items()])
         return draft
 
+    def discard_superseded(self, keep_versions: int = 1) -> None:
+        """Remove what this object itself has written and the latest versions do not use.
+
+        What earlier runs wrote is never removed; `superseded_folders` lists it.
+        """
+        unused, files = self._made - _used_paths(self._latest(keep_versions)), Files(self.spark)
+        for path in sorted(unused, reverse=True):
+            files.remove_own(f"{self.root}/{path}")
+        self._made.difference_update(unused)
+
     def superseded_folders(self) -> list[str]:
         """Data folders that the live version does not use, for a retention policy to act on."""
-        used = tuple(folder for table in self.live().tables.values() for folder in table["folders"])
-        return [path for path in Files(self.spark).glob(f"{self.root}/tables/*/*") if not path.endswith(used)]
+        used, files = _used_paths([self.live()]), Files(self.spark)
+
+        def is_used(path: str) -> bool:
+            return path[path.rindex("/tables/") + 1 :] in used
+
+        writes, ranges = (files.glob(f"{self.root}/tables/{pattern}") for pattern in ("*/*", f"*/*/{RANGE}=*"))
+        candidates = [*writes, *(path for path in ranges if is_used(posixpath.dirname(path)))]
+        return [path for path in candidates if not is_used(path)]
+
+    def _latest(self, count: int) -> list[Version]:
+        files = Files(self.spark)
+        return [
+            Version(self.spark, self.root, int(posixpath.basename(path)[:-5]), **json.loads(files.read_text(path)))
+            for path in files.glob(f"{self.root}/versions/*.json")[-count:]
+        ]
+
+
+def _listing_path(number: int) -> str:
+    return f"versions/{number:010d}.json"
+
+
+def _used_paths(versions: Sequence[Version]) -> set[str]:
+    """The listings and folders of the versions, and the folders that these lie in."""
+    paths = {folder["path"] for version in versions for table in version.tables.values() for folder in table["folders"]}
+    return {*paths, *map(posixpath.dirname, paths), *(_listing_path(version.number) for version in versions)}
+
+
+def _other_folders(folders: Sequence[dict], left_out: Sequence[dict]) -> list[dict]:
+    paths = {folder["path"] for folder in left_out}
+    return [folder for folder in folders if folder["path"] not in paths]
+
+
+def _folders_holding(table: dict, keys: DataFrame) -> list[dict]:
+    """The folders into whose range any of the keys falls. At most one key per folder is collected to decide."""
+    key, folders = table["key"], [folder for folder in table["folders"] if folder["low"] is not None]
+    if not folders:
+        return []
+    lows_passed = count_at_most(sorted({folder["low"] for folder in folders}), F.col(key), keys.schema[key].dataType)
+    firsts = sorted(first for _, first in keys.dropna(subset=key).groupBy(lows_passed).agg(F.min(key)).collect())
+    return [f for f in folders if (at := bisect_left(firsts, f["low"])) < len(firsts) and firsts[at] <= f["high"]]

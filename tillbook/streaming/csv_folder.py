@@ -1,24 +1,17 @@
 """Taking in CSV files as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import records
 from tillbook.plans.ingest import INGEST_SCHEMAS, QUARANTINE, RAW
-from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.csv_records import located_lines, number_lines
+from tillbook.sources.warehouse import Draft
 from tillbook.streaming.job import StreamJob
-from tillbook.streaming.tables import AppendTable
 
 
 class RecordIntake(StreamJob):
-    """Parses a stream of `CSV_RECORDS` once, into a typed raw table, a quarantine and a ledger per file."""
-
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
-        super().__init__(spark, root, settings)
-        self.raw = AppendTable(spark, f"{root}/raw")
-        self.quarantine = AppendTable(spark, f"{root}/quarantine")
-        self.ledger = AppendTable(spark, f"{root}/ledger")
+    """Parses a stream of `CSV_RECORDS` once, into the tables ``raw`` (typed), ``quarantine`` and ``ledger``."""
 
     def plan(self, delivered: DataFrame) -> DataFrame:
         return delivered
@@ -26,17 +19,15 @@ class RecordIntake(StreamJob):
     def reduce(self, rows: DataFrame) -> DataFrame:
         return records.parse_records(rows, self.settings.null_tokens)
 
-    def outputs(self, rows: DataFrame, batch: int) -> dict[AppendTable, DataFrame]:
+    def apply(self, rows: DataFrame, draft: Draft) -> None:
         status = F.col("status")
+        sound = rows.where(status == records.OK).select(*INGEST_SCHEMAS[RAW].names)
         broken = rows.where(status.isin(records.BAD_LAYOUT, records.BAD_VALUE))
-        return {
-            self.raw: rows.where(status == records.OK).select(*INGEST_SCHEMAS[RAW].names),
-            self.quarantine: broken.select(*INGEST_SCHEMAS[QUARANTINE].names),
-            self.ledger: records.file_ledger(rows),
-        }
+        broken = broken.select(*INGEST_SCHEMAS[QUARANTINE].names)
+        draft.append_each({RAW: sound, QUARANTINE: broken, "ledger": records.file_ledger(rows)})
 
     def result(self) -> DataFrame:
-        entries = self.ledger.read()
+        entries = self.table("ledger")
         return entries.groupBy("file_name").agg(*[F.sum(name).alias(name) for name in entries.columns[1:]])
 
 

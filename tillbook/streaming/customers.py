@@ -1,9 +1,11 @@
 """What customers do, followed as it happens: orders reversed at once, and buying sessions."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import day_of, seconds
+from tillbook.functions.dates import day_of
 from tillbook.operators import customers
 from tillbook.operators.cancellations import (
     MIRROR_KEY,
@@ -14,10 +16,10 @@ from tillbook.operators.cancellations import (
 )
 from tillbook.primitives.grouping import count_copies, expand_copies, lookup
 from tillbook.primitives.scratch import materialize
-from tillbook.settings import DEFAULTS, Settings
+from tillbook.sources.warehouse import Draft
 from tillbook.streaming.job import StreamJob
-from tillbook.streaming.tables import AppendTable, KeyedTable
 
+SECONDS_PER_DAY = 86_400
 CANCELLED_LINE = ["invoice_no", "invoice_date", "customer_id", "stock_code", "quantity", "unit_price"]
 
 
@@ -25,15 +27,10 @@ class QuickReversals(StreamJob):
     """Alerts on cancelled lines that reverse a sale in full within a day, whichever arrives first.
 
     A stream-stream join would pair a cancellation with every equal sale, and would need a watermark
-    that drops late lines. Instead both sides are logged, and each micro-batch matches again only the
-    cancellations whose key and day it touches.
+    that drops late lines. Instead both sides are logged in ranges of days. A micro-batch opens only the
+    ranges around its own days, and matches again only the cancellations whose key and day it touches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
-        super().__init__(spark, root, settings)
-        self.lines = AppendTable(spark, f"{root}/lines")
-        self.alerts = KeyedTable(spark, f"{root}/alerts", CANCELLED_LINE)
-
     def plan(self, sales: DataFrame, cancellations: DataFrame) -> DataFrame:
         sold, cancelled = mirror_images(sales), mirroring_lines(cancellations)
         return sold.withColumn("cancels", F.lit(False)).unionByName(cancelled.withColumn("cancels", F.lit(True)))
@@ -41,23 +38,26 @@ class QuickReversals(StreamJob):
     def reduce(self, rows: DataFrame) -> DataFrame:
         return count_copies(rows)
 
-    def outputs(self, rows: DataFrame, batch: int) -> dict[AppendTable, DataFrame]:
-        when, cancels, window = F.col("invoice_date"), F.col("cancels"), seconds(REVERSAL_SECONDS)
-        # As literals, the batch's dates let the scan skip the logged files of other periods.
-        bounds = rows.agg(F.min(when).cast("string"), F.max(when).cast("string")).first()
-        first, last = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
-        known = rows.unionByName(self.lines.before(batch, rows)).where(when.between(first - window, last + window))
-        touched = rows.select(*MIRROR_KEY, F.explode(F.sequence(day_of(when), day_of(when + window))).alias("day"))
-        cancelled = known.where(cancels & (when >= first)).withColumn("day", day_of(when))
+    def apply(self, rows: DataFrame, draft: Draft) -> None:
+        day, cancels, reach = F.col("day"), F.col("cancels"), math.ceil(REVERSAL_SECONDS / SECONDS_PER_DAY)
+        known = rows = rows.withColumn("day", F.unix_date(day_of("invoice_date")))
+        if "lines" in draft:
+            days = rows.select(day).distinct().select(F.explode(F.sequence(day - reach, day + reach)).alias("day"))
+            known = rows.unionByName(draft.matching("lines", days))
+        touched = rows.select(*MIRROR_KEY, F.explode(F.sequence(day, day + reach)).alias("day"))
+        cancelled = known.where(cancels)
         affected = (
             lookup(cancelled, touched.distinct(), [*MIRROR_KEY, "day"], "left_semi")
             .groupBy(*CANCELLED_LINE)
             .agg(F.sum("copies").alias("copies"))
         )
-        return {self.lines: rows, self.alerts: quick_reversals(materialize(affected), known.where(~cancels))}
+        alerts = quick_reversals(materialize(affected), known.where(~cancels))
+        alerts = materialize(alerts.withColumn("day", F.unix_date(day_of("invoice_date"))))
+        draft.upsert("alerts", alerts, ["day", *CANCELLED_LINE], keys=alerts)
+        draft.append("lines", rows, "day")
 
     def result(self) -> DataFrame:
-        return expand_copies(self.alerts.read()).drop("copy_no")
+        return expand_copies(self.table("alerts")).drop("copy_no", "day")
 
 
 class OrderSessions(StreamJob):
@@ -67,15 +67,11 @@ class OrderSessions(StreamJob):
     so the busiest customer is spread over all tasks.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
-        super().__init__(spark, root, settings)
-        self.slots = KeyedTable(spark, f"{root}/slots", ["customer_id", "slot"])
-
     def plan(self, invoices: DataFrame) -> DataFrame:
         return customers.session_slots(invoices)
 
-    def outputs(self, rows: DataFrame, batch: int) -> dict[AppendTable, DataFrame]:
-        return {self.slots: rows}
+    def apply(self, rows: DataFrame, draft: Draft) -> None:
+        draft.upsert("slots", rows, ["slot", "customer_id"], keys=rows)
 
     def result(self) -> DataFrame:
-        return customers.sessions(self.slots.read())
+        return customers.sessions(self.table("slots"))

@@ -10,9 +10,10 @@ from tillbook.operators import cleaning, invoices, quality
 from tillbook.operators.rules import sales_rules
 from tillbook.primitives.grouping import lookup, union_all
 from tillbook.primitives.scratch import materialize
+from tillbook.session import run_together
 from tillbook.settings import DEFAULTS, Settings
+from tillbook.sources.warehouse import Draft
 from tillbook.streaming.job import StreamJob
-from tillbook.streaming.tables import AppendTable, KeyedTable, SnapshotTable
 
 
 def first_arrivals(deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -33,39 +34,31 @@ def first_arrivals(deliveries: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 
 class DeliveryCleaning(StreamJob):
-    """Appends each line that no earlier delivery carried to the clean, cancellation or rejected table."""
-
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
-        super().__init__(spark, root, settings)
-        self.stage = {name: AppendTable(spark, f"{root}/{name}") for name in cleaning.STAGE_SCHEMAS}
+    """Appends each line that no earlier delivery carried to the table ``clean``, ``cancellation`` or ``rejected``."""
 
     def plan(self, deliveries: DataFrame) -> DataFrame:
         return first_arrivals(deliveries, self.settings)
 
-    def outputs(self, rows: DataFrame, batch: int) -> dict[AppendTable, DataFrame]:
-        return {table: rows.where(F.col("disposition") == name) for name, table in self.stage.items()}
+    def apply(self, rows: DataFrame, draft: Draft) -> None:
+        draft.append_each({name: rows.where(F.col("disposition") == name) for name in cleaning.STAGE_SCHEMAS})
 
     def result(self) -> DataFrame:
-        return union_all([table.read() for table in self.stage.values()])
+        return union_all(list(self.warehouse.live().values()))
 
 
 class DeliveryGate(StreamJob):
     """Cleans and validates each delivery on its own, and holds back those that break an error rule.
 
-    A delivery must land whole, as one file or as a folder that is moved into place.
+    Besides the three stage tables it keeps ``held``, ``quality_history`` and ``verdicts``. A delivery
+    must land whole, as one file or as a folder that is moved into place.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
-        super().__init__(spark, root, settings)
-        self.stage = {name: AppendTable(spark, f"{root}/{name}") for name in cleaning.STAGE_SCHEMAS}
-        self.held = AppendTable(spark, f"{root}/held")
-        self.history = AppendTable(spark, f"{root}/quality_history")
-        self.verdicts = AppendTable(spark, f"{root}/verdicts")
+    needs_whole_deliveries = True
 
     def plan(self, deliveries: DataFrame) -> DataFrame:
         return deliveries
 
-    def outputs(self, rows: DataFrame, batch: int) -> dict[AppendTable, DataFrame]:
+    def apply(self, rows: DataFrame, draft: Draft) -> None:
         delivery, is_clean = ["batch_id"], F.col("disposition") == cleaning.CLEAN
         cleaned = materialize(cleaning.clean_lines(rows.drop("received_at"), self.settings))
         sales = cleaned.where(is_clean).select(*delivery, *schemas.STAGE_LINES.names)
@@ -80,23 +73,20 @@ class DeliveryGate(StreamJob):
         )
         refused = verdicts.where(~F.col("accepted"))
         passed_on = lookup(cleaned, refused, delivery, "left_anti")
-        return {
-            **{table: cleaning.lines_of(passed_on, name) for name, table in self.stage.items()},
-            self.held: lookup(rows, refused, delivery, "left_semi"),
-            self.history: report,
-            self.verdicts: verdicts,
-        }
+        held = lookup(rows, refused, delivery, "left_semi")
+        records = {"held": held, "quality_history": report, "verdicts": verdicts}
+        run_together(self.spark, [lambda: draft.append_each(records), lambda: self.pass_on(passed_on, draft)])
+
+    def pass_on(self, cleaned: DataFrame, draft: Draft) -> None:
+        """Store the cleaned lines of the accepted deliveries."""
+        draft.append_each({name: cleaning.lines_of(cleaned, name) for name in cleaning.STAGE_SCHEMAS})
 
     def result(self) -> DataFrame:
-        return self.verdicts.read()
+        return self.table("verdicts")
 
 
 class InvoiceHeaders(StreamJob):
-    """Keeps a header and totals per invoice, merging each micro-batch into the invoices it touches."""
-
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
-        super().__init__(spark, root, settings)
-        self.headers = KeyedTable(spark, f"{root}/headers", ["invoice_no"])
+    """Keeps ``headers`` with totals per invoice, merging each micro-batch into the invoices it touches."""
 
     def plan(self, deliveries: DataFrame) -> DataFrame:
         return cleaning.lines_of(first_arrivals(deliveries, self.settings), cleaning.CLEAN)
@@ -104,12 +94,13 @@ class InvoiceHeaders(StreamJob):
     def reduce(self, rows: DataFrame) -> DataFrame:
         return invoices.summarize(rows)
 
-    def outputs(self, rows: DataFrame, batch: int) -> dict[AppendTable, DataFrame]:
-        merged = invoices.combine(rows.unionByName(self.headers.replaced_by(batch, rows)))
-        return {self.headers: merged.withColumn("consistent", ~invoices.blocks_load(self.settings))}
+    def apply(self, rows: DataFrame, draft: Draft) -> None:
+        merged = invoices.combine(union_all([rows, draft.matching("headers", rows)]))
+        flagged = materialize(merged.withColumn("consistent", ~invoices.blocks_load(self.settings)))
+        draft.upsert("headers", flagged, "invoice_no", keys=rows)
 
     def result(self) -> DataFrame:
-        return self.headers.read().select(*schemas.INVOICES.names, "line_count", "amount", "consistent")
+        return self.table("headers").select(*schemas.INVOICES.names, "line_count", "amount", "consistent")
 
 
 class DailyClose(StreamJob):
@@ -117,26 +108,28 @@ class DailyClose(StreamJob):
 
     The clock is the latest arrival time so far, so a line dated far ahead closes nothing. A day that
     the clock has closed stays closed, even for a delivery that turns up with an older arrival time.
+    Its tables are ``days`` and ``late_lines``.
     """
 
+    needs_whole_deliveries = True
+
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS, grace_seconds: int = 48 * 3_600):
         super().__init__(spark, root, settings)
         self.grace_seconds = grace_seconds
-        self.days = SnapshotTable(spark, f"{root}/days")
-        self.late_lines = AppendTable(spark, f"{root}/late_lines")
 
     def plan(self, deliveries: DataFrame) -> DataFrame:
         lines = first_arrivals(deliveries, self.settings).where(F.col("disposition") != cleaning.REJECTED)
         return lines.withColumn("day", day_of("invoice_date")).dropna(subset="day")
 
-    def outputs(self, rows: DataFrame, batch: int) -> dict[AppendTable, DataFrame]:
-        booked = self.days.before(batch, self._book(rows.withColumn("is_late", F.lit(False))))
+    def apply(self, rows: DataFrame, draft: Draft) -> None:
+        booked = draft["days"] if "days" in draft else self._book(rows.limit(0).withColumn("is_late", F.lit(False)))
         clock = F.greatest("first_received_at", booked.agg(F.max("last_arrival")).scalar())
         judged = rows.withColumn("is_late", clock >= F.col("day").cast("timestamp_ntz") + seconds(self.grace_seconds))
-        return {self.days: self._book(judged, booked), self.late_lines: judged.where("is_late").drop("is_late")}
+        draft.replace("days", self._book(judged, booked))
+        draft.append("late_lines", judged.where("is_late").drop("is_late"))
 
     def result(self) -> DataFrame:
-        return self.days.read().drop("last_arrival")
+        return self.table("days").drop("last_arrival")
 
     @staticmethod
     def _book(lines: DataFrame, *booked: DataFrame) -> DataFrame:

@@ -1,57 +1,88 @@
-"""What all streaming jobs share: a checkpoint, and outputs that survive a repeated micro-batch."""
+"""What all streaming jobs share: a checkpoint, and tables that take each micro-batch exactly once.
+
+A job's tables are a warehouse, and each micro-batch publishes one version of it. Readers therefore see all
+tables as of the same micro-batch. When Spark repeats a micro-batch after a stop, it is either live already
+and skipped, or has left no trace.
+"""
 
 from abc import ABC, abstractmethod
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.errors import StageNotReady
 from tillbook.primitives.scratch import materialize, scratch_scope
-from tillbook.session import SHUFFLE_PARTITIONS, configured, run_together, shuffle_partitions
+from tillbook.session import SHUFFLE_PARTITIONS, STATE_ON_DISK, configured, shuffle_partitions
 from tillbook.settings import DEFAULTS, Settings
-from tillbook.streaming.tables import AppendTable
+from tillbook.sources.tables import warehouse_in
+from tillbook.sources.warehouse import Draft
+
+BYTES_PER_TASK = 128 << 20
+# A reader may go on with a version for this many micro-batches before its superseded folders are removed.
+KEPT_VERSIONS = 10
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder or below it. Each must appear whole."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+def watch_folder(spark: SparkSession, folder: str, schema: T.StructType | None, *, bounded: bool = True) -> DataFrame:
+    """A stream of the files that appear, whole, in a folder or below it: Parquet, or text if there is no schema.
+
+    If `bounded`, a backlog is taken oldest file first, in micro-batches of about one task per partition.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if bounded:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TASK * shuffle_partitions(spark))
+    return reader.schema(schema).parquet(folder) if schema else reader.text(folder)
 
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables under `root`. Starting it there again resumes it."""
 
     output_mode = "update"
+    # Whether files that land together must stay in one micro-batch, which rules out a bounded stream.
+    needs_whole_deliveries = False
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
         self.spark, self.root, self.settings = spark, root, settings
+        self.warehouse = warehouse_in(spark, root)
 
     @abstractmethod
     def plan(self, *streams: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming query, with any state that Spark keeps for it."""
 
     def reduce(self, rows: DataFrame) -> DataFrame:
-        """Work on one micro-batch of the plan that all outputs share. Its result is computed once."""
+        """Work on one micro-batch of the plan that all tables share. Its result is computed once."""
         return rows
 
     @abstractmethod
-    def outputs(self, rows: DataFrame, batch: int) -> dict[AppendTable, DataFrame]:
-        """What the micro-batch writes to each table. It may read tables only as they were before it."""
+    def apply(self, rows: DataFrame, draft: Draft) -> None:
+        """Bring the tables up to date with one reduced micro-batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as stored so far."""
 
+    def table(self, name: str) -> DataFrame:
+        return self.warehouse.live()[name]
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in new data at an interval such as ``"1 minute"``; without one, catch up and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.plan(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        # The first start fixes the number of state partitions for good.
-        with configured(self.spark, {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}):
+        # The first start fixes the state's store and partitions for good. A store that the session names wins.
+        store = {name: self.spark.conf.get(name, None) or value for name, value in STATE_ON_DISK.items()}
+        with configured(self.spark, store | {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
 
     def process(self, micro_batch: DataFrame, batch: int) -> None:
-        # The job's own session reads the rows back, because the stream's has adaptive execution off.
+        applied = self.warehouse.live().notes.get("micro_batch", -1)
+        if batch not in (applied, applied + 1):
+            raise StageNotReady(f"the tables in {self.root} are at micro-batch {applied}, its checkpoint at {batch}")
         with scratch_scope(self.spark):
-            outputs = self.outputs(materialize(self.reduce(micro_batch), self.spark), batch)
-            run_together(self.spark, [partial(table.write, batch, rows) for table, rows in outputs.items()])
+            # Spark's state advances only if the rows are computed, so this comes first even for a repeat.
+            # The job's own session reads them back, because the stream's has adaptive execution off.
+            rows = materialize(self.reduce(micro_batch), self.spark)
+            if batch > applied:
+                with self.warehouse.update() as draft:
+                    self.apply(rows, draft)
+                    draft.notes["micro_batch"] = batch
+        self.warehouse.discard_superseded(KEPT_VERSIONS)

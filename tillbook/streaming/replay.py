@@ -45,6 +45,6 @@ def replay(job: StreamJob, feeds: Sequence[DataFrame], waves: int = WAVES) -> Da
                     rows.limit(0).write.parquet(delivery)
                 files.make_folder(inbox)
                 files.rename(delivery, f"{inbox}/{WAVE}-{wave}")
-                streams.append(watch_folder(spark, inbox, rows.schema))
+                streams.append(watch_folder(spark, inbox, rows.schema, bounded=not job.needs_whole_deliveries))
             job.start(*streams).awaitTermination()
     return job.result()

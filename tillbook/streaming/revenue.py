@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.aggregates import total
 from tillbook.functions.dates import month_of
-from tillbook.operators import reports
+from tillbook.operators import modeling, reports
 from tillbook.primitives.grouping import top_per_group, union_all
 from tillbook.primitives.scratch import materialize
-from tillbook.settings import DEFAULTS, Settings
+from tillbook.sources.warehouse import Draft
 from tillbook.streaming.job import StreamJob
-from tillbook.streaming.tables import AppendTable, KeyedTable, SnapshotTable
 
 
 class MonthlyNetRevenue(StreamJob):
@@ -21,11 +20,6 @@ class MonthlyNetRevenue(StreamJob):
     invoice are kept too, and what a touched invoice added before is taken back.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
-        super().__init__(spark, root, settings)
-        self.invoices = KeyedTable(spark, f"{root}/invoices", ["invoice_no"])
-        self.months = SnapshotTable(spark, f"{root}/months")
-
     def plan(self, sales: DataFrame, cancellations: DataFrame) -> DataFrame:
         refunds = cancellations.select(month_of("invoice_date").alias("month"), "line_total")
         return union_all(
@@ -36,17 +30,18 @@ class MonthlyNetRevenue(StreamJob):
         """One row per invoice that was sold on, and one without a number per month of cancellations."""
         return self._add_up(rows, "invoice_no", "month")
 
-    def outputs(self, rows: DataFrame, batch: int) -> dict[AppendTable, DataFrame]:
+    def apply(self, rows: DataFrame, draft: Draft) -> None:
         sold = rows.dropna(subset="invoice_no").drop("month")
-        old = materialize(self.invoices.replaced_by(batch, sold))
+        old = materialize(draft.matching("invoice_totals", sold))
         new = self._add_up(sold.unionByName(old), "invoice_no")
         refunds = rows.where(F.col("invoice_no").isNull()).withColumnRenamed("line_total", "cancellations")
         changes = union_all([self._booked(old, -1), self._booked(new, 1), refunds.withColumn("entries", F.lit(1))])
-        report = self._by_month(union_all([changes, self.months.before(batch, self._by_month(changes))]))
-        return {self.invoices: new, self.months: report.where(F.col("entries") > 0)}
+        report = self._by_month(union_all([changes, draft["months"]]) if "months" in draft else changes)
+        draft.upsert("invoice_totals", new, "invoice_no", keys=sold)
+        draft.replace("months", report.where(F.col("entries") > 0))
 
     def result(self) -> DataFrame:
-        return self.months.read().drop("entries")
+        return self.table("months").drop("entries")
 
     @staticmethod
     def _add_up(lines: DataFrame, *keys: str) -> DataFrame:
@@ -78,15 +73,19 @@ class TopProducts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, products: DataFrame, top: int = reports.TOP):
         super().__init__(spark, root)
         self.products, self.top = products, top
-        self.best = SnapshotTable(spark, f"{root}/top_products")
 
     def plan(self, items: DataFrame, cancellations: DataFrame) -> DataFrame:
         return reports.net_by_code(items, cancellations)
 
-    def outputs(self, rows: DataFrame, batch: int) -> dict[AppendTable, DataFrame]:
-        best = reports.best_goods(rows, self.products, "net_revenue", self.top)
-        placed = top_per_group(best, [], [F.desc("net_revenue"), "stock_code"], self.top)
-        return {self.best: placed.select("place", *best.columns)}
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        """Only the best are stored. The join is outer so that the state advances even without any goods."""
+        goods = modeling.goods(self.products).withColumn("is_listed", F.lit(True))
+        best_first = F.desc("is_listed"), F.desc("net_revenue"), "stock_code"
+        return rows.join(goods, "stock_code", "left").orderBy(*best_first).limit(self.top)
+
+    def apply(self, rows: DataFrame, draft: Draft) -> None:
+        placed = top_per_group(rows.where("is_listed"), [], [F.desc("net_revenue"), "stock_code"], self.top)
+        draft.replace("top_products", placed.select("place", "stock_code", "description", "net_revenue", "net_units"))
 
     def result(self) -> DataFrame:
-        return self.best.read()
+        return self.table("top_products")
