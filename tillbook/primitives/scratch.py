@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import TillbookError
 from tillbook.primitives.files import Files
-from tillbook.session import is_local
+from tillbook.session import configured, is_local
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -64,3 +64,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = f"{_scope.get() or session_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, tables are compressed harder and each job gives up its shuffle files as it ends."""
+    settings = {
+        "spark.sql.parquet.compression.codec": "zstd",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    return configured(spark, settings)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """`materialize` for the result of a large shuffle, whose files are not needed afterwards."""
+    with sparing_disk(rows.sparkSession):
+        return materialize(rows)
