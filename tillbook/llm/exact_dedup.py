@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import WHITE_SPACE, id_order, keep_marked, keyed_texts
-from tillbook.llm.tasks import settle
 from tillbook.primitives.grouping import lookup, union_all
-from tillbook.primitives.scratch import materialize
+from tillbook.primitives.scratch import materialize, settle
 from tillbook.session import shuffle_partitions
 
 BLOCK_BYTES = 1024

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import covered, scramble, true_spans
 from tillbook.llm.documents import id_order, keyed_texts
 from tillbook.llm.super_kmers import Windows
-from tillbook.llm.tasks import Batches, map_batches, map_groups, settle, sized_batches
+from tillbook.llm.tasks import Batches, map_batches, map_groups, sized_batches
 from tillbook.primitives.grouping import lookup
-from tillbook.primitives.scratch import materialize
+from tillbook.primitives.scratch import materialize, settle
 from tillbook.session import shuffle_partitions
 
 BATCH_BYTES = 4 << 20

@@ -4,7 +4,6 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import AbstractContextManager
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -19,8 +18,7 @@ import tillbook
 from tillbook.llm.arrays import run_bounds
 from tillbook.primitives.files import Files
 from tillbook.primitives.grouping import spread
-from tillbook.primitives.scratch import materialize, session_folder
-from tillbook.session import configured
+from tillbook.primitives.scratch import session_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -64,21 +62,6 @@ def sized_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Batches:
         yield from (batch[rows] for rows in slices(batch["text"], max_bytes))
 
 
-def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, tables are compressed harder and each job gives up its shuffle files as it ends."""
-    settings = {
-        "spark.sql.parquet.compression.codec": "zstd",
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    }
-    return configured(spark, settings)
-
-
-def settle(rows: DataFrame) -> DataFrame:
-    """`materialize` for the result of a large shuffle, whose files are not needed afterwards."""
-    with sparing_disk(rows.sparkSession):
-        return materialize(rows)
-
-
 @cache
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library, unless it came as an archive, which Spark has shipped already."""

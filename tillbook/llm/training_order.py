@@ -29,12 +29,12 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import run_bounds
 from tillbook.llm.documents import row_key
 from tillbook.llm.feistel import Feistel
-from tillbook.llm.tasks import Batches, column_function, map_batches, settle, sized_batches, sparing_disk
+from tillbook.llm.tasks import Batches, column_function, map_batches, sized_batches
 from tillbook.llm.tokens import BATCH_BYTES, Vocabulary, encodable_text
 from tillbook.primitives.files import Files
 from tillbook.primitives.grouping import lookup
 from tillbook.primitives.ordered import Ordering, running_sum
-from tillbook.primitives.scratch import materialize
+from tillbook.primitives.scratch import materialize, settle, sparing_disk
 from tillbook.session import shuffle_partitions
 
 MANIFEST = "manifest.json"
