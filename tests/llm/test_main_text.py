@@ -53,6 +53,8 @@ def test_suffixes_are_sorted_and_shared_runs_counted(depth):
         ("<p>out</p><article><header><h1>Title</h1>by me</header><p>text</article>", ["Title", "text"]),
         ("<main><article>text</article><section id=comments><article>c</article></section></main>", ["text"]),
         ("<body class=sidebar><form><main class='has-sidebar tag-ads'>text</main></form>", ["text"]),
+        ("<form><div class='page sidebar-left'><h1>Title</h1>the text<p class=ad>buy</div>", ["Title", "the text"]),
+        ("<div id=header><h1>Site</h1></div><p>the longer text", ["the longer text"]),
         ("<ul><li><a href=x>menu</a><li>see <a href=y>it</a> here</ul>", ["see it here"]),
         ("<p hidden>h</p><p style='display: none'>h</p></div></b><![bogus]><td>a<td>b", ["a", "b"]),
     ],

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -34,7 +35,10 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 
 class Place(NamedTuple):
-    """What an open element and those around it say about the text inside."""
+    """What an open element and those around it say about the text inside.
+
+    If the element itself looks like furniture, `opened` has the elements, characters and titles read before it.
+    """
 
     tag: str = ""
     block_depth: int = 0
@@ -43,6 +47,7 @@ class Place(NamedTuple):
     in_main: bool = False
     in_article: bool = False
     in_byline: bool = False
+    opened: tuple[int, int, int] | None = None
 
 
 class Block(NamedTuple):
@@ -54,21 +59,30 @@ class Block(NamedTuple):
 def candidate_blocks(html: str) -> list[Block]:
     """The blocks that may be main text, in page order, with references decoded and white space collapsed.
 
-    If the page marks its main part or its articles, only these count. Unclosed and stray tags are tolerated.
+    If the page marks its main part or its articles, only these count. An element that holds a title and most
+    of the page's text is never furniture, whatever it is called. Unclosed and stray tags are tolerated.
     """
-    reader = _BlockReader()
-    reader.feed(html.replace("<![", "<!_["))
-    reader.close()
-    reader.end_block()
+    reader = _BlockReader(html)
+    if reader.wrappers:
+        reader = _BlockReader(html, reader.wrappers)
     return [block for block in reader.blocks if block.in_main] or reader.blocks
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, html: str, wrappers: Iterable[int] = ()):
         super().__init__()
         self.blocks: list[Block] = []
+        self.wrappers = set(wrappers)
         self._open, self._open_tags = [Place()], Counter()
         self._pieces, self._linked_chars, self._block_place = [], 0, Place()
+        self._elements = self._chars = self._titles = 0
+        self._titled: dict[int, int] = {}
+        # The parser gives up on a marked section that it does not know. Browsers take these for comments.
+        self.feed(html.replace("<![", "<!_["))
+        self.close()
+        self.end_block()
+        self._close_down_to(1)
+        self.wrappers |= {element for element, chars in self._titled.items() if 2 * chars > self._chars}
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS:
@@ -78,6 +92,8 @@ class _BlockReader(HTMLParser):
         if tag not in VOID_TAGS:
             self._open.append(self._place_of(tag, {name: value or "" for name, value in attrs}))
             self._open_tags[tag] += 1
+            self._elements += 1
+            self._titles += tag == "h1"
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
@@ -87,6 +103,7 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data):
         place = self._open[-1]
+        self._chars += 0 if place.unread or self._open_tags["a"] else len(data.strip())
         if not (place.unread or place.furniture or place.in_byline):
             self._pieces.append(data)
             self._block_place = place
@@ -100,13 +117,18 @@ class _BlockReader(HTMLParser):
 
     def _close_down_to(self, depth: int):
         while len(self._open) > depth:
-            self._open_tags[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.opened and self._titles > closed.opened[2]:
+                self._titled[closed.opened[0]] = self._chars - closed.opened[1]
 
     def _place_of(self, tag: str, attributes: dict[str, str]) -> Place:
         outer, role, signs = self._open[-1], attributes.get("role"), FURNITURE_TAGS & {tag}
         if attributes and tag not in ("html", "body") and tag not in HEADINGS and not self._open_tags["pre"]:
             names = DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
             signs |= FURNITURE_WORDS & set(map(str.lower, NAME_WORD.findall(names))) | FURNITURE_ROLES & {role}
+        if self._elements in self.wrappers:
+            signs = frozenset()
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         is_main = "main" in (tag, role)
         is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
@@ -120,4 +142,5 @@ class _BlockReader(HTMLParser):
             outer.in_main or is_main or is_article,
             outer.in_article or is_article,
             (outer.in_byline or own_header) and tag not in HEADINGS,
+            (self._elements, self._chars, self._titles) if signs and tag not in FURNITURE_TAGS - {"form"} else None,
         )
