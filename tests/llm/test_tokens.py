@@ -31,3 +31,12 @@ def test_ids_are_those_of_the_whole_texts(file_name, texts):
     ids, bounds = encoder.encode(pa.array(["skipped", *texts, "skipped"])[1:-1])
     found = [ids[start:stop].tolist() for start, stop in pairwise(bounds)]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_texts_without_spaces_do_not_fill_the_memory():
+    encoder, tokenizer = encoder_and_tokenizer(DEFAULT_FILE)
+    held = pa.total_allocated_bytes()
+    for number in range(10):
+        text = f"{number}{'漢字。' * 10_000}"
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+    assert pa.total_allocated_bytes() - held < 100_000

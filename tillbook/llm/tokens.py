@@ -26,6 +26,7 @@ from tillbook.primitives.files import Files
 DEFAULT_FILE = "byte_bpe_50k.json"
 BATCH_BYTES = 4 << 20
 REMEMBERED_PIECES = 400_000
+LONGEST_REMEMBERED = 48
 PIECES_PER_CALL = 2_000
 
 
@@ -87,8 +88,9 @@ class Encoder:
         uses = np.bincount(numbers.to_numpy(), minlength=len(self._pieces))
         uses[:known] += self._uses
         self._uses, found = uses, self._ids.take(numbers)
-        if len(uses) > self._memory:
-            best = np.argpartition(-uses, self._memory // 2)[: self._memory // 2]
+        if len(uses) > self._memory or self._pieces.nbytes > self._memory * LONGEST_REMEMBERED:
+            short = np.flatnonzero(pc.binary_length(self._pieces).to_numpy() <= LONGEST_REMEMBERED)
+            best = short[np.argsort(-uses[short])[: self._memory // 2]]
             self._pieces, self._ids, self._uses = self._pieces.take(best), self._ids.take(best), uses[best]
         return found
 
