@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import exact_dedup, main_text, mixing, packing, simhash, substring_dedup, toxicity, training_order
+from tillbook.llm.chat import prefix_examples
+from tillbook.llm.fingerprints import sketch_documents
 from tillbook.llm.tokens import Vocabulary
 from tillbook.primitives.scratch import work_folder
 from tillbook.sources.tables import read_table
@@ -49,12 +51,22 @@ GROUP BY doc_id
 """
 
 
-def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the documents as shuffled binary shards of 2048-token sequences, and return their index."""
-    docs, folder = read_table(spark, data_dir, "documents"), work_folder(spark, "training-shards")
+    docs, folder = read_table(spark, data_dir, "documents"), folder or work_folder(spark, "training-shards")
     return training_order.write_training_order(docs, folder, Vocabulary.load(spark))
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An eighth of the hashes of each document's 5-word shingles."""
+    return sketch_documents(read_table(spark, data_dir, "documents"))
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One formatted example for each reply of the assistant, with only that reply under the loss mask."""
+    return prefix_examples(read_table(spark, data_dir, "conversations"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id that links of at most 3 differing bits lead to."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
@@ -91,9 +103,14 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents")).drop("text_hash")
 
 
+def trimmed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 20 words or more that occurred earlier."""
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+
+
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages of 20 words, and a digest of the words it keeps."""
-    trimmed = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    trimmed = trimmed_texts(spark, data_dir)
     spaced_once = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
     return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(spaced_once, 256).alias("kept_sha256"))
 
