@@ -1,3 +1,3 @@
 """Tillbook turns messy invoice lines into trustworthy tables and sales analytics on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
