@@ -9,6 +9,7 @@ import json
 import os
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +28,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 BATCH_BYTES = 4 << 20
 REMEMBERED_PIECES = 400_000
 LONGEST_REMEMBERED = 48
-PIECES_PER_CALL = 2_000
+PIECES_PER_CALL = 200
 
 
 @dataclass(frozen=True)
@@ -95,15 +96,14 @@ class Encoder:
         return found
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        """Encode many pieces per call, and part their ids again by the bytes that each id stands for."""
-        words, parts = pieces.to_numpy(zero_copy_only=False).tolist(), [np.zeros(0, np.uint32)]
-        for start in range(0, len(words), PIECES_PER_CALL):
-            some = words[start : start + PIECES_PER_CALL]
-            (encoded,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(encoded.ids, np.uint32))
-        ids = np.concatenate(parts)
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(pc.binary_length(pieces).to_numpy()))
-        return pa.LargeListArray.from_arrays(bounds, ids)
+        """Encode pieces together where their seam is a cut anyway, and part the ids by the bytes they stand for."""
+        data, bounds = _bytes_of(pieces)
+        seams = ~_follows_word(data, bounds)
+        seams[::PIECES_PER_CALL] = seams[-1] = True
+        runs = (data[start:stop].tobytes().decode() for start, stop in pairwise(bounds[seams]))
+        encoded = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds), ids)
 
 
 @lru_cache(maxsize=1)
@@ -128,15 +128,26 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut before each space that follows a word. Gives the pieces and the bounds of the texts among them."""
-    texts = pa.concat_arrays([texts]).cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
-    data = np.frombuffer(content, np.uint8)[: bounds[-1]]
-    spaces = np.flatnonzero(data == 0x20)
-    before = [data.take(spaces - back, mode="clip") for back in (1, 2, 3)]
+    data, bounds = _bytes_of(texts)
+    spaces, is_cut = np.flatnonzero(data == 0x20), np.zeros(len(data) + 1, bool)
+    is_cut[spaces[_follows_word(data, spaces)]] = is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pieces, np.searchsorted(cuts, bounds)
+
+
+def _follows_word(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Whether there is a space at each position, and surely no white space before it."""
+    if not len(data):
+        return np.zeros(len(positions), bool)
+    here, *before = (data.take(positions - back, mode="clip") for back in range(4))
     # Beyond ASCII, white space has two bytes that begin with C2, or three that begin with E1, E2 or E3.
     wide_blank = (before[1] == 0xC2) | ((before[2] >= 0xE1) & (before[2] <= 0xE3))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(before[0] > 0x20) & ~wide_blank]] = is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), np.searchsorted(cuts, bounds)
+    return (here == 0x20) & (before[0] > 0x20) & ~wide_blank
+
+
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of all texts in a row, and the bounds of the texts in it."""
+    _, offsets, content = pa.concat_arrays([texts]).cast(pa.large_string()).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
+    return np.frombuffer(content, np.uint8)[: bounds[-1]], bounds

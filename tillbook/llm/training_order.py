@@ -26,19 +26,17 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import run_bounds
+from tillbook.llm.arrays import bounds_of, run_bounds
 from tillbook.llm.documents import row_key
 from tillbook.llm.feistel import Feistel
-from tillbook.llm.tasks import Batches, column_function, map_batches, sized_batches
+from tillbook.llm.tasks import Batches, map_batches, sized_batches
 from tillbook.llm.tokens import BATCH_BYTES, Vocabulary, encodable_text
 from tillbook.primitives.files import Files
-from tillbook.primitives.grouping import lookup
-from tillbook.primitives.ordered import Ordering, running_sum
-from tillbook.primitives.scratch import materialize, settle, sparing_disk
+from tillbook.primitives.scratch import settle, sparing_disk
 from tillbook.session import shuffle_partitions
 
 MANIFEST = "manifest.json"
-SEQUENCE_COLUMNS = "stream int, place long, n_tokens long, doc_ids array<long>, ids binary"
+SEQUENCE_COLUMNS = "n_tokens long, doc_ids array<long>, ids binary"
 INDEX_COLUMNS = "slot long, shard int, sequence_no long, n_tokens long, doc_ids array<long>, ids_crc32 long"
 
 
@@ -91,20 +89,27 @@ def write_training_order(
         raise FileExistsError(f"{folder} already exists")
     id_type = "<u2" if vocabulary.size <= 2**16 else "<u4"
     sequences = settle(_sequences(docs, vocabulary, sharding, id_type))
-    count, per_shard = sequences.count(), sharding.sequences_per_shard
+    # Tasks took ascending runs of streams, so their sizes, one row each, are enough to number the sequences.
+    sizes = dict(sequences.groupBy("task").count().collect())
+    firsts = bounds_of([sizes.get(task, 0) for task in range(max(sizes, default=0) + 1)])
+    count, per_shard = int(firsts[-1]), sharding.sequences_per_shard
     manifest = Manifest(count, sharding.sequence_length, per_shard, id_type, vocabulary.end_id, sharding.key)
 
-    permutation = Feistel(count, sharding.key)
-    slot = column_function(spark, lambda numbers: pa.array(permutation.forward(numbers.to_numpy())), "long")
-    slotted = _numbered(sequences).withColumn("slot", slot.asNondeterministic()("sequence_no"))
-    slotted = slotted.withColumn("shard", F.expr(f"cast(slot div {per_shard} AS int)"))
+    def slots_between(low: int, high: int, batches: Batches) -> Batches:
+        for batch in batches:
+            numbers = firsts[batch["task"].to_numpy()] + batch["place"].to_numpy()
+            slots = Feistel(count, sharding.key).forward(numbers)
+            slotted = batch.select(["n_tokens", "doc_ids", "ids"]).append_column("sequence_no", pa.array(numbers))
+            yield slotted.append_column("slot", pa.array(slots)).filter((low <= slots) & (slots < high))
 
     files.make_folder(folder)
-    shards, shard = max(1, math.ceil(count / per_shard)), F.col("shard")
+    shards = max(1, math.ceil(count / per_shard))
     per_pass = math.ceil(shards / sharding.passes)
     for first in range(0, shards, per_pass):
-        slot_ranges = slotted.where(shard.between(first, first + per_pass - 1)).repartitionById(per_pass, shard - first)
-        index = map_batches(slot_ranges.sortWithinPartitions("slot"), partial(_write, files.uri(folder)), INDEX_COLUMNS)
+        in_pass = partial(slots_between, first * per_shard, (first + per_pass) * per_shard)
+        slotted = map_batches(sequences, in_pass, f"{SEQUENCE_COLUMNS}, sequence_no long, slot long")
+        ranges = slotted.withColumn("shard", F.expr(f"int(slot div {per_shard})")).repartitionById(per_pass, "shard")
+        index = map_batches(ranges.sortWithinPartitions("slot"), partial(_write, files.uri(folder)), INDEX_COLUMNS)
         with sparing_disk(spark):
             index.write.mode("append").parquet(f"{folder}/index")
     files.write_text(f"{folder}/{MANIFEST}", json.dumps(asdict(manifest), indent=1))
@@ -134,27 +139,31 @@ def _sequences(docs: DataFrame, vocabulary: Vocabulary, sharding: Sharding, id_t
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 1
     streams = math.ceil(size / sharding.stream_bytes)
     draw = F.xxhash64(F.lit(sharding.key), row_key())
-    stream = F.pmod(draw, F.lit(streams)).cast("int")
+    stream = F.pmod(draw, F.lit(streams))
     texts = docs.select(stream.alias("stream"), draw.alias("draw"), F.col("doc_id").cast("long"), encodable_text())
-    dealt = texts.repartitionById(min(streams, shuffle_partitions(docs.sparkSession)), "stream")
+    tasks = min(streams, shuffle_partitions(docs.sparkSession))
+    dealt = texts.withColumn("task", F.expr(f"int(stream * {tasks} div {streams})")).repartitionById(tasks, "task")
 
     def cut(batches: Batches) -> Batches:
-        for number, parts in _by_value(sized_batches(batches, BATCH_BYTES), "stream"):
-            yield from _cut_stream(number, parts, vocabulary, sharding.sequence_length, id_type)
+        for task, own in _by_value(sized_batches(batches, BATCH_BYTES), "task"):
+            done = 0
+            for _, parts in _by_value(own, "stream"):
+                for sequences in _cut_stream(parts, vocabulary, sharding.sequence_length, id_type):
+                    places, done = pa.array(np.arange(done, done + len(sequences))), done + len(sequences)
+                    yield sequences.append_column("task", pa.repeat(task, len(places))).append_column("place", places)
 
-    return map_batches(dealt.sortWithinPartitions("stream", "draw", "doc_id"), cut, SEQUENCE_COLUMNS)
+    ordered = dealt.sortWithinPartitions("stream", "draw", "doc_id")
+    return map_batches(ordered, cut, f"{SEQUENCE_COLUMNS}, task long, place long")
 
 
-def _cut_stream(stream: int, batches: Batches, vocabulary: Vocabulary, length: int, id_type: str) -> Batches:
+def _cut_stream(batches: Batches, vocabulary: Vocabulary, length: int, id_type: str) -> Batches:
     """Emit whole sequences as their ids arrive, and carry the rest, with the documents that start in it."""
-    done, ids, doc_ids, starts = 0, np.zeros(0, id_type), pa.array([], pa.int64()), np.zeros(0, np.int64)
+    ids, doc_ids, starts = np.zeros(0, id_type), pa.array([], pa.int64()), np.zeros(0, np.int64)
 
     def first_sequences(count: int) -> pa.RecordBatch:
         cuts = np.arange(count + 1) * length
         padded = np.pad(ids[: cuts[-1]], (0, max(0, cuts[-1] - len(ids))), constant_values=vocabulary.end_id)
         columns = {
-            "stream": np.full(count, stream, np.int32),
-            "place": done + np.arange(count),
             "n_tokens": np.diff(np.minimum(cuts, len(ids))),
             "doc_ids": pa.ListArray.from_arrays(np.searchsorted(starts, cuts).astype(np.int32), doc_ids),
             "ids": pa.array([sequence.tobytes() for sequence in padded.reshape(count, length)], pa.binary()),
@@ -168,19 +177,11 @@ def _cut_stream(stream: int, batches: Batches, vocabulary: Vocabulary, length: i
         if whole := len(ids) // length:
             yield first_sequences(whole)
             begun = int(np.searchsorted(starts, whole * length))
-            done, ids = done + whole, ids[whole * length :]
-            doc_ids, starts = doc_ids[begun:], starts[begun:] - whole * length
+            ids, doc_ids, starts = ids[whole * length :], doc_ids[begun:], starts[begun:] - whole * length
     if len(ids):
         yield first_sequences(1)
 
 
-def _numbered(sequences: DataFrame) -> DataFrame:
-    counts = sequences.groupBy("stream").count()
-    firsts = Ordering([], ["stream"]).scan(counts, inclusive=False, first=running_sum("count"))
-    numbered = lookup(sequences, materialize(firsts.select("stream", "first").hint("rebalance")), ["stream"])
-    return numbered.select((F.col("first") + F.col("place")).alias("sequence_no"), "n_tokens", "doc_ids", "ids")
-
-
 def _write(folder: str, batches: Batches) -> Batches:
     """Stream each shard into a hidden file, which gets its name once it is whole."""
     file_system, path = FileSystem.from_uri(folder)
