@@ -125,6 +125,14 @@ def test_tasks_share_an_unknown_file_that_has_one_multi_line_record(spark, tmp_p
     assert len(tasks) > 10 and sum(count for _, count in tasks) == 401
 
 
+def test_odd_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",x,X,a.b\n1,2,3,4\n")
+    assert read_any_table(spark, str(tmp_path / "a.csv")).first().asDict() == {"_0": 1, "x_1": 2, "X_2": 3, "a.b": 4}
+    (tmp_path / "b.csv").write_text("x,y\r1,2\r", newline="")
+    with pytest.raises(TillbookError, match="header"):
+        read_any_table(spark, str(tmp_path / "b.csv"))
+
+
 def test_column_types_are_inferred_from_all_rows(spark, tmp_path):
     columns = {
         "bigint": ["1", "-2"],

@@ -1,6 +1,7 @@
 """Headed UTF-8 CSV files with RFC 4180 quoting."""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,7 +57,7 @@ def in_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
     def letters(name: str) -> str:
         return re.sub("[^a-z0-9]", "", name.lower())
 
-    found = {letters(given.name): (rows[position], given.dataType) for position, given in enumerate(rows.schema)}
+    found = {letters(given.name): (named(given.name), given.dataType) for given in rows.schema}
     if missing := [name for name in schema.names if letters(name) not in found]:
         raise TillbookError(f"the feed has no column for {', '.join(missing)}; it has {', '.join(rows.columns)}")
     return rows.select(*[convert_or_fail(*found[letters(wanted.name)], wanted) for wanted in schema])
@@ -75,14 +76,15 @@ def read_csv_text(spark: SparkSession, path: str, null_tokens: Sequence[str] = (
     """A file, or a folder of files with one and the same header, as text columns. An empty field is null.
 
     A quote opens a field only at its start, a record may span any number of lines, and blank lines are
-    skipped. Tasks share a file however it is quoted.
+    skipped. Tasks share a file however it is quoted. A column without a name of its own gets its position.
     """
     records = read_csv_records(spark, path, multi_line=True)
     text, is_header = F.col("record_text"), F.col("line_no") == 1
-    names = F.transform(fields_in(text, USUAL_FIELD), unquote)
+    well_formed = matches(text, f"{USUAL_FIELD}(?:,{USUAL_FIELD})*+")
+    names = F.when(well_formed, F.transform(fields_in(text, USUAL_FIELD), unquote))
     (header,) = records.where(is_header).agg(F.min_by(names, "file_name")).first()
     if header is None:
-        raise TillbookError(f"{path} has no header")
+        raise TillbookError(f"{path} does not begin with a header that ends in LF or CRLF")
 
     fields = split_record(text, len(header), USUAL_FIELD)
     place = F.format_string("line %d of %s", "line_no", "file_name")
@@ -92,7 +94,9 @@ def read_csv_text(spark: SparkSession, path: str, null_tokens: Sequence[str] = (
     split = records.where(is_data).select(F.coalesce(fields, malformed).alias("fields"))
     contents = split.select(*[unquote(F.get("fields", position)) for position in range(len(header))])
     contents = contents.toDF(*map(str, range(len(header))))
-    return contents.select(*[null_if_token(contents[at], ["", *null_tokens]).alias(n) for at, n in enumerate(header)])
+    uses = Counter(name.lower() for name in header)
+    columns = [name if name and uses[name.lower()] == 1 else f"{name}_{at}" for at, name in enumerate(header)]
+    return contents.select(*[null_if_token(contents[at], ["", *null_tokens]).alias(n) for at, n in enumerate(columns)])
 
 
 def with_inferred_types(texts: DataFrame) -> DataFrame:
