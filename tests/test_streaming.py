@@ -55,6 +55,13 @@ def test_a_repeated_micro_batch_is_written_once(spark, tmp_path):
         job.process(micro_batch, 0)
 
 
+def test_a_stream_does_not_write_into_the_tables_of_a_batch_load(spark, tmp_path):
+    job = WarehouseLoad(spark, str(tmp_path))
+    job.warehouse.publish({"customers": lines(spark, {}, schema=schemas.CUSTOMERS)})
+    with pytest.raises(StageNotReady, match="new folder"):
+        job.process(lines(spark, {}, schema=schemas.DELIVERED_LINES), 0)
+
+
 @pytest.mark.parametrize(("kind", "table"), [(MonthlyNetRevenue, "invoice_totals"), (QuickReversals, "lines")])
 def test_a_small_late_batch_opens_only_the_folders_that_it_touches(spark, tmp_path, kind, table):
     def sale(month):

@@ -56,8 +56,10 @@ def _marked(rows: DataFrame, active: DataFrame) -> DataFrame:
 
 
 def _anonymised(rows: DataFrame, active: DataFrame) -> DataFrame:
-    kept_id = F.when(F.col("is_active"), F.col("customer_id"))
-    return _marked(rows, active).withColumn("customer_id", kept_id).select(*rows.columns)
+    for column in [name for name in rows.columns if name.endswith("customer_id")]:
+        kept_ids = active.select(F.col("customer_id").alias(column), F.col("customer_id").alias("kept_id"))
+        rows = lookup(rows, kept_ids, [column], "left").withColumn(column, F.col("kept_id")).select(*rows.columns)
+    return rows
 
 
 def _verify(old: Tables, new: Tables, active: DataFrame, reports: str) -> Verdict:

@@ -169,8 +169,8 @@ class Warehouse:
         another job has published in the meantime.
         """
         live = self.live()
-        tables = live.tables if keep_tables else {}
-        draft = Draft(self.spark, self.root, live.number + 1, tables, live.notes, self._made)
+        tables, notes = (live.tables, live.notes) if keep_tables else ({}, {})
+        draft = Draft(self.spark, self.root, live.number + 1, tables, notes, self._made)
         yield draft
         if self.live().number != live.number:
             raise FileExistsError(f"version {draft.number} of {self.root} already exists")

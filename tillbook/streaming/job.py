@@ -74,9 +74,10 @@ class StreamJob(ABC):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
 
     def process(self, micro_batch: DataFrame, batch: int) -> None:
-        applied = self.warehouse.live().notes.get("micro_batch", -1)
-        if batch not in (applied, applied + 1):
-            raise StageNotReady(f"the tables in {self.root} are at micro-batch {applied}, its checkpoint at {batch}")
+        live = self.warehouse.live()
+        applied = live.notes.get("micro_batch", -1)
+        if batch not in (applied, applied + 1) or (live and applied < 0):
+            raise StageNotReady(f"the tables in {self.root} do not belong to its checkpoint; give the job a new folder")
         with scratch_scope(self.spark):
             # Spark's state advances only if the rows are computed, so this comes first even for a repeat.
             # The job's own session reads them back, because the stream's has adaptive execution off.
