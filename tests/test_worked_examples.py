@@ -4,11 +4,12 @@ A table is given as changes to one sound line: 2 red mugs (10001) at 2.50 on inv
 France, dated 2011-02-10 10:00.
 """
 
+import math
 from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support import assert_same_rows, tuples, write_tables
+from tests.support import assert_same_rows, frame, tuples, write_tables
 from tillbook.queries.directory import all_queries
 
 SOLD_AT = datetime(2011, 2, 10, 10)
@@ -103,6 +104,21 @@ def test_undated_lines_are_a_month_of_their_own_in_the_quality_report(run):
     )
 
 
+def test_own_rules_include_their_bounds_and_let_null_but_not_nan_pass(spark, run, tmp_path):
+    keys = "l_orderkey long, l_linenumber int, l_shipdate timestamp_ntz, l_returnflag string, l_linestatus string"
+    numbers = "l_quantity double, l_extendedprice double, l_tax double, l_discount double"
+    rows = [
+        (1, None, SOLD_AT, "R", "O", 50.0, 0.0, 0.1, 0.1),
+        (1, None, SOLD_AT, " ", "O\n", None, 100_000.01, None, math.nan),
+        (2, 1, SOLD_AT, "R", None, math.nan, 1.0, 0.0, math.nan),
+    ]
+    frame(spark, f"{keys}, {numbers}", rows).write.parquet(f"{tmp_path}/lineitem.parquet")
+    once = [(name, 1, "FAIL") for name in ("flag_not_blank", "quantity_in_range", "line_key_unique")]
+    once += [(name, 1, "WARN") for name in ("price_in_range", "tax_within_discount")]
+    found = run("custom_rule_report").select("rule_name", "rows_failed", "status")
+    assert_same_rows(found, [("shipdate_present", 0, "PASS"), ("status_pattern", 2, "FAIL"), *once])
+
+
 def test_null_is_a_customer_and_exactly_one_hour_passes(run):
     suspect = each("invoice_date", "2011-02-10 10:00", "2011-02-10 11:00", None)
     suspect += each("customer_id", 1, None, invoice_no="2") + each("country", "a", "b", invoice_no=None)
