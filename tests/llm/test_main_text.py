@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, frame, stored_rows
 from tillbook.llm.html_blocks import candidate_blocks
 from tillbook.llm.main_text import Extraction, extract_main_text
 from tillbook.llm.queries import page_texts
-from tillbook.llm.suffix_array import streams_sharing, suffix_array
+from tillbook.llm.suffix_array import SharedRuns, suffix_array
 
 
 def pages(spark, rows):
@@ -40,7 +40,8 @@ def test_suffixes_are_sorted_and_shared_runs_counted(depth):
     order, _ = suffix_array(np.array(tokens), depth)
     assert order.tolist() == sorted(range(len(tokens)), key=prefixes.__getitem__)
     sharing = [len({at // 61 for at, other in enumerate(prefixes) if other == prefix}) for prefix in prefixes]
-    assert streams_sharing(np.array(tokens), np.arange(len(tokens)) // 61, depth).tolist() == sharing
+    runs = SharedRuns(np.array(tokens), np.arange(len(tokens)) // 61, depth)
+    assert runs.count(np.ones(4, bool)).tolist() == sharing
 
 
 @pytest.mark.parametrize(
@@ -81,6 +82,14 @@ def test_copies_and_quotations_stay_but_a_plea_in_every_article_goes(spark):
     assert_same_rows(extracted(spark, rows), list(enumerate(texts)))
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_host_of_near_copies_keeps_its_article(spark, tag):
+    words = prose("article", 300).split()
+    texts = [" ".join([*words[: 7 * at], "edited", *words[7 * at + 1 :]]) for at in range(40)] + [prose("other", 50)]
+    rows = [(at, f"http://a.example/{at}", f"<{tag}>{text}") for at, text in enumerate(texts)]
+    assert_same_rows(extracted(spark, rows), list(enumerate(texts)))
+
+
 def test_odd_pages(spark):
     long_one, page = prose("long", 200_000), f"<p>{prose(1, 30)}"
     rows = [(1, "http://a.example/", None), (2, "http://a.example/", ""), (3, "http://a.example/", "<nav>only</nav>")]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import covered, true_spans
 from tillbook.llm.documents import text_or_empty
 from tillbook.llm.html_blocks import candidate_blocks
-from tillbook.llm.suffix_array import streams_sharing
+from tillbook.llm.suffix_array import SharedRuns
 from tillbook.llm.tasks import Batches, map_batches, map_groups, sized_batches
 from tillbook.primitives.grouping import lookup
 from tillbook.primitives.scratch import materialize
@@ -63,8 +63,8 @@ def extract_main_text(pages: DataFrame, extraction: Extraction = Extraction()) -
 
     Returns one row per input row: `page_id`, `url`, `text` and `repeated_words`, the number of words that
     were removed for recurring on the host. A null page, or one without main text, gives an empty text.
-    Pages with the same text count as one, so copies and repeated rows do not erase each other. A page
-    without a host is judged by its markup alone.
+    Copies, near copies and repeated rows do not erase each other. A page without a host is judged by its
+    markup alone. Pages are read whole, other columns are ignored, and no pages give no rows.
     """
     texts = pages.select(
         F.struct("page_id", "url").alias("page"),
@@ -140,11 +140,20 @@ def _repeated_words(
     page_ends = block_bounds[page_bounds[1:]] + page_bounds[1:]
     tokens = np.insert(np.insert(words, block_bounds[1:], -1), page_ends, -2 - np.arange(pages))
     page = np.repeat(np.arange(pages), np.diff(page_ends, prepend=0) + 1)
-    sharing = streams_sharing(tokens, page, extraction.run_tokens)
+    runs, length = SharedRuns(tokens, page, extraction.run_tokens), extraction.run_tokens
+    sharing = runs.count(np.ones(pages, bool))
+
+    def words_in(chosen_runs: np.ndarray) -> np.ndarray:
+        starts = np.flatnonzero(chosen_runs)
+        return covered(starts, starts + length, len(tokens))[tokens >= 0]
+
+    # A template surrounds different texts. What near copies share is their article, however many they are.
+    own_words = np.add.reduceat(~words_in(sharing > 1), block_bounds[:-1])
+    has_own_block = np.logical_or.reduceat(2 * own_words > np.diff(block_bounds), page_bounds[:-1])
+    around_own_text = 2 * runs.count(has_own_block) >= sharing
 
     def convicted_by(evidence: Evidence) -> np.ndarray:
-        starts = np.flatnonzero(sharing >= evidence.needed(pages))
-        return covered(starts, starts + extraction.run_tokens, len(tokens))[tokens >= 0]
+        return words_in(around_own_text & (sharing >= evidence.needed(pages)))
 
     protected = np.repeat(in_article, np.diff(block_bounds))
     return np.where(protected, convicted_by(extraction.in_article), convicted_by(extraction.unmarked))

@@ -24,13 +24,19 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return order, fresh
 
 
-def streams_sharing(tokens: np.ndarray, stream: np.ndarray, length: int) -> np.ndarray:
-    """For each position of concatenated streams, in how many of them the next `length` tokens occur.
+class SharedRuns:
+    """The runs of `length` tokens in concatenated streams, grouped by a suffix array.
 
     `stream` numbers the stream of each token, ascending. Each stream must end with a token of its own.
     """
-    order, fresh = suffix_array(tokens, length)
-    substring = np.cumsum(fresh) - 1
-    counts = np.empty(len(tokens), np.int64)
-    counts[order] = np.bincount(substring[fresh | run_starts(stream[order])])[substring]
-    return counts
+
+    def __init__(self, tokens: np.ndarray, stream: np.ndarray, length: int):
+        order, fresh = suffix_array(tokens, length)
+        self._run_at = np.empty(len(tokens), np.int64)
+        self._run_at[order] = np.cumsum(fresh) - 1
+        first_in_stream = order[fresh | run_starts(stream[order])]
+        self._runs, self._streams = self._run_at[first_in_stream], stream[first_in_stream]
+
+    def count(self, counted: np.ndarray) -> np.ndarray:
+        """For each position, how many of the `counted` streams have the run that starts there."""
+        return np.bincount(self._runs[counted[self._streams]], minlength=len(self._runs))[self._run_at]
