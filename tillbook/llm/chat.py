@@ -33,6 +33,7 @@ def prefix_examples(turns: DataFrame, trained_role: str = "assistant", *, keep_u
     Turns are ordered by `turn`, nulls last, then by role and text. A null role or text is empty, repeated
     rows are separate turns, and the rows without a `conv_id` form one conversation. A conversation has to
     fit into one row, since its last example holds all of it. The examples of a long one are shared among tasks.
+    Texts are never cut, other columns are ignored, and no turns give no rows.
     """
     role = text_or_empty("role")
     turn = F.struct(F.col("turn").isNull(), "turn", role.alias("role"), text_or_empty().alias("text"))

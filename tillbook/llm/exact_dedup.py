@@ -28,7 +28,8 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     Returns one row per input row: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` (of the text
     without white space) and `text_hash`. Of a group, the row with the most code points stays, and then
     the one with the smallest id. Null, empty and blank texts form one group. Rows that repeat both id
-    and text each count towards the size of the group, and get the same verdict.
+    and text each count towards the size of the group, and get the same verdict. A null id comes last.
+    Texts are read whole, other columns are ignored, and no documents give no rows.
     """
     members = materialize(_identified(docs, block_bytes))
     preference = F.struct(-F.col("n_chars"), id_order("key.doc_id"), "key")

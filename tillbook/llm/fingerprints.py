@@ -67,7 +67,11 @@ def merged(one: Column | str, other: Column | str) -> Column:
 
 
 def sketch_documents(docs: DataFrame, sketching: Sketching = Sketching()) -> DataFrame:
-    """`doc_id`, `text_hash` and `sketch` for every row, repeated ones too. Nothing is shuffled."""
+    """`doc_id`, `text_hash` and `sketch` for every row, repeated ones too. Nothing is shuffled.
+
+    A null or empty text has an empty sketch. Texts are read whole, other columns are ignored, and no
+    documents give no rows.
+    """
     return docs.select(row_key(), sketch("text", sketching).alias("sketch")).select("key.*", "sketch")
 
 

@@ -57,6 +57,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column |
 
     `tokens` gives the size of a document, by default its words and an end mark. A null or empty
     document counts as one token. Null is a source of its own, and repeated rows are separate documents.
+    A document is never cut, however long, and no documents give no rows.
     """
     drawn = _draw(docs, mixture, tokens)
     return drawn.withColumn("row", F.col("row").dropFields(*ADDED_COLUMNS)).select("row.*", *ADDED_COLUMNS)

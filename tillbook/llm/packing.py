@@ -51,7 +51,8 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
     from 0), `copy_no` and `text_hash`. A document that is cut gives its short piece first.
 
     A null or empty text is the end id alone. Repeated rows are all packed, numbered in `copy_no` from 1.
-    The result does not depend on the order or the partitions of the input.
+    Equal lengths are ordered by a hash, so the result does not depend on the order or the partitions of the input.
+    Texts are read whole, other columns are ignored, and no documents give no rows.
     """
     counted = materialize(count_copies(_pieces(docs, vocabulary, packing.capacity, with_ids=False)))
     total = counted.agg(F.sum("copies")).first()[0] or 0

@@ -26,6 +26,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, search:
     Returns one row per input row: `doc_id`, `fingerprint` (16 hexadecimal digits), `component_id` (the
     smallest id in its group), `kept` (whether it is that document) and `text_hash`. Texts without words have
     the fingerprint zero, which links like any other. Rows that repeat both id and text get the same verdict.
+    A null id comes last. Texts are read whole, other columns are ignored, and no documents give no rows.
 
     Equal fingerprints are searched once, so a group of copies costs no more than one document.
     """

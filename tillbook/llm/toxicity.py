@@ -115,7 +115,7 @@ def tag_documents(docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD)
 
     Returns `doc_id`, `score` (from 0 to 1), `toxic_words` (their expected number) and the `spans` whose words
     reach the threshold, each with `start` and `stop` in code points from 0 and its own `score`. A text
-    without words, or a null one, scores 0.
+    without words, or a null one, scores 0. Texts are read whole, other columns are ignored, and no documents give no rows.
     """
     verdict = _verdict(docs.sparkSession, tagger, threshold)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")

@@ -82,7 +82,8 @@ def write_training_order(
 
     A null or empty text is the end id alone, repeated rows are all written, and an empty table gives a
     manifest without shards. The same documents and key give the same bytes, however they are partitioned,
-    so a task that is repeated after a lost executor does no harm.
+    so a task that is repeated after a lost executor does no harm. A long text runs on through as many
+    sequences as it needs, a null id is listed as null, and other columns are ignored.
     """
     spark, files = docs.sparkSession, Files(docs.sparkSession)
     if files.exists(folder):
