@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.primitives.grouping import top_per_group
+from tillbook.primitives.scratch import materialize
 
 # The characters that part words: space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\v\f\r"
@@ -37,8 +38,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def keep_marked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that `verdicts` marks as `kept`.
 
-    Of rows that agree in id and text, one stays: the first by the text form of its other columns.
+    Of rows that agree in id and text, one stays: the first by the text form of its other columns. The texts
+    are shuffled at most once, and not at all if Spark finds the keys of the dropped rows few enough to broadcast.
     """
     rows = docs.select(row_key(), F.struct("*").alias("row"))
-    single = top_per_group(rows, ["key"], [F.col("row").dropFields("text").cast("string")], 1)
-    return single.join(verdicts.where("kept").select(result_key()), "key", "left_semi").select("row.*")
+    counted = verdicts.groupBy(result_key(), "kept").count()
+    exceptions = materialize(counted.where(~F.col("kept") | (F.col("count") > 1)))
+    if not exceptions.where("kept").isEmpty():
+        rows = top_per_group(rows, ["key"], [F.col("row").dropFields("text").cast("string")], 1)
+    return rows.join(exceptions, "key", "left").where(F.coalesce("kept", F.lit(True))).select("row.*")
