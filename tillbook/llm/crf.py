@@ -47,7 +47,10 @@ def forward_backward(scores: np.ndarray, gaps: np.ndarray, coupling: float) -> P
 
 
 def fit(chains: list[Chain], n_features: int, penalty: float, iterations: int) -> tuple[np.ndarray, float, float]:
-    """The feature weights, the bias and the coupling of greatest likelihood under an L2 `penalty`."""
+    """The feature weights, the bias and the coupling of greatest likelihood under an L2 `penalty`.
+
+    Feature 0 stands for none, and keeps the weight 0.
+    """
     prior = np.append(np.zeros(n_features), [PRIOR_BIAS, 0.0])
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -62,6 +65,7 @@ def fit(chains: list[Chain], n_features: int, penalty: float, iterations: int) -
             for kind in chain.features:
                 np.add.at(gradient, kind, errors)
             gradient[-2:] += errors.sum(), posterior.marked_pairs - pairs
+        gradient[0] = 0
         return loss, gradient
 
     best = minimise(loss_and_gradient, prior, iterations)

@@ -115,7 +115,8 @@ def tag_documents(docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD)
 
     Returns `doc_id`, `score` (from 0 to 1), `toxic_words` (their expected number) and the `spans` whose words
     reach the threshold, each with `start` and `stop` in code points from 0 and its own `score`. A text
-    without words, or a null one, scores 0. Texts are read whole, other columns are ignored, and no documents give no rows.
+    without words, or a null one, scores 0. Texts are read whole, other columns are ignored, and no
+    documents give no rows.
     """
     verdict = _verdict(docs.sparkSession, tagger, threshold)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
@@ -183,13 +184,15 @@ def _tokenised(texts: pa.Array) -> Iterator[Tokens]:
 
 
 def _fit(batches: list[Tokens], marks: list[np.ndarray], toxic: np.ndarray, training: Training) -> Tagger:
-    used = np.zeros(SLOTS, bool)
+    # A feature of a single token can teach nothing about any other.
+    counts = np.zeros(SLOTS, np.int32)
     for tokens in batches:
-        used[tokens.features] = True
-    numbers, slots = np.cumsum(used, dtype=np.int32) - 1, np.flatnonzero(used).astype(np.int32)
+        np.add.at(counts, tokens.features.ravel(), np.int32(1))
+    slots, numbers = np.flatnonzero(counts > 1).astype(np.int32), np.zeros(SLOTS, np.int32)
+    numbers[slots] = np.arange(1, len(slots) + 1)
     chains = [crf.Chain(numbers[t.features], t.gaps, marked) for t, marked in zip(batches, marks, strict=True)]
-    weights, bias, coupling = crf.fit(chains, len(slots), training.penalty, training.iterations)
-    telling = np.abs(weights) > NEGLIGIBLE_WEIGHT
+    weights, bias, coupling = crf.fit(chains, len(slots) + 1, training.penalty, training.iterations)
+    telling = np.abs(weights := weights[1:]) > NEGLIGIBLE_WEIGHT
     tagger = Tagger(slots[telling], weights[telling].astype(np.float32), bias, coupling)
     if not any(marked.any() for marked in marks):
         return tagger
