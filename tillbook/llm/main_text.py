@@ -78,8 +78,8 @@ def extract_main_text(pages: DataFrame, extraction: Extraction = Extraction()) -
     read = map_batches(texts, _read_blocks, f"page {page_type}, host string, text string, in_article binary")
     sized = lookup(read, materialize(large_hosts.hint("rebalance")), ["host"], "left")
     dealt = sized.withColumn("shard", F.pmod(F.xxhash64("page", "text"), "shards")).drop("shards")
-    strip = partial(_strip_shard, extraction=extraction)
-    stripped = map_groups(dealt, ["host", "shard"], strip, f"page {page_type}, text string, repeated_words long")
+    strip, turn = partial(_strip_shard, extraction=extraction), F.hash("host") + F.zeroifnull("shard")
+    stripped = map_groups(dealt, ["host", "shard"], strip, f"page {page_type}, text string, repeated_words long", turn)
     return stripped.select("page.*", "text", "repeated_words")
 
 

@@ -135,7 +135,7 @@ def _pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, *, with_ids:
 def _pack_groups(items: DataFrame, packing: Packing) -> DataFrame:
     schema = f"{items.schema.toDDL()}, bin long, offset long, residue long"
     items = items.withColumn("tie", F.xxhash64("item"))
-    return materialize(map_groups(items, ["group"], partial(_pack_group, packing=packing), schema))
+    return materialize(map_groups(items, ["group"], partial(_pack_group, packing=packing), schema, F.col("group")))
 
 
 def _pack_group(items: pa.Table, packing: Packing) -> pa.Table:

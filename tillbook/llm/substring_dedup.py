@@ -56,7 +56,8 @@ def remove_repeats(docs: DataFrame, windowing: Windowing = Windowing()) -> DataF
     Returns one row per input row: `doc_id`, `n_words`, `n_removed`, the `removed` spans (`start` and `stop`
     in words, from 0) and the remaining `text`, in which a removed word takes the white space after it along.
     A null text gives an empty one. A row that repeats both id and text is not later than its twin, and gets
-    the same result. A null id comes last. Texts are read whole, other columns are ignored, and no documents give no rows.
+    the same result. A null id comes last. Texts are read whole, other columns are ignored, and no
+    documents give no rows.
     """
     texts = keyed_texts(docs).select("key.*", id_order("key.doc_id").alias("doc_order"), "text")
     found = _repeated_stretches(texts.drop("doc_id"), windowing)
@@ -91,8 +92,8 @@ def _repeated_stretches(texts: DataFrame, windowing: Windowing) -> DataFrame:
 
     def sort(parcels: DataFrame) -> DataFrame:
         judge = partial(_judge, width=windowing.window_words, second_buckets=second_buckets)
-        group = ["bucket", "part"]
-        return settle(map_groups(parcels.select(*group, "parcel"), group, judge, FINDING_COLUMNS))
+        group, turn = ["bucket", "part"], F.col("bucket") + F.zeroifnull("part")
+        return settle(map_groups(parcels.select(*group, "parcel"), group, judge, FINDING_COLUMNS, turn))
 
     parcels = lookup(map_batches(texts, pack, "bucket long, parcel binary"), crowded, ["bucket"], "left")
     findings = sort(parcels.withColumn("part", F.pmod(F.xxhash64("parcel"), "parts")))

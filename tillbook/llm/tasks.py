@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 import tillbook
 from tillbook.llm.arrays import run_bounds
 from tillbook.primitives.files import Files
-from tillbook.primitives.grouping import spread
 from tillbook.primitives.scratch import session_folder
+from tillbook.session import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -28,14 +28,22 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
-def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply the function to each group, whose size the caller must have bounded."""
+def map_groups(
+    rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str, turn: Column | None = None
+) -> DataFrame:
+    """Apply the function to each group, whose size the caller must have bounded.
+
+    Groups are dealt to the tasks by a hash, or in the order of an integer `turn`, which evens out a few large ones.
+    """
     _ship_library(rows.sparkSession)
 
     def apply(group: pa.Table) -> pa.Table:
-        return function(group)
+        return function(group.drop_columns("task"))
 
-    return spread(rows, *keys).groupBy(*keys).applyInArrow(apply, schema)
+    tasks = shuffle_partitions(rows.sparkSession)
+    task = F.pmod(F.xxhash64(*keys) if turn is None else turn, F.lit(tasks)).cast("int")
+    dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.groupBy(*keys, "task").applyInArrow(apply, schema)
 
 
 def column_function(
