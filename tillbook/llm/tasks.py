@@ -8,24 +8,31 @@ from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tillbook
-from tillbook.llm.arrays import run_bounds
+from tillbook.llm.arrays import bounds_of, run_bounds
 from tillbook.primitives.files import Files
 from tillbook.primitives.scratch import session_folder
 from tillbook.session import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
+ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    _ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    _prepare(rows.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        # A worker outlives its task, and would otherwise hold on to its peak memory.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
@@ -35,7 +42,7 @@ def map_groups(
 
     Groups are dealt to the tasks by a hash, or in the order of an integer `turn`, which evens out a few large ones.
     """
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def apply(group: pa.Table) -> pa.Table:
         return function(group.drop_columns("task"))
@@ -50,7 +57,7 @@ def column_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column expression that applies the function to batches of values."""
-    _ship_library(spark)
+    _prepare(spark)
 
     def apply(values: pa.Array) -> pa.Array:
         return function(values)
@@ -58,19 +65,27 @@ def column_function(
     return F.arrow_udf(apply, result_type)
 
 
-def slices(texts: pa.Array, max_bytes: int) -> list[slice]:
-    """Consecutive rows that hold no more than `max_bytes` besides their first text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    return [slice(start, stop) for start, stop in pairwise(run_bounds(ends // max_bytes).tolist())]
+def slices(texts: pa.Array, batch_bytes: int) -> list[slice]:
+    """Even runs of consecutive rows, each of about `batch_bytes` besides its last text."""
+    bounds = bounds_of(pc.binary_length(texts).to_numpy())
+    parts = bounds[:-1] * round(bounds[-1] / batch_bytes) // (bounds[-1] + 1)
+    return [slice(start, stop) for start, stop in pairwise(run_bounds(parts).tolist())]
 
 
-def sized_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Batches:
+def sized_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Batches:
     """The batches, cut by the size of their `text`."""
     for batch in batches:
-        yield from (batch[rows] for rows in slices(batch["text"], max_bytes))
+        yield from (batch[rows] for rows in slices(batch["text"], batch_bytes))
 
 
 @cache
+def _prepare(spark: SparkSession) -> None:
+    """Make a session fit for these tasks. A batch size that its owner has chosen is left alone."""
+    if spark.conf.get(ARROW_BATCH_SIZE, None) is None:
+        spark.conf.set(ARROW_BATCH_SIZE, str(8 << 20))
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library, unless it came as an archive, which Spark has shipped already."""
     package = Path(tillbook.__file__).parent
