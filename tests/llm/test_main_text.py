@@ -5,6 +5,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import prose
@@ -14,6 +16,8 @@ from tillbook.llm.main_text import Extraction, extract_main_text
 from tillbook.llm.queries import page_texts
 from tillbook.llm.suffix_array import SharedRuns, suffix_array
 
+TAG_SOUP = [*"< </ > /> <! <![ <!-- --> <? & &# &#x ; = ' p li td h1 a br main script title class=ad".split(), " "]
+
 
 def pages(spark, rows):
     clashing = dict.fromkeys(("host", "text", "page", "shard"), F.lit("own"))
@@ -56,6 +60,8 @@ def test_suffixes_are_sorted_and_shared_runs_counted(depth):
         ("<body class=sidebar><form><main class='has-sidebar tag-ads'>text</main></form>", ["text"]),
         ("<form><div class='page sidebar-left'><h1>Title</h1>the text<p class=ad>buy</div>", ["Title", "the text"]),
         ("<div id=header><h1>Site</h1></div><p>the longer text", ["the longer text"]),
+        ("<h1>Title</h1><div id=comments><h1>Comments</h1>much longer talk</div>", ["Title"]),
+        pytest.param(f"<a name=top>text &#{'9' * 5_000};", ["text \N{REPLACEMENT CHARACTER}"], id="endless"),
         ("<ul><li><a href=x>menu</a><li>see <a href=y>it</a> here</ul>", ["see it here"]),
         ("<p hidden>h</p><p style='display: none'>h</p></div></b><![bogus]><td>a<td>b", ["a", "b"]),
     ],
@@ -64,6 +70,12 @@ def test_markup_is_read_into_blocks(page, expected):
     assert [block.text for block in candidate_blocks(page)] == expected
 
 
+@settings(max_examples=2_000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(TAG_SOUP) | st.text(max_size=2), max_size=25).map("".join))
+def test_any_tag_soup_gives_tidy_blocks(page):
+    assert all(block.text and block.text == " ".join(block.text.split()) for block in candidate_blocks(page))
+
+
 @pytest.mark.parametrize(("count", "shard_pages"), [(3, 256), (120, 20)])
 def test_a_template_is_removed_for_recurring_on_its_host(spark, as_on_a_cluster, count, shard_pages):
     articles = [[f"The {prose(number, 30)}", prose(-number - 1, 3)] for number in range(count)]

@@ -29,8 +29,9 @@ FURNITURE_WORDS = frozenset(
     "promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Class names such as "has-sidebar" or "tag-cookies" describe an article; they do not mark furniture.
-DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S+")
+DESCRIPTIVE_NAME = re.compile(r"(?<!\S)\S*\b(?:category|has|no|tag|with|without)[-_]\S+")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -47,6 +48,7 @@ class Place(NamedTuple):
     in_main: bool = False
     in_article: bool = False
     in_byline: bool = False
+    in_link: bool = False
     opened: tuple[int, int, int] | None = None
 
 
@@ -59,11 +61,12 @@ class Block(NamedTuple):
 def candidate_blocks(html: str) -> list[Block]:
     """The blocks that may be main text, in page order, with references decoded and white space collapsed.
 
-    If the page marks its main part or its articles, only these count. An element that holds a title and most
-    of the page's text is never furniture, whatever it is called. Unclosed and stray tags are tolerated.
+    If the page marks its main part or its articles, only these count. If all its titles seem to lie in
+    furniture, an element that holds one and most of the page's text is none, whatever it is called. Unclosed
+    and stray tags are tolerated.
     """
     reader = _BlockReader(html)
-    if reader.wrappers:
+    if reader.wrappers and not reader.kept_title:
         reader = _BlockReader(html, reader.wrappers)
     return [block for block in reader.blocks if block.in_main] or reader.blocks
 
@@ -72,13 +75,13 @@ class _BlockReader(HTMLParser):
     def __init__(self, html: str, wrappers: Iterable[int] = ()):
         super().__init__()
         self.blocks: list[Block] = []
-        self.wrappers = set(wrappers)
+        self.wrappers, self.kept_title = set(wrappers), False
         self._open, self._open_tags = [Place()], Counter()
         self._pieces, self._linked_chars, self._block_place = [], 0, Place()
         self._elements = self._chars = self._titles = 0
         self._titled: dict[int, int] = {}
-        # The parser gives up on a marked section that it does not know. Browsers take these for comments.
-        self.feed(html.replace("<![", "<!_["))
+        # The parser gives up on unknown marked sections and on endless numbers, which browsers get past.
+        self.feed(ENDLESS_REFERENCE.sub("&#xFFFD;", html.replace("<![", "<!_[")))
         self.close()
         self.end_block()
         self._close_down_to(1)
@@ -93,7 +96,9 @@ class _BlockReader(HTMLParser):
             self._open.append(self._place_of(tag, {name: value or "" for name, value in attrs}))
             self._open_tags[tag] += 1
             self._elements += 1
-            self._titles += tag == "h1"
+        if tag == "h1":
+            self._titles += 1
+            self.kept_title |= not self._open[-1].furniture
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
@@ -103,11 +108,11 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data):
         place = self._open[-1]
-        self._chars += 0 if place.unread or self._open_tags["a"] else len(data.strip())
+        self._chars += 0 if place.unread or place.in_link else len(data.strip())
         if not (place.unread or place.furniture or place.in_byline):
             self._pieces.append(data)
             self._block_place = place
-            self._linked_chars += len(data.strip()) if self._open_tags["a"] else 0
+            self._linked_chars += len(data.strip()) if place.in_link else 0
 
     def end_block(self):
         text, place = " ".join("".join(self._pieces).split()), self._block_place
@@ -142,5 +147,6 @@ class _BlockReader(HTMLParser):
             outer.in_main or is_main or is_article,
             outer.in_article or is_article,
             (outer.in_byline or own_header) and tag not in HEADINGS,
+            outer.in_link or (tag == "a" and "href" in attributes),
             (self._elements, self._chars, self._titles) if signs and tag not in FURNITURE_TAGS - {"form"} else None,
         )

@@ -149,7 +149,8 @@ def _repeated_words(
 
     # A template surrounds different texts. What near copies share is their article, however many they are.
     own_words = np.add.reduceat(~words_in(sharing > 1), block_bounds[:-1])
-    has_own_block = np.logical_or.reduceat(2 * own_words > np.diff(block_bounds), page_bounds[:-1])
+    own_blocks = (own_words >= length) & (2 * own_words > np.diff(block_bounds))
+    has_own_block = np.logical_or.reduceat(own_blocks, page_bounds[:-1])
     around_own_text = 2 * runs.count(has_own_block) >= sharing
 
     def convicted_by(evidence: Evidence) -> np.ndarray:
