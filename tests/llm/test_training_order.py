@@ -5,11 +5,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import stored_rows
 from tillbook.llm.feistel import Feistel
 from tillbook.llm.queries import training_shards
+from tillbook.llm.tokens import END_OF_TEXT
 from tillbook.llm.training_order import Sharding, read_sequences, shard_name, write_training_order
 
 SMALL = {"sequence_length": 64, "sequences_per_shard": 50, "stream_bytes": 4_000}
@@ -68,6 +70,11 @@ def test_no_documents_give_no_shards(spark, vocabulary, tmp_path):
     assert list(read_sequences(str(tmp_path / "out"))) == []
 
 
-def test_the_query_writes_the_whole_table(spark, small_tables, plain_ids):
-    expected = sum(len(plain_ids(row["text"])) for row in stored_rows(small_tables, "documents"))
-    assert sum(row.n_tokens for row in training_shards(spark, small_tables).collect()) == expected
+def test_the_shards_of_the_query_decode_to_the_whole_table(spark, small_tables, vocabulary, tmp_path):
+    texts = [row["text"] for row in stored_rows(small_tables, "documents")] + [f"not the {END_OF_TEXT} yet!"]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    index = training_shards(spark, str(tmp_path), f"{tmp_path}/shards").orderBy("sequence_no").collect()
+    stored, tokenizer = list(read_sequences(f"{tmp_path}/shards")), Tokenizer.from_str(vocabulary.definition.value)
+    ids = np.concatenate([stored[row.slot][: row.n_tokens] for row in index])
+    parts = np.split(ids, np.flatnonzero(ids == tokenizer.token_to_id(END_OF_TEXT))[:-1] + 1)
+    assert [tokenizer.decode(part[:-1]) for part in parts] == [texts[at] for row in index for at in row.doc_ids]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import exact_dedup, main_text, mixing, packing, simhash, substring_dedup, toxicity, training_order
 from tillbook.llm.chat import prefix_examples
 from tillbook.llm.fingerprints import sketch_documents
-from tillbook.llm.tokens import Vocabulary
+from tillbook.llm.tokens import END_OF_TEXT, Vocabulary
 from tillbook.primitives.scratch import work_folder
 from tillbook.sources.tables import read_table
 
@@ -54,7 +54,7 @@ GROUP BY doc_id
 def training_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the documents as shuffled binary shards of 2048-token sequences, and return their index."""
     docs, folder = read_table(spark, data_dir, "documents"), folder or work_folder(spark, "training-shards")
-    return training_order.write_training_order(docs, folder, Vocabulary.load(spark))
+    return training_order.write_training_order(docs, folder, Vocabulary.load(spark, end=END_OF_TEXT))
 
 
 def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:

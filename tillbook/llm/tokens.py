@@ -25,6 +25,7 @@ from tillbook.llm.documents import text_or_empty
 from tillbook.primitives.files import Files
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+END_OF_TEXT = "<|endoftext|>"
 BATCH_BYTES = 4 << 20
 REMEMBERED_PIECES = 400_000
 LONGEST_REMEMBERED = 48
@@ -38,18 +39,24 @@ class Vocabulary:
     definition: Broadcast
     size: int
     end_id: int
+    plain_specials: bool
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str | None = None, end_id: int = 0) -> "Vocabulary":
-        """Read a local file or a URI; by default the byte-level vocabulary in ``$TOKENIZER_DIR``."""
+    def load(cls, spark: SparkSession, path: str | None = None, end: int | str = 0) -> "Vocabulary":
+        """Read a local file or a URI; by default the byte-level vocabulary in ``$TOKENIZER_DIR``.
+
+        `end` is an id, or a special token such as ``<|endoftext|>``. With a token, special tokens that a text
+        spells out are encoded as ordinary text, so that no text can end a document.
+        """
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         definition = Path(path).read_text("utf-8") if os.path.exists(path) else Files(spark).read_text(path)
-        size = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
-        return cls(spark.sparkContext.broadcast(definition), size, end_id)
+        ids, is_token = Tokenizer.from_str(definition).get_vocab(), isinstance(end, str)
+        end_id = ids[end] if is_token else end
+        return cls(spark.sparkContext.broadcast(definition), max(end_id, *ids.values()) + 1, end_id, is_token)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of the texts among them."""
-        ids, bounds = _encoder(self.definition.value).encode(texts)
+        ids, bounds = _encoder(self.definition.value, self.plain_specials).encode(texts)
         return np.insert(ids, bounds[1:], self.end_id).astype("<u4", copy=False), bounds + np.arange(len(bounds))
 
 
@@ -61,8 +68,9 @@ def encodable_text() -> Column:
 class Encoder:
     """One worker's tokenizer, with the ids of the pieces of text that it has used most."""
 
-    def __init__(self, definition: str, memory: int = REMEMBERED_PIECES):
+    def __init__(self, definition: str, *, plain_specials: bool = False, memory: int = REMEMBERED_PIECES):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = plain_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
@@ -107,9 +115,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
+def _encoder(definition: str, plain_specials: bool) -> Encoder:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    return Encoder(definition, plain_specials=plain_specials)
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
