@@ -1,10 +1,11 @@
 """Sketches against a brute-force version and against the true overlaps."""
 
 import re
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
-from xxhash import xxh64_digest
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows, final_plan, frame
@@ -15,8 +16,9 @@ from tillbook.llm.fingerprints import Sketching, sketch, sketch_documents
 
 def brute_force(text, fraction=0.125):
     words = re.findall(WORD, (text or "").lower())
-    shingles = {" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {""}
-    hashes = (int.from_bytes(xxh64_digest(shingle.encode(), 42), signed=True) for shingle in shingles)
+    shingles = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
+    chained = (reduce(lambda seed, word: xxh64_intdigest(word.encode(), seed), shingle, 42) for shingle in shingles)
+    hashes = (int.from_bytes(value.to_bytes(8), signed=True) for value in chained)
     return sorted(value for value in hashes if value + 2**63 < fraction * 2**64)
 
 

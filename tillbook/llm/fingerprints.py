@@ -36,8 +36,8 @@ def sketch(text: Column | str, sketching: Sketching = Sketching()) -> Column:
     width, threshold = sketching.shingle_words, int(sketching.fraction * 2**64) - 2**63 - 1
 
     def retained(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (width - 1), F.lit(1)))
-        hashes = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, width))))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+        hashes = F.transform(starts, lambda start: F.xxhash64(*[F.get(words, start + at) for at in range(width)]))
         below = F.when(F.size(words) > 0, F.filter(hashes, lambda value: value <= threshold))
         return F.sort_array(F.array_distinct(below.otherwise(F.array().cast("array<long>"))))
 
