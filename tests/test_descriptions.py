@@ -95,3 +95,10 @@ def test_a_crowded_bucket_is_shared_among_tasks_and_gives_each_pair_once(spark,
     found = candidate_pairs(texts, Fraction("0.8"), bands=4).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in found) == list(combinations(range(300), 2))
     assert max(Counter(row.task for row in found).values()) < len(found) / 3
+
+
+def test_a_bucket_of_one_template_is_parted_without_losing_or_repeating_a_pair(spark):
+    """Texts 2n and 2n + 1 are equal. All others share only the template, which decides most of their buckets."""
+    start = 1_000 * (F.expr("id div 2") + 1)
+    texts = spark.range(3_000).withColumn("grams", F.concat(F.sequence(start, start + 12), F.lit(list(range(40)))))
+    assert_same_rows(candidate_pairs(texts, Fraction("0.8"), bands=6), [(at, at + 1) for at in range(0, 3_000, 2)])

@@ -24,7 +24,8 @@ def similar_texts(rows: DataFrame, column: str, threshold: float = 0.8, miss_rat
 
     Two texts are compared only if they share a MinHash bucket and also one of their rarest
     trigrams. The second condition is the prefix filter (Xiao, Wang, Lin and Yu, WWW 2008). It loses
-    no pair, and it spares texts that merely follow one template. Each pair is compared once.
+    no pair, and it breaks up the crowded buckets of texts that merely follow one template. Each pair
+    is compared once.
     """
     written = spread(rows.select(column).distinct(), column)
     normalized = spread(written.select(comparable(column).alias("text")).distinct(), "text")
@@ -59,13 +60,12 @@ def candidate_pairs(texts: DataFrame, threshold: Fraction, bands: int) -> DataFr
         [lambda: materialize(_buckets(hashed, bands)), lambda: materialize(_prefixes(hashed, threshold))],
     )
     places = buckets.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    shared_buckets = places.groupBy("bucket").count().where(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / BLOCK_TEXTS)
-    members = lookup(lookup(places, shared_buckets, ["bucket"]), prefixes, ["id"]).withColumns(
-        {"earlier": F.slice("buckets", 1, F.col("band")), "own": F.pmod("id", blocks)}
-    )
+    shared = _in_shared_buckets(places.select("id", "bucket", F.slice("buckets", 1, F.col("band")).alias("earlier")))
+    members = _parted_by_trigram(materialize(lookup(shared, prefixes, ["id"])))
     # A text goes to each meeting of its own block with another. The smaller text of a pair is on side a.
-    meetings = members.withColumn("met", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("buckets", "count", "band")
+    blocks = F.ceil(F.col("count") / BLOCK_TEXTS)
+    met = F.explode(F.sequence(F.lit(0), blocks - 1))
+    meetings = members.select("*", F.pmod("id", blocks).alias("own"), met.alias("met"))
     cell = ["bucket", "block_a", "block_b"]
     smaller = spread(meetings.withColumnsRenamed({"own": "block_a", "met": "block_b"}), *cell).alias("a")
     larger = meetings.withColumnsRenamed({"own": "block_b", "met": "block_a"}).alias("b")
@@ -79,6 +79,27 @@ def candidate_pairs(texts: DataFrame, threshold: Fraction, bands: int) -> DataFr
     return smaller.join(larger, cell).where(worth_comparing).select("a.id", "b.id").toDF("id_a", "id_b")
 
 
+def _in_shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows whose bucket has others, with the `count` of its rows."""
+    return lookup(members, members.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
+
+
+def _parted_by_trigram(members: DataFrame) -> DataFrame:
+    """Replace a crowded bucket by one for each trigram of its prefixes, if fewer texts meet that way.
+
+    That holds for texts of one template, but not for near copies, which share nearly all their trigrams.
+    """
+    crowded = members.where(F.col("count") > BLOCK_TEXTS).select("*", F.posexplode("prefix").alias("rank", "gram"))
+    per_gram = crowded.groupBy("bucket", "count", "gram").agg(F.pow(F.count("*"), 2).alias("meetings"))
+    costs = per_gram.groupBy("bucket", "count").agg(F.sum("meetings").alias("meetings"))
+    parted = materialize(costs.where(F.col("meetings") < F.pow("count", 2)).select("bucket"))
+    if parted.isEmpty():
+        return members
+    finer = {"bucket": F.xxhash64("bucket", "gram"), "earlier": F.concat("earlier", F.slice("prefix", 1, "rank"))}
+    parts = lookup(crowded, parted, ["bucket"], "left_semi").withColumns(finer).drop("count", "rank", "gram")
+    return materialize(lookup(members, parted, ["bucket"], "left_anti").unionByName(_in_shared_buckets(parts)))
+
+
 def _buckets(grams: DataFrame, bands: int) -> DataFrame:
     """Each text's `buckets`, one for each band. The trigrams lie with their text already, so nothing is shuffled."""
     lowest = [F.min(F.xxhash64("band", F.lit(index), "gram")) for index in range(HASHES_PER_BAND)]
