@@ -29,8 +29,9 @@ from tillbook.primitives.scratch import materialize
 THRESHOLD = 0.5
 BATCH_BYTES = 1 << 19
 NEGLIGIBLE_WEIGHT = 1e-3
-# Weights of a constant and of the peak, sum and mean of the marginals. Unless labels say otherwise, the peak decides.
-PRIOR_POOLING = (-6.0, 12.0, 0.0, 0.0)
+# Weights of a constant and of the peak, sum and mean of the marginals, until labels say otherwise. They take one
+# sure word among 150 for toxic, but not one in a much longer text.
+PRIOR_POOLING = (-6.0, 4.0, 1.0, 3.0)
 POOLING_PENALTY = 0.05
 VERDICT_TYPE = "struct<score: double, toxic_words: double, spans: array<struct<start: int, stop: int, score: double>>>"
 
