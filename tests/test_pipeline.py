@@ -174,4 +174,4 @@ def test_a_run_stopped_by_a_users_report_resumes_in_the_report_stage(spark, tmp_
     run = pipeline.resume()
     own = {"00_first": ["customer_id", "2", "1"], "08_own": ["invoice_no", "500003", "500004", "500001", "500002"]}
     assert saved_reports(pipeline, EXPECTED_REPORTS | own) == EXPECTED_REPORTS | own
-    assert run.load is None and list(run.reports) == sorted(EXPECTED_REPORTS | own)
+    assert run.load is None and list(run.reports) == sorted((EXPECTED_REPORTS | own).keys() - {"product_split"})

@@ -1,6 +1,7 @@
 """Erasing the ids of customers who have stopped trading. Their sales and cancellations stay, as anonymous."""
 
 import logging
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -48,7 +49,8 @@ def erase_lapsed(warehouse: Warehouse, cut_off: str, reports: str) -> Verdict:
 def active_customers(tables: Tables, cut_off: str) -> DataFrame:
     """The ids that traded at or after the cut-off, listed as customers or not. Undated lines do not count."""
     trade = union_all([tables[name] for name in TRADE_TABLES])
-    return customer_table(trade.where(F.col("invoice_date") >= moment(cut_off)))
+    # Parsed here, since a session that turns an unreadable date into null would find nobody active.
+    return customer_table(trade.where(F.col("invoice_date") >= moment(datetime.fromisoformat(cut_off))))
 
 
 def _marked(rows: DataFrame, active: DataFrame) -> DataFrame:
