@@ -87,6 +87,12 @@ def test_a_template_is_removed_for_recurring_on_its_host(spark, as_on_a_cluster,
     assert_same_rows(extracted(spark, [*rows, alone], shard_pages=shard_pages), [*expected, (-1, whole)])
 
 
+def test_each_of_several_templates_of_a_host_is_found(spark):
+    texts = [prose(number, 40) for number in range(20)]
+    rows = [(at, f"http://a.example/{at}", f"<p>{prose(f'section {at % 4}', 12)}<p>{texts[at]}") for at in range(20)]
+    assert_same_rows(extracted(spark, rows), list(enumerate(texts)))
+
+
 def test_copies_and_quotations_stay_but_a_plea_in_every_article_goes(spark):
     plea, quote = "Please support our work with a small gift every month", prose("quote", 60)
     texts = [prose(number, 50) for number in range(8)] + [prose(0, 50)] * 30 + [f"{quote} {end}" for end in "abcd"]

@@ -48,7 +48,7 @@ class Extraction:
     """Runs count from `run_tokens` words and block ends. Inside a marked article, more evidence is needed."""
 
     run_tokens: int = 8
-    unmarked: Evidence = Evidence(pages=2, share=0.4)
+    unmarked: Evidence = Evidence(pages=2, share=0.2)
     in_article: Evidence = Evidence(pages=5, share=0.8)
     shard_pages: int = 256
     shard_bytes: int = 8 << 20
