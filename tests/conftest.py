@@ -9,6 +9,12 @@ from tillbook.session import build_session, configured
 QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
+def sample_tables(size):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which no result may depend on."""
@@ -31,17 +37,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -47,6 +47,11 @@ def test_run_then_merge_then_query(spark, tmp_path):
             ("2011-04", 10),
         ]
 
+    (tmp_path / "08_known.sql").write_text("FROM customers")
+    assert tillbook("erase", out, "2011-04-01") == 0
+    assert tillbook("run", corrected, out, "--merge", "--stage", "report", "--sql", tmp_path) == 0
+    assert csv_rows(out / "reports" / "08_known.csv") == [{"customer_id": "3"}]
+
 
 def test_a_failed_gate_gives_a_failing_exit_status(spark, tmp_path, capsys):
     feed, settings = write_feed(tmp_path / "feed.csv", FEED), tmp_path / "settings.toml"

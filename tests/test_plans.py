@@ -62,6 +62,12 @@ def test_empty_tables_are_no_error(spark, empty_tables):
         "repeat_purchase_model": 0,
         "weekly_demand_forecast": 0,
         "incremental_load": 5,
+        "assign_item_ids": 0,
+        "erase_lapsed_customers": 0,
+        "stream_load_warehouse": 0,
+        "price_volume_mix": 0,
+        "products_bought_together": 0,
+        "similar_descriptions": 0,
         "invoice_anomaly_scores": 0,
     }
 

@@ -189,7 +189,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     else:
         raise TillbookError(f"{args.job} needs --products")
     streams = [
-        watch_folder(spark, folder, schema, bounded=not job.needs_whole_deliveries)
+        watch_folder(spark, folder, schema, bounded=args.one_file_each or not job.needs_whole_deliveries)
         for folder, schema in zip(args.inbox, inputs, strict=True)
     ]
     job.start(*streams, every=args.every).awaitTermination()
@@ -258,5 +258,6 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("output", help="folder for the job's checkpoint and tables")
     options.add_argument("inbox", nargs="+", help="folder to watch; for two, sales and then cancellations")
     options.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else catch up and stop")
+    options.add_argument("--one-file-each", action="store_true", help="no delivery spans files, so backlogs can be cut")
     options.add_argument("--products", metavar="DATA_DIR", help="where top-products finds the product table")
     return parser
