@@ -18,8 +18,8 @@ def brute_force(text, fraction=0.125):
     words = re.findall(WORD, (text or "").lower())
     shingles = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
     chained = (reduce(lambda seed, word: xxh64_intdigest(word.encode(), seed), shingle, 42) for shingle in shingles)
-    hashes = (int.from_bytes(value.to_bytes(8), signed=True) for value in chained)
-    return sorted(value for value in hashes if value + 2**63 < fraction * 2**64)
+    hashes = sorted(int.from_bytes(value.to_bytes(8), signed=True) for value in chained)
+    return [value for value in hashes if value + 2**63 < fraction * 2**64] or hashes[:1]
 
 
 def compared(spark, one, other):
@@ -55,6 +55,20 @@ def test_empty_sketches_are_alike_and_tell_nothing_about_containment(spark):
     assert compared(spark, "", prose(1, 200)).resemblance == 0
 
 
+def test_short_texts_without_a_low_hash_are_still_told_apart(spark):
+    short = (prose(seed, 6) for seed in range(40))
+    one, other, *_ = (text for text in short if brute_force(text)[0] > Sketching().threshold)
+    unrelated, book = compared(spark, one, other), f"{one} {prose('book', 400)}"
+    assert (unrelated.resemblance, compared(spark, one, one).resemblance) == (0, 1)
+    assert unrelated.merged == min(brute_force(one), brute_force(other))
+    assert compared(spark, one, book)[1:3] == (None, brute_force(book))
+
+    sketches = sketch_documents(documents(spark, [(1, one), (2, book)]))
+    collection = fingerprints.merge_sketches(sketches)
+    assert_same_rows(collection, [(value,) for value in brute_force(book)])
+    assert_same_rows(fingerprints.containment_in(sketches, collection).drop("text_hash"), [(1, None), (2, 1.0)])
+
+
 def test_containment_in_a_merged_collection(spark):
     chapters = [(number, prose(number, 400)) for number in range(20)]
     collection = fingerprints.merge_sketches(sketch_documents(documents(spark, chapters + chapters[:1] * 50)))

@@ -4,8 +4,12 @@ A sketch holds every shingle hash that falls below a fixed fraction of the hash
 its text. All sketches sample the same shingles. The sketch of a union is therefore the union of the
 sketches, and the share of a short text that occurs in a book, or in a whole source, is estimated as
 well as between equals. Only built-in functions are used.
+
+A short text may have no hash that low. Its smallest hash then stands in, as in MinHash, so that unrelated
+short texts are not taken for equal. Longer texts do not sample that hash, so containment leaves it out.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,23 +30,26 @@ class Sketching:
         if self.shingle_words < 1 or not 0 < self.fraction <= 1:
             raise ValueError("a shingle needs a word, and the fraction must be above 0 and at most 1")
 
+    @property
+    def threshold(self) -> int:
+        """The largest signed 64-bit hash that every sketch retains."""
+        return int(self.fraction * 2**64) - 2**63 - 1
+
 
 def sketch(text: Column | str, sketching: Sketching = Sketching()) -> Column:
     """The retained hashes of a text, distinct and ascending.
 
-    A text with fewer words than a shingle is one shingle. A null or blank text has an empty sketch,
-    and so may a text of a few words.
+    A text with fewer words than a shingle is one shingle. Only a null or blank text has an empty sketch.
     """
-    width, threshold = sketching.shingle_words, int(sketching.fraction * 2**64) - 2**63 - 1
+    width = sketching.shingle_words
 
-    def retained(words: Column) -> Column:
+    def shingle_hashes(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
         hashes = F.transform(starts, lambda start: F.xxhash64(*[F.get(words, start + at) for at in range(width)]))
-        below = F.when(F.size(words) > 0, F.filter(hashes, lambda value: value <= threshold))
-        return F.sort_array(F.array_distinct(below.otherwise(F.array().cast("array<long>"))))
+        return F.when(F.size(words) > 0, hashes).otherwise(F.array().cast("array<long>"))
 
-    # Binding the words to a lambda's argument keeps the text from being split again for every shingle.
-    return F.transform(F.array(F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(WORD), 0)), retained)[0]
+    words = F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(WORD), 0)
+    return _retained(_given(words, shingle_hashes), sketching)
 
 
 def fingerprint(hashes: Column | str) -> Column:
@@ -51,19 +58,20 @@ def fingerprint(hashes: Column | str) -> Column:
 
 
 def resemblance(one: Column | str, other: Column | str) -> Column:
-    """The estimated Jaccard similarity of two texts, from their sketches. Two empty sketches give 1."""
+    """The estimated Jaccard similarity of two texts, from their sketches. Two texts without words give 1."""
     shared = F.size(F.array_intersect(one, other))
     return F.coalesce(F.try_divide(shared, F.size(one) + F.size(other) - shared), F.lit(1.0))
 
 
-def containment(part: Column | str, whole: Column | str) -> Column:
-    """The estimated share of the shingles of `part` that occur in `whole`; null if its sketch is empty."""
-    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+def containment(part: Column | str, whole: Column | str, sketching: Sketching = Sketching()) -> Column:
+    """The estimated share of the shingles of `part` that occur in `whole`; null if none is below the threshold."""
+    sampled = _sampled(part, sketching)
+    return F.try_divide(F.size(F.array_intersect(sampled, whole)), F.size(sampled))
 
 
-def merged(one: Column | str, other: Column | str) -> Column:
+def merged(one: Column | str, other: Column | str, sketching: Sketching = Sketching()) -> Column:
     """The sketch of the shingles of both texts."""
-    return F.sort_array(F.array_union(one, other))
+    return _retained(F.concat(one, other), sketching)
 
 
 def sketch_documents(docs: DataFrame, sketching: Sketching = Sketching()) -> DataFrame:
@@ -75,17 +83,36 @@ def sketch_documents(docs: DataFrame, sketching: Sketching = Sketching()) -> Dat
     return docs.select(row_key(), sketch("text", sketching).alias("sketch")).select("key.*", "sketch")
 
 
-def merge_sketches(sketches: DataFrame) -> DataFrame:
+def merge_sketches(sketches: DataFrame, sketching: Sketching = Sketching()) -> DataFrame:
     """The sketch of a whole collection, as a table with one `hash` in each row, since no row could hold it."""
-    return sketches.select(F.explode_outer("sketch").alias("hash")).dropna().distinct()
+    return sketches.select(F.explode_outer(_sampled("sketch", sketching)).alias("hash")).dropna().distinct()
 
 
-def containment_in(sketches: DataFrame, collection: DataFrame) -> DataFrame:
+def containment_in(sketches: DataFrame, collection: DataFrame, sketching: Sketching = Sketching()) -> DataFrame:
     """How much of each document occurs anywhere in a collection from `merge_sketches`.
 
-    Returns `doc_id`, `text_hash` and `containment`, which is null for an empty sketch. Repeated rows give one.
+    Returns `doc_id`, `text_hash` and `containment`, which is null without a hash below the threshold.
+    Repeated rows give one.
     """
-    hashes = sketches.select(result_key(), F.explode_outer("sketch").alias("hash"))
+    hashes = sketches.select(result_key(), F.explode_outer(_sampled("sketch", sketching)).alias("hash"))
     found = lookup(hashes, collection.select("hash", F.lit(True).alias("found")), ["hash"], "left")
     share = F.try_divide(F.count("found"), F.count("hash"))
     return found.groupBy("key").agg(share.alias("containment")).select("key.*", "containment")
+
+
+def _sampled(hashes: Column | str, sketching: Sketching) -> Column:
+    return F.filter(hashes, lambda value: value <= sketching.threshold)
+
+
+def _retained(hashes: Column, sketching: Sketching) -> Column:
+    """The hashes below the threshold and the smallest, which is one of them if there are any."""
+
+    def chosen(values: Column) -> Column:
+        return F.array_union(_sampled(values, sketching), F.array_compact(F.array(F.array_min(values))))
+
+    return F.sort_array(_given(hashes, chosen))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind the value to a lambda's argument, so that it is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
