@@ -14,7 +14,7 @@ from tillbook.plans import erase, item_ids, load, update
 from tillbook.plans.ledger import MonthlyLedger
 from tillbook.queries.loading import load_verify
 from tillbook.sources.tables import read_tables, read_warehouse_tables
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Draft, Warehouse
 
 
 @pytest.fixture
@@ -118,7 +118,7 @@ def test_tables_that_do_not_match_their_source_never_go_live(spark, warehouse, t
 @pytest.mark.parametrize(
     ("builder", "change", "complaint"),
     [
-        ("item_table", {"line_total": "999.00"}, "invoice_items_total is 1004.00, not 10.00"),
+        ("item_table", {"line_total": "999.00"}, "invoice_items_total is 999.00, not 5.00"),
         ("item_table", {"stock_code": "99999"}, "items_to_products on 1 rows"),
         ("cancellation_table", {"line_total": "-1.00"}, "cancellation_items_total is -1.00, not 0.00"),
     ],
@@ -132,6 +132,46 @@ def test_a_wrong_merge_never_goes_live(spark, warehouse, tmp_path, monkeypatch,
     assert warehouse.live().number == 1
 
 
+def load_many_ranges(warehouse, reports):
+    """Forty invoices of one code each, all cancelled, and their monthly revenue."""
+    sales = [{"invoice_no": str(500001 + at), "stock_code": str(10001 + at)} for at in range(40)]
+    cancellations = [sale | {"invoice_no": f"C{sale['invoice_no']}"} for sale in sales]
+    load.load(lines(warehouse.spark, *sales), lines(warehouse.spark, *cancellations), warehouse, reports)
+    with warehouse.update() as draft:
+        update.start_monthly_revenue(draft, draft["invoices"], draft["invoice_items"])
+    return draft
+
+
+def test_a_small_merge_is_made_and_verified_without_opening_other_ranges(spark, warehouse, tmp_path):
+    stored = load_many_ranges(warehouse, str(tmp_path / "reports"))
+    for name in (*schemas.STORAGE_KEYS, update.JOURNAL):
+        _, *others = sorted(stored.tables[name]["folders"], key=lambda folder: folder["low"])
+        assert len(others) > 3
+        for part in (part for folder in others for part in Path(warehouse.root, folder["path"]).glob("part-*")):
+            # Corrupted on purpose for the test, so that any read of the file fails.
+            part.write_bytes(b"not a table")
+    staged = lines(spark, {"line_total": "7.00"}), lines(spark, {"invoice_no": "C500001"}, {"invoice_no": "C500001"})
+    assert load.load(*staged, warehouse, str(tmp_path / "reports"), merge=True).totals.passed
+    live = warehouse.live()
+    assert [live.row_count(name) for name in ("invoice_items", "cancellation_items")] == [40, 41]
+    assert_same_rows(live[update.MONTHLY_REVENUE], [("2011-02", 202, 40)])
+
+
+def test_a_merge_that_loses_a_distant_range_never_goes_live(spark, warehouse, tmp_path, monkeypatch):
+    stored, upsert_rows = load_many_ranges(warehouse, str(tmp_path / "reports")), Draft.upsert
+
+    def losing_a_range(draft, name, *arguments, **options):
+        upsert_rows(draft, name, *arguments, **options)
+        if name == "invoices":
+            folders = sorted(draft.tables[name]["folders"], key=lambda folder: folder["low"])
+            draft.tables[name] = draft.tables[name] | {"folders": folders[:-1]}
+
+    monkeypatch.setattr(Draft, "upsert", losing_a_range)
+    with pytest.raises(ControlTotalMismatch, match="invoices_rows"):
+        load.load(lines(spark, {}), lines(spark), warehouse, str(tmp_path / "reports"), merge=True)
+    assert warehouse.live().number == stored.number
+
+
 def test_item_ids_stay_when_invoices_are_appended_once(spark, warehouse):
     stored = lines(spark, {"invoice_no": "7"}, {}, {}, {"quantity": None})
     staged = lines(spark, {"quantity": 9}, {"invoice_no": "1"}, {"invoice_no": "1", "quantity": 1})

@@ -14,7 +14,7 @@ from tillbook.operators.rules import Rule
 from tillbook.plans.update import merge_stage_files
 from tillbook.plans.validate import validate
 from tillbook.plans.verdicts import Verdict
-from tillbook.primitives.grouping import union_all
+from tillbook.primitives.grouping import lookup, union_all
 from tillbook.primitives.scratch import materialize
 from tillbook.session import run_together
 from tillbook.settings import DEFAULTS, Settings
@@ -75,7 +75,7 @@ def load(
     as_stored = F.col("line_total").cast(schemas.MONEY)
     sales, cancellations = (lines.withColumn("line_total", as_stored) for lines in (sales, cancellations))
     with warehouse.update(keep_tables=merge) as draft:
-        if before := dict(draft):
+        if before := draft.snapshot():
             merge_stage_files(draft, sales, cancellations, settings)
             return replace(attempt, totals=verify_merge(draft, before, sales, cancellations, reports))
 
@@ -107,16 +107,21 @@ def verify(stored: integrity.Tables, sales: DataFrame, cancellations: DataFrame,
     return totals.enforce(ControlTotalMismatch)
 
 
-def verify_merge(
-    merged: Version, before: integrity.Tables, sales: DataFrame, cancellations: DataFrame, reports: str
-) -> Verdict:
-    """Raise unless the totals of a merge add up and the references of the rows that it touched hold."""
-    touched = {name: merged.matching(name, sales) for name in ("invoices", "invoice_items")}
+def verify_merge(merged: Version, before: Version, sales: DataFrame, cancellations: DataFrame, reports: str) -> Verdict:
+    """Raise unless the totals of a merge add up and the references of the rows that it touched hold.
+
+    The totals are those of the key ranges that changed or should have, so the check costs what the merge did.
+    """
+    staged = dict.fromkeys(schemas.WAREHOUSE_TABLES, sales) | {"cancellation_items": cancellations}
+    changes = run_together(merged.spark, [partial(merged.change_from, before, n, rows) for n, rows in staged.items()])
+    old, new = (dict(zip(staged, side, strict=True)) for side in zip(*changes, strict=True))
+    numbers = sales.select("invoice_no").distinct()
+    touched = {name: lookup(new[name], numbers, ["invoice_no"], "left_semi") for name in ("invoices", "invoice_items")}
     totals, references = run_together(
         merged.spark,
         [
-            lambda: judge_totals(integrity.merge_totals(merged, before, sales, cancellations), reports),
-            lambda: check_foreign_keys({**merged, **touched}, reports),
+            lambda: judge_totals(integrity.merge_totals(new, old, sales, cancellations), reports),
+            lambda: check_foreign_keys(new | touched, reports),
         ],
     )
     references.enforce(ControlTotalMismatch)

@@ -49,7 +49,7 @@ def upsert_products(draft: Draft, sales: DataFrame, settings: Settings = DEFAULT
     """Merge the staged codes and descriptions. Returns the products with their `action`."""
     changes = materialize(merging.product_changes(draft.matching("products", sales), sales, settings))
     merged = _apply(draft, "products", changes, "stock_code")
-    rows, codes = draft["products"].agg(F.count("*"), F.count_distinct("stock_code")).first()
+    rows, codes = draft.around("products", changes).agg(F.count("*"), F.count_distinct("stock_code")).first()
     if rows != codes:
         raise ControlTotalMismatch(f"the merged products have {rows} rows for {codes} stock codes")
     return merged
@@ -63,21 +63,19 @@ def _apply(draft: Draft, table: str, changes: DataFrame, key: str) -> DataFrame:
 
 def replace_items(draft: Draft, sales: DataFrame) -> DataFrame:
     """Replace whole invoices, since items have no key. Returns each stored invoice's totals and `origin`."""
-    old = draft["invoice_items"]
+    old_rows = draft.row_count("invoice_items")
     changes = materialize(merging.item_changes(draft.matching("invoice_items", sales), sales))
     draft.upsert("invoice_items", modeling.item_table(sales), "invoice_no", keys=changes)
-    new = draft["invoice_items"]
-    growth = changes.agg(F.zeroifnull(F.sum(F.col("staged_lines") - F.col("dropped_lines"))))
-    old_rows, new_rows, (added,) = run_together(draft.spark, [old.count, new.count, growth.first])
-    if new_rows != old_rows + added:
+    (added,) = changes.agg(F.zeroifnull(F.sum(F.col("staged_lines") - F.col("dropped_lines")))).first()
+    if (new_rows := draft.row_count("invoice_items")) != old_rows + added:
         raise ControlTotalMismatch(f"{new_rows} items were stored, not {old_rows + added}")
-    return merging.invoice_origins(new, changes)
+    return merging.invoice_origins(draft["invoice_items"], changes)
 
 
 def append_cancellations(draft: Draft, cancellations: DataFrame) -> DataFrame:
     """Append the staged cancellations that are not stored yet, and return just those."""
-    unstored = merging.unstored_cancellations(draft["cancellation_items"], cancellations)
-    return draft.append("cancellation_items", unstored)
+    unstored = merging.unstored_cancellations(draft.around("cancellation_items", cancellations), cancellations)
+    return draft.append("cancellation_items", materialize(unstored))
 
 
 def repair_references(draft: Draft, settings: Settings = DEFAULTS) -> DataFrame:
@@ -110,13 +108,13 @@ def repair_references(draft: Draft, settings: Settings = DEFAULTS) -> DataFrame:
 
 def start_monthly_revenue(draft: Draft, headers: DataFrame, items: DataFrame) -> DataFrame:
     """Store monthly revenue, and the journal of what each invoice added to it. Returns the report."""
-    journal = draft.replace(JOURNAL, merging.revenue_journal(headers, items))
+    journal = draft.replace(JOURNAL, merging.revenue_journal(headers, items), "invoice_no")
     return draft.replace(MONTHLY_REVENUE, merging.sum_entries(journal, "month"))
 
 
 def refresh_monthly_revenue(draft: Draft, sales: DataFrame) -> DataFrame:
     """Correct the stored report for new and changed invoices without reading any stored item."""
-    corrections = draft.append(JOURNAL, merging.revenue_corrections(draft[JOURNAL], sales))
+    corrections = draft.append(JOURNAL, materialize(merging.revenue_corrections(draft.around(JOURNAL, sales), sales)))
     return draft.replace(
         MONTHLY_REVENUE, merging.sum_entries(union_all([draft[MONTHLY_REVENUE], corrections]), "month")
     )

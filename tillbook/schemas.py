@@ -77,7 +77,13 @@ WAREHOUSE_TABLES = {
 }
 
 # The column by whose ranges a table is stored.
-STORAGE_KEYS = {"products": "stock_code", "invoices": "invoice_no", "invoice_items": "invoice_no"}
+# Customers have none: versions record the ends of each range, and those ids would outlast an erasure.
+STORAGE_KEYS = {
+    "products": "stock_code",
+    "invoices": "invoice_no",
+    "invoice_items": "invoice_no",
+    "cancellation_items": "invoice_no",
+}
 
 DECLARED_TABLES = {
     "raw_lines": RAW_LINES,

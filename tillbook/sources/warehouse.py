@@ -50,9 +50,8 @@ class Version(Mapping[str, DataFrame]):
     notes: dict[str, int] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self.tables:
-            raise StageNotReady(f"{self.root} has no table {name}; load it first")
-        return self._read(self.tables[name], self.tables[name]["folders"])
+        table = self._listed(name)
+        return self._read(table, table["folders"])
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -67,9 +66,34 @@ class Version(Mapping[str, DataFrame]):
         """The stored rows whose key occurs in `rows`. A table that is not started yet is taken to be like them."""
         if name not in self.tables:
             return rows.limit(0)
-        table = self.tables[name]
-        keys = rows.select(table["key"]).distinct()
-        return lookup(self._read(table, _folders_holding(table, keys)), keys, keys.columns, "left_semi")
+        keys = rows.select(self.tables[name]["key"]).distinct()
+        return lookup(self.around(name, keys), keys, keys.columns, "left_semi")
+
+    def around(self, name: str, rows: DataFrame) -> DataFrame:
+        """The whole ranges that the keys of `rows` fall into. Of a table without a key, that is all of it."""
+        table = self._listed(name)
+        return self._read(table, _folders_holding(table, rows))
+
+    def change_from(self, earlier: "Version", name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The table before and after `rows` were applied to it, less the ranges that this cannot have concerned.
+
+        Those are the folders that both versions list and that no key of `rows` falls into. Files never change, so
+        whatever was lost, added or wrongly left in place shows in the rest.
+        """
+        old, new = earlier._listed(name), self._listed(name)
+        dropped = _other_folders(old["folders"], new["folders"])
+        aside = _other_folders(old["folders"], [*dropped, *_folders_holding(old, rows)])
+        before, after = (self._read(table, _other_folders(table["folders"], aside)) for table in (old, new))
+        return before, after
+
+    def row_count(self, name: str) -> int:
+        """The rows of a table, as counted in each folder after it was written."""
+        return sum(folder["rows"] for folder in self._listed(name)["folders"])
+
+    def _listed(self, name: str) -> dict:
+        if name not in self.tables:
+            raise StageNotReady(f"{self.root} has no table {name}; load it first")
+        return self.tables[name]
 
     def _read(self, table: dict, folders: Sequence[dict]) -> DataFrame:
         reader = self.spark.read.schema(T.StructType.fromJson(table["schema"]))
@@ -85,6 +109,10 @@ class Draft(Version):
 
     made: set[str] = field(default_factory=set)
 
+    def snapshot(self) -> Version:
+        """The tables as they are now, whatever is done to the draft later."""
+        return Version(self.spark, self.root, self.number, dict(self.tables), dict(self.notes))
+
     def replace(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
         self.tables.pop(name, None)
@@ -230,6 +258,8 @@ def _other_folders(folders: Sequence[dict], left_out: Sequence[dict]) -> list[di
 
 def _folders_holding(table: dict, keys: DataFrame) -> list[dict]:
     """The folders into whose range any of the keys falls. At most one key per folder is collected to decide."""
+    if not table["key"]:
+        return table["folders"]
     key, folders = table["key"], [folder for folder in table["folders"] if folder["low"] is not None]
     if not folders:
         return []
