@@ -21,7 +21,8 @@ class MonthlyLedger:
     path: str
 
     def write(self, entries: DataFrame) -> None:
-        """Replace the whole ledger."""
+        """Replace the whole ledger. A folder with other contents is refused."""
+        Files(self.spark).require_replaceable(self.path, "month=*")
         self._overwrite(entries, "static")
 
     def replace_month(self, entries: DataFrame, month: str) -> None:

@@ -8,6 +8,11 @@ from contextlib import closing, contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from tillbook.errors import TillbookError
+
+# What Spark leaves beside the data of a finished or a stopped write.
+WRITE_MARKS = ("_SUCCESS", "_temporary", ".spark-staging-*", ".*.crc")
+
 
 class Files:
     """The few things that DataFrame readers and writers cannot do: list, rename, keep a note."""
@@ -44,6 +49,17 @@ class Files:
         file_system, location = self._locate(pattern)
         return bool(file_system.globStatus(location))
 
+    def require_replaceable(self, folder: str, entries: str) -> None:
+        """Raise unless the folder is new or holds only an earlier result, whose names match the glob `entries`.
+
+        Spark empties a folder that it overwrites, so a mistaken path would otherwise cost unrelated files.
+        """
+        file_system, location = self._locate(folder)
+        if file_system.exists(location):
+            expected = self._hadoop.GlobFilter("{" + ",".join([entries, *WRITE_MARKS]) + "}")
+            if len(file_system.listStatus(location, expected)) < len(file_system.listStatus(location)):
+                raise TillbookError(f"{folder} holds more than an earlier result; give the job another folder")
+
     def remove_own(self, path: str) -> None:
         """Remove a file or folder that the caller has made itself, in this run."""
         file_system, location = self._locate(path)

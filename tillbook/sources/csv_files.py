@@ -120,7 +120,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Overwrite a folder with one file per partition. File names follow the order of sorted rows."""
+    """Write one file per partition. File names follow the order of sorted rows.
+
+    An earlier export in the folder is replaced, and a folder with other contents is refused.
+    """
+    Files(rows.sparkSession).require_replaceable(folder, "part-*.csv")
     printable = rows.select(*[_printable(field).alias(field.name) for field in rows.schema])
     # A lone empty field needs its quotes, or the record would be a blank line and be skipped.
     empty = '""' if len(rows.columns) == 1 else ""

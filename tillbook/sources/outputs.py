@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillbook.primitives.files import Files
+
 OUTPUT = "output"
 
 
@@ -23,7 +25,8 @@ class Outputs:
     schemas: Mapping[str, T.StructType]
 
     def overwrite(self, rows: DataFrame, route: Column) -> None:
-        """Replace all outputs. `route` names the output of each row."""
+        """Replace all outputs. `route` names the output of each row. A folder with other contents is refused."""
+        Files(self.spark).require_replaceable(self.path, f"{OUTPUT}=*")
         routed = rows.withColumn(OUTPUT, route).select(*self._combined_schema().names)
         routed.write.partitionBy(OUTPUT).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
 
