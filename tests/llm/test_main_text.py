@@ -93,6 +93,20 @@ def test_each_of_several_templates_of_a_host_is_found(spark):
     assert_same_rows(extracted(spark, rows), list(enumerate(texts)))
 
 
+@pytest.mark.parametrize("shards", [{}, {"shard_pages": 1}, {"shard_pages": 7}, {"shard_bytes": 1_000}], ids=str)
+def test_the_whole_host_decides_however_it_is_sharded(spark, as_on_a_cluster, shards):
+    notice, passage, story = prose("notice", 12), prose("passage", 12), prose("story", 60)
+    # Of 40 distinct pages, 8 have the notice and 7 the passage, and 9 are near copies. Exact copies count once.
+    texts = [prose(at, 30) for at in range(24)] + [f"{passage}\n{prose(at, 30)}" for at in range(24, 31)]
+    texts += [f"{story} {end}" for end in range(9)]
+    bodies = [f"{notice}\n{text}" if at < 8 else text for at, text in enumerate(texts)]
+    picks = [*range(40), *[0, 10, 24] * 4]
+    rows = [(at, f"http://a.example/{at}", bodies[pick].replace("\n", "<p>")) for at, pick in enumerate(picks)]
+    rows += [(-at, f"http://b.example/{at}", f"<article>{prose(at, 30)}<p>{passage}</article>") for at in range(1, 6)]
+    expected = [(at, texts[pick]) for at, pick in enumerate(picks)] + [(-at, prose(at, 30)) for at in range(1, 6)]
+    assert_same_rows(extracted(spark, rows, **shards), expected)
+
+
 def test_copies_and_quotations_stay_but_a_plea_in_every_article_goes(spark):
     plea, quote = "Please support our work with a small gift every month", prose("quote", 60)
     texts = [prose(number, 50) for number in range(8)] + [prose(0, 50)] * 30 + [f"{quote} {end}" for end in "abcd"]
@@ -115,6 +129,7 @@ def test_odd_pages(spark):
     rows += [(7, "http://b.example/", page)] * 2 + [(7, "http://b.example/long", long_one)]
     texts = ["", "", "", page[3:], f"{page[3:]} too", "deep", page[3:], page[3:], long_one]
     assert_same_rows(extracted(spark, rows), [(row[0], text) for row, text in zip(rows, texts, strict=True)])
+    assert_same_rows(extracted(spark, rows[:4]), [(1, ""), (2, ""), (3, ""), (None, page[3:])])
     assert extracted(spark, []).count() == 0
 
 

@@ -5,11 +5,10 @@ What is left of a template shows in another way: it recurs across the pages of i
 a host's pages are concatenated, their suffixes are sorted, and every long run that enough distinct pages
 share is removed. The unique runs are the text.
 
-A large host is dealt into shards of bounded size, pseudo-randomly by content. A run is judged by the share of
-the shard's pages that have it, which is about its share of the host's.
+Suffixes are sorted in shards of bounded size, but no shard decides alone: copies are folded and runs are counted
+over the whole host, so the texts do not depend on how the pages fall into shards.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import compress, pairwise
@@ -22,13 +21,12 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import covered, true_spans
 from tillbook.llm.documents import text_or_empty
-from tillbook.llm.html_blocks import candidate_blocks
+from tillbook.llm.page_shards import WordStream, map_shards, read_shards, run_totals
 from tillbook.llm.suffix_array import SharedRuns
-from tillbook.llm.tasks import Batches, map_batches, map_groups, sized_batches
 from tillbook.primitives.grouping import lookup
-from tillbook.primitives.scratch import materialize
+from tillbook.primitives.scratch import settle
 
-BATCH_BYTES = 4 << 20
+COUNT_COLUMNS = "shard long, host string, run long, pages long, own_pages long"
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
@@ -39,8 +37,8 @@ class Evidence:
     pages: int
     share: float
 
-    def needed(self, distinct_pages: int) -> int:
-        return max(2, self.pages, math.ceil(self.share * distinct_pages))
+    def needed(self, distinct_pages: Column) -> Column:
+        return F.greatest(F.lit(max(2, self.pages)), F.ceil(self.share * distinct_pages))
 
 
 @dataclass(frozen=True)
@@ -66,21 +64,15 @@ def extract_main_text(pages: DataFrame, extraction: Extraction = Extraction()) -
     Copies, near copies and repeated rows do not erase each other. A page without a host is judged by its
     markup alone. Pages are read whole, other columns are ignored, and no pages give no rows.
     """
-    texts = pages.select(
-        F.struct("page_id", "url").alias("page"),
-        host_of("url").alias("host"),
-        F.make_valid_utf8(text_or_empty("html")).alias("text"),
-    )
-    by_size = F.greatest(F.count("*") / extraction.shard_pages, F.sum(F.octet_length("text")) / extraction.shard_bytes)
-    large_hosts = texts.groupBy("host").agg(F.ceil(by_size).alias("shards")).where(F.col("shards") > 1)
-    page_type = texts.schema["page"].dataType.simpleString()
-
-    read = map_batches(texts, _read_blocks, f"page {page_type}, host string, text string, in_article binary")
-    sized = lookup(read, materialize(large_hosts.hint("rebalance")), ["host"], "left")
-    dealt = sized.withColumn("shard", F.pmod(F.xxhash64("page", "text"), "shards")).drop("shards")
-    strip, turn = partial(_strip_shard, extraction=extraction), F.hash("host") + F.zeroifnull("shard")
-    stripped = map_groups(dealt, ["host", "shard"], strip, f"page {page_type}, text string, repeated_words long", turn)
-    return stripped.select("page.*", "text", "repeated_words")
+    html = F.make_valid_utf8(text_or_empty("html"))
+    texts = pages.select("page_id", "url", host_of("url").alias("host"), html.alias("text"))
+    shards, length = read_shards(texts, extraction.shard_pages, extraction.shard_bytes), extraction.run_tokens
+    hosts, copies = _fold_copies(shards)
+    count = partial(_count_runs, length=length)
+    counts = settle(map_shards(shards, [copies, run_totals(shards, length)], count, COUNT_COLUMNS))
+    verdicts = settle(_boilerplate(counts, hosts, extraction))
+    schema = f"{pages.select('page_id', 'url').schema.toNullable().toDDL()}, text string, repeated_words long"
+    return map_shards(shards, [copies, verdicts], partial(_strip_shard, length=length), schema)
 
 
 def host_of(url: Column | str) -> Column:
@@ -88,76 +80,92 @@ def host_of(url: Column | str) -> Column:
     return F.regexp_extract(F.lower(text_or_empty(url)), HOST, 1)
 
 
-def _read_blocks(batches: Batches) -> Batches:
-    """Replace each page by its blocks, one on each line, with one byte for each that says if it is in an article."""
-    for batch in sized_batches(batches, BATCH_BYTES):
-        pages = [candidate_blocks(html) for html in batch["text"].to_pylist()]
-        texts = pa.array(["\n".join(block.text for block in blocks) for blocks in pages], pa.string())
-        flags = pa.array([bytes(block.in_article for block in blocks) for blocks in pages], pa.binary())
-        yield pa.record_batch({"page": batch["page"], "host": batch["host"], "text": texts, "in_article": flags})
-
-
-def _strip_shard(shard: pa.Table, extraction: Extraction) -> pa.Table:
-    with_text = shard.filter(pc.and_(pc.not_equal(shard["text"], ""), pc.not_equal(shard["host"], "")))
-    distinct = with_text.group_by("text", use_threads=False).aggregate([("in_article", "max")])
-    changes = {}
-    if len(distinct) > 1:
-        in_article = np.frombuffer(b"".join(distinct["in_article_max"].to_pylist()), bool)
-        changes = _without_repeats(distinct["text"].combine_chunks(), in_article, extraction)
-    texts, counts = zip(*(changes.get(text, (text, 0)) for text in shard["text"].to_pylist()), strict=True)
-    return pa.table({"page": shard["page"], "text": pa.array(texts), "repeated_words": pa.array(counts, pa.int64())})
-
-
-def _without_repeats(texts: pa.Array, in_article: np.ndarray, extraction: Extraction) -> dict[str, tuple[str, int]]:
-    """For each of the distinct texts that has boilerplate, what is left of it and how many words it lost."""
-    blocks = pc.split_pattern(texts, "\n")
-    words = pc.split_pattern(blocks.flatten(), " ")
-    page_bounds, block_bounds = blocks.offsets.to_numpy(), words.offsets.to_numpy()
-    numbers = words.flatten().dictionary_encode().indices.to_numpy()
-    repeated = _repeated_words(numbers, block_bounds, page_bounds, in_article, extraction)
-
-    changes = {}
-    for page in np.flatnonzero(np.logical_or.reduceat(repeated, block_bounds[page_bounds[:-1]])):
-        text, own_bounds = texts[page].as_py(), block_bounds[page_bounds[page] : page_bounds[page + 1] + 1]
-        kept = [
-            list(compress(block.split(" "), _unique_runs(repeated[start:stop], extraction.run_tokens)))
-            for block, (start, stop) in zip(text.split("\n"), pairwise(own_bounds), strict=True)
-        ]
-        lost = int(own_bounds[-1] - own_bounds[0]) - sum(map(len, kept))
-        changes[text] = "\n".join(" ".join(block) for block in kept if block), lost
-    return changes
-
-
-def _repeated_words(
-    words: np.ndarray, block_bounds: np.ndarray, page_bounds: np.ndarray, in_article: np.ndarray, extraction: Extraction
-) -> np.ndarray:
-    """Which words lie in a run that enough pages share.
-
-    Every block ends with the token -1, so that short blocks in a row form a run, and every page with a token
-    of its own, so that no run reaches into the next.
-    """
-    pages = len(page_bounds) - 1
-    page_ends = block_bounds[page_bounds[1:]] + page_bounds[1:]
-    tokens = np.insert(np.insert(words, block_bounds[1:], -1), page_ends, -2 - np.arange(pages))
-    page = np.repeat(np.arange(pages), np.diff(page_ends, prepend=0) + 1)
-    runs, length = SharedRuns(tokens, page, extraction.run_tokens), extraction.run_tokens
-    sharing = runs.count(np.ones(pages, bool))
+def _fold_copies(shards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `distinct_pages` of each host, and the pages whose text it has more than once, of which one is `counted`."""
+    listed = shards.select("shard", F.posexplode("listing").alias("page", "entry")).select("shard", "page", "entry.*")
+    place = F.struct("shard", "page")
+    facts = F.count("*").alias("copies"), F.min(place).alias("first"), F.max("in_article").alias("flags")
+    distinct = settle(listed.groupBy("host", "digest").agg(*facts))
+    copied = lookup(listed, distinct.where(F.col("copies") > 1), ["host", "digest"])
+    copies = copied.select("shard", "page", "copies", "flags", (place == F.col("first")).alias("counted"))
+    return distinct.groupBy("host").agg(F.count("*").alias("distinct_pages")), settle(copies)
+
+
+def _count_runs(shard: pa.Table, copies: pa.Table, totals: pa.Table, length: int) -> pa.Table:
+    """For each run that distinct pages of a host share, the shard's `pages` with it, and those with own text too."""
+    stream, copied = WordStream(shard, length), copies["page"].to_numpy()
+    times, counted = np.ones(len(stream.rows), np.int64), np.ones(len(stream.rows), bool)
+    times[copied], counted[copied] = copies["copies"].to_numpy(), copies["counted"].to_numpy()
+    _, firsts, run = np.unique(stream.runs, return_index=True, return_inverse=True)
+    on_host = pc.list_flatten(totals.sort_by("bucket")["totals"]).to_numpy()[run]
+    shared = on_host > times[stream.page[stream.starts]]
+
+    own_words = np.add.reduceat(~stream.words_in(shared), stream.block_bounds[:-1])
+    own_blocks = (own_words >= length) & (2 * own_words > np.diff(stream.block_bounds))
+    has_own_block = np.logical_or.reduceat(own_blocks, stream.page_bounds[:-1])
+
+    runs, reported = SharedRuns(stream.tokens, stream.page, length), firsts[shared[firsts]]
+    starts = stream.starts[reported]
+    return pa.table(
+        {
+            "shard": np.repeat(totals["shard"].to_numpy()[:1], len(starts)),
+            "host": stream.hosts.take(stream.page[starts]),
+            "run": stream.runs[reported].view(np.int64),
+            "pages": runs.count(counted)[starts],
+            "own_pages": runs.count(counted & has_own_block)[starts],
+        }
+    )
 
-    def words_in(chosen_runs: np.ndarray) -> np.ndarray:
-        starts = np.flatnonzero(chosen_runs)
-        return covered(starts, starts + length, len(tokens))[tokens >= 0]
 
+def _boilerplate(counts: DataFrame, hosts: DataFrame, extraction: Extraction) -> DataFrame:
+    """The runs that each shard must remove from `unmarked` blocks or from those `in_article`, by their host's sums."""
+    pages, distinct_pages = F.col("pages"), F.col("distinct_pages")
+    sums = counts.groupBy("host", "run").agg(F.sum(pages).alias("pages"), F.sum("own_pages").alias("own_pages"))
     # A template surrounds different texts. What near copies share is their article, however many they are.
-    own_words = np.add.reduceat(~words_in(sharing > 1), block_bounds[:-1])
-    own_blocks = (own_words >= length) & (2 * own_words > np.diff(block_bounds))
-    has_own_block = np.logical_or.reduceat(own_blocks, page_bounds[:-1])
-    around_own_text = 2 * runs.count(has_own_block) >= sharing
-
-    def convicted_by(evidence: Evidence) -> np.ndarray:
-        return words_in(around_own_text & (sharing >= evidence.needed(pages)))
-
-    protected = np.repeat(in_article, np.diff(block_bounds))
-    return np.where(protected, convicted_by(extraction.in_article), convicted_by(extraction.unmarked))
+    around_own_text = sums.where(2 * F.col("own_pages") >= pages)
+    judged = lookup(around_own_text, hosts, ["host"]).select(
+        "host",
+        "run",
+        (pages >= extraction.unmarked.needed(distinct_pages)).alias("unmarked"),
+        (pages >= extraction.in_article.needed(distinct_pages)).alias("in_article"),
+    )
+    convicted = settle(judged.where(F.col("unmarked") | F.col("in_article")))
+    return lookup(counts, convicted, ["host", "run"]).select("shard", "run", "unmarked", "in_article")
+
+
+def _strip_shard(shard: pa.Table, copies: pa.Table, verdicts: pa.Table, length: int) -> pa.Table:
+    """What is left of each page, and how many words it lost."""
+    texts, lost = shard["text"].to_pylist(), np.zeros(len(shard), np.int64)
+    if len(verdicts):
+        stream = WordStream(shard, length)
+        page_bounds, block_bounds = stream.page_bounds, stream.block_bounds
+        flags = shard["in_article"].to_numpy()[stream.rows]
+        flags[copies["page"].to_numpy()] = copies["flags"].to_numpy()
+        repeated = _repeated_words(stream, np.frombuffer(b"".join(flags), bool), verdicts)
+        for page in np.flatnonzero(np.logical_or.reduceat(repeated, block_bounds[page_bounds[:-1]])):
+            row, own_bounds = stream.rows[page], block_bounds[page_bounds[page] : page_bounds[page + 1] + 1]
+            kept = [
+                _kept_words(block, repeated[start:stop], length)
+                for block, (start, stop) in zip(texts[row].split("\n"), pairwise(own_bounds), strict=True)
+            ]
+            lost[row] = own_bounds[-1] - own_bounds[0] - sum(map(len, kept))
+            texts[row] = "\n".join(" ".join(block) for block in kept if block)
+    stripped = shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    return stripped.append_column("repeated_words", pa.array(lost))
+
+
+def _repeated_words(stream: WordStream, in_article: np.ndarray, verdicts: pa.Table) -> np.ndarray:
+    """Which words lie in a run that is boilerplate in their kind of block."""
+
+    def convicted(kind: str) -> np.ndarray:
+        return stream.words_in(np.isin(stream.runs.view(np.int64), verdicts["run"].filter(verdicts[kind]).to_numpy()))
+
+    return np.where(np.repeat(in_article, np.diff(stream.block_bounds)), convicted("in_article"), convicted("unmarked"))
+
+
+def _kept_words(block: str, repeated: np.ndarray, run_tokens: int) -> list[str]:
+    words = block.split(" ")
+    return list(compress(words, _unique_runs(repeated, run_tokens))) if repeated.any() else words
 
 
 def _unique_runs(repeated: np.ndarray, run_tokens: int) -> np.ndarray:
