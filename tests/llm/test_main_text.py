@@ -107,6 +107,18 @@ def test_the_whole_host_decides_however_it_is_sharded(spark, as_on_a_cluster, sh
     assert_same_rows(extracted(spark, rows, **shards), expected)
 
 
+def test_a_large_host_loses_its_section_templates_and_a_plea_in_half_its_articles(spark):
+    texts, plea = [prose(number, 30) for number in range(3_000)], prose("plea", 12)
+    menus, footers = ([prose(f"{part} {section}", 12) for section in range(20)] for part in ("menu", "footer"))
+    bodies = [f"<div>{menus[at % 20]}</div><p>{text}</p><div>{footers[at % 20]}</div>" for at, text in enumerate(texts)]
+    near_copies = [f"{prose('story', 60)} {end}" for end in range(100)]
+    articles = [f"<article><p>{text}<p>{plea * (at % 2)}</article>" for at, text in enumerate(texts[:200])]
+    rows = [("http://a.example/", body) for body in bodies + near_copies]
+    rows += [("http://b.example/", article) for article in articles]
+    found = extracted(spark, [(at, *row) for at, row in enumerate(rows)])
+    assert_same_rows(found, list(enumerate(texts + near_copies + texts[:200])))
+
+
 def test_copies_and_quotations_stay_but_a_plea_in_every_article_goes(spark):
     plea, quote = "Please support our work with a small gift every month", prose("quote", 60)
     texts = [prose(number, 50) for number in range(8)] + [prose(0, 50)] * 30 + [f"{quote} {end}" for end in "abcd"]

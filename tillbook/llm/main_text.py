@@ -32,13 +32,17 @@ HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[
 
 @dataclass(frozen=True)
 class Evidence:
-    """A run is boilerplate if it is on at least `pages` distinct pages, and on the `share` of all."""
+    """A run is boilerplate if it is on at least `pages` distinct pages, and on the `share` of its host's.
+
+    On `enough` pages it needs no share, because each section of a large host may have a template of its own.
+    """
 
     pages: int
     share: float
+    enough: int = 10
 
     def needed(self, distinct_pages: Column) -> Column:
-        return F.greatest(F.lit(max(2, self.pages)), F.ceil(self.share * distinct_pages))
+        return F.greatest(F.lit(max(2, self.pages)), F.least(F.ceil(self.share * distinct_pages), F.lit(self.enough)))
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,7 @@ class Extraction:
 
     run_tokens: int = 8
     unmarked: Evidence = Evidence(pages=2, share=0.2)
-    in_article: Evidence = Evidence(pages=5, share=0.8)
+    in_article: Evidence = Evidence(pages=5, share=0.8, enough=50)
     shard_pages: int = 256
     shard_bytes: int = 8 << 20
 
