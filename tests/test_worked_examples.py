@@ -176,6 +176,18 @@ def test_one_order_on_a_quiet_weekday_is_no_alert(run):
     assert_same_rows(alerts, [(date(2011, 2, 2), 0, 200, "low"), (date(2011, 2, 3), 620, 200, "high")])
 
 
+@pytest.mark.parametrize("huge_day", [3, 23])
+def test_one_huge_invoice_does_not_hide_an_empty_day(run, huge_day):
+    first = datetime(2011, 1, 3)
+    staged = [
+        {"invoice_no": f"{day}-{line % 10}", "invoice_date": first + timedelta(day)}
+        for day in range(35)
+        for line in range(0 if day == 30 else 50)
+    ]
+    staged += [{"invoice_no": "huge", "invoice_date": first + timedelta(huge_day)}] * 1_000
+    assert_same_rows(run("daily_volume_alerts", staged_lines=staged).dropna(), [(date(2011, 2, 2), 0, 50, "low")])
+
+
 def test_the_commonest_spelling_is_the_standard(run):
     found = run("country_spellings", raw_lines=each("country", "eire", "eire", " Eire", "Spain", "SPAIN", None))
     assert_same_rows(found, [("eire", "eire", 2), (" Eire", "eire", 1), ("Spain", "SPAIN", 1), ("SPAIN", "SPAIN", 1)])

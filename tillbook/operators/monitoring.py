@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
@@ -66,19 +66,28 @@ def volume_alerts(lines: DataFrame, factor: int = 3, z: float = 3.0) -> DataFram
 
     Rules on rows cannot notice rows that never came. `alert` is ``low`` or ``high`` beyond the factor, unless
     chance explains it. Lines come an invoice at a time, so the gap is measured in invoices of the size that
-    a typical line belongs to, and must exceed `z` standard deviations on the square-root scale.
+    a typical line belongs to, and must exceed `z` standard deviations on the square-root scale. That size is the
+    lower median over those of the five days that have lines, so one huge invoice cannot hide another day's outage.
     """
     dated = lines.dropna(subset="invoice_date")
-    orders = materialize(count_copies(dated.select(day_of("invoice_date").alias("day"), "invoice_no")))
+    orders = count_copies(dated.select(day_of("invoice_date").alias("day"), "invoice_no"))
     size, count, usual = F.col("copies"), F.col("line_count"), F.col("usual_lines")
-    typical_size = orders.agg(F.sum(F.pow(size, 2)) / F.sum(size)).scalar()
+    invoice_size = F.sum(F.pow(size, 2)) / F.sum(size)
+    daily = materialize(orders.groupBy("day").agg(F.sum(size).alias("line_count"), invoice_size.alias("invoice_size")))
+
+    def weeks_before(column: str) -> list[Column]:
+        return [F.lag(column, 7 * weeks).over(Window.orderBy("day")) for weeks in (1, 2, 3, 4)]
+
+    earlier = F.sort_array(F.array(*weeks_before("line_count")))
+    sizes = F.sort_array(F.array_compact(F.array("invoice_size", *weeks_before("invoice_size"))))
+    typical_size = F.get("sizes", ((F.size("sizes") - 1) / 2).cast("int"))
     beyond_chance = 2 * F.abs(F.sqrt(count) - F.sqrt(usual)) > z * F.sqrt(typical_size)
     direction = F.when(factor * count < usual, "low").when(count > factor * usual, "high")
-    earlier = F.sort_array(F.array(*[F.lag(count, 7 * weeks).over(Window.orderBy("day")) for weeks in (1, 2, 3, 4)]))
     return (
-        every_day(orders.groupBy("day").agg(F.sum(size).alias("line_count")), "line_count")
-        .withColumn("usual_lines", F.when(earlier[0].isNotNull(), (earlier[1] + earlier[2]) / 2))
-        .withColumn("alert", F.when(beyond_chance, direction))
+        every_day(daily, "line_count")
+        .join(daily.drop("line_count"), "day", "left")
+        .withColumns({"usual_lines": F.when(earlier[0].isNotNull(), (earlier[1] + earlier[2]) / 2), "sizes": sizes})
+        .select("day", count, usual, F.when(beyond_chance, direction).alias("alert"))
     )
 
 
