@@ -90,3 +90,9 @@ def test_the_query_evens_out_the_sources(spark, medium_tables):
     for row in tempered_mix(spark, medium_tables).collect():
         after[row.source] += row.n_tokens
     assert entropy(after.values()) > entropy(before.values()) and 1 <= after.total() / before.total() < 1.05
+
+
+def test_the_query_returns_the_drawn_documents_whole(spark, small_tables):
+    stored = stored_rows(small_tables, "documents")
+    drawn = set(tuples(tempered_mix(spark, small_tables).select(*stored[0])))
+    assert drawn and drawn <= {tuple(row.values()) for row in stored}

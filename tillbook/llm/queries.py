@@ -94,8 +94,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tempered_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each use of a document in a mix of the corpus's size, with more even sources, none read over four times."""
-    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
-    return mixed.select("doc_id", "source", *mixing.ADDED_COLUMNS)
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
