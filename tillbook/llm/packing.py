@@ -4,6 +4,10 @@ Only documents longer than a sequence are cut (Ding et al., ICML 2024). The piec
 of bounded size, and each group is packed on its own by best fit, longest piece first. Nearly full bins
 are final. Underfull bins move up a tree as items, where those of neighbouring groups are packed together
 in the same way, until one group is left. Only lengths are shuffled, never tokens.
+
+A group sends up only its `group_size // fan_in` emptiest underfull bins. Two bins merge only if one is at most half
+full, and best fit leaves at most one such bin per group. So this costs no sequence as long as a group may send more
+bins than `fan_in` times the height of the tree: whatever fits a bin that stayed behind also fits one that moved up.
 """
 
 import math
