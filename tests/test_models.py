@@ -206,6 +206,16 @@ def test_a_rare_word_moves_a_price(spark):
     assert gilded.predicted_price > 2 * plain.predicted_price
 
 
+def test_a_price_model_is_no_wider_than_its_vocabulary(spark):
+    rows = [(f"ITEM W{number}", 2.0 + number % 3) for number in range(300)]
+    priced = frame(spark, "description string, median_price double", rows)
+    model = PriceModel.learn(priced, hashed_words(priced))
+    assert 290 <= model.regression.numFeatures <= 301
+    unknown = [("",), (None,), ("?!",), ("UNSEEN",), ("UNSEEN",)]
+    usual = float(np.exp(model.regression.intercept))
+    assert_same_rows(model.predict(frame(spark, "description string", unknown)), [(*row, usual) for row in unknown])
+
+
 def test_every_strong_partner_votes_however_many_there_are(spark):
     kit, filler = [f"K{number:02d}" for number in range(31)], [f"F{number:02d}" for number in range(30)]
     orders = [(1, kit)] * 5 + [(2, kit[:1])] + [(buyer, [code]) for buyer in (3, 4, 5) for code in filler]

@@ -4,13 +4,15 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.learning import words
 from tillbook.operators.audits import usual_prices
-from tillbook.primitives.grouping import union_all
+from tillbook.primitives.grouping import lookup, union_all
+from tillbook.primitives.ordered import Ordering, running_count
 from tillbook.primitives.scratch import materialize
 from tillbook.session import run_together
 
@@ -19,22 +21,45 @@ RIDGE = 1.0
 SLOTS_PER_WORD = 32
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """Hashed words, of which each `slot` in use has a `feature` number, from 0 to below `size`.
+
+    Every step of a fit sends a number per feature to each task and back. Nearly all slots are empty,
+    so they are no features.
+    """
+
+    hashing: HashingTF
+    slots: DataFrame
+    size: int
+
+    def transform(self, described: DataFrame) -> DataFrame:
+        """Add the `features` of each `description`, unless the rows have them already."""
+        if "features" in described.columns:
+            return described
+        keyed = described.withColumn("_text", F.unhex(F.md5(F.coalesce("description", F.lit("")))))
+        used = _hashed(keyed.select("_text", "description").fillna("").distinct(), self.hashing)
+        known = F.sort_array(F.collect_list(F.when(F.isnotnull("feature"), F.struct("feature", "count"))))
+        as_vector = F.udf(partial(SparseVector, self.size), VectorUDT(), useArrow=False)
+        per_text = lookup(used, self.slots, ["slot"], "left").groupBy("_text")
+        vectors = per_text.agg(as_vector(known["feature"], known["count"]).alias("features"))
+        return lookup(keyed, vectors, ["_text"]).drop("_text")
+
+
 @dataclass(frozen=True)
 class PriceModel:
     """A ridge regression of the log price on the words of the description. Without examples it says 1."""
 
-    vocabulary: HashingTF
+    vocabulary: Vocabulary
     regression: LinearRegressionModel | None
 
     @classmethod
-    def learn(cls, priced: DataFrame, vocabulary: HashingTF) -> "PriceModel":
+    def learn(cls, priced: DataFrame, vocabulary: Vocabulary) -> "PriceModel":
         """Learn from rows with a `description` and a `median_price`."""
         count = priced.count()
         if count == 0:
             return cls(vocabulary, None)
-        examples = vocabulary.transform(
-            priced.withColumns({"words": words("description"), "label": F.log("median_price")})
-        )
+        examples = vocabulary.transform(priced).withColumn("label", F.log("median_price"))
         learner = LinearRegression(solver="l-bfgs", tol=1e-4, regParam=RIDGE / count, standardization=False)
         return cls(vocabulary, learner.fit(examples))
 
@@ -42,17 +67,25 @@ class PriceModel:
         """Add the `predicted_price`. Unknown words have no effect."""
         if self.regression is None:
             return described.withColumn("predicted_price", F.lit(1.0))
-        predicted = self.regression.transform(
-            self.vocabulary.transform(described.withColumn("words", words("description")))
-        )
+        predicted = self.regression.transform(self.vocabulary.transform(described))
         return predicted.select(*described.columns, F.exp("prediction").alias("predicted_price"))
 
 
-def hashed_words(products: DataFrame) -> HashingTF:
+def hashed_words(products: DataFrame) -> Vocabulary:
     """Every word as a feature of a `PriceModel`, hashed into enough slots for few of them to share one."""
     used = products.select(F.explode(words("description")).alias("word"))
     (distinct,) = used.agg(F.approx_count_distinct("word")).first()
-    return HashingTF(numFeatures=2 ** (SLOTS_PER_WORD * distinct).bit_length(), inputCol="words", outputCol="features")
+    hashing = HashingTF(numFeatures=2 ** (SLOTS_PER_WORD * distinct).bit_length(), inputCol="words", outputCol="hashed")
+    occupied = _hashed(products.select("description"), hashing).select("slot").dropna().distinct()
+    slots = materialize(Ordering([], ["slot"]).scan(occupied, inclusive=False, feature=running_count()))
+    return Vocabulary(hashing, slots, max(1, slots.count()))
+
+
+def _hashed(described: DataFrame, hashing: HashingTF) -> DataFrame:
+    """Repeat each row for every `slot` of its words, with their `count`. Without words, both are null."""
+    vector = F.unwrap_udt("hashed")
+    entries = F.inline_outer(F.arrays_zip(vector["indices"], vector["values"])).alias("slot", "count")
+    return hashing.transform(described.withColumn("words", words("description"))).select(*described.columns, entries)
 
 
 def held_out_prices(products: DataFrame, items: DataFrame, folds: int = 5) -> DataFrame:
@@ -70,10 +103,11 @@ def held_out_prices(products: DataFrame, items: DataFrame, folds: int = 5) -> Da
             lambda: hashed_words(described),
         ],
     )
+    examples = materialize(vocabulary.transform(priced))
 
     def predict_fold(number: int) -> DataFrame:
         held_out = F.col("fold") == number
-        return PriceModel.learn(priced.where(~held_out), vocabulary).predict(priced.where(held_out))
+        return PriceModel.learn(examples.where(~held_out), vocabulary).predict(examples.where(held_out))
 
     predictions = run_together(spark, [partial(predict_fold, number) for number in range(folds)])
     return union_all(predictions).select("stock_code", "median_price", "predicted_price")
