@@ -2,6 +2,7 @@
 
 import csv
 import math
+from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -111,3 +112,18 @@ def final_plan(rows):
     """The physical plan after running the query. Its subqueries are included."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def shuffled_bytes(spark, action):
+    """Run the action, and return its result with the size of the shuffle files that it leaves."""
+
+    def sizes():
+        found = {}
+        for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs():
+            for path in Path(folder.getPath()).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[path] = path.stat().st_size
+        return found
+
+    before, result = sizes(), action()
+    return result, sum(size for path, size in sizes().items() if path not in before)

@@ -7,9 +7,10 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, frame, stored_rows
+from tests.support import assert_same_rows, frame, shuffled_bytes, stored_rows
 from tillbook.operators.baskets import frequent_sets
 from tillbook.operators.centrality import anchor_ranks
+from tillbook.primitives.basket_sums import BasketSums
 from tillbook.primitives.cooccurrence import Cooccurrence
 from tillbook.queries.products import anchor_product_rank
 
@@ -94,3 +95,37 @@ def test_anchor_ranks_solve_the_equations(spark, small_tables):
 def test_anchor_ranks_of_a_star_and_a_separate_pair(spark):
     baskets = [*(["hub", code] for code in CODES[:5]), ["left", "right"], ["alone"]]
     assert_same_rows(anchor_ranks(members_of(spark, baskets)), exact_ranks(baskets))
+
+
+@pytest.mark.parametrize("widest", [6, 40], ids=["thin tail", "wide"])
+def test_hubs_and_plain_items_are_counted_alike(spark, monkeypatch, widest):
+    monkeypatch.setattr("tillbook.primitives.cooccurrence.HUB_BASKETS", 8)
+    draw, codes = random.Random(6), [*CODES, *(f"{code}B" for code in CODES)]
+    baskets = [*([draw.choice(codes[-3:]), *draw.sample(codes[:-3], 3)] for _ in range(90)), codes[:widest]]
+    baskets += baskets[:10]
+    counted, counts = Cooccurrence(members_of(spark, baskets), max_width=4), shared_baskets(baskets)
+    assert_same_rows(counted.pairs(at_least=1), [(*pair, count) for pair, count in counts.items()])
+    assert_same_rows(counted.reach(), Counter(code for code, _ in counts).items())
+
+
+def test_pairs_that_occur_once_are_not_shuffled(spark):
+    size, width = 10_000, 200
+    counted = Cooccurrence(spark.range(size).selectExpr(f"id div {width} AS basket", "id AS item", "1 AS weight"))
+    (reach, pairs), moved = shuffled_bytes(spark, lambda: (counted.reach().collect(), counted.pairs(2).collect()))
+    assert_same_rows(reach, [(item, width) for item in range(size)])
+    assert not pairs
+    assert moved < 2 * size * width
+
+
+def test_sums_over_baskets_leave_the_baskets_where_they_are(spark, as_on_a_cluster):
+    draw = random.Random(7)
+    baskets = [draw.sample(range(100), 10) for _ in range(10_000)]
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    expected = Counter()
+    for number, item in rows:
+        expected[item] += sum(baskets[number])
+    values = spark.range(101).selectExpr("int(id) AS item", "double(id) AS value")
+    with BasketSums(frame(spark, "basket int, item int", rows), block_lines=9_000) as sums:
+        found, moved = shuffled_bytes(spark, sums.around(values).collect)
+    assert_same_rows(found, expected.items())
+    assert moved < 2 * len(rows)

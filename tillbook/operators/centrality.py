@@ -1,11 +1,13 @@
 """PageRank of products in the network whose links weigh as much as the baskets two products share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import TillbookError
+from tillbook.primitives.basket_sums import BasketSums
 from tillbook.primitives.cooccurrence import MAX_WIDTH, Cooccurrence
 from tillbook.primitives.grouping import lookup
+from tillbook.primitives.ordered import Ordering, running_count
 from tillbook.primitives.scratch import materialize
 from tillbook.session import run_together
 
@@ -19,15 +21,20 @@ def anchor_ranks(
 
     Each score is within the relative `tolerance` of the exact one, and the scores add up to 1.
     """
+    nodes, numbered = _numbered(members)
+
+    def solve() -> DataFrame:
+        with BasketSums(numbered.dropna(subset="basket")) as sums:
+            return _scores(nodes.drop("stock_code"), sums, damping, tolerance)
+
     scores, reach = run_together(
-        members.sparkSession,
-        [lambda: _scores(members, damping, tolerance), lambda: materialize(Cooccurrence(members, max_width).reach())],
+        members.sparkSession, [solve, lambda: materialize(Cooccurrence(numbered, max_width).reach())]
     )
     partners = (F.col("reach") - 1).alias("partners")
-    return scores.join(reach, "item").select(F.col("item").alias("stock_code"), partners, "score")
+    return scores.join(reach, "item").join(nodes, "item").select("stock_code", partners, "score")
 
 
-def _scores(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _scores(nodes: DataFrame, sums: BasketSums, damping: float, tolerance: float) -> DataFrame:
     """Solve for the scores by conjugate gradients, in the form of Chronopoulos and Gear (1989).
 
     With W the link weights and D each product's total, the scores are D x where
@@ -35,31 +42,33 @@ def _scores(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
     steps of power iteration. Its inverse has no negative entry, so a residual within the tolerance
     of the right-hand side puts every score within the tolerance too.
     """
-    nodes, linked = _numbered(members)
-    count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
+    strength, residual = F.col("strength"), F.col("residual")
+    nodes = materialize(_with_linked(nodes, sums, F.lit(1.0)).withColumnRenamed("linked", "strength"))
+    count, total_strength = nodes.agg(F.count_if(strength > 0), F.sum(strength)).first()
     if count == 0:
-        return nodes.select("item", F.col("strength").alias("score"))
+        return nodes.select("item", strength.alias("score"))
 
     # Starting from scores in proportion to strength makes them add up to 1 at every step.
-    strength, residual = F.col("strength"), F.col("residual")
     teleport = (1 - damping) / count
     state = nodes.withColumns(
         {
             "x": F.lit(1 / total_strength),
-            "residual": teleport - (1 - damping) * strength / total_strength,
+            "residual": F.when(strength > 0, teleport - (1 - damping) * strength / total_strength).otherwise(0.0),
             "direction": F.lit(0.0),
             "direction_image": F.lit(0.0),
         }
     )
-    scaled = residual / strength
+    # An item without links keeps a residual of 0.
+    scaled = residual / F.greatest(strength, F.lit(1.0))
+    image = (residual - damping * F.col("linked")).alias("image")
     energy = step = None
     for _ in range(MAX_STEPS):
-        state = materialize(_with_image(state, linked, damping))
+        state = materialize(_with_linked(state, sums, scaled).select(*state.columns, image))
         worst, new_energy, curvature = state.agg(
             F.max(F.abs(residual)), F.sum(scaled * residual), F.sum(scaled * F.col("image"))
         ).first()
         if worst <= tolerance * teleport:
-            return state.select("item", (strength * F.col("x")).alias("score"))
+            return state.where(strength > 0).select("item", (strength * F.col("x")).alias("score"))
         turn = new_energy / energy if energy else 0.0
         energy, step = new_energy, new_energy / (curvature - (turn * new_energy / step if step else 0.0))
         direction = scaled + turn * F.col("direction")
@@ -75,27 +84,21 @@ def _scores(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
 
 
 def _numbered(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each linked `item` with its `strength`, and the members of their baskets as pairs of numbers.
-
-    Every step joins and groups the members twice, which is much cheaper on numbers than on text.
-    """
-    widths = members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
-    linked = lookup(members, materialize(widths.withColumn("group", F.monotonically_increasing_id())), ["basket"])
-    strengths = linked.groupBy("item").agg(F.sum("others").cast("double").alias("strength"))
-    nodes = materialize(strengths.withColumn("node", F.monotonically_increasing_id()))
-    return nodes, materialize(lookup(linked, nodes, ["item"]).select(F.col("group").alias("basket"), "node"))
+    """Each `stock_code` with its number from 0 as `item` and its count of `baskets`, and the members so numbered."""
+    codes = materialize(members.groupBy(F.col("item").alias("stock_code")).agg(F.count("basket").alias("baskets")))
+    number = F.col("item").cast("int" if codes.count() < 2**31 else "long")
+    counted = Ordering([], ["stock_code"]).scan(codes, inclusive=False, item=running_count())
+    nodes = materialize(counted.withColumn("item", number))
+    numbered = lookup(members.withColumnRenamed("item", "stock_code"), nodes, ["stock_code"])
+    return nodes, materialize(numbered.select("basket", "item", "weight"))
 
 
-def _with_image(state: DataFrame, linked: DataFrame, damping: float) -> DataFrame:
-    """Add `image`: (D - damping W) applied to residual / strength.
+def _with_linked(state: DataFrame, sums: BasketSums, value: Column) -> DataFrame:
+    """Add `linked`: W applied to the value.
 
     W is never built. Values are summed per basket, and those sums per product, less the product's
     own share. The work grows with the lines and not with the pairs.
     """
-    value = F.col("residual") / F.col("strength")
-    spread_out = lookup(linked, state.select("node", value.alias("value")), ["node"])
-    per_basket = spread_out.groupBy("basket").agg(F.sum("value").alias("value"))
-    gathered = lookup(linked, per_basket, ["basket"]).groupBy("node")
-    sums = gathered.agg(F.sum("value").alias("around"), F.count("*").alias("baskets"))
-    image = F.col("residual") - damping * (F.col("around") - F.col("baskets") * value)
-    return state.join(sums, "node").select(*state.columns, image.alias("image"))
+    around = sums.around(state.select("item", value.alias("value")))
+    linked = F.zeroifnull("around") - F.col("baskets") * value
+    return state.join(around.hint("merge"), "item", "left").select(*state.columns, linked.alias("linked"))

@@ -4,7 +4,12 @@ Only baskets of at most `MAX_WIDTH` items are paired up, which costs a bounded a
 wider ones are handled exactly as well. Items that lie in the very same wide baskets cannot be told
 apart by them, so they are merged into one class, and the wide baskets become baskets of classes: a
 smaller instance of the same problem. One invoice that holds the whole range shrinks to one row.
-Only wide baskets that all differ, so that merging cannot narrow them, still cost their pairs.
+Only wide baskets that all differ, so that merging cannot narrow them, still cost their pairs. A thin
+tail of somewhat wider baskets counts as narrow, because pairing it up is cheaper than merging it.
+
+Most pairs occur only once, so they are not shuffled. A plain item is sent the contents of its
+baskets instead, and its partners are counted in its task. Only pairs of two hubs travel as rows:
+items in wide baskets, and items in so many baskets that they would overload a task.
 
 Throughout, an item also counts as its own partner, sharing with itself all its baskets.
 """
@@ -21,22 +26,35 @@ from tillbook.primitives.grouping import count_copies, lookup, spread, top_per_g
 from tillbook.primitives.scratch import materialize
 
 MAX_WIDTH = 512
+# Baskets of up to so many times the width are a thin tail if they have no more pairs than the narrow ones.
+TAIL_FACTOR = 8
+HUB_BASKETS = 2_000
+# A task needs a hash table entry for each pair that it counts, but only an array element for a partner it lists.
+PAIRS_PER_TASK = 1_000_000
+PARTNERS_PER_TASK = 16_000_000
 
 
 class Cooccurrence:
     """Built from stored, distinct rows of `basket`, `item` and `weight`: how many items the item stands for."""
 
     def __init__(self, members: DataFrame, max_width: int = MAX_WIDTH, *, merged: bool = False):
-        widths = members.groupBy("basket").agg(F.count("*").alias("width"))
-        narrowest, widest = widths.agg(F.zeroifnull(F.min("width")), F.zeroifnull(F.max("width"))).first()
+        width = F.col("width")
+        widths = members.groupBy("basket").agg(F.count("*").alias("width"), F.max("weight").alias("weight"))
+        squares = [F.sum(F.when(width <= most, width * width)) for most in (max_width, TAIL_FACTOR * max_width)]
+        measures = [F.min(width), F.max(width), F.max("weight"), *squares]
+        narrowest, widest, heaviest, self._partners, with_tail = widths.agg(*map(F.zeroifnull, measures)).first()
         # If merging left every basket wide, the narrowest are paired up regardless, each by several tasks.
         limit = 2 * narrowest if merged and narrowest > max_width else max_width
         self._merged, self._blocks = merged, math.ceil(limit / max_width)
-        self._narrow, self._classes, self._wide = members, None, None
+        if not merged and self._partners < with_tail <= 2 * self._partners:
+            limit, self._partners = TAIL_FACTOR * max_width, with_tail
+        self._narrow, self._classes, self._wide, self._lists = members, None, None, None
         if widest > limit:
-            wide_baskets = materialize(widths.where(F.col("width") > limit))
+            wide_baskets = materialize(widths.where(width > limit).select("basket"))
             self._narrow = lookup(members, wide_baskets, ["basket"], "left_anti")
             self._merge(lookup(members, wide_baskets, ["basket"], "left_semi"), max_width)
+        if not merged and heaviest == 1:
+            self._list_plain_items(members)
 
     def pairs(self, at_least: int) -> DataFrame:
         """Every `item` and `other`, both ways round, that are `together` in at least so many baskets."""
@@ -58,7 +76,9 @@ class Cooccurrence:
 
     def reach(self) -> DataFrame:
         """Per item, the total weight of its partners."""
-        met = _both_ways(self._links().where(F.col("in_wide") == 0), reach=("other_weight", "weight"))
+        met = _both_ways(self._hub_links().where(F.col("in_wide") == 0), reach=("other_weight", "weight"))
+        if self._lists is not None:
+            met = union_all([met, self._plain_reach()])
         if self._wide is not None:
             met = union_all([met, lookup(self._classes, self._wide.reach().toDF("class", "reach"), ["class"])])
         return met.groupBy("item").agg(F.sum("reach").alias("reach"))
@@ -73,9 +93,38 @@ class Cooccurrence:
         )
         self._wide = Cooccurrence(materialize(lookup(members.drop("weight"), names, ["item"])), max_width, merged=True)
 
+    def _list_plain_items(self, members: DataFrame) -> None:
+        """List the `plain` items and the `hubs` of the narrow baskets, and leave only the hubs to be paired up."""
+        hubs = members.groupBy("item").count().where(F.col("count") > HUB_BASKETS).select("item")
+        if self._wide is not None:
+            hubs = hubs.union(self._classes.select("item")).distinct()
+        marked = lookup(self._narrow, materialize(hubs.withColumn("hub", F.lit(True))), ["item"], "left")
+        kinds = {"plain": F.isnull("hub"), "hubs": F.col("hub")}
+        lists = [F.sort_array(F.collect_list(F.when(kind, F.col("item")))).alias(name) for name, kind in kinds.items()]
+        baskets = marked.groupBy("basket").agg(*lists).drop("basket").where(F.size("plain") > 0)
+        self._lists = spread(count_copies(baskets), *kinds).select("*", F.posexplode("plain").alias("at", "item"))
+        self._narrow = marked.where("hub").drop("hub")
+
+    def _plain_links(self) -> DataFrame:
+        """Each pair with a plain `item`, once. No wide basket holds it."""
+        later = F.concat(F.slice("plain", F.col("at") + 1, F.size("plain")), "hubs").alias("later")
+        tasks = math.ceil(self._partners / 2 / PAIRS_PER_TASK)
+        lists = spread(self._lists.select("item", "copies", later), "item", at_least=tasks)
+        met = lists.select("item", "copies", F.explode("later").alias("other"))
+        return met.groupBy("item", "other").agg(F.sum("copies").alias("together"))
+
+    def _plain_reach(self) -> DataFrame:
+        """The `reach` of each plain `item`, and a row with a reach of 1 for every hub that it meets."""
+        tasks = math.ceil(self._partners / PARTNERS_PER_TASK)
+        lists = spread(self._lists.select("item", "plain", "hubs"), "item", at_least=tasks)
+        plain, hubs = (F.array_distinct(F.flatten(F.collect_list(name))) for name in ("plain", "hubs"))
+        met = lists.groupBy("item").agg((F.size(plain) + F.size(hubs)).alias("reach"), hubs.alias("hubs"))
+        ends = met.select("reach", F.posexplode(F.concat(F.array("item"), "hubs")).alias("at", "item"))
+        return ends.select("item", F.when(F.col("at") == 0, F.col("reach")).otherwise(1).alias("reach"))
+
     @cached_property
     def _narrow_pairs(self) -> DataFrame:
-        """Each `item` <= `other` that share a narrow basket, and how many they share.
+        """Each `item` <= `other` that share a narrow basket, and how many they share. Neither is a plain item.
 
         A basket is cut into blocks of bounded width. Each block is paired with itself and with the later ones,
         so that every pair is listed once, and equal blocks of different baskets are listed only once.
@@ -101,6 +150,11 @@ class Cooccurrence:
         return materialize(pairs) if self._merged else pairs
 
     def _links(self) -> DataFrame:
+        """Each `item` and `other` that share a narrow basket, once, with all the baskets they are in `together`."""
+        links = self._hub_links().select("item", "other", "together")
+        return links if self._lists is None else links.union(self._plain_links())
+
+    def _hub_links(self) -> DataFrame:
         """The narrow pairs, with the baskets they share `in_wide` and all `together`.
 
         The wide count is that of their classes, which in turn have a narrow and a wide count.

@@ -28,13 +28,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.withColumns(same_keys), list(on), how).withColumns(same_keys)
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Distribute rows that are about to multiply.
+def spread(rows: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame:
+    """Distribute rows that are about to multiply, over the session's partitions or `at_least` so many.
 
     The partition count is explicit, because adaptive execution would merge partitions by their
     present size.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(max(at_least, shuffle_partitions(rows.sparkSession)), *keys)
 
 
 def expand_copies(counted: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
