@@ -268,3 +268,15 @@ def test_one_month_of_the_ledger_is_replaced_without_touching_the_others(spark,
     ledger.replace_month(entries.limit(0), "2011-11")
     assert ledger.read("2011-11").isEmpty()
     assert files_outside("2011-11") == others
+
+
+def test_a_large_month_is_written_in_bounded_pieces_and_a_small_one_whole(spark, tmp_path):
+    size, number = 200_000, F.col("id")
+    month = F.when(number % 1_000 == 0, "2011-02").otherwise("2011-11")
+    entries = spark.range(size, numPartitions=40).select(month.alias("month"), number.alias("quantity"))
+    ledger = MonthlyLedger(spark, str(tmp_path), task_bytes=100_000)
+    ledger.write(entries)
+    files = ledger.read().select("month", F.input_file_name().alias("file")).groupBy("month", "file").count().collect()
+    assert [row["count"] for row in files if row.month == "2011-02"] == [size / 1_000]
+    assert max(row["count"] for row in files) <= size / 10
+    assert_same_rows(ledger.read().agg(F.count("*"), F.count_distinct("quantity")), [(size, size)])

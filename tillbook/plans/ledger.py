@@ -9,8 +9,11 @@ from pyspark.sql import types as T
 from tillbook import schemas
 from tillbook.operators.revenue import LEDGER_COLUMNS
 from tillbook.primitives.files import Files
+from tillbook.session import configured
 
 LEDGER = schemas.schema_of(*LEDGER_COLUMNS, month=T.StringType(), kind=T.StringType())
+# Spark sizes tasks by compressed bytes. Entries repeat their header and product, so they unpack to many times that.
+TASK_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -19,6 +22,7 @@ class MonthlyLedger:
 
     spark: SparkSession
     path: str
+    task_bytes: int = TASK_BYTES
 
     def write(self, entries: DataFrame) -> None:
         """Replace the whole ledger. A folder with other contents is refused."""
@@ -43,4 +47,15 @@ class MonthlyLedger:
         return rows if month is None else rows.where(F.col("month") == month)
 
     def _overwrite(self, entries: DataFrame, mode: str) -> None:
-        entries.write.partitionBy("month").option("partitionOverwriteMode", mode).parquet(self.path, mode="overwrite")
+        """Write the entries in pieces of about `task_bytes`, so that no task sorts more as the ledger grows.
+
+        Large months are split and small ones gathered. The joins before that hash their smaller side, if
+        it proves small enough in every partition, and then need not sort the lines at all.
+        """
+        settings = {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.task_bytes),
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(4 * self.task_bytes),
+        }
+        by_month = entries.hint("rebalance", "month").write.partitionBy("month")
+        with configured(entries.sparkSession, settings):
+            by_month.option("partitionOverwriteMode", mode).parquet(self.path, mode="overwrite")
