@@ -9,7 +9,7 @@ from itertools import combinations, pairwise
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, stored_rows, tuples
+from tests.support import assert_same_rows, frame, shuffled_bytes, stored_rows, tuples
 from tillbook.functions.text import WHITE_SPACE
 from tillbook.operators.similarity import candidate_pairs, similar_texts
 from tillbook.primitives.components import connected_components
@@ -102,3 +102,13 @@ def test_a_bucket_of_one_template_is_parted_without_losing_or_repeating_a_pair(s
     start = 1_000 * (F.expr("id div 2") + 1)
     texts = spark.range(3_000).withColumn("grams", F.concat(F.sequence(start, start + 12), F.lit(list(range(40)))))
     assert_same_rows(candidate_pairs(texts, Fraction("0.8"), bands=6), [(at, at + 1) for at in range(0, 3_000, 2)])
+
+
+def test_texts_that_share_buckets_by_chance_are_dropped_early(spark):
+    """Texts 0 and 1 are equal. All others share two thirds of their trigrams with nineteen more."""
+    size, bands = 2_000, 32
+    common, own = 100 * F.expr("id div 20"), -100 * F.greatest("id", F.lit(1))
+    texts = spark.range(size).withColumn("grams", F.concat(F.sequence(common, common + 31), F.sequence(own, own + 7)))
+    found, moved = shuffled_bytes(spark, lambda: candidate_pairs(texts, Fraction("0.8"), bands).collect())
+    assert_same_rows(found, [(0, 1)])
+    assert moved < 120 * size * bands

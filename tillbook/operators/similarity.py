@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import comparable, trigrams
 from tillbook.primitives.grouping import lookup, spread
 from tillbook.primitives.scratch import materialize
-from tillbook.session import run_together
 
 HASHES_PER_BAND = 8
 # A crowded bucket is cut into blocks of about this many texts, and each two blocks meet in a task of their own.
 BLOCK_TEXTS = 64
+# One task screens a whole bucket, so larger buckets go on unscreened, to be parted and cut into blocks.
+SCREENED_TEXTS = 4_096
+SCREENED_ROWS_PER_TASK = 1_000_000
+BITMAP = ("low_bits", "high_bits")
 
 
 def similar_texts(rows: DataFrame, column: str, threshold: float = 0.8, miss_rate: float = 0.003) -> DataFrame:
@@ -25,7 +28,7 @@ def similar_texts(rows: DataFrame, column: str, threshold: float = 0.8, miss_rat
     Two texts are compared only if they share a MinHash bucket and also one of their rarest
     trigrams. The second condition is the prefix filter (Xiao, Wang, Lin and Yu, WWW 2008). It loses
     no pair, and it breaks up the crowded buckets of texts that merely follow one template. Each pair
-    is compared once.
+    is compared once. Before that, texts leave the buckets in which no other can be similar to them.
     """
     written = spread(rows.select(column).distinct(), column)
     normalized = spread(written.select(comparable(column).alias("text")).distinct(), "text")
@@ -52,15 +55,11 @@ def _as_number(gram: Column) -> Column:
 
 
 def candidate_pairs(texts: DataFrame, threshold: Fraction, bands: int) -> DataFrame:
-    """Each `id_a` and `id_b` worth comparing, once: in the first band in which they share a bucket."""
-    grams = spread(texts, "id").select("id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    hashed = grams.withColumn("gram", F.xxhash64("gram"))
-    buckets, prefixes = run_together(
-        texts.sparkSession,
-        [lambda: materialize(_buckets(hashed, bands)), lambda: materialize(_prefixes(hashed, threshold))],
-    )
-    places = buckets.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    shared = _in_shared_buckets(places.select("id", "bucket", F.slice("buckets", 1, F.col("band")).alias("earlier")))
+    """Each `id_a` and `id_b` worth comparing, once: in the first of their screened buckets that they share."""
+    buckets = materialize(_screened(_hashed_grams(texts), threshold, bands))
+    prefixes = materialize(_prefixes(_hashed_grams(texts.join(buckets, "id", "left_semi")), threshold))
+    places = buckets.select("*", F.posexplode("buckets").alias("at", "bucket"))
+    shared = _in_shared_buckets(places.select("id", "bucket", F.slice("buckets", 1, F.col("at")).alias("earlier")))
     members = _parted_by_trigram(materialize(lookup(shared, prefixes, ["id"])))
     # A text goes to each meeting of its own block with another. The smaller text of a pair is on side a.
     blocks = F.ceil(F.col("count") / BLOCK_TEXTS)
@@ -79,6 +78,41 @@ def candidate_pairs(texts: DataFrame, threshold: Fraction, bands: int) -> DataFr
     return smaller.join(larger, cell).where(worth_comparing).select("a.id", "b.id").toDF("id_a", "id_b")
 
 
+def _hashed_grams(texts: DataFrame) -> DataFrame:
+    grams = spread(texts, "id").select("id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    return grams.withColumn("gram", F.xxhash64("gram"))
+
+
+def _screened(grams: DataFrame, threshold: Fraction, bands: int) -> DataFrame:
+    """The texts that may have a similar one, each with the `buckets` in which it may lie, in ascending order.
+
+    The more texts there are, the more of them share a bucket by chance. The bitmap filter (Sandes, Teodoro
+    and Melo, 2017) tells them apart on short rows of a fixed size. It loses no pair: each bit in which
+    two bitmaps differ stands for a trigram that only one of the texts has.
+    """
+    sketches = materialize(_buckets(grams, bands).join(_bitmaps(grams), "id"))
+    members = sketches.select("id", "size", *BITMAP, F.explode("buckets").alias("bucket"))
+    too_large = materialize(members.groupBy("bucket").count().where(F.col("count") > SCREENED_TEXTS))
+    tasks = math.ceil(sketches.count() * bands / SCREENED_ROWS_PER_TASK)
+    screened = spread(lookup(members, too_large, ["bucket"], "left_anti"), "bucket", at_least=tasks)
+    # The generator keeps the join from being moved before this shuffle, so that both its sides share it.
+    screened = screened.withColumn("id", F.explode(F.array("id")))
+
+    differing = sum(F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}"))) for bits in BITMAP)
+    may_differ = F.ceil((F.col("a.size") + F.col("b.size")) * float((1 - threshold) / (1 + threshold)))
+    close = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.id") != F.col("b.id")) & (differing <= may_differ)
+    passed = screened.alias("a").join(screened.hint("merge").alias("b"), close, "left_semi")
+    kept = passed.unionByName(lookup(members, too_large, ["bucket"], "left_semi"))
+    return kept.groupBy("id").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+
+
+def _bitmaps(grams: DataFrame) -> DataFrame:
+    """Each text's `size`, and the `BITMAP` in which each of its trigrams sets one bit."""
+    bit, word = F.expr("shiftleft(1L, int(gram & 63))"), F.pmod(F.shiftright("gram", 6), F.lit(len(BITMAP)))
+    words = [F.bit_or(F.when(word == at, bit).otherwise(0)).alias(name) for at, name in enumerate(BITMAP)]
+    return grams.groupBy("id", "size").agg(*words)
+
+
 def _in_shared_buckets(members: DataFrame) -> DataFrame:
     """The rows whose bucket has others, with the `count` of its rows."""
     return lookup(members, members.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
