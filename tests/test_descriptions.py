@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, shuffled_bytes, stored_rows, tuples
 from tillbook.functions.text import WHITE_SPACE
+from tillbook.operators import similarity
 from tillbook.operators.similarity import candidate_pairs, similar_texts
 from tillbook.primitives.components import connected_components
 from tillbook.queries.products import product_code_families, similar_descriptions
@@ -111,4 +112,12 @@ def test_texts_that_share_buckets_by_chance_are_dropped_early(spark):
     texts = spark.range(size).withColumn("grams", F.concat(F.sequence(common, common + 31), F.sequence(own, own + 7)))
     found, moved = shuffled_bytes(spark, lambda: candidate_pairs(texts, Fraction("0.8"), bands).collect())
     assert_same_rows(found, [(0, 1)])
-    assert moved < 120 * size * bands
+    assert moved < 40 * size * bands
+
+
+def test_a_pair_comes_once_from_small_large_and_unscreened_buckets(spark, monkeypatch):
+    """Forty near copies, of which the bands gather from a few to nearly all."""
+    monkeypatch.setattr(similarity, "SCREENED_TEXTS", 24)
+    texts = [f"HAND PAINTED ENAMEL CAMPING MUG, NO {number:03}" for number in range(0, 280, 7)]
+    found = similar_texts(frame(spark, "title string", [(text,) for text in texts]), "title")
+    assert_nearly_all(tuples(found), all_similar_pairs(texts))

@@ -11,6 +11,8 @@ from tillbook.primitives.grouping import lookup, spread
 from tillbook.primitives.scratch import materialize
 
 HASHES_PER_BAND = 8
+# Up to so many texts of a bucket are paired at once: their pairs take less room than their prefixes.
+FEW_TEXTS = 8
 # A crowded bucket is cut into blocks of about this many texts, and each two blocks meet in a task of their own.
 BLOCK_TEXTS = 64
 # One task screens a whole bucket, so larger buckets go on unscreened, to be parted and cut into blocks.
@@ -55,9 +57,20 @@ def _as_number(gram: Column) -> Column:
 
 
 def candidate_pairs(texts: DataFrame, threshold: Fraction, bands: int) -> DataFrame:
-    """Each `id_a` and `id_b` worth comparing, once: in the first of their screened buckets that they share."""
-    buckets = materialize(_screened(_hashed_grams(texts), threshold, bands))
-    prefixes = materialize(_prefixes(_hashed_grams(texts.join(buckets, "id", "left_semi")), threshold))
+    """Each `id_a` and `id_b` worth comparing, once."""
+    pairs, buckets = _screened(_hashed_grams(texts), threshold, bands)
+    remaining = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).union(buckets.select("id"))
+    prefixes = materialize(_prefixes(_hashed_grams(materialize(texts.join(remaining, "id", "left_semi"))), threshold))
+    described = prefixes.join(buckets, "id", "left").select("id", F.struct("id", "size", "prefix", "buckets"))
+    for side in ("a", "b"):
+        pairs = lookup(pairs, described.toDF(f"id_{side}", side), [f"id_{side}"])
+    meet_in_blocks = F.coalesce(F.arrays_overlap("a.buckets", "b.buckets"), F.lit(False))
+    pairs = pairs.where(~meet_in_blocks & _worth_comparing(threshold)).select("id_a", "id_b")
+    return pairs.union(_pairs_in_blocks(buckets, prefixes, threshold))
+
+
+def _pairs_in_blocks(buckets: DataFrame, prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `id_a` and `id_b` worth comparing, in the first of their `buckets` that they share."""
     places = buckets.select("*", F.posexplode("buckets").alias("at", "bucket"))
     shared = _in_shared_buckets(places.select("id", "bucket", F.slice("buckets", 1, F.col("at")).alias("earlier")))
     members = _parted_by_trigram(materialize(lookup(shared, prefixes, ["id"])))
@@ -68,14 +81,18 @@ def candidate_pairs(texts: DataFrame, threshold: Fraction, bands: int) -> DataFr
     cell = ["bucket", "block_a", "block_b"]
     smaller = spread(meetings.withColumnsRenamed({"own": "block_a", "met": "block_b"}), *cell).alias("a")
     larger = meetings.withColumnsRenamed({"own": "block_b", "met": "block_a"}).alias("b")
+    first_meeting = ~F.arrays_overlap("a.earlier", "b.earlier")
+    pairs = smaller.join(larger, cell).where(first_meeting & _worth_comparing(threshold))
+    return pairs.select("a.id", "b.id").toDF("id_a", "id_b")
 
+
+def _worth_comparing(threshold: Fraction) -> Column:
+    """Whether text `a` is the smaller one, and its size and prefix allow it to be similar to `b`."""
     in_order = F.struct("a.size", "a.id") < F.struct("b.size", "b.id")
     sizes_allow = F.col("a.size") / F.col("b.size") >= float(threshold)
     # The smaller text has a larger share in common, so a shorter prefix of it is enough.
     short_prefix = F.slice("a.prefix", 1, _prefix_length(2 * threshold / (1 + threshold), "a.size"))
-    first_meeting = ~F.arrays_overlap("a.earlier", "b.earlier")
-    worth_comparing = in_order & sizes_allow & first_meeting & F.arrays_overlap(short_prefix, "b.prefix")
-    return smaller.join(larger, cell).where(worth_comparing).select("a.id", "b.id").toDF("id_a", "id_b")
+    return in_order & sizes_allow & F.arrays_overlap(short_prefix, "b.prefix")
 
 
 def _hashed_grams(texts: DataFrame) -> DataFrame:
@@ -83,8 +100,11 @@ def _hashed_grams(texts: DataFrame) -> DataFrame:
     return grams.withColumn("gram", F.xxhash64("gram"))
 
 
-def _screened(grams: DataFrame, threshold: Fraction, bands: int) -> DataFrame:
-    """The texts that may have a similar one, each with the `buckets` in which it may lie, in ascending order.
+def _screened(grams: DataFrame, threshold: Fraction, bands: int) -> tuple[DataFrame, DataFrame]:
+    """Keep a text only in the buckets where another may be similar to it.
+
+    Returns the distinct `id_a` and `id_b` of the buckets that keep few texts, and each text of the
+    others with those `buckets` in ascending order.
 
     The more texts there are, the more of them share a bucket by chance. The bitmap filter (Sandes, Teodoro
     and Melo, 2017) tells them apart on short rows of a fixed size. It loses no pair: each bit in which
@@ -102,8 +122,15 @@ def _screened(grams: DataFrame, threshold: Fraction, bands: int) -> DataFrame:
     may_differ = F.ceil((F.col("a.size") + F.col("b.size")) * float((1 - threshold) / (1 + threshold)))
     close = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.id") != F.col("b.id")) & (differing <= may_differ)
     passed = screened.alias("a").join(screened.hint("merge").alias("b"), close, "left_semi")
-    kept = passed.unionByName(lookup(members, too_large, ["bucket"], "left_semi"))
-    return kept.groupBy("id").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+    smallest_first = F.sort_array(F.collect_list(F.struct("size", "id")))["id"]
+    kept, few = materialize(passed.groupBy("bucket").agg(smallest_first.alias("ids"))), F.size("ids") <= FEW_TEXTS
+
+    larger = kept.where(few).select("ids", F.posexplode("ids").alias("at", "id_b"))
+    pairs = larger.select(F.explode(F.slice("ids", 1, F.col("at"))).alias("id_a"), "id_b").distinct()
+    unscreened = lookup(members, too_large, ["bucket"], "left_semi").select("bucket", "id")
+    others = kept.where(~few).select("bucket", F.explode("ids").alias("id")).union(unscreened)
+    buckets = others.groupBy("id").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+    return materialize(pairs), materialize(buckets)
 
 
 def _bitmaps(grams: DataFrame) -> DataFrame:
