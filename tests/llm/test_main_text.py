@@ -1,9 +1,12 @@
 """Main text of pages that are made up for the tests, and of the sample pages."""
 
+import cProfile
 import html
+import pstats
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,10 +16,16 @@ from tests.llm.corpora import prose
 from tests.support import assert_same_rows, frame, stored_rows
 from tillbook.llm.html_blocks import candidate_blocks
 from tillbook.llm.main_text import Extraction, extract_main_text
+from tillbook.llm.page_shards import WordStream
 from tillbook.llm.queries import page_texts
 from tillbook.llm.suffix_array import SharedRuns, suffix_array
 
 TAG_SOUP = [*"< </ > /> <! <![ <!-- --> <? & &# &#x ; = ' p li td h1 a br main script title class=ad".split(), " "]
+WHOLE_TAGS = (
+    "<p>|</P>|<br/>|<div/>|<li>|<h1>|<header>|<article>|</article>|<a href=x/>|</a>|<div CLASS='&#97;d'>|</div>|"
+    '<b title="a>b" hidden >|</b>|<script>|<script/>|</SCRIPT >|<style>|</style>|<!-- a-b -->|<!doctype html>|'
+    "&amp;|text"
+).split("|")
 
 
 def pages(spark, rows):
@@ -76,6 +85,33 @@ def test_any_tag_soup_gives_tidy_blocks(page):
     assert all(block.text and block.text == " ".join(block.text.split()) for block in candidate_blocks(page))
 
 
+@settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(WHOLE_TAGS), max_size=15), st.lists(st.sampled_from(TAG_SOUP), max_size=8))
+def test_odd_markup_before_a_page_does_not_change_how_it_is_read(tags, soup):
+    page = "".join(tags + soup)
+    assert candidate_blocks(page) == candidate_blocks(f"</>{page}")
+
+
+def test_well_formed_markup_takes_few_calls_per_tag():
+    page = "<!DOCTYPE html><script>1 < 2</script><!-- list -->" + '<li><a href="/x">see</a> this text</li>' * 500
+    with cProfile.Profile() as profile:
+        blocks = candidate_blocks(page)
+    assert [block.text for block in blocks] == ["see this text"] * 500
+    assert pstats.Stats(profile).total_calls < 25 * page.count("<")
+
+
+@pytest.mark.parametrize("length", [1, 3])
+def test_runs_have_equal_hashes_exactly_if_their_tokens_are_equal(length):
+    words = ["a" * at + odd + "a" * rest for at in range(18) for rest in range(18) for odd in "abé\0"]
+    words += ["a" * 8 + "b" * 8, "b" * 8 + "a" * 8, "a" * 5_000, "a" * 4_999 + "b"]
+    texts = [" ".join(words), "\n".join(reversed(words)), " ".join(words[5:]), " ".join(words)]
+    stream = WordStream(pa.table({"host": ["a", "a", "a", "b"], "text": texts}), length)
+    tokens = stream.tokens().tolist()
+    assert len(set(tokens)) == 2 * (len(set(words)) + 1) + len(texts)
+    runs, hashes = [tuple(tokens[at : at + length]) for at in stream.starts], stream.runs.tolist()
+    assert len(set(runs)) == len(set(hashes)) == len(set(zip(runs, hashes, strict=True)))
+
+
 @pytest.mark.parametrize(("count", "shard_pages"), [(3, 256), (120, 20)])
 def test_a_template_is_removed_for_recurring_on_its_host(spark, as_on_a_cluster, count, shard_pages):
     articles = [[f"The {prose(number, 30)}", prose(-number - 1, 3)] for number in range(count)]

@@ -1,8 +1,9 @@
 """The blocks of text on a page, without the parts that its own markup gives away as furniture."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
+from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -33,6 +34,18 @@ DESCRIPTIVE_NAME = re.compile(r"(?<!\S)\S*\b(?:category|has|no|tag|with|without)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# An element with none of these tags and attributes stands in the same kind of place as the one around it.
+TELLING_TAGS = UNREAD_TAGS | FURNITURE_TAGS | HEADINGS | {"article", "main"}
+TELLING_ATTRIBUTES = frozenset("aria-hidden class hidden id itemprop role style".split())
+
+# Some text and the well-formed tag, comment or document type after it. These need none of the parser's repairs.
+ATTRIBUTE = re.compile(r"""[ \t\n\r\f]++([-\w:.@]++)(?:="([^"]*+)"|='([^']*+)'|=([^\s"'=>][^\s>]*+))?""")
+WELL_FORMED = re.compile(
+    r"(?P<text>[^<]*+)<(?:/(?P<end>[a-zA-Z][-a-zA-Z0-9:]*+)>"
+    rf"|(?P<start>[a-zA-Z][-a-zA-Z0-9:]*+)(?P<attributes>(?>(?:{ATTRIBUTE.pattern})*))[ \t\n\r\f]*+(?P<empty>/?)>"
+    r"|!--(?!-?>)[^-]*+(?:-[^-]++)*+-->|!(?ai:doctype)[^>]*+>)"
+)
+RAW_TEXT_ENDS = {tag: re.compile(rf"</\s*(?ai:{tag})\s*>") for tag in ("script", "style")}
 
 
 class Place(NamedTuple):
@@ -76,24 +89,47 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self.wrappers, self.kept_title = set(wrappers), False
-        self._open, self._open_tags = [Place()], Counter()
+        self._open, self._open_tags = [Place()], defaultdict(int)
         self._pieces, self._linked_chars, self._block_place = [], 0, Place()
         self._elements = self._chars = self._titles = 0
         self._titled: dict[int, int] = {}
         # The parser gives up on unknown marked sections and on endless numbers, which browsers get past.
-        self.feed(ENDLESS_REFERENCE.sub("&#xFFFD;", html.replace("<![", "<!_[")))
+        html = ENDLESS_REFERENCE.sub("&#xFFFD;", html.replace("<![", "<!_["))
+        self.feed(html[self._read_well_formed(html) :])
         self.close()
         self.end_block()
         self._close_down_to(1)
         self.wrappers |= {element for element, chars in self._titled.items() if 2 * chars > self._chars}
 
+    def _read_well_formed(self, html: str) -> int:
+        """Read the page with one match per tag, and tell from where on it needs the slower, tolerant parser."""
+        at = 0
+        while markup := WELL_FORMED.match(html, at):
+            text, end, start, attributes, empty = markup.group("text", "end", "start", "attributes", "empty")
+            at = markup.end()
+            if text:
+                self.handle_data(unescape(text))
+            if end:
+                self.handle_endtag(end.lower())
+            elif start:
+                tag, found = start.lower(), ATTRIBUTE.findall(attributes) if attributes else ()
+                self._start(tag, {name.lower(): unescape("".join(values)) for name, *values in found})
+                if empty:
+                    self.handle_endtag(tag)
+                elif tag in RAW_TEXT_ENDS:
+                    at = closing.start() if (closing := RAW_TEXT_ENDS[tag].search(html, at)) else len(html)
+        return at
+
     def handle_starttag(self, tag, attrs):
+        self._start(tag, {name: value or "" for name, value in attrs})
+
+    def _start(self, tag: str, attributes: dict[str, str]):
         if tag in BLOCK_TAGS:
             self.end_block()
             while tag in CLOSED_BY.get(self._open[depth := self._open[-1].block_depth].tag, ()):
                 self._close_down_to(depth)
         if tag not in VOID_TAGS:
-            self._open.append(self._place_of(tag, {name: value or "" for name, value in attrs}))
+            self._open.append(self._place_of(tag, attributes))
             self._open_tags[tag] += 1
             self._elements += 1
         if tag == "h1":
@@ -104,7 +140,8 @@ class _BlockReader(HTMLParser):
         if tag in BLOCK_TAGS:
             self.end_block()
         if self._open_tags[tag]:
-            self._close_down_to(next(at for at in reversed(range(len(self._open))) if self._open[at].tag == tag))
+            while self._close_innermost() != tag:
+                pass
 
     def handle_data(self, data):
         place = self._open[-1]
@@ -115,6 +152,8 @@ class _BlockReader(HTMLParser):
             self._linked_chars += len(data.strip()) if place.in_link else 0
 
     def end_block(self):
+        if not self._pieces:
+            return
         text, place = " ".join("".join(self._pieces).split()), self._block_place
         if text and (place.in_article or 2 * self._linked_chars <= len(text)):
             self.blocks.append(Block(text, place.in_article, place.in_main))
@@ -122,13 +161,24 @@ class _BlockReader(HTMLParser):
 
     def _close_down_to(self, depth: int):
         while len(self._open) > depth:
-            closed = self._open.pop()
-            self._open_tags[closed.tag] -= 1
-            if closed.opened and self._titles > closed.opened[2]:
-                self._titled[closed.opened[0]] = self._chars - closed.opened[1]
+            self._close_innermost()
+
+    def _close_innermost(self) -> str:
+        closed = self._open.pop()
+        self._open_tags[closed.tag] -= 1
+        if closed.opened and self._titles > closed.opened[2]:
+            self._titled[closed.opened[0]] = self._chars - closed.opened[1]
+        return closed.tag
 
     def _place_of(self, tag: str, attributes: dict[str, str]) -> Place:
-        outer, role, signs = self._open[-1], attributes.get("role"), FURNITURE_TAGS & {tag}
+        outer = self._open[-1]
+        depth = len(self._open) if tag in BLOCK_TAGS else outer.block_depth
+        in_link = outer.in_link or (tag == "a" and "href" in attributes)
+        if tag not in TELLING_TAGS and TELLING_ATTRIBUTES.isdisjoint(attributes):
+            return Place(
+                tag, depth, outer.unread, outer.furniture, outer.in_main, outer.in_article, outer.in_byline, in_link
+            )
+        role, signs = attributes.get("role"), FURNITURE_TAGS & {tag}
         if attributes and tag not in ("html", "body") and tag not in HEADINGS and not self._open_tags["pre"]:
             names = DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
             signs |= FURNITURE_WORDS & set(map(str.lower, NAME_WORD.findall(names))) | FURNITURE_ROLES & {role}
@@ -141,12 +191,12 @@ class _BlockReader(HTMLParser):
         own_header = outer.in_main and signs == {"header"}
         return Place(
             tag,
-            len(self._open) if tag in BLOCK_TAGS else outer.block_depth,
+            depth,
             outer.unread or tag in UNREAD_TAGS or hidden or bool(HIDING_STYLE.search(attributes.get("style", ""))),
             not is_main and (outer.furniture or (bool(signs) and not own_header)),
             outer.in_main or is_main or is_article,
             outer.in_article or is_article,
             (outer.in_byline or own_header) and tag not in HEADINGS,
-            outer.in_link or (tag == "a" and "href" in attributes),
+            in_link,
             (self._elements, self._chars, self._titles) if signs and tag not in FURNITURE_TAGS - {"form"} else None,
         )

@@ -11,7 +11,7 @@ over the whole host, so the texts do not depend on how the pages fall into shard
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import compress, pairwise
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import covered, true_spans
+from tillbook.llm.arrays import run_bounds
 from tillbook.llm.documents import text_or_empty
 from tillbook.llm.page_shards import WordStream, map_shards, read_shards, run_totals
 from tillbook.llm.suffix_array import SharedRuns
@@ -100,7 +100,9 @@ def _count_runs(shard: pa.Table, copies: pa.Table, totals: pa.Table, length: int
     stream, copied = WordStream(shard, length), copies["page"].to_numpy()
     times, counted = np.ones(len(stream.rows), np.int64), np.ones(len(stream.rows), bool)
     times[copied], counted[copied] = copies["copies"].to_numpy(), copies["counted"].to_numpy()
-    _, firsts, run = np.unique(stream.runs, return_index=True, return_inverse=True)
+    distinct, run = np.unique(stream.runs, return_inverse=True)
+    one_of_each = np.empty(len(distinct), np.int64)
+    one_of_each[run] = np.arange(len(run))
     on_host = pc.list_flatten(totals.sort_by("bucket")["totals"]).to_numpy()[run]
     shared = on_host > times[stream.page[stream.starts]]
 
@@ -108,7 +110,7 @@ def _count_runs(shard: pa.Table, copies: pa.Table, totals: pa.Table, length: int
     own_blocks = (own_words >= length) & (2 * own_words > np.diff(stream.block_bounds))
     has_own_block = np.logical_or.reduceat(own_blocks, stream.page_bounds[:-1])
 
-    runs, reported = SharedRuns(stream.tokens, stream.page, length), firsts[shared[firsts]]
+    runs, reported = SharedRuns(stream.tokens(), stream.page, length), one_of_each[shared[one_of_each]]
     starts = stream.starts[reported]
     return pa.table(
         {
@@ -146,14 +148,16 @@ def _strip_shard(shard: pa.Table, copies: pa.Table, verdicts: pa.Table, length:
         flags = shard["in_article"].to_numpy()[stream.rows]
         flags[copies["page"].to_numpy()] = copies["flags"].to_numpy()
         repeated = _repeated_words(stream, np.frombuffer(b"".join(flags), bool), verdicts)
-        for page in np.flatnonzero(np.logical_or.reduceat(repeated, block_bounds[page_bounds[:-1]])):
-            row, own_bounds = stream.rows[page], block_bounds[page_bounds[page] : page_bounds[page + 1] + 1]
-            kept = [
-                _kept_words(block, repeated[start:stop], length)
-                for block, (start, stop) in zip(texts[row].split("\n"), pairwise(own_bounds), strict=True)
-            ]
-            lost[row] = own_bounds[-1] - own_bounds[0] - sum(map(len, kept))
-            texts[row] = "\n".join(" ".join(block) for block in kept if block)
+        dropped = _dropped_words(repeated, block_bounds, length)
+        by_block = np.add.reduceat(dropped, block_bounds[:-1])
+        lost[stream.rows] = np.add.reduceat(by_block, page_bounds[:-1])
+        for page in np.flatnonzero(lost[stream.rows]):
+            row, first = stream.rows[page], page_bounds[page]
+            blocks = texts[row].split("\n")
+            for at in np.flatnonzero(by_block[first : page_bounds[page + 1]]):
+                kept = ~dropped[block_bounds[first + at] : block_bounds[first + at + 1]]
+                blocks[at] = " ".join(compress(blocks[at].split(" "), kept.tolist()))
+            texts[row] = "\n".join(filter(None, blocks))
     stripped = shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
     return stripped.append_column("repeated_words", pa.array(lost))
 
@@ -162,23 +166,20 @@ def _repeated_words(stream: WordStream, in_article: np.ndarray, verdicts: pa.Tab
     """Which words lie in a run that is boilerplate in their kind of block."""
 
     def convicted(kind: str) -> np.ndarray:
-        return stream.words_in(np.isin(stream.runs.view(np.int64), verdicts["run"].filter(verdicts[kind]).to_numpy()))
+        found = pc.is_in(pa.array(stream.runs.view(np.int64)), verdicts["run"].filter(verdicts[kind]))
+        return stream.words_in(found.to_numpy(zero_copy_only=False))
 
     return np.where(np.repeat(in_article, np.diff(stream.block_bounds)), convicted("in_article"), convicted("unmarked"))
 
 
-def _kept_words(block: str, repeated: np.ndarray, run_tokens: int) -> list[str]:
-    words = block.split(" ")
-    return list(compress(words, _unique_runs(repeated, run_tokens))) if repeated.any() else words
-
-
-def _unique_runs(repeated: np.ndarray, run_tokens: int) -> np.ndarray:
-    """Which words of a block stay.
+def _dropped_words(repeated: np.ndarray, block_bounds: np.ndarray, run_tokens: int) -> np.ndarray:
+    """Which words of the blocks go.
 
     Short runs go with the rest of their block: a date in a sentence of the template is dropped, and the first
     word of a paragraph stays although it happens to follow the menu on other pages too.
     """
-    mostly_template = 2 * repeated.sum() > len(repeated)
-    starts, stops = true_spans(repeated != mostly_template)
-    long_enough = stops - starts >= run_tokens
-    return covered(starts[long_enough], stops[long_enough], len(repeated)) == mostly_template
+    sizes = np.diff(block_bounds)
+    mostly_template = 2 * np.add.reduceat(repeated, block_bounds[:-1]) > sizes
+    block = np.repeat(np.arange(len(sizes)), sizes)
+    spans = np.diff(run_bounds(block, repeated))
+    return np.where(np.repeat(spans >= run_tokens, spans), repeated, mostly_template[block])

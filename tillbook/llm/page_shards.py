@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import SpanHashes, bounds_of, covered, run_bounds, run_starts, scramble
+from tillbook.llm.arrays import SpanHashes, bounds_of, covered, ranges, run_bounds, run_starts, scramble
 from tillbook.llm.html_blocks import candidate_blocks
 from tillbook.llm.tasks import Batches, map_batches, map_groups, sized_batches
 from tillbook.primitives.grouping import union_all
@@ -25,6 +25,7 @@ from tillbook.session import shuffle_partitions
 BUCKET_RUNS = 2_000_000
 # The hashes of all runs outweigh the text, so they are shuffled one range after the other.
 HASH_RANGES = 3
+BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
 
 
 class WordStream:
@@ -36,28 +37,39 @@ class WordStream:
 
     def __init__(self, shard: pa.Table, length: int):
         self.rows, self.length = _comparable_rows(shard), length
-        pages, count = shard.select(["host", "text"]).take(self.rows), len(self.rows)
-        blocks = pc.split_pattern(pages["text"].combine_chunks(), "\n")
-        split = pc.split_pattern(blocks.flatten(), " ")
-        self.page_bounds, self.block_bounds = (bounds_of(part.value_lengths().to_numpy()) for part in (blocks, split))
+        pages = shard.select(["host", "text"]).take(self.rows)
         self.hosts = pages["host"].combine_chunks()
-        words, hosts = split.flatten().dictionary_encode(), self.hosts.dictionary_encode()
-
-        block_end, page_ends = len(words.dictionary), self.block_bounds[self.page_bounds[1:]] + self.page_bounds[1:]
-        numbers = np.insert(np.insert(words.indices.to_numpy(), self.block_bounds[1:], block_end), page_ends, block_end)
-        self.page = np.repeat(np.arange(count), np.diff(page_ends, prepend=0) + 1)
-        host = hosts.indices.to_numpy().astype(np.int64)[self.page]
-        self.tokens, self._is_word = host * (block_end + 1) + numbers, numbers != block_end
-        self.tokens[page_ends + np.arange(count)] = -1 - np.arange(count)
+        # A space follows each token. Those that end a block or a page are empty, which no word is.
+        texts = [text.replace(b"\n", b"  ") + b"   " for text in pages["text"].cast(pa.binary()).to_pylist()]
+        self._text = b"".join(texts)
+        self._bounds = np.append(0, np.flatnonzero(np.frombuffer(self._text, np.uint8) == ord(" ")) + 1)
+        sizes = np.diff(self._bounds) - 1
+        by_page = np.searchsorted(self._bounds, bounds_of([len(text) for text in texts]))
+        self.page = np.repeat(np.arange(len(texts)), np.diff(by_page))
+        self._is_word, self._page_ends = sizes > 0, by_page[1:] - 1
+
+        ends = np.flatnonzero(~self._is_word)
+        of_block = self._is_word[ends - 1]
+        self.block_bounds = np.append(0, (ends - np.arange(len(ends)))[of_block])
+        self.page_bounds = np.searchsorted(ends[of_block], by_page)
 
         self.starts = np.flatnonzero(self.page[:-length] == self.page[length:])
-        spans = SpanHashes(np.append(_hashes(words.dictionary), np.uint64(1))[numbers])
-        self.runs = scramble(spans.of(self.starts, self.starts + length) + _hashes(hosts.dictionary)[host[self.starts]])
+        spans = SpanHashes(_word_hashes(self._text, self._bounds[:-1], sizes))
+        self.runs = scramble(spans.of(self.starts, self.starts + length) + _hashes(self.hosts)[self.page[self.starts]])
+
+    def tokens(self) -> np.ndarray:
+        """The stream as numbers, which are equal exactly where the tokens are."""
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._text)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.page), buffers).dictionary_encode()
+        host = self.hosts.dictionary_encode().indices.to_numpy().astype(np.int64)[self.page]
+        tokens = host * len(words.dictionary) + words.indices.to_numpy()
+        tokens[self._page_ends] = -1 - np.arange(len(self.rows))
+        return tokens
 
     def words_in(self, chosen_runs: np.ndarray) -> np.ndarray:
         """Which words lie in one of the chosen runs."""
         starts = self.starts[chosen_runs]
-        return covered(starts, starts + self.length, len(self.tokens))[self._is_word]
+        return covered(starts, starts + self.length, len(self.page))[self._is_word]
 
 
 def read_shards(pages: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
@@ -136,6 +148,20 @@ def _hashes(texts: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(texts))
 
 
+def _word_hashes(text: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of each word: the sum over its pieces of eight, each keyed by the bytes left of the word."""
+    eights = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))
+
+    def hashed(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return scramble(scramble(eights[places] & BYTE_MASKS.take(left, mode="clip")) + left.view(np.uint64))
+
+    hashes, longer = hashed(starts, sizes), np.flatnonzero(sizes > 8)
+    pieces = (sizes[longer] - 1) // 8
+    word, offsets = np.repeat(longer, pieces), 8 * ranges(np.ones_like(pieces), pieces)
+    np.add.at(hashes, word, hashed(starts[word] + offsets, sizes[word] - offsets))
+    return hashes
+
+
 def _deal_runs(batches: Batches, length: int, hash_range: int, per_range: int) -> Batches:
     """Per shard and bucket of the range, the distinct `runs` in ascending order, and the `pages` that have each."""
     for batch in batches:
