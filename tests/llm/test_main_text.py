@@ -13,10 +13,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import prose
-from tests.support import assert_same_rows, frame, stored_rows
+from tests.support import assert_same_rows, frame, shuffled_bytes, stored_rows
 from tillbook.llm.html_blocks import candidate_blocks
 from tillbook.llm.main_text import Extraction, extract_main_text
-from tillbook.llm.page_shards import WordStream
+from tillbook.llm.page_shards import PILES, WordStream, read_shards
 from tillbook.llm.queries import page_texts
 from tillbook.llm.suffix_array import SharedRuns, suffix_array
 
@@ -181,6 +181,24 @@ def test_odd_pages(spark):
     assert extracted(spark, []).count() == 0
 
 
+def test_texts_are_not_shuffled_to_meet_their_verdicts(spark, as_on_a_cluster):
+    texts = [prose(number, 2_000) for number in range(100)]
+    rows = [(at, f"http://a.example/{at}", unmarked_page(at, [text])) for at, text in enumerate(texts)]
+    rows += [rows[0], (None, None, None), (None, "http://a.example/", "")]
+    found, moved = shuffled_bytes(spark, extracted(spark, rows, shard_pages=10).collect)
+    assert_same_rows(found, [*enumerate(texts), (0, texts[0]), (None, ""), (None, "")])
+    assert moved < sum(map(len, texts)) / 20
+
+
+def test_shards_lie_in_few_files_and_leave_nothing_in_the_catalog(spark):
+    texts = frame(spark, "host string, text string", [("a.example", prose(at, 10)) for at in range(200)])
+    tables = spark.catalog.listTables()
+    shards = read_shards(texts.repartition(2), shard_pages=1, shard_bytes=1_000)
+    assert spark.catalog.listTables() == tables
+    assert shards.count() == 200
+    assert len(shards.inputFiles()) <= 2 * PILES
+
+
 def test_the_query_gives_each_sample_article_whole(spark, large_tables):
     def article(page):
         blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page)[1].replace("<b>", ""))

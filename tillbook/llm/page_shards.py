@@ -1,6 +1,6 @@
 """Pages in shards of bounded size, and on how many pages of its whole host each of their runs of words stands.
 
-A shard is one compressed value, so that it is cheap to store and to bring together with what is found out about
+A shard is one compressed value, which is stored once and never shuffled: what is found out about it is brought to
 it. It may hold pages of several hosts. Between shards, a run goes by a 64-bit hash of its host and its tokens.
 """
 
@@ -12,19 +12,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import SpanHashes, bounds_of, covered, ranges, run_bounds, run_starts, scramble
 from tillbook.llm.html_blocks import candidate_blocks
 from tillbook.llm.tasks import Batches, map_batches, map_groups, sized_batches
 from tillbook.primitives.grouping import union_all
-from tillbook.primitives.scratch import settle
+from tillbook.primitives.scratch import settle, settle_in_buckets
 from tillbook.session import shuffle_partitions
 
 BUCKET_RUNS = 2_000_000
 # The hashes of all runs outweigh the text, so they are shuffled one range after the other.
 HASH_RANGES = 3
+# A task stores its shards in so many piles: few enough to keep the files large, and enough to spread them evenly.
+PILES = 8
 BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
 
 
@@ -76,7 +78,7 @@ def read_shards(pages: DataFrame, shard_pages: int, shard_bytes: int) -> DataFra
     """Read the HTML in each `text` into blocks, one on each line, and store the pages with one row per `shard`.
 
     `content` holds the pages with all their columns and `in_article`, a byte for each block. `listing` describes
-    those of the shard's `WordStream`, in its order.
+    those of the shard's `WordStream`, in its order. The table is bucketed by `pile`.
     """
 
     def read(batches: Batches) -> Batches:
@@ -85,20 +87,23 @@ def read_shards(pages: DataFrame, shard_pages: int, shard_bytes: int) -> DataFra
                 yield _read_shard(pa.table(batch[start : start + shard_pages]))
 
     schema = "content binary, listing array<struct<host string, digest binary, in_article binary>>, words long"
-    return settle(map_batches(pages, read, schema).withColumn("shard", F.monotonically_increasing_id()))
+    shards = map_batches(pages, read, schema).withColumn("shard", F.monotonically_increasing_id())
+    return settle_in_buckets(shards.withColumn("pile", _pile()), "pile", _shard_tasks(pages.sparkSession), PILES)
 
 
 def map_shards(shards: DataFrame, tables: list[DataFrame], function: Callable[..., pa.Table], schema: str) -> DataFrame:
     """Call the function with the pages of each shard, and with its rows of each table that has a `shard`."""
-    tables = [shards.select("shard", "content"), *tables]
+    tables = [shards.select("pile", "shard", "content"), *tables]
     columns = [table.columns for table in tables]
 
     def apply(group: pa.Table) -> pa.Table:
         shard, *others = (group.select(names).filter(pc.equal(group["part"], at)) for at, names in enumerate(columns))
         return function(_unpacked(shard["content"][0]), *others)
 
-    parts = union_all([table.withColumn("part", F.lit(at)) for at, table in enumerate(tables)])
-    return map_groups(parts, ["shard"], apply, schema)
+    stored, *found = (table.withColumn("part", F.lit(at)) for at, table in enumerate(tables))
+    # A union keeps the partitioning that its sides have in common, so the groups need no further shuffle.
+    dealt = union_all(found).withColumn("pile", _pile()).repartition(_shard_tasks(shards.sparkSession), "pile")
+    return union_all([stored, dealt]).groupBy("pile", "shard").applyInArrow(apply, schema)
 
 
 def run_totals(shards: DataFrame, length: int) -> DataFrame:
@@ -118,6 +123,16 @@ def run_totals(shards: DataFrame, length: int) -> DataFrame:
     return union_all([settle(totals_of(hash_range)) for hash_range in range(HASH_RANGES)])
 
 
+def _pile() -> Column:
+    """The pile of each `shard`. Above its 33 lowest bits, a shard's number tells the task that read its pages."""
+    return F.shiftright("shard", 33) * PILES + F.col("shard") % PILES
+
+
+def _shard_tasks(spark: SparkSession) -> int:
+    """Piles fall less evenly than single shards would, so they are dealt to twice the usual number of tasks."""
+    return 2 * shuffle_partitions(spark)
+
+
 def _read_shard(pages: pa.Table) -> pa.RecordBatch:
     read = [candidate_blocks(html) for html in pages["text"].to_pylist()]
     texts = pa.array(["\n".join(block.text for block in blocks) for blocks in read], pa.string())

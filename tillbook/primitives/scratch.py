@@ -14,6 +14,8 @@ from tillbook.errors import TillbookError
 from tillbook.primitives.files import Files
 from tillbook.session import configured, is_local
 
+ROW_GROUP_BYTES = 128 << 20
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -79,3 +81,24 @@ def settle(rows: DataFrame) -> DataFrame:
     """`materialize` for the result of a large shuffle, whose files are not needed afterwards."""
     with sparing_disk(rows.sparkSession):
         return materialize(rows)
+
+
+def settle_in_buckets(rows: DataFrame, key: str, buckets: int, keys_per_task: int) -> DataFrame:
+    """`settle` into a bucketed table, which Spark can group by the `key` without shuffling it.
+
+    A task with at most `keys_per_task` keys writes their files side by side instead of sorting its rows, and
+    they share the memory of one row group. The table stands in the catalog only until it has been opened.
+    """
+    spark, name = rows.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    settings = {
+        "spark.sql.maxConcurrentOutputFileWriters": str(keys_per_task + 1),
+        "spark.sql.sources.bucketing.maxBuckets": str(max(buckets, 100_000)),
+    }
+    writer = rows.write.bucketBy(buckets, key).option("parquet.block.size", ROW_GROUP_BYTES // keys_per_task)
+    with sparing_disk(spark), configured(spark, settings):
+        writer.saveAsTable(name, format="parquet", path=f"{_scope.get() or session_folder(spark)}/{name}")
+        try:
+            # A union overlooks the bucketing of columns that still carry their table's name.
+            return spark.table(name).toDF(*rows.columns)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
