@@ -4,6 +4,8 @@ import cProfile
 import html
 import pstats
 import re
+from collections import Counter
+from contextlib import nullcontext
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,10 @@ from tests.llm.corpora import prose
 from tests.support import assert_same_rows, frame, shuffled_bytes, stored_rows
 from tillbook.llm.html_blocks import candidate_blocks
 from tillbook.llm.main_text import Extraction, extract_main_text
-from tillbook.llm.page_shards import PILES, WordStream, read_shards
+from tillbook.llm.page_shards import PILES, WordStream, map_shards, read_shards, recurring_anchors, run_totals
 from tillbook.llm.queries import page_texts
 from tillbook.llm.suffix_array import SharedRuns, suffix_array
+from tillbook.primitives import scratch
 
 TAG_SOUP = [*"< </ > /> <! <![ <!-- --> <? & &# &#x ; = ' p li td h1 a br main script title class=ad".split(), " "]
 WHOLE_TAGS = (
@@ -190,6 +193,50 @@ def test_texts_are_not_shuffled_to_meet_their_verdicts(spark, as_on_a_cluster):
     assert moved < sum(map(len, texts)) / 20
 
 
+def test_runs_that_only_one_shard_has_are_not_shuffled(spark, as_on_a_cluster, monkeypatch):
+    texts = [prose(number, 10_000) for number in range(40)]
+    rows = [(at, f"http://a.example/{at}", unmarked_page(at, [text])) for at, text in enumerate(texts)]
+    stored = scratch.materialize(pages(spark, rows))
+    # Shuffle files can only be measured if they are not given up at once.
+    monkeypatch.setattr(scratch, "sparing_disk", nullcontext)
+    found, moved = shuffled_bytes(spark, lambda: extract_main_text(stored).select("page_id", "text").collect())
+    assert_same_rows(found, list(enumerate(texts)))
+    assert moved < 3 * 40 * 10_000
+
+
+@pytest.mark.parametrize(("length", "own_words"), [(1, 20), (2, 200), (3, 20), (8, 200), (8, 0), (21, 40)])
+def test_anchors_let_no_recurring_run_go_uncounted(spark, as_on_a_cluster, length, own_words):
+    # Pages share passages of just under, exactly and just over a run's length, and some are copies or too short.
+    texts = [f"{prose(at, own_words)} {prose(f'passage {at % 5}', length - 1 + at % 4)}".strip() for at in range(30)]
+    texts += [texts[1], texts[1], "short"]
+    rows = [("a.example", text) for text in texts] + [("", texts[2]), ("a.example", "")]
+    shards = read_shards(frame(spark, "host string, text string", rows).repartition(2), 4, 1 << 20)
+    anchors = recurring_anchors(shards, length)
+
+    def counted(shard, anchors, totals):
+        stream = WordStream(shard, length)
+        in_shard = SharedRuns(stream.tokens(), stream.page, length).count(np.ones(len(stream.rows), bool))
+        of_run = shard["text"].take(stream.rows[stream.page[stream.starts]])
+        return pa.table({"text": of_run, "pages": stream.totals(in_shard[stream.starts], anchors, totals)})
+
+    def runs(text):
+        tokens = [*text.split(), ""]
+        return [tuple(tokens[at : at + length]) for at in range(len(tokens) - length + 1)]
+
+    found = map_shards(shards, [anchors, run_totals(shards, anchors, length)], counted, "text string, pages long")
+    expected = Counter(run for text in texts for run in set(runs(text)))
+    assert_same_rows(found, [(text, expected[run]) for text in texts for run in runs(text)])
+
+
+def test_odd_pages_alone_in_their_shards(spark, as_on_a_cluster):
+    texts = [prose(number, 30) for number in range(3)]
+    rows = [(1, "http://a.example/", unmarked_page(at, [text])) for at, text in enumerate(texts)]
+    rows += [rows[0], (None, None, None), (2, "http://a.example/", ""), (3, "http://a.example/", "short")]
+    rows += [(None, "http://b.example/", texts[0])]
+    expected = [(1, text) for text in [*texts, texts[0]]] + [(None, ""), (2, ""), (3, "short"), (None, texts[0])]
+    assert_same_rows(extracted(spark, rows, shard_pages=1), expected)
+
+
 def test_shards_lie_in_few_files_and_leave_nothing_in_the_catalog(spark):
     texts = frame(spark, "host string, text string", [("a.example", prose(at, 10)) for at in range(200)])
     tables = spark.catalog.listTables()

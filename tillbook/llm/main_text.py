op4_html_extraction: shuffle only the runs that may recur

Symptom: With the texts left in place, extraction still shuffled 2.09 times its input: 298 MB written and read for 0.14 GB of pages.
Evidence: 260 MB of that was a hash and a count for every run of words, in three passes over the shards, although most runs stand in one shard only.
Fix: Shards first compare anchors (winnowing), which equal runs always share and neighbouring runs mostly do. Only runs whose anchor is in another shard are summed across shards; the shard's suffix array counts the others. The number of passes follows the share that recurs. The texts are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 577 -> 557 s, shuffle 0.55 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.64 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 68 -> 69 MB; at 6 GB of input CPU 1840 -> 1814 s, shuffle 5.60 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 6.44 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 101 -> 134 MB; with hot keys, at 0.6 GB of input CPU 475 -> 464 s, shuffle 0.19 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.23 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import run_bounds
 from tillbook.llm.documents import text_or_empty
-from tillbook.llm.page_shards import WordStream, map_shards, read_shards, run_totals
+from tillbook.llm.page_shards import WordStream, map_shards, read_shards, recurring_anchors, run_totals
 from tillbook.llm.suffix_array import SharedRuns
 from tillbook.primitives.grouping import lookup
 from tillbook.primitives.scratch import settle
@@ -72,8 +72,9 @@ def extract_main_text(pages: DataFrame, extraction: Extraction = Extraction()) -
     texts = pages.select("page_id", "url", host_of("url").alias("host"), html.alias("text"))
     shards, length = read_shards(texts, extraction.shard_pages, extraction.shard_bytes), extraction.run_tokens
     hosts, copies = _fold_copies(shards)
+    anchors = recurring_anchors(shards, length)
     count = partial(_count_runs, length=length)
-    counts = settle(map_shards(shards, [copies, run_totals(shards, length)], count, COUNT_COLUMNS))
+    counts = settle(map_shards(shards, [copies, anchors, run_totals(shards, anchors, length)], count, COUNT_COLUMNS))
     verdicts = settle(_boilerplate(counts, hosts, extraction))
     schema = f"{pages.select('page_id', 'url').schema.toNullable().toDDL()}, text string, repeated_words long"
     return map_shards(shards, [copies, verdicts], partial(_strip_shard, length=length), schema)
@@ -95,28 +96,26 @@ def _fold_copies(shards: DataFrame) -> tuple[DataFrame, DataFrame]:
     return distinct.groupBy("host").agg(F.count("*").alias("distinct_pages")), settle(copies)
 
 
-def _count_runs(shard: pa.Table, copies: pa.Table, totals: pa.Table, length: int) -> pa.Table:
+def _count_runs(shard: pa.Table, copies: pa.Table, anchors: pa.Table, totals: pa.Table, length: int) -> pa.Table:
     """For each run that distinct pages of a host share, the shard's `pages` with it, and those with own text too."""
     stream, copied = WordStream(shard, length), copies["page"].to_numpy()
     times, counted = np.ones(len(stream.rows), np.int64), np.ones(len(stream.rows), bool)
     times[copied], counted[copied] = copies["copies"].to_numpy(), copies["counted"].to_numpy()
-    distinct, run = np.unique(stream.runs, return_inverse=True)
-    one_of_each = np.empty(len(distinct), np.int64)
-    one_of_each[run] = np.arange(len(run))
-    on_host = pc.list_flatten(totals.sort_by("bucket")["totals"]).to_numpy()[run]
+    runs = SharedRuns(stream.tokens(), stream.page, length)
+    on_host = stream.totals(runs.count(np.ones_like(counted))[stream.starts], anchors, totals)
     shared = on_host > times[stream.page[stream.starts]]
 
     own_words = np.add.reduceat(~stream.words_in(shared), stream.block_bounds[:-1])
     own_blocks = (own_words >= length) & (2 * own_words > np.diff(stream.block_bounds))
     has_own_block = np.logical_or.reduceat(own_blocks, stream.page_bounds[:-1])
 
-    runs, reported = SharedRuns(stream.tokens(), stream.page, length), one_of_each[shared[one_of_each]]
-    starts = stream.starts[reported]
+    reported, one_of_each = np.unique(stream.runs[shared], return_index=True)
+    starts = stream.starts[shared][one_of_each]
     return pa.table(
         {
-            "shard": np.repeat(totals["shard"].to_numpy()[:1], len(starts)),
+            "shard": np.repeat(anchors["shard"].to_numpy()[:1], len(starts)),
             "host": stream.hosts.take(stream.page[starts]),
-            "run": stream.runs[reported].view(np.int64),
+            "run": reported.view(np.int64),
             "pages": runs.count(counted)[starts],
             "own_pages": runs.count(counted & has_own_block)[starts],
         }

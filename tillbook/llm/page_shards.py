@@ -2,11 +2,15 @@
 
 A shard is one compressed value, which is stored once and never shuffled: what is found out about it is brought to
 it. It may hold pages of several hosts. Between shards, a run goes by a 64-bit hash of its host and its tokens.
+
+Most runs stand in one shard only, and the hashes of all of them would outweigh the text. So shards first compare
+anchors, of which there are fewer: equal runs have the same anchor, and so have most neighbouring ones (winnowing;
+Schleimer, Wilkerson and Aiken 2003). A run is counted across shards only if its anchor recurs in another.
 """
 
 import math
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ from tillbook.primitives.scratch import settle, settle_in_buckets
 from tillbook.session import shuffle_partitions
 
 BUCKET_RUNS = 2_000_000
-# The hashes of all runs outweigh the text, so they are shuffled one range after the other.
+# Where most runs recur, their hashes are shuffled in up to so many ranges, one after the other.
 HASH_RANGES = 3
 # A task stores its shards in so many piles: few enough to keep the files large, and enough to spread them evenly.
 PILES = 8
@@ -56,8 +60,17 @@ class WordStream:
         self.page_bounds = np.searchsorted(ends[of_block], by_page)
 
         self.starts = np.flatnonzero(self.page[:-length] == self.page[length:])
-        spans = SpanHashes(_word_hashes(self._text, self._bounds[:-1], sizes))
-        self.runs = scramble(spans.of(self.starts, self.starts + length) + _hashes(self.hosts)[self.page[self.starts]])
+        self._spans = SpanHashes(_word_hashes(self._text, self._bounds[:-1], sizes))
+        self.runs = self._with_host(self._spans.of(self.starts, self.starts + length))
+
+    @cached_property
+    def anchors(self) -> np.ndarray:
+        """For each run, the lowest hash among its stretches of just over half its length."""
+        stretches = _stretches(self.length)
+        size = self.length - stretches + 1
+        places = np.arange(len(self.page) - size)
+        hashes = self._spans.of(places, places + size)
+        return self._with_host(reduce(np.minimum, (hashes[self.starts + at] for at in range(stretches))))
 
     def tokens(self) -> np.ndarray:
         """The stream as numbers, which are equal exactly where the tokens are."""
@@ -73,6 +86,19 @@ class WordStream:
         starts = self.starts[chosen_runs]
         return covered(starts, starts + self.length, len(self.page))[self._is_word]
 
+    def may_recur(self, anchors: pa.Table) -> np.ndarray:
+        """Which runs another shard may have too, given this shard's rows of `recurring_anchors`."""
+        return _answers(self.anchors, anchors, "recurs")
+
+    def totals(self, in_shard: np.ndarray, anchors: pa.Table, totals: pa.Table) -> np.ndarray:
+        """The pages with each run: by the shard's `run_totals` if it may recur, and otherwise those `in_shard`."""
+        pages, asked = in_shard.copy(), self.may_recur(anchors)
+        pages[asked] = _answers(self.runs[asked], totals, "totals")
+        return pages
+
+    def _with_host(self, hashes: np.ndarray) -> np.ndarray:
+        return scramble(hashes + _hashes(self.hosts)[self.page[self.starts]])
+
 
 def read_shards(pages: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
     """Read the HTML in each `text` into blocks, one on each line, and store the pages with one row per `shard`.
@@ -106,21 +132,46 @@ def map_shards(shards: DataFrame, tables: list[DataFrame], function: Callable[..
     return union_all([stored, dealt]).groupBy("pile", "shard").applyInArrow(apply, schema)
 
 
-def run_totals(shards: DataFrame, length: int) -> DataFrame:
-    """On how many pages of all shards, copies included, each run of each `shard` stands.
+def recurring_anchors(shards: DataFrame, length: int) -> DataFrame:
+    """Whether each anchor of each `shard` is in another shard too. It errs rarely, and only towards yes.
 
-    In the order of `bucket`, a shard's `totals` belong to its distinct hashes in ascending order.
+    In the order of `bucket`, a shard's `recurs` belong to its distinct anchors in ascending order.
     """
-    words = shards.agg(F.sum("words")).first()[0] or 0
-    per_range = max(shuffle_partitions(shards.sparkSession), math.ceil(words / HASH_RANGES / BUCKET_RUNS))
+    expected = _words(shards) * 2 / (_stretches(length) + 1)
+    deal = partial(_deal_anchors, length=length, buckets=_buckets_for(shards.sparkSession, expected))
+    dealt = map_batches(shards.select("shard", "content"), deal, "shard long, bucket long, hashes array<int>")
+    columns = "shard long, bucket long, recurs array<boolean>"
+    return settle(map_groups(dealt, ["bucket"], _find_recurring, columns, F.col("bucket")))
+
+
+def run_totals(shards: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
+    """On how many pages of all shards, copies included, those runs of each `shard` stand whose `anchors` recur.
+
+    In the order of `bucket`, a shard's `totals` belong to the distinct hashes of these runs in ascending order.
+    """
+    share = F.try_divide(F.sum(F.size(F.array_remove("recurs", False))), F.sum(F.size("recurs")))
+    hash_ranges = max(1, math.ceil(HASH_RANGES * (anchors.agg(share).first()[0] or 0)))
+    per_range = _buckets_for(shards.sparkSession, _words(shards) / hash_ranges)
 
     def totals_of(hash_range: int) -> DataFrame:
-        deal = partial(_deal_runs, length=length, hash_range=hash_range, per_range=per_range)
-        columns = "shard long, bucket long, runs array<long>, pages array<int>"
-        dealt = map_batches(shards.select("shard", "content"), deal, columns)
+        deal = partial(_deal_runs, length=length, hash_range=hash_range, hash_ranges=hash_ranges, per_range=per_range)
+        dealt = map_shards(shards, [anchors], deal, "shard long, bucket long, hashes array<long>, pages array<int>")
         return map_groups(dealt, ["bucket"], _add_up, "shard long, bucket long, totals array<long>", F.col("bucket"))
 
-    return union_all([settle(totals_of(hash_range)) for hash_range in range(HASH_RANGES)])
+    return union_all([settle(totals_of(hash_range)) for hash_range in range(hash_ranges)])
+
+
+def _words(shards: DataFrame) -> int:
+    return shards.agg(F.sum("words")).first()[0] or 0
+
+
+def _buckets_for(spark: SparkSession, hashes: float) -> int:
+    return max(shuffle_partitions(spark), math.ceil(hashes / BUCKET_RUNS))
+
+
+def _stretches(length: int) -> int:
+    """Among how many stretches a run chooses its anchor. About 2 in `stretches + 1` runs choose a new one."""
+    return math.ceil(length / 2)
 
 
 def _pile() -> Column:
@@ -177,32 +228,59 @@ def _word_hashes(text: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return hashes
 
 
-def _deal_runs(batches: Batches, length: int, hash_range: int, per_range: int) -> Batches:
-    """Per shard and bucket of the range, the distinct `runs` in ascending order, and the `pages` that have each."""
+def _deal_anchors(batches: Batches, length: int, buckets: int) -> Batches:
+    """Per shard and bucket, the distinct anchors. The bucket stands for their upper half, so only the lower is sent."""
     for batch in batches:
         for shard, content in zip(batch["shard"].to_pylist(), batch["content"], strict=True):
-            stream = WordStream(_unpacked(content), length)
-            buckets = (((stream.runs >> 32) * (HASH_RANGES * per_range)) >> 32).astype(np.int64)
-            chosen = np.flatnonzero(buckets // per_range == hash_range)
-            if not len(chosen):
-                continue
-            chosen = chosen[np.argsort(stream.runs[chosen], kind="stable")]
-            once_a_page = chosen[run_starts(stream.runs[chosen], stream.page[stream.starts[chosen]])]
-            by_run = run_bounds(stream.runs[once_a_page])
-            distinct = once_a_page[by_run[:-1]]
-            by_bucket = run_bounds(buckets[distinct]).astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "shard": np.full(len(by_bucket) - 1, shard),
-                    "bucket": buckets[distinct[by_bucket[:-1]]],
-                    "runs": pa.ListArray.from_arrays(by_bucket, stream.runs[distinct].view(np.int64)),
-                    "pages": pa.ListArray.from_arrays(by_bucket, np.diff(by_run).astype(np.int32)),
-                }
-            )
+            anchors = np.sort(WordStream(_unpacked(content), length).anchors)
+            distinct = anchors[run_starts(anchors)]
+            yield _by_bucket(shard, _bucket_of(distinct, buckets), hashes=distinct.astype(np.int32))
+
+
+def _deal_runs(
+    shard: pa.Table, anchors: pa.Table, length: int, hash_range: int, hash_ranges: int, per_range: int
+) -> pa.Table:
+    """Per bucket of the range, the distinct `hashes` of the runs that may recur, and the `pages` that have each."""
+    stream = WordStream(shard, length)
+    buckets = _bucket_of(stream.runs, hash_ranges * per_range)
+    chosen = np.flatnonzero(stream.may_recur(anchors) & (buckets // per_range == hash_range))
+    chosen = chosen[np.argsort(stream.runs[chosen], kind="stable")]
+    once_a_page = chosen[run_starts(stream.runs[chosen], stream.page[stream.starts[chosen]])]
+    by_run = run_bounds(stream.runs[once_a_page])
+    distinct = once_a_page[by_run[:-1]]
+    columns = {"hashes": stream.runs[distinct].view(np.int64), "pages": np.diff(by_run).astype(np.int32)}
+    return pa.table(_by_bucket(anchors["shard"].to_numpy()[:1], buckets[distinct], **columns))
+
+
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (((hashes >> 32) * buckets) >> 32).astype(np.int64)
+
+
+def _by_bucket(shard: int | np.ndarray, buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row of the shard for each of the ascending `buckets`, with its values of each column as a list."""
+    bounds = run_bounds(buckets).astype(np.int32)
+    lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in columns.items()}
+    return pa.record_batch({"shard": np.repeat(shard, len(bounds) - 1), "bucket": buckets[bounds[:-1]], **lists})
+
+
+def _find_recurring(bucket: pa.Table) -> pa.Table:
+    _, anchor = np.unique(pc.list_flatten(bucket["hashes"]).to_numpy(), return_inverse=True)
+    return _answered(bucket, "recurs", np.bincount(anchor)[anchor] > 1)
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:
-    _, run = np.unique(pc.list_flatten(bucket["runs"]).to_numpy(), return_inverse=True)
+    _, run = np.unique(pc.list_flatten(bucket["hashes"]).to_numpy(), return_inverse=True)
     totals = np.bincount(run, pc.list_flatten(bucket["pages"]).to_numpy()).astype(np.int64)
-    bounds = bounds_of(pc.list_value_length(bucket["runs"]).to_numpy()).astype(np.int32)
-    return bucket.select(["shard", "bucket"]).append_column("totals", pa.ListArray.from_arrays(bounds, totals[run]))
+    return _answered(bucket, "totals", totals[run])
+
+
+def _answered(bucket: pa.Table, column: str, answers: np.ndarray) -> pa.Table:
+    """The bucket's rows, with an answer in place of each of their `hashes`."""
+    bounds = bounds_of(pc.list_value_length(bucket["hashes"]).to_numpy()).astype(np.int32)
+    return bucket.select(["shard", "bucket"]).append_column(column, pa.ListArray.from_arrays(bounds, answers))
+
+
+def _answers(hashes: np.ndarray, answered: pa.Table, column: str) -> np.ndarray:
+    """The answer for each of a shard's hashes, of which it dealt the distinct ones in ascending order."""
+    _, place = np.unique(hashes, return_inverse=True)
+    return pc.list_flatten(answered.sort_by("bucket")[column]).to_numpy()[place]
