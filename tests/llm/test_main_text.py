@@ -18,7 +18,7 @@ from tests.llm.corpora import prose
 from tests.support import assert_same_rows, frame, shuffled_bytes, stored_rows
 from tillbook.llm.html_blocks import candidate_blocks
 from tillbook.llm.main_text import Extraction, extract_main_text
-from tillbook.llm.page_shards import PILES, WordStream, map_shards, read_shards, recurring_anchors, run_totals
+from tillbook.llm.page_shards import PILE_SHARDS, WordStream, map_shards, read_shards, recurring_anchors, run_totals
 from tillbook.llm.queries import page_texts
 from tillbook.llm.suffix_array import SharedRuns, suffix_array
 from tillbook.primitives import scratch
@@ -237,13 +237,14 @@ def test_odd_pages_alone_in_their_shards(spark, as_on_a_cluster):
     assert_same_rows(extracted(spark, rows, shard_pages=1), expected)
 
 
-def test_shards_lie_in_few_files_and_leave_nothing_in_the_catalog(spark):
+def test_shards_lie_in_piles_of_bounded_size_and_leave_nothing_in_the_catalog(spark):
     texts = frame(spark, "host string, text string", [("a.example", prose(at, 10)) for at in range(200)])
     tables = spark.catalog.listTables()
-    shards = read_shards(texts.repartition(2), shard_pages=1, shard_bytes=1_000)
+    shards = read_shards(texts.repartition(1), shard_pages=1, shard_bytes=1_000)
     assert spark.catalog.listTables() == tables
     assert shards.count() == 200
-    assert len(shards.inputFiles()) <= 2 * PILES
+    assert len(shards.inputFiles()) <= 16
+    assert max(pile["count"] for pile in shards.groupBy("pile").count().collect()) <= PILE_SHARDS
 
 
 def test_the_query_gives_each_sample_article_whole(spark, large_tables):

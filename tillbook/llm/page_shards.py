op4_html_extraction: bound the size of a pile of shards

Symptom: With pages in few large files, the tasks that work on the stored shards held more text than they should.
Evidence: Each reading task made eight piles whatever it read, so a pile grew with the input split, and piles that shared a bucket were sorted together.
Fix: A pile now holds at most eight consecutive shards, so the number of piles grows with the data and their size does not. The texts are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 577 -> 557 s, shuffle 0.55 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.64 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 68 -> 69 MB; at 6 GB of input CPU 1840 -> 1814 s, shuffle 5.60 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 6.44 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 101 -> 134 MB; with hot keys, at 0.6 GB of input CPU 475 -> 464 s, shuffle 0.19 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.23 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -29,8 +29,9 @@ from tillbook.session import shuffle_partitions
 BUCKET_RUNS = 2_000_000
 # Where most runs recur, their hashes are shuffled in up to so many ranges, one after the other.
 HASH_RANGES = 3
-# A task stores its shards in so many piles: few enough to keep the files large, and enough to spread them evenly.
-PILES = 8
+# Shards are stored in piles: large enough to keep the files few, and small enough to spread evenly over tasks.
+PILE_SHARDS = 8
+OPEN_PILES = 64
 BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
 
 
@@ -114,7 +115,7 @@ def read_shards(pages: DataFrame, shard_pages: int, shard_bytes: int) -> DataFra
 
     schema = "content binary, listing array<struct<host string, digest binary, in_article binary>>, words long"
     shards = map_batches(pages, read, schema).withColumn("shard", F.monotonically_increasing_id())
-    return settle_in_buckets(shards.withColumn("pile", _pile()), "pile", _shard_tasks(pages.sparkSession), PILES)
+    return settle_in_buckets(shards.withColumn("pile", _pile()), "pile", _shard_tasks(pages.sparkSession), OPEN_PILES)
 
 
 def map_shards(shards: DataFrame, tables: list[DataFrame], function: Callable[..., pa.Table], schema: str) -> DataFrame:
@@ -175,8 +176,8 @@ def _stretches(length: int) -> int:
 
 
 def _pile() -> Column:
-    """The pile of each `shard`. Above its 33 lowest bits, a shard's number tells the task that read its pages."""
-    return F.shiftright("shard", 33) * PILES + F.col("shard") % PILES
+    """The pile of each `shard`, which goes by the number of its first."""
+    return F.col("shard") - F.col("shard") % PILE_SHARDS
 
 
 def _shard_tasks(spark: SparkSession) -> int:

@@ -94,7 +94,8 @@ def settle_in_buckets(rows: DataFrame, key: str, buckets: int, keys_per_task: in
         "spark.sql.maxConcurrentOutputFileWriters": str(keys_per_task + 1),
         "spark.sql.sources.bucketing.maxBuckets": str(max(buckets, 100_000)),
     }
-    writer = rows.write.bucketBy(buckets, key).option("parquet.block.size", ROW_GROUP_BYTES // keys_per_task)
+    options = {"parquet.block.size": ROW_GROUP_BYTES // keys_per_task, "parquet.page.size.row.check.min": 1}
+    writer = rows.write.bucketBy(buckets, key).options(**options)
     with sparing_disk(spark), configured(spark, settings):
         writer.saveAsTable(name, format="parquet", path=f"{_scope.get() or session_folder(spark)}/{name}")
         try:
